@@ -1,0 +1,57 @@
+"""A table whose schema can gain columns without its stored rows being rewritten."""
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from candlemill import schemas
+from candlemill.paths import SharedPath
+
+
+class IncompatibleSchema(ValueError):
+    """A batch lacks a stored column or gives it another type."""
+
+
+class VersionedTable:
+    """Rows in ``schema_version=<n>`` folders, with each version's schema in ``_schemas/<n>.json``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = SharedPath(spark, path)
+
+    def versions(self) -> list[StructType]:
+        """The recorded schemas, version 1 first."""
+        count = len((self.path / "_schemas").glob("*.json"))
+        texts = (self._schema_file(version).read_text() for version in range(1, count + 1))
+        return [StructType.fromJson(json.loads(text)) for text in texts]
+
+    def append(self, rows: DataFrame) -> int:
+        """Add a batch and return its version, which is a new one if the batch has new columns."""
+        versions = self.versions()
+        current = versions[-1] if versions else StructType()
+        offered = {field.name: field.dataType for field in rows.schema}
+        if broken := [field.name for field in current if offered.get(field.name) != field.dataType]:
+            raise IncompatibleSchema(f"the batch drops or retypes {', '.join(broken)}")
+
+        version = len(versions)
+        if added := {name: kind for name, kind in offered.items() if name not in current.names}:
+            version += 1
+            self._schema_file(version).write_once(schemas.schema(current, **added).json())
+        tagged = rows.withColumn("schema_version", F.lit(version))
+        tagged.write.parquet(str(self.path), mode="append", partitionBy="schema_version")
+        return version
+
+    def read(self) -> DataFrame:
+        """All rows under the newest schema, with their ``schema_version``.
+
+        A column is null in the rows that were stored before it was added.
+        """
+        if not (versions := self.versions()):
+            raise FileNotFoundError(f"no table at {self.path}")
+        newest = schemas.schema(versions[-1], schema_version=schemas.INT)
+        return self.spark.read.schema(newest).parquet(str(self.path))
+
+    def _schema_file(self, version: int) -> SharedPath:
+        return self.path / f"_schemas/{version}.json"
