@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.compare import above, below, is_finite
-from candlemill.functions.windows import DAILY, running
+from candlemill.functions.windows import DAILY, earlier, running
 from candlemill.operators.bars import first_rows, has_all_values
 from candlemill.operators.sessions import with_session
 from candlemill.operators.trades import TRADES, join_by_trade_date
@@ -121,21 +121,30 @@ def estimated_coverage(feed: DataFrame) -> DataFrame:
 
 
 def session_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The runs of trading sessions that lie between two consecutive bars of a ticker."""
-    previous = F.lag("date").over(DAILY.window())
-    pauses = bars.select("ticker", "date", previous.alias("previous")).where(
-        F.datediff("date", "previous") > 1
+    """The runs of trading sessions without a bar, between each ticker's first and last bar.
+
+    A bar on a closed day does not end a run: the pauses on both sides of it have the same number of
+    attended sessions before them, and are merged by that number.
+    """
+    window = DAILY.window()
+    pauses = (
+        bars.select("ticker", "date", F.lag("date").over(window).alias("previous"))
+        .where(F.datediff("date", "previous") > 1)
+        .transform(with_session, "start", F.col("previous"), calendar)
+        .transform(with_session, "end", F.date_sub("date", 1), calendar)
+        .withColumn("missed", F.col("end.number") - F.col("start.number"))
+        .where("missed > 0")
     )
+    attended = F.col("start.number") - F.zeroifnull(earlier(F.sum("missed"), window))
     return (
-        pauses.transform(with_session, "start", F.col("previous"), calendar)
-        .transform(with_session, "end", F.date_sub("date", 1), calendar)
-        .select(
-            "ticker",
-            F.col("start.next").alias("gap_start"),
-            F.col("end.latest").alias("gap_end"),
-            (F.col("end.number") - F.col("start.number")).alias("missing_sessions"),
+        pauses.withColumn("attended", attended)
+        .groupBy("ticker", "attended")
+        .agg(
+            F.min("start.next").alias("gap_start"),
+            F.max("end.latest").alias("gap_end"),
+            F.sum("missed").alias("missing_sessions"),
         )
-        .where("missing_sessions > 0")
+        .drop("attended")
     )
 
 

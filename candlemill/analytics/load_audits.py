@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import earlier
@@ -94,7 +94,7 @@ def lookback_drift(
     The full results ride along while the lookback's are computed, so no join is needed.
     """
 
-    def compared(name: str):
+    def compared(name: str) -> Column:
         flags = F.struct(*SIGNAL_FLAGS.values()).alias("flags")
         return F.struct("sma_200", "macd", flags).alias(name)
 

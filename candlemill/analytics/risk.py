@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.compare import TOLERANCE, above, below, tied
 from candlemill.functions.windows import DAILY, overall, running
-from candlemill.operators.indicators import returns_of, with_changes
+from candlemill.operators.indicators import returns_of
+from candlemill.operators.rolling import with_rolling_covariance
 from candlemill.schemas import DOUBLE, INT, LONG, schema
 
 SESSIONS_PER_YEAR = 252
@@ -36,32 +37,22 @@ def yearly_sharpe(bars: DataFrame) -> DataFrame:
 def market_beta(bars: DataFrame, market_ticker: str, period: int = 60) -> DataFrame:
     """Each other ticker's ``beta`` and ``correlation`` to the market over ``period`` returns.
 
-    Both returns run between dates on which both have a bar. The market is one ticker with one bar
-    per date, which bounds its broadcast.
+    Both returns run between dates on which both have a bar. Beta is null if the market's returns
+    are all equal, and the correlation also if the ticker's are. The market is one ticker with one
+    bar per date, which bounds its broadcast.
     """
-    is_market, window = F.col("ticker") == market_ticker, DAILY.window()
+    is_market = F.col("ticker") == market_ticker
     market = bars.where(is_market).select("date", F.col("close").alias("market_close"))
-    pairs = with_changes(bars.where(~is_market).join(F.broadcast(market), "date")).withColumn(
-        "market_return", F.col("market_close") / F.lag("market_close").over(window) - 1
-    )
-    frame = window.rowsBetween(1 - period, 0)
-
-    def variance_unless_flat(returns: str):
-        varies = above(F.max(returns).over(frame), F.min(returns).over(frame))
-        return F.when(varies, F.covar_samp(returns, returns).over(frame))
-
-    covariance = F.covar_samp("simple_return", "market_return").over(frame)
-    return pairs.select(
-        "ticker",
-        "date",
-        F.when(F.row_number().over(window) > period, covariance).alias("covariance"),
-        variance_unless_flat("simple_return").alias("own_variance"),
-        variance_unless_flat("market_return").alias("market_variance"),
-    ).selectExpr(
+    returns = {
+        name: F.col(close) / F.lag(close).over(DAILY.window()) - 1
+        for name, close in (("own", "close"), ("market", "market_close"))
+    }
+    pairs = bars.where(~is_market).join(F.broadcast(market), "date").withColumns(returns)
+    return with_rolling_covariance(pairs, "own", "market", period).selectExpr(
         "ticker",
         "date",
-        "covariance / market_variance AS beta",
-        "covariance / sqrt(own_variance * market_variance) AS correlation",
+        "try_divide(covariance, market_variance) AS beta",
+        "try_divide(covariance, sqrt(own_variance * market_variance)) AS correlation",
     )
 
 

@@ -137,31 +137,32 @@ def _stationary_series(bars: DataFrame, min_bars: int) -> DataFrame:
         F.lag(offset, lag, 0.0).over(window) * (2 - 2 * lag / (_KPSS_LAGS + 1))
         for lag in range(1, _KPSS_LAGS + 1)
     )
-    kpss = F.try_divide(F.avg(F.pow("wander", 2)), F.sum("long_run_variance"))
-    wanders = above(F.max(level), F.min(level)) & (kpss > _KPSS_CRITICAL_VALUE)
-    differences = F.zip_with(
-        F.slice("levels", 2, F.size("levels")),
-        F.slice("levels", 1, F.size("levels") - 1),
-        lambda later, earlier: later - earlier,
+    kpss = F.try_divide(
+        overall(F.avg(F.pow("wander", 2)), window), overall(F.sum("long_run_variance"), window)
     )
-    total = F.aggregate("series", F.lit(0.0), lambda so_far, value: so_far + value)
+    varies = above(overall(F.max(level), window), overall(F.min(level), window))
+    value = F.when(F.col("d") == 1, F.col("step")).otherwise(level)
+    dated_value = F.when(F.isnotnull("value"), F.struct("date", "value"))
     return (
         bars.withColumn("level", F.log("close"))
         .withColumn("offset", level - overall(F.avg(level), window))
         .withColumns(
-            {"wander": running(F.sum(offset), window), "long_run_variance": offset * (offset + lagged)}
+            {
+                "step": level - F.lag(level).over(window),
+                "wander": running(F.sum(offset), window),
+                "long_run_variance": offset * (offset + lagged),
+            }
         )
-        .groupBy("ticker")
+        .withColumn("d", flag(varies & (kpss > _KPSS_CRITICAL_VALUE)).cast("int"))
+        .withColumn("mean", overall(F.avg(value), window))
+        .withColumn("value", value - F.col("mean"))
+        .groupBy("ticker", "d", "mean")
         .agg(
-            flag(wanders).cast("int").alias("d"),
-            F.sort_array(F.collect_list(F.struct("date", level)))["level"].alias("levels"),
+            F.sort_array(F.collect_list(dated_value))["value"].alias("series"),
             F.max("date").alias("last_date"),
             F.max_by(level, "date").alias("last_level"),
         )
-        .where(F.size("levels") >= min_bars)
-        .withColumn("series", F.when(F.col("d") == 1, differences).otherwise(F.col("levels")))
-        .withColumn("mean", total / F.size("series"))
-        .withColumn("series", F.transform("series", lambda value: value - F.col("mean")))
+        .where(F.size("series") + F.col("d") >= min_bars)
     )
 
 

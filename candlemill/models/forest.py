@@ -69,7 +69,7 @@ def direction_examples(bars: DataFrame, train_until: date) -> DataFrame:
 
 
 def train_forest(examples: DataFrame, model_path: str, size: ForestSize = ForestSize()) -> None:
-    """Fit the forest on all of ``examples`` and store it.
+    """Fit the forest on all of ``examples`` and store it at a path that does not exist yet.
 
     Regression trees on the 0/1 outcome estimate its probability. The rows are put in a fixed order
     first, so the model depends only on them, and a recomputed partition draws the same samples.
@@ -84,7 +84,7 @@ def train_forest(examples: DataFrame, model_path: str, size: ForestSize = Forest
         seed=0,
     )
     labelled = _with_vector(ordered).withColumn("label", F.col("went_up").cast("double"))
-    forest.fit(labelled).write().overwrite().save(model_path)
+    forest.fit(labelled).save(model_path)
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:

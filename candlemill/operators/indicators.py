@@ -5,15 +5,14 @@ and Catalyst drops the ones whose columns are never selected. A rolling value is
 window is full.
 """
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.compare import above
 from candlemill.functions.windows import DAILY, Series, running, trailing
+from candlemill.operators.rolling import with_rolling_means
 from candlemill.operators.smoothing import Decaying, span_decay, with_decayed_sums
 
 # The periods and widths of the feature table's indicators.
@@ -27,8 +26,6 @@ VOLUME_PERIOD = 20
 ATR_PERIOD = 14
 RETURN_LIMIT = 0.1
 
-_SHORT_SUM = 10
-
 
 def with_changes(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Add ``previous_close``, ``price_change``, ``simple_return``, ``gain`` and ``loss``.
@@ -63,37 +60,14 @@ def with_moving_averages(
     bars: DataFrame, periods: Iterable[int] = SMA_PERIODS, series: Series = DAILY
 ) -> DataFrame:
     """Add ``sma_<period>``, the mean of the last ``period`` prices, for each period."""
-    return _with_trailing_means(bars, series.price, "sma", periods, series)
+    return with_rolling_means(bars, series.price, "sma", periods, series)
 
 
 def with_volume_averages(
     bars: DataFrame, periods: Iterable[int] = (VOLUME_PERIOD,), series: Series = DAILY
 ) -> DataFrame:
     """Add ``vol_ma_<period>``, the mean of the last ``period`` volumes, for each period."""
-    return _with_trailing_means(bars, "volume", "vol_ma", periods, series)
-
-
-def _with_trailing_means(
-    rows: DataFrame, column: str, prefix: str, periods: Iterable[int], series: Series
-) -> DataFrame:
-    """Spark adds up a sliding frame anew for every row, so long sums are put together from short
-    ones: the 200-row sum is four lookups of the 50-row sum, and that is five of the 10-row sum.
-    Unlike differences of a running total, this keeps a wild value from harming later windows.
-    """
-    window, periods = series.window(), set(periods)
-    has_long_sum = any(period > 2 * _SHORT_SUM and period % _SHORT_SUM == 0 for period in periods)
-    sums: dict[int, str] = {}
-    for length in sorted(periods | {_SHORT_SUM} if has_long_sum else periods):
-        part = max((short for short in sums if length % short == 0), default=0)
-        if part < _SHORT_SUM:
-            total = trailing(F.sum(F.col(column).cast("double")), length, window)
-        else:
-            older = (F.lag(sums[part], back).over(window) for back in range(part, length, part))
-            total = reduce(operator.add, older, F.col(sums[part]))
-        sums[length] = f"_sum_{length}"
-        rows = rows.withColumn(sums[length], total)
-    means = {f"{prefix}_{period}": F.col(sums[period]) / period for period in sorted(periods)}
-    return rows.withColumns(means).drop(*sums.values())
+    return with_rolling_means(bars, "volume", "vol_ma", periods, series)
 
 
 def with_volatility(

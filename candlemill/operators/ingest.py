@@ -4,7 +4,7 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.compare import is_finite
@@ -31,7 +31,7 @@ def coerce_bar_text(lines: DataFrame) -> DataFrame:
     Adds ``failed_fields``, the number of fields that had text and are null now.
     """
 
-    def filled_fields():
+    def filled_fields() -> Column:
         return reduce(operator.add, (F.isnotnull(name).cast("int") for name in _PARSERS))
 
     return (
@@ -74,6 +74,11 @@ def parse_downloads(files: DataFrame) -> DataFrame:
     )
 
 
+def downloads_as_feed(files: DataFrame) -> DataFrame:
+    """The bars of downloads as a feed for the daily load. File and line serve as the ``bar_id``."""
+    return parse_downloads(files).withColumn("bar_id", F.struct("file_id", "line_no"))
+
+
 def flatten_frames(frames: DataFrame) -> DataFrame:
     """One bar per ``row_id`` and ticker of downloads with a two-level (field, ticker) header.
 

@@ -9,16 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.runtime import materialize
-
 ROWS_PER_KEY_SETTING = "spark.candlemill.rowsPerKey"
-DEFAULT_ROWS_PER_KEY = 100_000
+DEFAULT_ROWS_PER_KEY = 10_000
+MAX_HOT_KEYS = 100_000
 
 _OBSERVATIONS_PER_SHARE = 200
 
 
 def rows_per_key(spark: SparkSession) -> int:
-    """How many rows of one key a single task is trusted with."""
+    """The size beyond which a key is hot, and of the shares that it is then split into."""
     return int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
 
 
@@ -27,17 +26,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> DataFram
 
     Returns None if there are none. ``fan_out`` is how many rows each row will turn into. Sizes are
     estimates: they only decide where rows are processed, never what comes out.
+
+    The result is bounded by ``MAX_HOT_KEYS`` and so can be broadcast. A key that is not among that
+    many biggest holds too small a part of the rows to unbalance a stage, and is processed unsplit.
     """
-    limit = max(1, rows_per_key(rows.sparkSession) // fan_out)
-    fraction = min(1.0, _OBSERVATIONS_PER_SHARE / limit)
-    hot = (
+    share_rows = max(1, rows_per_key(rows.sparkSession) // fan_out)
+    fraction = min(1.0, _OBSERVATIONS_PER_SHARE / share_rows)
+    shares = (
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * limit)).alias("_shares"))
-        .where("_shares > 1")
+        .agg(F.ceil(F.count("*") / (fraction * share_rows)).alias("_shares"))
     )
-    return None if hot.isEmpty() else materialize(hot)
+    hot = shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hot, shares.schema)) if len(hot) else None
 
 
 def split_by_keys(

@@ -31,9 +31,9 @@ def span_decay(span: int) -> float:
     return (span - 1) / (span + 1)
 
 
-def memory(decay: float) -> int:
-    """After how many rows a value's weight is too small for a double, and so exactly zero."""
-    return math.ceil(math.log(_SMALLEST_DOUBLE, decay))
+def memory(decay: float, negligible: float = 0.0) -> int:
+    """After how many rows a value's weight is ``negligible``; by default, too small for a double."""
+    return math.ceil(math.log(max(negligible, _SMALLEST_DOUBLE), decay))
 
 
 def with_decayed_sums(

@@ -1,5 +1,7 @@
 """Single trades from the live feed. Unlike daily bars, one ticker's trades have no size bound."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,11 @@ def join_by_trade_date(ticks: DataFrame, per_day: DataFrame, how: str = "inner")
 def trade_indicators(ticks: DataFrame) -> DataFrame:
     """Moving averages, RSI and MACD after every trade, each ticker being one series across days.
 
-    Busy tickers are processed in chunks. The overlap is the memory of the slowest exponential
-    average, beyond which a price's weight is exactly zero, so chunking changes no value.
+    Busy tickers are processed in chunks that overlap far enough to change no value.
     """
-    overlap = max(memory(span_decay(indicators.MACD_SLOW)), *TRADE_SMA_PERIODS)
-    chunks, series = overlapping_chunks(
-        distinct_trades(ticks), TRADES, overlap, hot_keys(ticks, TRADES.keys)
-    )
+    hot = hot_keys(ticks, TRADES.keys)
+    overlap = 0 if hot is None else _reach_of_indicators(ticks)
+    chunks, series = overlapping_chunks(distinct_trades(ticks), TRADES, overlap, hot)
     averages = (f"sma_{period}" for period in TRADE_SMA_PERIODS)
     return (
         chunks.transform(indicators.with_changes, series)
@@ -59,6 +59,15 @@ def trade_indicators(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _reach_of_indicators(ticks: DataFrame) -> int:
+    """After how many trades even the highest price has faded, in the slowest average, to far less
+    than the last bit of the lowest price.
+    """
+    (low_to_high,) = valid_ticks(ticks).agg(F.min("price") / F.max("price")).first()
+    negligible = (low_to_high or 0.0) * sys.float_info.epsilon**2
+    return max(memory(span_decay(indicators.MACD_SLOW), negligible), *TRADE_SMA_PERIODS)
+
+
 def interval_start(minutes: int = BAR_MINUTES) -> Column:
     """The start of the interval of ``minutes``, counted from midnight, that holds ``traded_at``."""
     minute_of_day = F.hour("traded_at") * 60 + F.minute("traded_at")

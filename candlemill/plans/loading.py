@@ -20,6 +20,7 @@ from candlemill.runtime import local_frame, materialize
 from candlemill.schemas import FEATURES
 from candlemill.sources.database import DatabaseTable, in_process_database
 from candlemill.sources.feeds import MarketData
+from candlemill.sources.table import write_table
 
 log = logging.getLogger(__name__)
 
@@ -115,9 +116,10 @@ def database_load(spark: SparkSession, data_dir: str, url: str | None = None) ->
 def feed_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table built from raw downloads; empty if their bars fail validation."""
     data = MarketData(spark, data_dir)
-    table = Workspace(data, "downloads", "feed_files").table()
+    work = Workspace(data, "downloads", "feed_files")
+    table = work.table()
     try:
-        build_from_downloads(data.feed_files, table)
+        write_table(build_from_downloads(data.feed_files, table), f"{work.folder}/rows_written")
     except BatchRejected as rejection:
         log.error("downloads rejected, nothing written: %s", rejection)
     return table.read()

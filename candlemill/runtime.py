@@ -15,8 +15,12 @@ from candlemill.paths import OwnFolder, SharedPath
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The feature plan alone nearly fills the default cache of 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Bars compress well and windows cost CPU, so even small shuffles are worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)

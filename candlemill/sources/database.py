@@ -20,6 +20,9 @@ def in_process_database(spark: SparkSession) -> str:
     """The URL of a new in-memory Derby database, for trying a load without a database server."""
     if not is_local(spark):
         raise RuntimeError("executors cannot reach an in-process database; supply a JDBC URL")
+    # Derby would otherwise leave a log file in the working directory.
+    no_log = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", no_log)
     return f"jdbc:derby:memory:candlemill_{uuid4().hex};create=true"
 
 

@@ -26,6 +26,7 @@ _WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": 500_000}, "parquet": {}}
 # Only with a null marker of its own does the reader tell an empty field (null) from "" (text).
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\x00null"}, "parquet": {}}
 
+_STAGED = "_STAGED"
 _LOAD_BEGUN = "_LOAD_BEGUN"
 _LOAD_FINISHED = "_LOAD_FINISHED"
 
@@ -44,6 +45,11 @@ class StagingArea:
     def path_for(self, run_day: date) -> str:
         return f"{self.folder}/{BATCH_NAME.format(run_day=run_day, file_format=self.file_format)}"
 
+    def find(self, run_day: date) -> str | None:
+        """The path of that day's batch, or None if none was staged in full."""
+        path = self.path_for(run_day)
+        return path if (SharedPath(self.spark, path) / _STAGED).exists() else None
+
     def write(self, features: DataFrame, run_day: date) -> str:
         """Stage the rows, replacing an earlier batch of the same day, and return their path."""
         path = self.path_for(run_day)
@@ -51,6 +57,7 @@ class StagingArea:
             raise RuntimeError(f"{path} is partly loaded; finish that load before staging again")
         options = _WRITE_OPTIONS[self.file_format]
         features.select(*FEATURES.names).write.save(path, self.file_format, "overwrite", **options)
+        (SharedPath(self.spark, path) / _STAGED).write_once()
         return path
 
     def read(self, path: str) -> DataFrame:

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Literal
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ _LAYOUT_FILE = "_layout.json"
 _PENDING_FOLDER = "_pending"
 _REPLACES_FILE = "_replaces.json"
 _PUBLISHED_FILE = "_PUBLISHED"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def buckets_for(source: SharedPath) -> int:
@@ -64,6 +66,10 @@ class Layout:
         period = {"period": schemas.DATE} if self.period else {}
         return schemas.schema(**period, bucket=schemas.INT)
 
+    @property
+    def pattern(self) -> str:
+        return "/".join(f"{name}=*" for name in self.schema.names)
+
     @property
     def has_many_folders(self) -> bool:
         return self.buckets > 1 or self.period in ("month", "day")
@@ -116,10 +122,10 @@ class ParquetTable:
         return mark
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(str(self.path), mode="overwrite")
+        """Replace all rows. The old ones stay until the new ones have been computed in full."""
+        self.recover()
         self._record_layout()
+        self._swap_in(self._writer(rows), self._folders())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones, creating the table if need be."""
@@ -174,13 +180,21 @@ class ParquetTable:
 
     def _publish(self, pending: SharedPath) -> None:
         writer = self._load(pending).write.partitionBy(*self.layout.schema.names)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(str(self.path), mode="overwrite")
-        replaced = json.loads((pending / _REPLACES_FILE).read_text())
-        for emptied in set(replaced) - set(self._folders_in(pending)):
-            no_rows = local_frame(self.spark, [], self.schema)
-            no_rows.write.parquet(str(self.path / emptied), mode="overwrite")
+        self._swap_in(writer, json.loads((pending / _REPLACES_FILE).read_text()))
         (pending / _PUBLISHED_FILE).write_once()
 
+    def _swap_in(self, writer: DataFrameWriter, outdated: Iterable[str]) -> None:
+        """Spark replaces only the folders that it has rows for. Any other ``outdated`` folder is
+        recognised by still having its marker, and emptied.
+        """
+        marker = f"_OUTDATED_{uuid4().hex}"
+        for folder in outdated:
+            (self.path / f"{folder}/{marker}").write_once()
+        writer.option("partitionOverwriteMode", "dynamic").parquet(str(self.path), mode="overwrite")
+        for survivor in self.path.glob(f"{self.layout.pattern}/{marker}"):
+            folder = self.path / survivor.removesuffix(marker)
+            local_frame(self.spark, [], self.schema).write.parquet(str(folder), mode="overwrite")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitions = self.layout.columns(self.schema.names)
         placed = rows.select(*self.schema.names).withColumns(partitions)
@@ -203,15 +217,14 @@ class ParquetTable:
             raise RuntimeError(f"a merge into {self.path} is unfinished; call recover() first")
         return self._load(self.path)
 
-    def _folders_in(self, root: SharedPath) -> list[str]:
-        return root.glob("/".join(f"{name}=*" for name in self.layout.schema.names))
+    def _folders(self) -> list[str]:
+        return self.path.glob(self.layout.pattern)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The existing folders that ``rows`` belong in; without a date, those of every period."""
-        existing = self._folders_in(self.path)
-        if not existing:
-            return []
-        partitions = self.layout.columns(rows.columns)
+        existing, partitions = self._folders(), self.layout.columns(rows.columns)
+        if not existing or (self.layout.buckets == 1 and "period" not in partitions):
+            return existing
         touched = rows.withColumns(partitions).select(*partitions).distinct()
         names = set(touched.agg(F.collect_list(_folder_name(list(partitions)))).first()[0])
         return [name for name in existing if {name, name.rpartition("/")[2]} & names]
@@ -222,11 +235,11 @@ class ParquetTable:
 
 
 def _folder_name(partitions: Sequence[str]) -> Column:
-    parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in partitions)
-    return F.concat_ws("/", *parts)
+    values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in partitions)
+    return F.format_string("/".join(f"{name}=%s" for name in partitions), *values)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace an unpartitioned table, such as a report or a model, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    """Store a report or a model at a path that does not exist yet, and return it as stored."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
