@@ -1,13 +1,12 @@
-"""Audits of the feed's quality, beyond the checks that block a load."""
+"""Audits of what the feed delivers, beyond the checks that block a load."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.compare import above, below, is_finite
-from candlemill.functions.windows import DAILY, earlier, running
+from candlemill.functions.compare import is_finite
+from candlemill.functions.windows import running
 from candlemill.operators.bars import first_rows, has_all_values
-from candlemill.operators.sessions import with_session
-from candlemill.operators.trades import TRADES, join_by_trade_date
+from candlemill.operators.ingest import parse_downloads, split_downloads
 from candlemill.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER
 
 # 2**14 registers give a standard error of 0.8%.
@@ -120,105 +119,27 @@ def estimated_coverage(feed: DataFrame) -> DataFrame:
     )
 
 
-def session_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The runs of trading sessions without a bar, between each ticker's first and last bar.
+def download_report(files: DataFrame) -> DataFrame:
+    """Per download: its ``data_lines``, which start with a digit, and the ``bar_count`` they gave.
 
-    A bar on a closed day does not end a run: the pauses on both sides of it have the same number of
-    attended sessions before them, and are merged by that number.
+    Parsing skips what it cannot read, so this is where losses show. ``status`` is the first that
+    applies of empty, bad_header, no_bars, lines_skipped and complete.
     """
-    window = DAILY.window()
-    pauses = (
-        bars.select("ticker", "date", F.lag("date").over(window).alias("previous"))
-        .where(F.datediff("date", "previous") > 1)
-        .transform(with_session, "start", F.col("previous"), calendar)
-        .transform(with_session, "end", F.date_sub("date", 1), calendar)
-        .withColumn("missed", F.col("end.number") - F.col("start.number"))
-        .where("missed > 0")
+    body_lines = F.slice("lines", 2, F.size("lines"))
+    data_lines = F.size(F.filter(body_lines, lambda line: line.rlike("^ *[0-9]")))
+    parsed = parse_downloads(files).groupBy("file_id").agg(F.count("*").alias("bar_count"))
+    defect = F.when(F.trim("body") == "", "empty").when(F.isnull("layout"), "bad_header")
+    described = split_downloads(files.fillna("", "body")).select(
+        "file_id", "ticker", "fetched_at", data_lines.alias("data_lines"), defect.alias("defect")
     )
-    attended = F.col("start.number") - F.zeroifnull(earlier(F.sum("missed"), window))
-    return (
-        pauses.withColumn("attended", attended)
-        .groupBy("ticker", "attended")
-        .agg(
-            F.min("start.next").alias("gap_start"),
-            F.max("end.latest").alias("gap_end"),
-            F.sum("missed").alias("missing_sessions"),
-        )
-        .drop("attended")
+    outcome = (
+        F.when(F.col("bar_count") == 0, "no_bars")
+        .when(F.col("bar_count") < F.col("data_lines"), "lines_skipped")
+        .otherwise("complete")
     )
-
-
-def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
-    """The runs of at least ``min_bars`` consecutive bars with exactly the same close."""
-    window = DAILY.window()
-    moved = ~F.col("close").eqNullSafe(F.lag("close").over(window))
     return (
-        bars.withColumn("moved_on", F.when(moved, F.col("date")))
-        .withColumn("run_start", running(F.max("moved_on"), window))
-        .groupBy("ticker", "run_start")
-        .agg(
-            F.max("date").alias("run_end"),
-            F.count("*").alias("bar_count"),
-            F.max("close").alias("close"),
-            F.sum("volume").alias("total_volume"),
-        )
-        .where(F.col("bar_count") >= min_bars)
-    )
-
-
-def price_spikes(bars: DataFrame, reach: int = 10, factor: float = 2.0) -> DataFrame:
-    """The bars whose positive close is off by more than ``factor`` from the median close of the
-    bars within ``reach`` on either side.
-
-    Such a bar has a neighbour beyond that factor, which a cheap minimum and maximum reveal. Closes
-    are collected and sorted only around these few suspects.
-    """
-    close, window = F.col("close"), DAILY.window()
-    around = window.rowsBetween(-reach, reach)
-    lowest, highest = F.min(close).over(around), F.max(close).over(around)
-    is_suspect = (close > lowest * factor) | (close < highest / factor)
-    near_suspects = (
-        bars.withColumn("is_suspect", is_suspect)
-        .withColumn("is_needed", F.max("is_suspect").over(around))
-        .where("is_needed")
-    )
-    last = F.size("closes") - 1
-    middle = (F.get("closes", to_index(last / 2).cast("int")) for to_index in (F.floor, F.ceil))
-    ratio = F.col("ratio")
-    return (
-        near_suspects.withColumn("closes", F.sort_array(F.collect_list(close).over(around)))
-        .where("is_suspect")
-        .select("ticker", "date", "close", (sum(middle) / 2).alias("median_close"))
-        .withColumn("ratio", close / F.col("median_close"))
-        .where(above(ratio, factor) | below(ratio, 1 / factor))
-    )
-
-
-def reconcile_trades(ticks: DataFrame, bars: DataFrame, close_margin: float = 0.01) -> DataFrame:
-    """Compare each ticker's trades of a day with its bar of that day.
-
-    ``status`` is the first that applies: no_bar; outside_range if a trade lies beyond the high or
-    low; close_differs if the last trade misses the close by more than ``close_margin``; agrees.
-    """
-    first_day, last_day = ticks.agg(*(F.to_date(end("traded_at")) for end in (F.min, F.max))).first()
-    traded_days = bars.where(F.col("date").between(F.lit(first_day), F.lit(last_day)))
-    price, close = F.col("price"), F.col("close")
-    is_outside = above(price, F.col("high")) | below(price, F.col("low"))
-    misses_close = above(F.abs(F.col("last_price") - close), F.abs(close) * close_margin)
-    return (
-        join_by_trade_date(ticks, traded_days, "left")
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.count("*").alias("trade_count"),
-            F.max_by(price, F.struct(*TRADES.order)).alias("last_price"),
-            F.max(close).alias("close"),
-            F.sum(is_outside.cast("int")).alias("outside_range"),
-        )
-        .withColumn(
-            "status",
-            F.when(close.isNull(), "no_bar")
-            .when(F.col("outside_range") > 0, "outside_range")
-            .when(misses_close, "close_differs")
-            .otherwise("agrees"),
-        )
+        described.join(parsed, "file_id", "left")
+        .fillna(0, "bar_count")
+        .withColumn("status", F.coalesce("defect", outcome))
+        .drop("defect")
     )

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import earlier
-from candlemill.operators.bars import complete_rows
+from candlemill.operators.bars import arrived_by, complete_rows, current_bars
 from candlemill.operators.features import with_signals
 from candlemill.operators.indicators import with_macd
 from candlemill.operators.sessions import with_session
-from candlemill.operators.signals import SIGNAL_FLAGS
+from candlemill.operators.signals import SIGNAL_FLAGS, signal_events
 from candlemill.runtime import materialize
 from candlemill.schemas import BAR_KEY
 
@@ -117,3 +117,21 @@ def lookback_drift(
         )
         .where("new_rows > 0")
     )
+
+
+def signals_in_hindsight(feed: DataFrame, run_day: date) -> DataFrame:
+    """The signals up to ``run_day`` on which what was known that day and what is known now disagree.
+
+    ``change`` is withdrawn for a signal that later deliveries voided, and missed for one that only
+    they revealed. A backtest over today's bars trades on the missed ones, which nobody could have.
+    """
+
+    def signals(deliveries: DataFrame, marker: str) -> DataFrame:
+        events = signal_events(with_signals(current_bars(deliveries)))
+        return events.select(*BAR_KEY, "signal", F.lit(True).alias(marker))
+
+    past = feed.where(F.col("date") <= run_day)
+    then, now = signals(past.where(arrived_by(run_day)), "was_set"), signals(past, "is_set")
+    change = F.when(F.isnull("is_set"), "withdrawn").when(F.isnull("was_set"), "missed")
+    compared = then.join(now, [*BAR_KEY, "signal"], "full")
+    return compared.select(*BAR_KEY, "signal", change.alias("change")).dropna()

@@ -46,3 +46,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def is_finite(number: Column | str) -> Column:
     """False for infinities and NaN, which Spark orders above infinity; null for null."""
     return F.abs(number) < math.inf
+
+
+def finite_or_null(number: Column) -> Column:
+    """The number if it is finite, else null, evaluating it only once.
+
+    The remainder by infinity is the number itself, or NaN if that is not finite.
+    """
+    return F.nanvl(number % math.inf, F.lit(None))

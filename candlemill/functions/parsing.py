@@ -9,7 +9,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.functions.compare import is_finite
+from candlemill.functions.compare import finite_or_null
 
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DECIMAL = r"^[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
@@ -33,8 +33,7 @@ def parse_date(text: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """A finite decimal number in ASCII, such as ``+5``, ``5.``, ``.5`` or ``5e-1``."""
     trimmed = F.trim(text)
-    number = F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
-    return F.when(is_finite(number), number)
+    return finite_or_null(F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double")))
 
 
 def parse_whole_number(text: Column | str) -> Column:

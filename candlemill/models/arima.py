@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.compare import TOLERANCE, above, flag
+from candlemill.functions.compare import TOLERANCE, above, below, flag
 from candlemill.functions.windows import DAILY, overall, running
 from candlemill.models.arma_fit import FIT_SCHEMA, fit_arma
 from candlemill.operators.indicators import with_changes
@@ -130,6 +130,31 @@ def forecast_arima_models(
     )
 
 
+def holdout_accuracy(bars: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Select models without each ticker's last ``horizon`` bars, and score their forecasts of them.
+
+    Per ``horizon``: the ``mean_error`` in absolute log close, the ``naive_error`` of repeating the
+    last close seen, and the ``coverage`` of the 95% intervals.
+    """
+    window, close = DAILY.window(), F.col("close")
+    ahead = F.row_number().over(window) - overall(F.count("*"), window) + horizon
+    numbered = bars.withColumn("horizon", ahead.cast("int"))
+    last_seen = overall(F.max(F.when(F.col("horizon") == 0, close)), window)
+    held_out = numbered.where("horizon >= 0").withColumn("last_seen", last_seen)
+    forecasts = forecast_arima_models(select_arima_models(numbered.where("horizon <= 0")), horizon)
+    is_covered = ~below(close, F.col("lower_close")) & ~above(close, F.col("upper_close"))
+    return (
+        forecasts.join(held_out, ["ticker", "horizon"])
+        .groupBy("horizon")
+        .agg(
+            F.count("*").alias("tickers"),
+            F.avg(F.abs(F.log(F.col("forecast_close") / close))).alias("mean_error"),
+            F.avg(F.abs(F.log(F.col("last_seen") / close))).alias("naive_error"),
+            F.avg(is_covered.cast("int")).alias("coverage"),
+        )
+    )
+
+
 def _stationary_series(bars: DataFrame, min_bars: int) -> DataFrame:
     """Per ticker: the log closes, differenced ``d`` times, as a ``series`` less its ``mean``."""
     window, level, offset = DAILY.window(), F.col("level"), F.col("offset")

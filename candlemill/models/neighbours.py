@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.models.vectors import ReturnVectors, from_lists, to_lists
-from candlemill.operators.skew import salted
+from candlemill.operators.skew import hot_keys, salted
 from candlemill.runtime import materialize
 
 SHARD_TICKERS = 2048
@@ -90,9 +90,10 @@ def similar_tickers(
         vectors.map(place, "ticker string, vector array<double>, home long, probes array<long>")
     )
     asking = placed.select("ticker", "vector", F.explode("probes").alias("shard"))
+    # Spark can cogroup a frame with itself only if the two sides have columns of their own.
     filed = placed.selectExpr("ticker AS ticker", "vector AS vector", "home AS shard")
-    demand = asking.groupBy("shard").agg(F.ceil(F.count("*") / shard_tickers).alias("_shares"))
-    asking, filed = salted(asking, filed, ["shard"], materialize(demand), "ticker")
+    popular = hot_keys(asking, ["shard"], fan_out=neighbours)
+    asking, filed = salted(asking, filed, ["shard"], popular, "ticker")
     candidates = (
         asking.groupBy("shard", "_salt")
         .cogroup(filed.groupBy("shard", "_salt"))

@@ -1,11 +1,23 @@
 """As-of lookups in a ticker's bars."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import running
+from candlemill.operators.bars import first_rows
+
+
+def bars_in_force(bars: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """Only those bars that are the latest before some day of the inclusive range.
+
+    Of a ticker's history before the range, each task passes on just its newest bar.
+    """
+    earlier = bars.where(F.col("date") < F.lit(last_day))
+    slotted = earlier.withColumn("_slot", F.greatest(F.date_add("date", 1), F.lit(first_day)))
+    return first_rows(slotted, [F.desc("date")], ["ticker", "_slot"]).drop("_slot")
 
 
 def last_bar_before(

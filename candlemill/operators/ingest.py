@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.compare import is_finite
+from candlemill.functions.compare import all_of, finite_or_null
 from candlemill.functions.parsing import (
     ascii_lower,
     parse_date,
@@ -41,34 +41,41 @@ def coerce_bar_text(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_downloads(files: DataFrame) -> DataFrame:
-    """One bar per readable line of per-ticker CSV downloads; the ticker is the file's name.
+def split_downloads(files: DataFrame) -> DataFrame:
+    """Add to each per-ticker CSV download its ``ticker``, which is the file's name, its ``lines``,
+    and its ``layout``: the position of each bar field on a line, or null if the file lacks one.
 
     The date comes first on a line, and the first line names the other fields in any case and order.
-    A line without six valid values gives no row. That covers the extra lines of a three-line
-    header, blank or cut lines, error pages and files that lack a column.
     """
     header = F.split(ascii_lower(F.get("lines", 0)), ",")
     names = F.transform(header, lambda name, index: F.when(index > 0, F.trim(name)))
+    positions = ((F.array_position("_names", name) - 1).cast("int").alias(name) for name in BAR_VALUES)
+    has_all_fields = all_of(F.array_contains("_names", name) for name in BAR_VALUES)
+    return (
+        files.withColumn("ticker", F.regexp_replace("file_path", r"(?s)^.*/|\.csv\z", ""))
+        .withColumn("lines", F.split("body", r"\r?\n"))
+        .withColumn("_names", names)
+        .withColumn("layout", F.when(has_all_fields, F.struct(F.lit(0).alias("date"), *positions)))
+        .drop("_names")
+    )
+
+
+def parse_downloads(files: DataFrame) -> DataFrame:
+    """One bar per readable line of per-ticker CSV downloads; see :func:`split_downloads`.
+
+    A line without six valid values gives no row. That covers the extra lines of a three-line
+    header, blank or cut lines, error pages and files that lack a column.
+    """
     lines = (
-        files.withColumn("lines", F.split("body", r"\r?\n"))
-        .withColumn("names", names)
-        .select(
-            "file_id",
-            "fetched_at",
-            "lines",
-            F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.csv\z", "").alias("ticker"),
-            F.lit(0).alias("date"),
-            *((F.array_position("names", name) - 1).cast("int").alias(name) for name in BAR_VALUES),
-        )
+        split_downloads(files)
         .select("*", F.posexplode("lines").alias("index", "line"))
         .where("index > 0")
         .withColumns({"line_no": F.col("index") + 1, "fields": F.split("line", ",")})
     )
+    values = (parse(F.get("fields", f"layout.{name}")).alias(name) for name, parse in _PARSERS.items())
     # Emitting the values through a generator keeps Catalyst from parsing them again in the filter.
-    bar = F.struct(*(parse(F.get("fields", name)).alias(name) for name, parse in _PARSERS.items()))
     return (
-        lines.select("file_id", "fetched_at", "ticker", "line_no", F.inline(F.array(bar)))
+        lines.select("file_id", "fetched_at", "ticker", "line_no", F.inline(F.array(F.struct(*values))))
         .dropna(subset=list(_PARSERS))
         .select(*DOWNLOADED_BARS.names)
     )
@@ -91,7 +98,7 @@ def flatten_frames(frames: DataFrame) -> DataFrame:
         .withColumn("field", ascii_lower("field"))
         .where(F.isnotnull("ticker") & F.col("field").isin(*BAR_VALUES))
     )
-    amount = F.when(is_finite("amount"), F.col("amount"))
+    amount = finite_or_null(F.col("amount"))
     last_cells = (
         F.max_by(amount, F.when(F.col("field") == name, F.col("index"))).alias(name)
         for name in BAR_VALUES

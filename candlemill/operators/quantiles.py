@@ -13,6 +13,7 @@ from candlemill.functions.windows import earlier
 from candlemill.runtime import materialize
 
 HISTOGRAM_BINS = 1 << 16
+_BROADCAST_SEARCHES = 100_000
 
 
 def exact_medians(
@@ -31,7 +32,9 @@ def exact_medians(
         .withColumn("rank", F.explode(middle_ranks))
         .withColumn("rank_in_range", F.col("rank"))
     )
-    while not (unsettled := searches.where("low < high")).isEmpty():
+    while remaining := (unsettled := searches.where("low < high")).count():
+        if remaining <= _BROADCAST_SEARCHES:
+            unsettled = F.broadcast(unsettled)
         narrowed = _narrow(values, unsettled, keys, bins)
         searches = materialize(searches.where("low = high").unionByName(narrowed))
     return searches.groupBy(*keys).agg(F.avg("low").alias("median"))

@@ -50,13 +50,15 @@ def split_by_keys(
 
 
 def salted(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: str
+    many: DataFrame, few: DataFrame, keys: Sequence[str], hot: DataFrame | None, spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
     """Both frames with a ``_salt`` column that, added to the keys, splits the ``hot`` ones.
 
     ``many``'s rows of a hot key are dealt into its shares by a hash of ``spread_by``, and ``few``'s
     rows are copied to every share. Other keys have a single share.
     """
+    if hot is None:
+        return many.withColumn("_salt", F.lit(0)), few.withColumn("_salt", F.lit(0))
     shares = F.coalesce("_shares", F.lit(1))
     dealt = F.pmod(F.xxhash64(spread_by), shares)
     copied = F.explode(F.sequence(F.lit(0), shares - 1))

@@ -1,6 +1,7 @@
 """Single trades from the live feed. Unlike daily bars, one ticker's trades have no size bound."""
 
 import sys
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.compare import above, below, is_finite
 from candlemill.functions.windows import Series
 from candlemill.operators import indicators
-from candlemill.operators.as_of import last_bar_before
+from candlemill.operators.as_of import bars_in_force, last_bar_before
 from candlemill.operators.long_series import overlapping_chunks
 from candlemill.operators.skew import hot_keys, salted_join
 from candlemill.operators.smoothing import memory, span_decay
@@ -33,6 +34,11 @@ def with_trade_date(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("date", F.to_date("traded_at"))
 
 
+def trade_date_range(ticks: DataFrame) -> tuple[date | None, date | None]:
+    """The first and last date of the ticks, as values that a scan of daily bars can be pruned by."""
+    return tuple(with_trade_date(ticks).agg(F.min("date"), F.max("date")).first())
+
+
 def join_by_trade_date(ticks: DataFrame, per_day: DataFrame, how: str = "inner") -> DataFrame:
     """Each distinct trade with the row of ``per_day`` for its ticker and date."""
     dated = with_trade_date(ticks)
@@ -96,7 +102,8 @@ def interval_bars(ticks: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
 def band_breaches(ticks: DataFrame, bands: DataFrame) -> DataFrame:
     """The trades priced outside the Bollinger ``bands`` of their ticker's last earlier bar."""
     wanted = {"band_date": "date", "upper": "bollinger_upper", "lower": "bollinger_lower"}
-    limits = last_bar_before(with_trade_date(ticks), "date", bands, wanted)
+    recent_bands = bars_in_force(bands, *trade_date_range(ticks))
+    limits = last_bar_before(with_trade_date(ticks), "date", recent_bands, wanted)
     price, upper, lower = F.col("price"), F.col("upper"), F.col("lower")
     is_above = above(price, upper)
     return (

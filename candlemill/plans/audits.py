@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.analytics import feed_audits, load_audits
+from candlemill.analytics import feed_audits, load_audits, reconciliation, series_audits
 from candlemill.jobs.daily import History
+from candlemill.operators.adjustment import adjust_by_provider
+from candlemill.operators.bars import current_bars
+from candlemill.operators.ingest import flatten_frames, parse_downloads
 from candlemill.plans.setting import FIRST_RUN, read_bars, read_priced_bars
 from candlemill.runtime import scratch_folder
+from candlemill.schemas import DOWNLOAD_ORDER
 from candlemill.sources.feeds import MarketData
 from candlemill.sources.table import write_table
 
@@ -26,26 +30,42 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.estimated_coverage(MarketData(spark, data_dir).daily_bars)
 
 
+def download_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each downloaded file's lines became bars, and so which files to fetch again."""
+    return feed_audits.download_report(MarketData(spark, data_dir).feed_files)
+
+
 def missing_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of trading days without a bar, over which a ticker's windows reach unseen."""
     calendar = MarketData(spark, data_dir).market_calendar
-    return feed_audits.session_gaps(read_bars(spark, data_dir), calendar)
+    return series_audits.session_gaps(read_bars(spark, data_dir), calendar)
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five or more bars in a row with the same close, the sign of a halted or frozen series."""
-    return feed_audits.stale_runs(read_bars(spark, data_dir))
+    return series_audits.stale_runs(read_bars(spark, data_dir))
 
 
 def price_spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive closes above twice or below half the median of the 21 bars around them."""
-    return feed_audits.price_spikes(read_priced_bars(spark, data_dir))
+    return series_audits.price_spikes(read_priced_bars(spark, data_dir))
 
 
 def reconcile_ticks_with_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker's live trades of a day agree with its bar of that day."""
     ticks = MarketData(spark, data_dir).trade_ticks
-    return feed_audits.reconcile_trades(ticks, read_bars(spark, data_dir))
+    return reconciliation.reconcile_trades(ticks, read_bars(spark, data_dir))
+
+
+def feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the bars of each other feed that the daily feed lacks or closes over 1% apart."""
+    data = MarketData(spark, data_dir)
+    other_feeds = {
+        "adjusted": adjust_by_provider(data.unadjusted_bars),
+        "files": current_bars(parse_downloads(data.feed_files), DOWNLOAD_ORDER),
+        "frames": current_bars(flatten_frames(data.feed_frames), order=["row_id"]),
+    }
+    return reconciliation.reconcile_feeds(read_bars(spark, data_dir), other_feeds)
 
 
 def new_rows_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +88,8 @@ def late_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, the new rows for which the year's lookback and a full rebuild disagree."""
     return load_audits.lookback_drift(read_bars(spark, data_dir), FIRST_RUN, History.lookback_days)
+
+
+def restated_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals up to the first run that later deliveries have withdrawn or brought to light."""
+    return load_audits.signals_in_hindsight(MarketData(spark, data_dir).daily_bars, FIRST_RUN)

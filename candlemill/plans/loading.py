@@ -92,7 +92,7 @@ def validate_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after loading the staged batches that pass; of overlapping ones the first wins."""
     data = MarketData(spark, data_dir)
-    target = Workspace(data, "backlog", "staged_bars").table("bars", LOADED_BARS)
+    target = Workspace(data, "backlog").table("bars", LOADED_BARS)
     load_backlog(data.staged_bars, target)
     return target.read()
 
@@ -116,7 +116,7 @@ def database_load(spark: SparkSession, data_dir: str, url: str | None = None) ->
 def feed_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table built from raw downloads; empty if their bars fail validation."""
     data = MarketData(spark, data_dir)
-    work = Workspace(data, "downloads", "feed_files")
+    work = Workspace(data, "downloads")
     table = work.table()
     try:
         write_table(build_from_downloads(data.feed_files, table), f"{work.folder}/rows_written")

@@ -95,6 +95,11 @@ def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return arima.forecast_arima_models(write_table(models, _model_path(spark, "arima")))
 
 
+def arima_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the searched ARIMA models forecast each ticker's last five closes, unseen."""
+    return arima.holdout_accuracy(read_priced_bars(spark, data_dir))
+
+
 def forest_next_day_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a higher next close, from a stored forest trained up to the first run."""
     bars = read_bars(spark, data_dir)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill.operators.bars import current_bars, priced_bars
-from candlemill.paths import SharedPath
 from candlemill.runtime import scratch_folder
 from candlemill.schemas import BAR_KEY, FEATURES
 from candlemill.sources.database import TABLE_NAME
@@ -36,12 +35,16 @@ def read_priced_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Workspace:
-    """A new scratch folder for one query's tables, which are bucketed to suit its ``source``."""
+    """A new scratch folder for one query's tables.
 
-    def __init__(self, data: MarketData, label: str, source: str = "daily_bars"):
+    Tables that are merged into or searched by ticker get buckets, as many as suit the input table
+    named by ``bucket_like``. Other tables get none, which saves their writes a shuffle.
+    """
+
+    def __init__(self, data: MarketData, label: str, bucket_like: str | None = None):
         self.spark = data.spark
         self.folder = scratch_folder(data.spark, label)
-        self.buckets = buckets_for(SharedPath(data.spark, data.path(source)))
+        self.buckets = buckets_for(data.size(bucket_like)) if bucket_like else 1
 
     def table(
         self,

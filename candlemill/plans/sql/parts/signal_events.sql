@@ -1,6 +1 @@
-SELECT * FROM (
-    SELECT *, unnest([if(buy_flag, 'buy', NULL), if(sell_flag, 'sell', NULL),
-                      if(golden_cross, 'golden', NULL), if(death_cross, 'death', NULL)]) AS signal
-    FROM (${all_rolling_features})
-)
-WHERE signal IS NOT NULL
+WITH bars AS (${current_bars}) ${signals_of_bars}

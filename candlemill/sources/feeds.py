@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
+from candlemill.paths import SharedPath
 
+_ROW_GROUP_BYTES = 128 << 20
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -21,9 +23,18 @@ class MarketData:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def size(self, table: str) -> int:
+        return SharedPath(self.spark, self.path(table)).size()
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def _read_text(self, table: str, schema: StructType) -> DataFrame:
+        """Text is slow to parse, so a table with too few row groups for all cores is dealt out."""
+        rows, cores = self._read(table, schema), self.spark.sparkContext.defaultParallelism
+        is_small = self.size(table) < cores * _ROW_GROUP_BYTES
+        return rows.repartition(cores, schema.names[0]) if is_small else rows
+
     @property
     def daily_bars(self) -> DataFrame:
         """The landed price feed, already adjusted: one row per delivery of a daily bar."""
@@ -37,7 +48,7 @@ class MarketData:
     @property
     def feed_files(self) -> DataFrame:
         """Per-ticker CSV downloads, one whole file per row."""
-        return self._read("feed_files", schemas.FEED_FILES)
+        return self._read_text("feed_files", schemas.FEED_FILES)
 
     @property
     def feed_frames(self) -> DataFrame:
@@ -47,7 +58,7 @@ class MarketData:
     @property
     def staged_bars(self) -> DataFrame:
         """The text lines of batches that wait to be validated and loaded."""
-        return self._read("staged_bars", schemas.STAGED_BARS)
+        return self._read_text("staged_bars", schemas.STAGED_BARS)
 
     @property
     def corporate_actions(self) -> DataFrame:

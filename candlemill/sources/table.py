@@ -32,9 +32,9 @@ _PUBLISHED_FILE = "_PUBLISHED"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def buckets_for(source: SharedPath) -> int:
-    """A number of ticker buckets that suits a table derived from ``source``."""
-    return min(MAX_BUCKETS, max(1, math.ceil(source.size() / SOURCE_BYTES_PER_BUCKET)))
+def buckets_for(source_bytes: int) -> int:
+    """A number of ticker buckets that suits a table derived from a source of that size."""
+    return min(MAX_BUCKETS, max(1, math.ceil(source_bytes / SOURCE_BYTES_PER_BUCKET)))
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from pytest import approx
 
 from candlemill.models import arima, forest
@@ -57,6 +56,22 @@ def test_searched_models_beat_the_last_close_and_cover_held_out_closes(spark):
     assert covered.mean() == approx(0.95, abs=0.04)
 
 
+def test_holdout_accuracy_scores_forecasts_made_without_the_last_bars(spark):
+    closes = {f"T{n}": random_walk(60 + n, n) for n in range(6)} | {"FLAT": np.full(40, 3.0)}
+    seen = bars_of(spark, **{ticker: series[:-5] for ticker, series in closes.items()})
+    forecasts = arima.forecast_arima_models(arima.select_arima_models(seen)).toPandas()
+    scores = arima.holdout_accuracy(bars_of(spark, **closes, SHORT=random_walk(34))).collect()
+
+    assert sorted((row.horizon, row.tickers) for row in scores) == [(n, 7) for n in range(1, 6)]
+    for row in scores:
+        made = forecasts[forecasts["horizon"] == row.horizon]
+        last, actual = np.array([closes[ticker][[-6, row.horizon - 6]] for ticker in made["ticker"]]).T
+        covered = (made["lower_close"] - 1e-9 <= actual) & (actual <= made["upper_close"] + 1e-9)
+        assert row.mean_error == approx(np.log(made["forecast_close"] / actual).abs().mean())
+        assert row.naive_error == approx(abs(np.log(last / actual)).mean())
+        assert row.coverage == approx(covered.mean())
+
+
 def test_a_forecast_follows_the_models_recurrence(spark):
     model = spark.sql(
         """SELECT 'A' AS ticker, 1 AS p, 1 AS d, 2 AS q, array(0.5d) AS ar, array(0.4d, 0.2d) AS ma,

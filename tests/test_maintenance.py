@@ -6,7 +6,7 @@ from candlemill.operators.bars import current_bars
 from candlemill.operators.features import build_features
 from candlemill.schemas import DAILY_BARS
 from candlemill.sources.table import Layout, ParquetTable
-from tests.builders import column, day, deliveries, delivery, evening, feed_of, random_walk, tickers_of, tuples
+from tests.builders import column, day, deliveries, delivery, evening, feed_of, random_walk, tickers_of
 from tests.compare import assert_same_rows
 
 LATER = evening(day(99))
