@@ -10,8 +10,8 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.bars import Tickers, complete_rows, current_bars, select_tickers
-from candlemill.operators.features import build_features
+from candlemill.operators.bars import Tickers, current_bars_of, select_tickers, tickers_in
+from candlemill.operators.features import build_features, new_features
 from candlemill.operators.validation import BatchRejected, require_valid
 from candlemill.runtime import local_frame
 from candlemill.schemas import DATE, LONG, STRING, schema
@@ -134,10 +134,12 @@ def stage_new_rows(
     """
     in_range = feed.where(F.col("date").between(history.first_day(run_day, mark), run_day))
     is_new = F.lit(True) if mark is None else F.col("date") > mark
-    if select_tickers(complete_rows(in_range).where(is_new), tickers).isEmpty():
+    tickers_with_news = tickers_in(in_range.where(is_new))
+    if select_tickers(tickers_with_news, tickers).isEmpty():
         return None
-    features = build_features(select_tickers(current_bars(in_range), tickers))
-    return staging.write(features.where(is_new), run_day)
+    bars = current_bars_of(in_range, tickers)
+    features = build_features(bars) if mark is None else new_features(bars, is_new)
+    return staging.write(features, run_day)
 
 
 def load_staged_batch(staging: StagingArea, path: str, target: Target) -> int:

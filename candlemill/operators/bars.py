@@ -30,6 +30,11 @@ def complete_rows(feed: DataFrame) -> DataFrame:
     return feed.where(F.isnotnull("date") & has_all_values())
 
 
+def tickers_in(feed: DataFrame) -> DataFrame:
+    """Each ticker that has a complete row."""
+    return complete_rows(feed).select("ticker").distinct()
+
+
 def first_rows(
     rows: DataFrame, order: Iterable[Column | str], keys: Sequence[str] = BAR_KEY
 ) -> DataFrame:
@@ -57,17 +62,31 @@ def priced_bars(feed: DataFrame) -> DataFrame:
     return current_bars(feed.where(F.col("close") > 0))
 
 
-def select_tickers(bars: DataFrame, tickers: Tickers) -> DataFrame:
-    """Keep the bars of the given tickers: a list, or any frame with a ``ticker`` column.
+def current_bars_of(feed: DataFrame, tickers: Tickers) -> DataFrame:
+    """The current bars of the given tickers: a list, or any frame with a ``ticker`` column.
 
-    Call it on deduplicated bars. A list that is measured to be small is broadcast, and Spark moves
-    that semi join down to the scan. A longer one is joined where it stands, after redeliveries are
-    gone and no ticker is hot, sharing its shuffle with the windows that follow.
+    A short list filters the feed before anything is shuffled. One too long to broadcast is joined
+    once redeliveries are gone and no ticker is hot, in the shuffle that windows need anyway.
     """
+    narrowed = _select_without_shuffle(feed, tickers)
+    return _join_tickers(current_bars(feed), tickers) if narrowed is None else current_bars(narrowed)
+
+
+def select_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
+    """The rows of the given tickers, each once however often its ticker is named."""
+    narrowed = _select_without_shuffle(rows, tickers)
+    return _join_tickers(rows, tickers) if narrowed is None else narrowed
+
+
+def _select_without_shuffle(rows: DataFrame, tickers: Tickers) -> DataFrame | None:
+    """None if the tickers are measured to be too many to broadcast."""
     if not isinstance(tickers, DataFrame):
-        return bars.where(F.col("ticker").isin(list(tickers)))
-    wanted = tickers.select("ticker")
-    (size,) = wanted.agg(F.sum(F.octet_length("ticker") + _BROADCAST_ROW_OVERHEAD)).first()
-    if (size or 0) <= TICKER_BROADCAST_BYTES:
-        return bars.join(F.broadcast(wanted), "ticker", "left_semi")
-    return bars.join(wanted.distinct(), "ticker")
+        return rows.where(F.col("ticker").isin(list(tickers)))
+    (size,) = tickers.agg(F.sum(F.octet_length("ticker") + _BROADCAST_ROW_OVERHEAD)).first()
+    if (size or 0) > TICKER_BROADCAST_BYTES:
+        return None
+    return rows.join(F.broadcast(tickers.select("ticker")), "ticker", "left_semi")
+
+
+def _join_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    return rows.join(tickers.select("ticker").distinct(), "ticker")

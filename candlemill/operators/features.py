@@ -1,35 +1,71 @@
 """The feature row: a bar with its ten indicators and four signals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import DAILY, overall
 from candlemill.operators import indicators, signals
 from candlemill.schemas import FEATURES
 
+# How many earlier bars a row's crossings depend on, and how many its other rolling features.
+_LONG_REACH = max(indicators.SMA_PERIODS)
+_SHORT_REACH = max(
+    indicators.VOLUME_PERIOD,
+    indicators.VOLATILITY_PERIOD,
+    indicators.BOLLINGER_PERIOD,
+    indicators.RSI_PERIOD,
+)
+
+
+def build_features(bars: DataFrame) -> DataFrame:
+    """The feature table's rows for current bars. Windows start at each ticker's first bar given."""
+    return with_features(bars).select(*FEATURES.names)
+
 
 def with_features(bars: DataFrame) -> DataFrame:
-    """Add every indicator and signal to current bars, keeping all other columns."""
-    return indicators.with_macd(with_rolling_features(indicators.with_changes(bars)))
+    """Add every indicator and signal, and the columns that they are derived from."""
+    return (
+        bars.transform(indicators.with_changes)
+        .transform(indicators.with_moving_averages)
+        .transform(_with_short_features)
+        .transform(signals.with_cross_flags)
+        .transform(indicators.with_macd)
+    )
 
 
-def with_rolling_features(changes: DataFrame) -> DataFrame:
-    """Add the features that look back a fixed number of bars: all but MACD and its signal line.
+def new_features(bars: DataFrame, is_new: Column, *keep: str) -> DataFrame:
+    """The rows of :func:`build_features` for the new bars, which must be their ticker's last ones,
+    followed by the bars' columns to ``keep``.
 
-    The three 20-bar statistics stand together so that Spark evaluates them in one frame.
+    Only MACD needs the whole history. Other features skip the bars that are out of their reach.
     """
+    window = DAILY.window()
+    in_reach = {
+        name: F.lead("_is_new", reach, default=True).over(window)
+        for name, reach in (("_in_long_reach", _LONG_REACH), ("_in_short_reach", _SHORT_REACH))
+    }
     return (
-        changes.transform(indicators.with_volume_averages)
-        .transform(indicators.with_volatility)
-        .transform(indicators.with_price_deviation)
+        bars.withColumn("_is_new", is_new)
+        .withColumns(in_reach)
+        .transform(indicators.with_changes)
+        .transform(indicators.with_macd)
+        .where("_in_long_reach")
         .transform(indicators.with_moving_averages)
-        .transform(indicators.with_rsi)
-        .transform(indicators.with_bollinger_bands)
-        .transform(signals.with_trade_flags)
+        .where("_in_short_reach")
+        .transform(_with_short_features)
         .transform(signals.with_cross_flags)
+        .where("_is_new")
+        .select(*FEATURES.names, *keep)
     )
 
 
+def latest_features(bars: DataFrame) -> DataFrame:
+    """Each ticker's newest feature row, and its ``bar_count``."""
+    window = DAILY.window()
+    counted = bars.withColumn("bar_count", overall(F.count("*"), window))
+    return new_features(counted, F.lead("date").over(window).isNull(), "bar_count")
+
+
 def with_signals(bars: DataFrame) -> DataFrame:
     """Add just the four flags, and the changes, moving averages and RSI that they rest on."""
     return (
@@ -50,21 +86,13 @@ def with_bands(bars: DataFrame) -> DataFrame:
     )
 
 
-def build_features(bars: DataFrame, *keep: str) -> DataFrame:
-    """The feature table's columns, then those to ``keep``. Windows start at the first bar given."""
-    return with_features(bars).select(*FEATURES.names, *keep)
-
-
-def latest_features(bars: DataFrame) -> DataFrame:
-    """Each ticker's newest feature row, and its ``bar_count``.
-
-    Only MACD needs the whole history. The rolling features are computed on the bars that the
-    longest average, and the crossing of it, can reach.
-    """
-    window = DAILY.window()
-    counted = indicators.with_changes(bars).withColumns(
-        {"_row": F.row_number().over(window), "bar_count": overall(F.count("*"), window)}
+def _with_short_features(averages: DataFrame) -> DataFrame:
+    """The three 20-bar statistics stand together so that Spark evaluates them in one frame."""
+    return (
+        averages.transform(indicators.with_volume_averages)
+        .transform(indicators.with_volatility)
+        .transform(indicators.with_price_deviation)
+        .transform(indicators.with_rsi)
+        .transform(indicators.with_bollinger_bands)
+        .transform(signals.with_trade_flags)
     )
-    age = F.col("bar_count") - F.col("_row")
-    recent = indicators.with_macd(counted).where(age <= max(indicators.SMA_PERIODS))
-    return with_rolling_features(recent).where(age == 0).select(*FEATURES.names, "bar_count")

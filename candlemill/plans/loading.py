@@ -11,8 +11,8 @@ from candlemill.jobs.daily import run_daily_load, run_log, stage_new_rows
 from candlemill.jobs.downloads import build_from_downloads
 from candlemill.jobs.maintenance import rebuild_features
 from candlemill.jobs.per_ticker import run_per_ticker_load
-from candlemill.operators.bars import current_bars, select_tickers
-from candlemill.operators.features import build_features
+from candlemill.operators.bars import current_bars_of
+from candlemill.operators.features import new_features
 from candlemill.operators.ingest import coerce_bar_text
 from candlemill.operators.validation import BatchRejected, validation_report
 from candlemill.plans.setting import FIRST_RUN, NEXT_SESSION, SECOND_RUN, YEAR_END, Workspace
@@ -106,8 +106,8 @@ def database_load(spark: SparkSession, data_dir: str, url: str | None = None) ->
     data = MarketData(spark, data_dir)
     url = url or spark.conf.get(JDBC_URL_SETTING, None) or in_process_database(spark)
     target, day = DatabaseTable(spark, url), F.col("date")
-    bars = select_tickers(current_bars(data.daily_bars.where(day <= NEXT_SESSION)), data.listings)
-    features = materialize(build_features(bars).where(day >= FIRST_RUN))
+    bars = current_bars_of(data.daily_bars.where(day <= NEXT_SESSION), data.listings)
+    features = materialize(new_features(bars, day >= FIRST_RUN))
     for batch_day in (FIRST_RUN, NEXT_SESSION, NEXT_SESSION):
         load_feature_batch(features.where(day == batch_day), target)
     return target.read().withColumn("mark", F.lit(target.latest_date()).cast("date"))

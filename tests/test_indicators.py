@@ -8,10 +8,10 @@ from pytest import approx
 
 from candlemill.functions.windows import Series
 from candlemill.operators import indicators
-from candlemill.operators.features import build_features, latest_features
+from candlemill.operators.features import build_features, latest_features, new_features
 from candlemill.operators.rolling import with_rolling_covariance
 from candlemill.schemas import FEATURES
-from tests.builders import bars_of, column, day, random_walk
+from tests.builders import bars_of, column, day, random_walk, tuples
 from tests.compare import assert_same_rows
 
 
@@ -141,6 +141,12 @@ def test_later_bars_other_tickers_and_row_order_change_no_row(spark):
     assert among_others.orderBy("date").collect() == alone.orderBy("date").collect()
 
 
+def test_skipping_bars_out_of_reach_changes_no_new_row(spark):
+    bars = bars_of(spark, crossing=[10] * 450 + [11], long=random_walk(480), ended=random_walk(90))
+    is_new = F.col("date") > day(450)
+    assert tuples(new_features(bars, is_new)) == tuples(build_features(bars).where(is_new))
+
+
 def test_latest_features_are_the_last_rows_of_a_full_build(spark):
     bars = bars_of(spark, crossing=[10] * 300 + [11], long=random_walk(1500), short=[1, 2])
     latest = latest_features(bars)

@@ -89,6 +89,7 @@ def test_tickers_are_selected_exactly_and_once(spark, monkeypatch, broadcast_byt
     feed = feed_of(spark, [delivery(ticker, day(1), 1) for ticker in ("A", "a", "A ", "B")])
     for wanted in (["A", "A", "Z"], tickers_of(spark, "A", "A", "Z")):
         assert column(bars.select_tickers(feed, wanted), "ticker") == ["A"]
+        assert column(bars.current_bars_of(feed.union(feed), wanted), "ticker") == ["A"]
 
 
 def test_actions_adjust_only_the_bars_before_their_day(spark):
