@@ -30,9 +30,8 @@ def new_row_counts(feed: DataFrame, tickers: DataFrame, mark: date) -> DataFrame
     per_ticker = materialize(
         tickers.select("ticker").join(counts, "ticker", "left").fillna(0, "new_rows")
     )
-    return per_ticker.withColumns(
-        {"skipped": F.col("new_rows") == 0, "batch_rows": per_ticker.agg(F.sum("new_rows")).scalar()}
-    )
+    batch_rows = per_ticker.agg(F.sum("new_rows")).scalar()
+    return per_ticker.withColumns({"skipped": F.col("new_rows") == 0, "batch_rows": batch_rows})
 
 
 def freshness(feed: DataFrame, listings: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -40,7 +39,9 @@ def freshness(feed: DataFrame, listings: DataFrame, calendar: DataFrame) -> Data
 
     ``status`` is the first that applies of no_data, current, delisted and lagging.
     """
-    marks = materialize(complete_rows(feed).groupBy("ticker").agg(F.max("date").alias("ticker_mark")))
+    marks = materialize(
+        complete_rows(feed).groupBy("ticker").agg(F.max("date").alias("ticker_mark"))
+    )
     (newest,) = marks.agg(F.max("ticker_mark")).first()
     global_mark, ticker_mark = F.lit(newest).cast("date"), F.col("ticker_mark")
     listed = listings.select("ticker", "delisted_on", F.lit(True).alias("is_listed"))
@@ -120,7 +121,7 @@ def lookback_drift(
 
 
 def signals_in_hindsight(feed: DataFrame, run_day: date) -> DataFrame:
-    """The signals up to ``run_day`` on which what was known that day and what is known now disagree.
+    """The signals up to ``run_day`` on which the bars known that day and those known now disagree.
 
     ``change`` is withdrawn for a signal that later deliveries voided, and missed for one that only
     they revealed. A backtest over today's bars trades on the missed ones, which nobody could have.

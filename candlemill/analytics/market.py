@@ -62,7 +62,9 @@ def sector_rollup(bars: DataFrame, listings: DataFrame) -> DataFrame:
             F.sum("traded").alias("turnover"),
         )
     )
-    grain = F.when(F.isnull("sector"), "market").when(F.isnull("venue"), "sector").otherwise("venue")
+    grain = (
+        F.when(F.isnull("sector"), "market").when(F.isnull("venue"), "sector").otherwise("venue")
+    )
     return totals.select("month_start", grain.alias("grain"), *totals.columns[1:]).fillna(ALL)
 
 

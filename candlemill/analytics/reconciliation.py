@@ -44,13 +44,13 @@ def reconcile_trades(ticks: DataFrame, bars: DataFrame, margin: float = CLOSE_MA
 def reconcile_feeds(
     bars: DataFrame, other_feeds: Mapping[str, DataFrame], margin: float = CLOSE_MARGIN
 ) -> DataFrame:
-    """Per ticker and other feed: how many of that feed's bars are ``missing`` from ``bars``, how many
-    are ``differing`` in their close by more than ``margin``, and between which dates these lie.
+    """Per ticker and other feed: how many of its bars are ``missing`` from ``bars``, how many are
+    ``differing`` in their close by more than ``margin``, and between which dates these lie.
 
     Every feed has one row per ticker and date. Differences that end on one day point to a feed that
     was not restated after a split or dividend.
     """
-    others = stack_feeds(other_feeds).select("source", *BAR_KEY, F.col("close").alias("other_close"))
+    others = stack_feeds(other_feeds).selectExpr("source", *BAR_KEY, "close AS other_close")
     differs = _misses_close("other_close", margin)
     return (
         others.join(bars, list(BAR_KEY), "left")

@@ -81,7 +81,8 @@ def valuation(watchlists: DataFrame, bars: DataFrame, calendar: DataFrame) -> Da
             F.sum(F.nvl2(price, F.lit(0), F.col("entries"))).alias("unpriced"),
             F.zeroifnull(F.sum(F.col("shares") * price)).alias("market_value"),
         )
-        .select("list_id", F.get(days, "session").alias("date"), "priced", "unpriced", "market_value")
+        .withColumn("date", F.get(days, "session"))
+        .select("list_id", "date", "priced", "unpriced", "market_value")
     )
 
 

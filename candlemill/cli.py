@@ -1,4 +1,4 @@
-"""The command line. Each command is one task for a scheduler and exits with 1 on a rejected batch."""
+"""The command line. Each command is one task for a scheduler; a rejected batch exits with 1."""
 
 import argparse
 import inspect
@@ -96,7 +96,8 @@ class Options(argparse.Namespace):
 def daily(options: Options) -> int:
     """Stage, validate and load the feature rows after the target's latest date."""
     feed, tickers, target = options.read_feed(), options.read_universe(), options.open_target()
-    report = daily_job.run_daily_load(feed, tickers, target, options.open_staging(), options.run_day)
+    staging = options.open_staging()
+    report = daily_job.run_daily_load(feed, tickers, target, staging, options.run_day)
     _print(**asdict(report))
     return int(report.status == "rejected")
 

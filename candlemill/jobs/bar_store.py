@@ -21,7 +21,8 @@ def split_feed(feed: DataFrame, clean: ParquetTable, quarantine: ParquetTable) -
     """
     judged, outcome = materialize(with_outcome(feed)), F.col("outcome")
     clean.overwrite(judged.where(outcome == CLEAN))
-    quarantine.overwrite(judged.where(~outcome.isin(CLEAN, SUPERSEDED)).withColumn("reason", outcome))
+    faulty = judged.where(~outcome.isin(CLEAN, SUPERSEDED))
+    quarantine.overwrite(faulty.withColumnRenamed("outcome", "reason"))
     return judged
 
 

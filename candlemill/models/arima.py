@@ -19,6 +19,7 @@ HORIZON = 5
 
 # The KPSS test of level stationarity: its 5% critical value and the lags of its variance estimate.
 _KPSS_CRITICAL_VALUE, _KPSS_LAGS = 0.463, 6
+_BAD_PRINT_FACTOR = 2.0
 _SERIES_PER_FIT = 512
 
 
@@ -47,7 +48,8 @@ def fit_drift_models(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
 
 def forecast_drift_models(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """One ``forecast_close`` per model of :func:`fit_drift_models` and bar ahead."""
-    changes = _autoregress(F.array("phi"), F.array("last_change"), F.array_repeat("intercept", horizon))
+    drift = F.array_repeat("intercept", horizon)
+    changes = _autoregress(F.array("phi"), F.array("last_change"), drift)
     return _by_horizon(models, change=changes).select(
         "ticker",
         "horizon",
@@ -95,8 +97,8 @@ def select_arima_models(
 def forecast_arima_models(
     models: DataFrame, horizon: int = HORIZON, coverage: float = 0.95
 ) -> DataFrame:
-    """Per model of :func:`select_arima_models` and bar ahead: the median ``forecast_close``, and the
-    interval from ``lower_close`` to ``upper_close`` that holds the close with chance ``coverage``.
+    """Per model of :func:`select_arima_models` and bar ahead: the median ``forecast_close``, and
+    the range from ``lower_close`` to ``upper_close`` that holds the close with chance ``coverage``.
     """
     steps, ar, ma = F.sequence(F.lit(1), F.lit(horizon)), F.col("ar"), F.col("ma")
     echoes = F.transform(steps, lambda step: _dot(F.slice(ma, step, "q"), F.col("last_shocks")))
@@ -155,6 +157,21 @@ def holdout_accuracy(bars: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
+def _with_log_level(bars: DataFrame) -> DataFrame:
+    """Add the log close as ``level``. A lone close that is far off both its neighbours is a bad
+    print, which would dominate the likelihood; it is replaced by their mean.
+    """
+    window, level, before, after = DAILY.window(), F.col("level"), F.col("before"), F.col("after")
+    jump = math.log(_BAD_PRINT_FACTOR)
+    is_spike = (level - before > jump) & (level - after > jump)
+    is_dip = (before - level > jump) & (after - level > jump)
+    return (
+        bars.withColumn("level", F.log("close"))
+        .withColumns({"before": F.lag(level).over(window), "after": F.lead(level).over(window)})
+        .withColumn("level", F.when(is_spike | is_dip, (before + after) / 2).otherwise(level))
+    )
+
+
 def _stationary_series(bars: DataFrame, min_bars: int) -> DataFrame:
     """Per ticker: the log closes, differenced ``d`` times, as a ``series`` less its ``mean``."""
     window, level, offset = DAILY.window(), F.col("level"), F.col("offset")
@@ -169,7 +186,7 @@ def _stationary_series(bars: DataFrame, min_bars: int) -> DataFrame:
     value = F.when(F.col("d") == 1, F.col("step")).otherwise(level)
     dated_value = F.when(F.isnotnull("value"), F.struct("date", "value"))
     return (
-        bars.withColumn("level", F.log("close"))
+        _with_log_level(bars)
         .withColumn("offset", level - overall(F.avg(level), window))
         .withColumns(
             {

@@ -66,7 +66,11 @@ def _fit_all_kinds(points: DataFrame, kinds: int) -> KMeansModel:
     """K-means can leave a cluster empty although there are points enough; then it starts again."""
     for seed in range(_MAX_STARTS):
         model = KMeans(
-            k=kinds, predictionCol="cluster_id", maxIter=_MAX_ITERATIONS, initSteps=2 + seed, seed=seed
+            k=kinds,
+            predictionCol="cluster_id",
+            maxIter=_MAX_ITERATIONS,
+            initSteps=2 + seed,
+            seed=seed,
         ).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == kinds or used == points.select("features").distinct().count():

@@ -54,7 +54,9 @@ def peer_pair_correlations(
             "correlation": pa.array(pairs.correlation, from_pandas=True),
         }
 
-    schema = f"ticker_a string, ticker_b string, {_GROUP} long, shared_days long, correlation double"
+    schema = (
+        "ticker_a string, ticker_b string, peer_group_id long, shared_days long, correlation double"
+    )
     return _map_tiles(bars, listings, min_days, block_tickers, list_pairs, schema)
 
 
@@ -107,7 +109,7 @@ def _map_tiles(
     report: Callable[[pa.Table, _Pairs], dict],
     schema: str,
 ) -> DataFrame:
-    """Call ``report(tile, pairs)`` for each pair of blocks, with the tile's rows in ticker order."""
+    """Call ``report(tile, pairs)`` for each tile: a pair of blocks, with rows in ticker order."""
 
     def run(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("ticker")
@@ -128,7 +130,7 @@ def _map_tiles(
 
 
 def _correlate(tile: pa.Table, rows: np.ndarray, columns: np.ndarray, min_days: int) -> _Pairs:
-    """Correlate the tile's ``rows`` with its ``columns``, each pair over the days that it shares."""
+    """Correlate the tile's ``rows`` with its ``columns``, each pair over its shared days."""
     returns, present = centred_returns(tile, np.unique(all_days(tile)))
     x, y, has_x, has_y = returns[rows], returns[columns].T, present[rows], present[columns].T
     shared = has_x @ has_y

@@ -39,12 +39,15 @@ def _leading_direction(vectors: ReturnVectors, max_entries: int) -> tuple[np.nda
         image, vector_sum = _gram_product_and_sum(vectors, basis)
         strengths, mixes = np.linalg.eigh(basis.T @ image)
         strength, factor = strengths[-1], basis @ mixes[:, -1]
-        if np.linalg.norm(image @ mixes[:, -1] - strength * factor) <= _RELATIVE_RESIDUAL * strength:
+        residual = np.linalg.norm(image @ mixes[:, -1] - strength * factor)
+        if residual <= _RELATIVE_RESIDUAL * strength:
             return factor if vector_sum @ factor >= 0 else -factor, float(strength / vectors.count)
         basis = np.linalg.qr(image).Q
     raise ArithmeticError(f"the market factor did not converge in {_MAX_PASSES} passes")
 
 
-def _gram_product_and_sum(vectors: ReturnVectors, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gram_product_and_sum(
+    vectors: ReturnVectors, basis: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     stacked = vectors.total(lambda block: np.vstack([(block @ basis).T @ block, block.sum(axis=0)]))
     return stacked[:-1].T, stacked[-1]

@@ -54,9 +54,10 @@ class _Index:
 def similar_tickers(
     bars: DataFrame, neighbours: int = 5, recall: float = 0.92, shard_tickers: int = SHARD_TICKERS
 ) -> DataFrame:
-    """Each ticker's ``neighbours`` most similar ones by ``place``, about ``recall`` of them truly so.
+    """Each ticker's most similar ``neighbours``, by ``place``.
 
-    A ``similarity`` is always exact: the dot product of the two unit return vectors.
+    A share of about ``recall`` of them are the truly most similar. A ``similarity`` is always
+    exact: the dot product of the two unit return vectors.
     """
     vectors = ReturnVectors.of(bars)
     if vectors.count < 2:
@@ -126,7 +127,9 @@ def _cell_totals(vectors: ReturnVectors, centres: np.ndarray) -> tuple[np.ndarra
     return np.rint(totals[:, 0]).astype(np.int64), totals[:, 1:]
 
 
-def _probes_for_recall(vectors: ReturnVectors, index: _Index, neighbours: int, recall: float) -> int:
+def _probes_for_recall(
+    vectors: ReturnVectors, index: _Index, neighbours: int, recall: float
+) -> int:
     """How many shards a sample of tickers must search to meet ``recall`` of its true neighbours."""
     sample, sample_matrix = vectors.draw(_CALIBRATION_TICKERS, seed=2)
 

@@ -16,8 +16,8 @@ _SINGULAR = 1e-12
 
 
 def walk_forward(bars: DataFrame, year: int) -> DataFrame:
-    """For each month of ``year``: the least-squares fit on all tickers' earlier clipped returns, its
-    ``rmse`` on that month, and the ``baseline_rmse`` of predicting zero.
+    """For each month of ``year``: the least-squares fit on all tickers' earlier clipped returns,
+    its ``rmse`` on that month, and the ``baseline_rmse`` of predicting zero.
 
     One pass reduces the examples to sums per month, and every fit is solved from running totals
     over those few rows. A fit that is not unique is null.

@@ -43,7 +43,7 @@ def all_days(histories: Batch) -> np.ndarray:
 
 
 def centred_returns(histories: Batch, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tickers by ``days``: returns minus their ticker's mean (0 if absent), and which are present."""
+    """Tickers by ``days``: returns less their ticker's mean (0 if absent), and which exist."""
     counts = pc.list_value_length(histories["returns"]).to_numpy()
     cells = np.repeat(np.arange(len(counts)), counts), np.searchsorted(days, all_days(histories))
     returns = np.zeros((len(counts), len(days)))

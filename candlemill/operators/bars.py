@@ -69,7 +69,9 @@ def current_bars_of(feed: DataFrame, tickers: Tickers) -> DataFrame:
     once redeliveries are gone and no ticker is hot, in the shuffle that windows need anyway.
     """
     narrowed = _select_without_shuffle(feed, tickers)
-    return _join_tickers(current_bars(feed), tickers) if narrowed is None else current_bars(narrowed)
+    if narrowed is None:
+        return _join_tickers(current_bars(feed), tickers)
+    return current_bars(narrowed)
 
 
 def select_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:

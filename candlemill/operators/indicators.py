@@ -51,7 +51,7 @@ def returns_of(bars: DataFrame) -> DataFrame:
 
 
 def clipped_return(limit: float = RETURN_LIMIT) -> Column:
-    """``simple_return`` cut off at ``limit`` either way, so that bad prints cannot steer a model."""
+    """``simple_return`` cut off at ``limit`` either way, so bad prints cannot steer a model."""
     move = F.col("simple_return")
     return F.when(move > limit, limit).when(move < -limit, -limit).otherwise(move)
 

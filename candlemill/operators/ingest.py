@@ -49,7 +49,9 @@ def split_downloads(files: DataFrame) -> DataFrame:
     """
     header = F.split(ascii_lower(F.get("lines", 0)), ",")
     names = F.transform(header, lambda name, index: F.when(index > 0, F.trim(name)))
-    positions = ((F.array_position("_names", name) - 1).cast("int").alias(name) for name in BAR_VALUES)
+    positions = (
+        (F.array_position("_names", name) - 1).cast("int").alias(name) for name in BAR_VALUES
+    )
     has_all_fields = all_of(F.array_contains("_names", name) for name in BAR_VALUES)
     return (
         files.withColumn("ticker", F.regexp_replace("file_path", r"(?s)^.*/|\.csv\z", ""))
@@ -72,10 +74,12 @@ def parse_downloads(files: DataFrame) -> DataFrame:
         .where("index > 0")
         .withColumns({"line_no": F.col("index") + 1, "fields": F.split("line", ",")})
     )
-    values = (parse(F.get("fields", f"layout.{name}")).alias(name) for name, parse in _PARSERS.items())
+    bar = F.struct(
+        *(parse(F.get("fields", f"layout.{name}")).alias(name) for name, parse in _PARSERS.items())
+    )
     # Emitting the values through a generator keeps Catalyst from parsing them again in the filter.
     return (
-        lines.select("file_id", "fetched_at", "ticker", "line_no", F.inline(F.array(F.struct(*values))))
+        lines.select("file_id", "fetched_at", "ticker", "line_no", F.inline(F.array(bar)))
         .dropna(subset=list(_PARSERS))
         .select(*DOWNLOADED_BARS.names)
     )

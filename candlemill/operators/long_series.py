@@ -21,9 +21,8 @@ def with_position(rows: DataFrame, series: Series, name: str) -> DataFrame:
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     slices = replace(series, keys=(*series.keys, "_slice"))
     before = earlier(F.sum("count"), Window.partitionBy(*series.keys).orderBy("_slice"))
-    offsets = (
-        sliced.groupBy(*slices.keys).count().withColumn("_offset", F.zeroifnull(before)).drop("count")
-    )
+    sizes = sliced.groupBy(*slices.keys).count()
+    offsets = sizes.select(*slices.keys, F.zeroifnull(before).alias("_offset"))
     return (
         sliced.join(offsets, list(slices.keys))
         .withColumn(name, F.col("_offset") + F.row_number().over(slices.window()))

@@ -24,7 +24,7 @@ def with_rolling_means(
 ) -> DataFrame:
     """Add ``<prefix>_<period>`` for each period: the mean of the non-null ``column``, once full."""
     window, periods = series.window(), set(periods)
-    has_long_sum = any(length > 2 * _SHORT_FRAME and length % _SHORT_FRAME == 0 for length in periods)
+    has_long_sum = any(n > 2 * _SHORT_FRAME and n % _SHORT_FRAME == 0 for n in periods)
     sums: dict[int, str] = {}
     for length in sorted(periods | {_SHORT_FRAME} if has_long_sum else periods):
         part = max((short for short in sums if length % short == 0), default=0)
@@ -45,8 +45,8 @@ def with_rolling_covariance(
     """Add the sample ``covariance``, ``<x>_variance`` and ``<y>_variance`` of ``period`` rows.
 
     They are null unless all these rows have both values, and the variance of values that are all
-    tied is exactly zero. The whole is the parts' own covariances plus the covariance of their means,
-    which unlike sums of squares loses no digits.
+    tied is exactly zero. The whole is the parts' own covariances plus the covariance of their
+    means, which unlike sums of squares loses no digits.
     """
     window, part_rows = series.window(), math.gcd(period, _SHORT_FRAME)
     part_rows = part_rows if part_rows > 2 else period
@@ -59,7 +59,8 @@ def with_rolling_covariance(
         F.regr_count(x, y).over(frame) == part_rows,
         F.struct(*(value.over(frame).alias(name) for name, value in statistics.items())),
     )
-    older = {f"_part_{n}": F.lag("_part", n).over(window) for n in range(part_rows, period, part_rows)}
+    starts = range(part_rows, period, part_rows)
+    older = {f"_part_{back}": F.lag("_part", back).over(window) for back in starts}
     parts = ["_part", *older]
 
     def of_parts(statistic: str) -> list[Column]:

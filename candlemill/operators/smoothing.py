@@ -32,7 +32,7 @@ def span_decay(span: int) -> float:
 
 
 def memory(decay: float, negligible: float = 0.0) -> int:
-    """After how many rows a value's weight is ``negligible``; by default, too small for a double."""
+    """After how many rows a weight is ``negligible``; by default, too small for a double."""
     return math.ceil(math.log(max(negligible, _SMALLEST_DOUBLE), decay))
 
 

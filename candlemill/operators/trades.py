@@ -35,7 +35,7 @@ def with_trade_date(ticks: DataFrame) -> DataFrame:
 
 
 def trade_date_range(ticks: DataFrame) -> tuple[date | None, date | None]:
-    """The first and last date of the ticks, as values that a scan of daily bars can be pruned by."""
+    """The first and last date of the ticks, as values that can prune a scan of daily bars."""
     return tuple(with_trade_date(ticks).agg(F.min("date"), F.max("date")).first())
 
 

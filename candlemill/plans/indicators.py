@@ -44,7 +44,9 @@ def volume_averages(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(indicators.with_volume_averages, (20, 50))
         .transform(indicators.with_relative_volume)
         .transform(indicators.with_on_balance_volume)
-        .select(*BAR_KEY, "volume", "vol_ma_20", "vol_ma_50", "relative_volume", "on_balance_volume")
+        .select(
+            *BAR_KEY, "volume", "vol_ma_20", "vol_ma_50", "relative_volume", "on_balance_volume"
+        )
     )
 
 

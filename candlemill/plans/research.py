@@ -108,7 +108,7 @@ def forest_next_day_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A two-lag return model refitted before each month of the year, and its error in that month."""
+    """A two-lag return model refitted before each month of the year, and its error that month."""
     return regression.walk_forward(read_priced_bars(spark, data_dir), YEAR_END.year)
 
 

@@ -7,7 +7,8 @@ WITH traded AS (
     WHERE ex_date IS NOT NULL AND isfinite(amount) AND amount > 0
 ), steps AS (
     SELECT actions.ticker, ex_date,
-           CASE kind WHEN 'split' THEN 1 / amount WHEN 'dividend' THEN 1 - amount / close END AS step
+           CASE kind WHEN 'split' THEN 1 / amount
+                     WHEN 'dividend' THEN 1 - amount / close END AS step
     FROM actions ASOF LEFT JOIN traded ON actions.ticker = traded.ticker AND ex_date > date
 )
 SELECT traded.ticker, date, close, coalesce(product(step), 1) AS factor,

@@ -4,8 +4,11 @@ WITH RECURSIVE passes AS (
     UNION ALL
     SELECT ticker, rounds + 1, total, inliers
     FROM (
-        SELECT *, [move FOR move IN remaining IF abs(move - mean) - 3 * deviation <= 1e-9] AS inliers
-        FROM (SELECT *, list_avg(remaining) AS mean, list_stddev_samp(remaining) AS deviation FROM passes)
+        SELECT *, [r FOR r IN remaining IF abs(r - mean) - 3 * deviation <= 1e-9] AS inliers
+        FROM (
+            SELECT *, list_avg(remaining) AS mean, list_stddev_samp(remaining) AS deviation
+            FROM passes
+        )
     )
     WHERE len(inliers) < len(remaining)
 )

@@ -17,6 +17,7 @@ WITH averages AS (
     FROM positions GROUP BY ticker, fast_period, slow_period
 ), best AS (SELECT ticker, max(growth) AS top FROM results GROUP BY ticker)
 SELECT results.*,
-       row_number() OVER (PARTITION BY ticker ORDER BY top - growth > 1e-9, fast_period, slow_period) = 1
-           AS is_best
+       row_number() OVER (
+           PARTITION BY ticker ORDER BY top - growth > 1e-9, fast_period, slow_period
+       ) = 1 AS is_best
 FROM results JOIN best USING (ticker)

@@ -11,7 +11,9 @@ WITH cells AS (
     SELECT row_id, ticker, date,
            max(number) FILTER (name = 'open') AS open, max(number) FILTER (name = 'high') AS high,
            max(number) FILTER (name = 'low') AS low, max(number) FILTER (name = 'close') AS close,
-           max(try_cast(number AS BIGINT)) FILTER (name = 'volume' AND number = floor(number)) AS volume
+           max(try_cast(number AS BIGINT)) FILTER (name = 'volume' AND number = floor(number))
+               AS volume
     FROM last_cells GROUP BY row_id, ticker, date
 )
-SELECT *, date IS NOT NULL AND (open + high + low + close + volume) IS NOT NULL AS complete FROM flat
+SELECT *, date IS NOT NULL AND (open + high + low + close + volume) IS NOT NULL AS complete
+FROM flat

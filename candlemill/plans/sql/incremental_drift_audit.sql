@@ -3,7 +3,8 @@ WITH short AS (
     SELECT *, date > DATE '2025-09-12' AS is_new FROM (${features})
 )
 SELECT ticker, count(*) FILTER (is_new) AS new_rows, count(*) FILTER (NOT is_new) AS lookback_bars,
-       count(*) FILTER (is_new AND short.sma_200 IS NULL AND whole.sma_200 IS NOT NULL) AS lost_sma_200,
+       count(*) FILTER (is_new AND short.sma_200 IS NULL AND whole.sma_200 IS NOT NULL)
+           AS lost_sma_200,
        count(*) FILTER (is_new AND abs(short.macd - whole.macd) > 1e-6) AS macd_drift_rows,
        count(*) FILTER (is_new AND
            (short.buy_flag, short.sell_flag, short.golden_cross, short.death_cross)

@@ -10,4 +10,5 @@ WITH daily AS (
     FROM (${all_rolling_features}) WHERE ticker <> 'ZZINDEX'
     GROUP BY date
 )
-SELECT *, (sum(advancers - decliners) OVER (ORDER BY date))::BIGINT AS advance_decline_line FROM daily
+SELECT *, (sum(advancers - decliners) OVER (ORDER BY date))::BIGINT AS advance_decline_line
+FROM daily

@@ -1,7 +1,9 @@
 WITH bars AS (${current_bars}),
-sessions AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM market_calendar WHERE is_open),
+sessions(date, n) AS (
+    SELECT date, row_number() OVER (ORDER BY date) FROM market_calendar WHERE is_open
+),
 spans AS (SELECT ticker, min(date) AS first_bar, max(date) AS last_bar FROM bars GROUP BY ticker),
-expected AS (SELECT ticker, date, n FROM spans JOIN sessions ON date BETWEEN first_bar AND last_bar),
+expected AS (SELECT * FROM spans JOIN sessions ON date BETWEEN first_bar AND last_bar),
 missing AS (
     SELECT *, n - row_number() OVER (PARTITION BY ticker ORDER BY date) AS run
     FROM expected ANTI JOIN bars USING (ticker, date)

@@ -1,7 +1,7 @@
 -- The rows of "lines" with their six text fields typed.
 WITH numbers AS (
     SELECT *, left(trim(date, ' '), 10) AS day_text, trim(volume, ' ') AS volume_text,
-           [CASE WHEN regexp_full_match(field, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+           [CASE WHEN field SIMILAR TO ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'
                   AND isfinite(try_cast(field AS DOUBLE)) THEN try_cast(field AS DOUBLE) END
             FOR field IN [open, high, low, close, volume]] AS number
     FROM lines

@@ -7,7 +7,8 @@ WITH bars AS (${priced_bars}), pairs AS (
     WINDOW series AS (PARTITION BY stock.ticker ORDER BY date)
 )
 SELECT ticker, date,
-       CASE WHEN count(own) OVER recent = 60 AND max(general) OVER recent - min(general) OVER recent > 1e-9
+       CASE WHEN count(own) OVER recent = 60
+             AND max(general) OVER recent - min(general) OVER recent > 1e-9
             THEN covar_samp(own, general) OVER recent / var_samp(general) OVER recent END AS beta,
        CASE WHEN beta IS NOT NULL AND max(own) OVER recent - min(own) OVER recent > 1e-9
             THEN corr(own, general) OVER recent END AS correlation

@@ -5,7 +5,8 @@ tickers AS (
     FROM marks FULL JOIN listings USING (ticker)
 ), counted AS (
     SELECT *, CASE WHEN ticker_mark IS NOT NULL THEN (
-        SELECT count(*) FROM market_calendar WHERE is_open AND date > ticker_mark AND date <= global_mark
+        SELECT count(*) FROM market_calendar
+        WHERE is_open AND date > ticker_mark AND date <= global_mark
     ) END AS sessions_behind
     FROM tickers
 )

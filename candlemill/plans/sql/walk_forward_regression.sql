@@ -1,5 +1,6 @@
 WITH examples AS (
-    SELECT date_trunc('month', date)::DATE AS period, least(greatest(simple_return, -0.1), 0.1) AS y,
+    SELECT date_trunc('month', date)::DATE AS period,
+           least(greatest(simple_return, -0.1), 0.1) AS y,
            lag(y, 1) OVER series AS a, lag(y, 2) OVER series AS b
     FROM (${returns})
     WINDOW series AS (PARTITION BY ticker ORDER BY date)
@@ -9,8 +10,10 @@ fits AS (
     SELECT month_start, count(y) AS train_rows,
            var_pop(a) * var_pop(b) - covar_pop(a, b) ^ 2 AS spread,
            if(spread > 1e-12 * avg(a * a) * avg(b * b), spread, NULL) AS determinant,
-           (covar_pop(a, y) * var_pop(b) - covar_pop(b, y) * covar_pop(a, b)) / determinant AS weight_1,
-           (covar_pop(b, y) * var_pop(a) - covar_pop(a, y) * covar_pop(a, b)) / determinant AS weight_2,
+           (covar_pop(a, y) * var_pop(b) - covar_pop(b, y) * covar_pop(a, b)) / determinant
+               AS weight_1,
+           (covar_pop(b, y) * var_pop(a) - covar_pop(a, y) * covar_pop(a, b)) / determinant
+               AS weight_2,
            avg(y) - weight_1 * avg(a) - weight_2 * avg(b) AS intercept
     FROM months LEFT JOIN examples ON period < month_start
     GROUP BY month_start

@@ -15,7 +15,7 @@ class IncompatibleSchema(ValueError):
 
 
 class VersionedTable:
-    """Rows in ``schema_version=<n>`` folders, with each version's schema in ``_schemas/<n>.json``."""
+    """Rows in ``schema_version=<n>`` folders, and their schemas in ``_schemas/<n>.json``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

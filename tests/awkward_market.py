@@ -26,7 +26,8 @@ DATE_TEXTS = ["2025-02-30", "2025-1-5", "03/04/2025", "", "NaT", "0000-01-01", N
 
 CALENDAR = [date(2024, 6, 3) + timedelta(days=n) for n in range(570)]
 SESSIONS = [day for day in CALENDAR if day.weekday() < 5 and (day.month, day.day) != (7, 4)]
-BAR_DAYS = sorted([date(2021, 5, 3), date(2024, 5, 20), date(2025, 3, 8), *SESSIONS, date(2026, 1, 9)])
+NO_SESSIONS = [date(2021, 5, 3), date(2024, 5, 20), date(2025, 3, 8), date(2026, 1, 9)]
+BAR_DAYS = sorted(SESSIONS + NO_SESSIONS)
 
 SCHEMAS = {
     "daily_bars": schemas.DAILY_BARS,
@@ -105,20 +106,21 @@ def _daily_bars(dice: random.Random) -> list[dict]:
     faults = [{}, {"date": None}, {"volume": None}, {"open": math.nan}, {"high": math.inf}]
     faults += [{"close": None}, {"close": -math.inf}, {"high": 0.5}, {"volume": 7}]
     rows += [again(row, **dice.choice(faults)) for row in dice.sample(lively, 600)]
-    rows += [again(row, close=row["close"] * dice.choice([10, 0.1])) for row in dice.sample(lively, 30)]
-    outside_loads = [row for row in lively if not date(2023, 1, 1) < row["date"] < date(2025, 12, 1)]
-    rows += [again(row, close=dice.choice([0.0, -0.0, -4.0])) for row in dice.sample(outside_loads, 6)]
+    for row in dice.sample(lively, 30):
+        rows.append(again(row, close=row["close"] * dice.choice([10, 0.1])))
+    unloaded = [row for row in lively if not date(2023, 1, 1) < row["date"] < date(2025, 12, 1)]
+    for row in dice.sample(unloaded, 6):
+        rows.append(again(row, close=dice.choice([0.0, -0.0, -4.0])))
     rows += [again(rows[300], volume=dice.choice([1, 1, 2])) for _ in range(len(rows) // 2)]
     dice.shuffle(rows)
     return rows
 
 
 def _corporate_actions(dice: random.Random) -> list[tuple]:
-    kinds, amounts = ["split", "dividend", "Split", "merger"], [2.0, 0.5, 0.0, -1.0, 99.0, math.nan, None]
-    actions = [
-        (n, dice.choice(TICKERS), dice.choice([None, *CALENDAR[::9]]), *map(dice.choice, (kinds, amounts)))
-        for n in range(150)
-    ]
+    ex_dates = [None, *CALENDAR[::9]]
+    kinds = ["split", "dividend", "Split", "merger"]
+    amounts = [2.0, 0.5, 0.0, -1.0, 99.0, math.nan, None]
+    actions = [(n, *map(dice.choice, (TICKERS, ex_dates, kinds, amounts))) for n in range(150)]
     one_busy_day = [(200 + n, "A", date(2025, 5, 5), "dividend", 0.01) for n in range(80)]
     return actions + actions[:30] + one_busy_day
 
@@ -126,7 +128,7 @@ def _corporate_actions(dice: random.Random) -> list[tuple]:
 def _feed_files(dice: random.Random) -> list[tuple]:
     headers = [
         "Date,Open,High,Low,Close,Volume",
-        "﻿date, CLOSE ,low,high,open,volume,close",
+        "\ufeffdate, CLOSE ,low,high,open,volume,close",
         "Price,Close,High,Low,Open,Volume\nTicker,X,X,X,X,X\nDate,,,,,",
         "Open,Open,High,Low,Close,Volume",
         "Date,Open,High,Low,Close",
@@ -140,7 +142,7 @@ def _feed_files(dice: random.Random) -> list[tuple]:
 
     bodies = [None, "", "Too many requests"]
     for _ in range(40):
-        lines = [dice.choice(headers), *map(line, dice.choices(SESSIONS[:90], k=30)), "", "2024-06-0"]
+        lines = [dice.choice(headers), *map(line, dice.choices(SESSIONS[:90], k=30)), "", "2024-0"]
         bodies.append(dice.choice(["\n", "\r\n"]).join(lines))
     paths = ["landing/2025-01-02/007.csv", "B.NV.csv", "x/C.csv.csv", "x/D.CSV", "x/.csv"]
     return [
@@ -151,7 +153,8 @@ def _feed_files(dice: random.Random) -> list[tuple]:
 
 def _feed_frames(dice: random.Random) -> list[tuple]:
     fields = ["Open", "high", "LOW", "Close", "Volume", " Close", "Adj Close", None]
-    amounts = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, -7.0, 0.5, 2.0**63, -(2.0**63), math.inf, math.nan, None]
+    amounts = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, -7.0, 0.5, 2.0**63, -(2.0**63)]
+    amounts += [math.inf, math.nan, None]
     times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 10, 23, 59), None]
 
     def cells() -> list[tuple]:
@@ -176,7 +179,7 @@ def _staged_bars(dice: random.Random) -> list[tuple]:
 def _trade_ticks(dice: random.Random) -> list[tuple]:
     opening = datetime(2025, 12, 15, 14, 30)
     instants = [opening] * 200 + [opening + timedelta(seconds=n * 750) for n in range(200)]
-    instants += [datetime(2025, 3, 9, 2, 34), datetime(2020, 1, 1), datetime(2025, 12, 13, 23, 59, 59)]
+    instants += [datetime(2025, 3, 9, 2, 34), datetime(2020, 1, 1), datetime(2025, 12, 13, 23, 59)]
     ticks = []
     for tick_id in range(4000):
         ticker = MARKET_TICKER if tick_id % 8 else dice.choice([*TICKERS, "NO_BARS"])
@@ -201,7 +204,5 @@ def _listings(dice: random.Random) -> list[dict]:
 
 def _watchlists(dice: random.Random) -> list[tuple]:
     symbols = [*TICKERS, " flat ", "\tA", "ß", "  ", "unknown", None] + [" zzindex"] * 12
-    return [
-        (dice.choice([1] * 20 + [*range(60)]), dice.choice(symbols), dice.choice([None, 0, -5, 100]))
-        for _ in range(250)
-    ]
+    lists, holdings = [1] * 20 + [*range(60)], [None, 0, -5, 100]
+    return [tuple(map(dice.choice, (lists, symbols, holdings))) for _ in range(250)]

@@ -11,7 +11,7 @@ from tests.builders import column, day, deliveries, evening, feed_of, frame
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Runs a command line, in which ``@`` is the test's folder; returns its exit code and output."""
+    """Runs a command line, where ``@`` is the test's folder; returns its exit code and output."""
 
     def run_line(line: str) -> tuple[int, str]:
         code = main([word.replace("@", f"{tmp_path}/") for word in line.split()])
@@ -60,7 +60,7 @@ def test_the_three_steps_run_as_separate_tasks_and_can_be_retried(run, land, sto
     assert stored_closes() == [1, 2]
 
 
-@pytest.mark.parametrize("command", ["refresh --state @state", "daily-per-ticker --staging @staging"])
+@pytest.mark.parametrize("command", ["refresh --state @work", "daily-per-ticker --staging @work"])
 def test_loads_with_a_mark_per_ticker(run, land, stored_closes, command):
     land(deliveries("A", [1, 2, 3]))
     code, _ = run(f"{command} --feed @feed --listings @feed --target @features --run-day {day(2)}")

@@ -35,7 +35,8 @@ def assert_good_neighbours(result, bars):
         ranking = list(zip(-rows["similarity"], rows["neighbour"]))
         assert list(rows["place"]) == list(range(1, wanted + 1))
         assert ranking == sorted(ranking) and rows["neighbour"].is_unique
-        np.testing.assert_allclose(rows["similarity"], true.loc[ticker, rows["neighbour"]], atol=1e-12)
+        exact = true.loc[ticker, rows["neighbour"]]
+        np.testing.assert_allclose(rows["similarity"], exact, atol=1e-12)
         hits += (rows["similarity"] >= true[ticker].nlargest(wanted).min() - 1e-9).sum()
     assert hits / len(found) >= 0.85
 
@@ -50,7 +51,8 @@ def assert_true_loadings(result, bars):
 
 
 def test_similar_tickers_are_mostly_the_true_ones(spark, market):
-    assert_good_neighbours(research.approx_similar_tickers(spark, market), read_priced_bars(spark, market))
+    found = research.approx_similar_tickers(spark, market)
+    assert_good_neighbours(found, read_priced_bars(spark, market))
 
 
 @pytest.mark.parametrize(
@@ -66,7 +68,8 @@ def test_a_lone_ticker_has_no_neighbours(spark):
 
 
 def test_loadings_are_those_on_the_top_singular_vector(spark, market):
-    assert_true_loadings(research.market_factor_loadings(spark, market), read_priced_bars(spark, market))
+    found = research.market_factor_loadings(spark, market)
+    assert_true_loadings(found, read_priced_bars(spark, market))
 
 
 def test_the_factor_is_found_by_iteration_when_there_are_too_many_dates(spark, data_dir):
@@ -80,4 +83,5 @@ def test_the_factor_is_found_by_iteration_when_there_are_too_many_dates(spark, d
 )
 def test_cutting_peer_groups_into_blocks_changes_nothing(spark, market, operator, statement):
     bars, listings = read_priced_bars(spark, market), MarketData(spark, market).listings
-    assert_same_rows(operator(bars, listings, block_tickers=3), run_sql(sql.statement(statement), market))
+    expected = run_sql(sql.statement(statement), market)
+    assert_same_rows(operator(bars, listings, block_tickers=3), expected)

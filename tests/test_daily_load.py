@@ -10,7 +10,16 @@ from candlemill.operators.bars import current_bars
 from candlemill.operators.features import build_features
 from candlemill.sources.staging import StagingArea
 from candlemill.sources.table import ParquetTable
-from tests.builders import column, day, deliveries, evening, feed_of, random_walk, tickers_of, tuples
+from tests.builders import (
+    column,
+    day,
+    deliveries,
+    evening,
+    feed_of,
+    random_walk,
+    tickers_of,
+    tuples,
+)
 from tests.compare import assert_same_rows
 
 

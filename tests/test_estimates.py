@@ -23,7 +23,8 @@ def test_quantile_estimates_are_real_returns_of_nearly_the_right_rank(spark, mar
     sectors = run_sql(sql.statement("sorted_sector_returns"), market).to_pylist()
     returns = {row["sector"]: np.array(row["returns"]) for row in sectors}
     found = research.approx_return_quantiles(spark, market).collect()
-    assert sorted(row[:2] for row in found) == [(s, p) for s in sorted(returns) for p in (1, 5, 50, 95, 99)]
+    wanted = [(sector, percent) for sector in sorted(returns) for percent in (1, 5, 50, 95, 99)]
+    assert sorted(row[:2] for row in found) == wanted
     for sector, percent, count, estimate in found:
         ranks = np.flatnonzero(returns[sector] == estimate) + 1
         assert count == len(returns[sector])
@@ -44,9 +45,10 @@ def test_tickers_are_nearest_to_the_mean_of_their_own_kind(spark, market):
 @pytest.mark.parametrize("rare_values", [[], [1.0], [1.0, 1.001, 900.0]])
 def test_rare_points_get_their_own_kinds_and_the_model_is_stored(spark, tmp_path, rare_values):
     rows = [(value, 0.1, 0.1) for value in [0.0] * 200 + rare_values]
-    found = cluster_tickers(frame(spark, schema(**dict.fromkeys(TRAITS, DOUBLE)), rows), str(tmp_path))
+    traits = frame(spark, schema(**dict.fromkeys(TRAITS, DOUBLE)), rows)
+    found = cluster_tickers(traits, str(tmp_path))
     scaling = spark.read.parquet(str(tmp_path / "scaling")).where("trait = 'mean_return'").first()
-    centres = {row.cluster_id: row for row in spark.read.parquet(str(tmp_path / "centres")).collect()}
+    centres = spark.read.parquet(str(tmp_path / "centres")).orderBy("cluster_id").collect()
     assert len(centres) == len(rare_values) + 1
     for row in found.distinct().collect():
         centre = centres[row.cluster_id]

@@ -41,7 +41,8 @@ def test_the_fit_recovers_the_weights_of_series_of_any_length(ar, ma):
 
 
 def test_searched_models_beat_the_last_close_and_cover_held_out_closes(spark):
-    levels = {f"W{n}": simulate(405, n, ma=[-0.7]).cumsum() + np.arange(405) / 200 for n in range(40)}
+    trend = np.arange(405) / 200
+    levels = {f"W{n}": simulate(405, n, ma=[-0.7]).cumsum() + trend for n in range(40)}
     levels |= {f"S{n}": simulate(405, 100 + n, ar=[-0.6]) for n in range(40)}
     bars = bars_of(spark, **{ticker: np.exp(level[:400]) for ticker, level in levels.items()})
     found = arima.forecast_arima_models(arima.select_arima_models(bars)).toPandas()
@@ -51,7 +52,8 @@ def test_searched_models_beat_the_last_close_and_cover_held_out_closes(spark):
     assert (found["q"][wandering] > 0).mean() > 0.9
     actual = np.array([levels[row.ticker][399 + row.horizon] for row in found.itertuples()])
     last = np.array([levels[ticker][399] for ticker in found["ticker"]])
-    assert ((np.log(found["forecast_close"]) - actual) ** 2).mean() < 0.6 * ((last - actual) ** 2).mean()
+    errors = np.log(found["forecast_close"]) - actual
+    assert (errors**2).mean() < 0.6 * ((last - actual) ** 2).mean()
     covered = (found["lower_close"] <= np.exp(actual)) & (np.exp(actual) <= found["upper_close"])
     assert covered.mean() == approx(0.95, abs=0.04)
 
@@ -65,7 +67,8 @@ def test_holdout_accuracy_scores_forecasts_made_without_the_last_bars(spark):
     assert sorted((row.horizon, row.tickers) for row in scores) == [(n, 7) for n in range(1, 6)]
     for row in scores:
         made = forecasts[forecasts["horizon"] == row.horizon]
-        last, actual = np.array([closes[ticker][[-6, row.horizon - 6]] for ticker in made["ticker"]]).T
+        tails = np.array([closes[ticker][-6:] for ticker in made["ticker"]])
+        last, actual = tails[:, 0], tails[:, row.horizon]
         covered = (made["lower_close"] - 1e-9 <= actual) & (actual <= made["upper_close"] + 1e-9)
         assert row.mean_error == approx(np.log(made["forecast_close"] / actual).abs().mean())
         assert row.naive_error == approx(abs(np.log(last / actual)).mean())
@@ -95,10 +98,12 @@ def test_every_ticker_with_enough_bars_gets_finite_intervals(spark, market):
 
 def test_the_forest_fits_its_training_rows_and_holds_up_on_later_ones(spark, market):
     scored = research.forest_next_day_direction(spark, market)
-    assert_same_rows(scored.drop("probability_up"), run_sql(sql.statement("direction_examples"), market))
+    examples = run_sql(sql.statement("direction_examples"), market)
+    assert_same_rows(scored.drop("probability_up"), examples)
     rows = scored.toPandas()
     is_train, outcome = rows["subset"] == "train", rows["went_up"].astype(float)
-    error, baseline = (rows["probability_up"] - outcome) ** 2, (outcome[is_train].mean() - outcome) ** 2
+    error = (rows["probability_up"] - outcome) ** 2
+    baseline = (outcome[is_train].mean() - outcome) ** 2
     assert rows["probability_up"].between(0, 1).all()
     assert error[is_train].mean() < baseline[is_train].mean()
     assert error[~is_train].mean() <= 1.05 * baseline[~is_train].mean()
@@ -117,13 +122,16 @@ def test_the_forest_learns_a_real_pattern_from_training_rows_alone(spark, tmp_pa
 
 
 def test_without_training_rows_there_is_no_probability(spark, tmp_path):
-    scored, errors = forest.predict_direction(bars_of(spark, A=random_walk(40)), day(5), str(tmp_path))
-    assert (tuples(scored.select("subset", "probability_up").distinct()), errors) == ([("test", None)], {})
+    bars = bars_of(spark, A=random_walk(40))
+    scored, errors = forest.predict_direction(bars, day(5), str(tmp_path))
+    assert set(tuples(scored, "subset", "probability_up")) == {("test", None)}
+    assert errors == {}
 
 
 def test_a_regression_without_a_unique_fit_is_null(spark):
     alternating = bars_of(spark, A=compound(np.tile([0.02, -0.01], 25)))
-    assert tuples(walk_forward(alternating, 2024), "month_start", "train_rows", "weight_1", "rmse") == [
+    months = walk_forward(alternating, 2024)
+    assert tuples(months, "month_start", "train_rows", "weight_1", "rmse") == [
         (date(2024, 1, 1), 0, None, None),
         (date(2024, 2, 1), 28, None, None),
     ]

@@ -128,7 +128,8 @@ def test_true_range_reaches_to_the_previous_close_and_is_smoothed(spark):
 
 
 def test_indicators_take_other_key_order_and_price_columns(spark):
-    quotes = spark.createDataFrame([("x", 2, 4.0), ("x", 1, 2.0), ("y", 3, 9.0)], "id string, at int, bid double")
+    rows = [("x", 2, 4.0), ("x", 1, 2.0), ("y", 3, 9.0)]
+    quotes = spark.createDataFrame(rows, "id string, at int, bid double")
     averages = indicators.with_moving_averages(quotes, [2], Series(("id",), ("at",), "bid"))
     assert column(averages, "sma_2", ["at"]) == [None, 3.0, None]
 
@@ -137,7 +138,7 @@ def test_later_bars_other_tickers_and_row_order_change_no_row(spark):
     closes = random_walk(400)
     alone = build_features(bars_of(spark, A=closes[:300]))
     mixed = bars_of(spark, B=random_walk(350, seed=1), A=closes).orderBy(F.rand(0)).repartition(5)
-    among_others = build_features(mixed).where((F.col("ticker") == "A") & (F.col("date") <= day(300)))
+    among_others = build_features(mixed).where("ticker = 'A'").where(F.col("date") <= day(300))
     assert among_others.orderBy("date").collect() == alone.orderBy("date").collect()
 
 

@@ -12,7 +12,17 @@ from candlemill.operators.ingest import parse_downloads
 from candlemill.operators.revisions import bar_versions, bars_known_at
 from candlemill.schemas import CORPORATE_ACTIONS, FEED_FILES, STRING, schema
 from candlemill.sources.feeds import read_download_folder
-from tests.builders import column, day, deliveries, delivery, evening, feed_of, frame, tickers_of, tuples
+from tests.builders import (
+    column,
+    day,
+    deliveries,
+    delivery,
+    evening,
+    feed_of,
+    frame,
+    tickers_of,
+    tuples,
+)
 
 NUMBERS = {"+5": 5, "5.": 5, ".5": 0.5, "5e-1": 0.5, " -7 ": -7} | dict.fromkeys(
     ["", ".", "n/a", "NaN", "inf", "1e999", "1,204.50", "12.5d", "0x1p3", "１２", "\t5", "5\n", None]
@@ -44,7 +54,8 @@ def test_text_is_parsed_strictly(spark, parse, expected):
 def test_downloads_of_any_layout_give_their_readable_lines(spark):
     bodies = [
         "Date,Open,High,Low,Close,Volume\n2024-01-01,1,2,3,4,5\n2024-01-02,1,2,,4,5\n2024-01-0",
-        "Price,CLOSE,High,Low, Open ,Volume\r\nTicker,X,X,X,X,X\r\nDate,,,,,\r\n2024-01-01,4,2,3,1,5.0\r\n",
+        "Price,CLOSE,High,Low, Open ,Volume\r\nTicker,X,X,X,X,X\r\nDate,,,,,\r\n"
+        + "2024-01-01,4,2,3,1,5.0\r\n",
         "Date,Open,High,Low,Close\n2024-01-01,1,2,3,4,5",
         "rate limit exceeded",
         None,
@@ -101,8 +112,8 @@ def test_actions_adjust_only_the_bars_before_their_day(spark):
 
 
 def test_versions_reproduce_what_was_known_at_any_time(spark):
-    closes_by_arrival = enumerate([10, 10, 11, 10], 1)
-    rows = [delivery("A", day(1), close, fetched_at=evening(day(n))) for n, close in closes_by_arrival]
+    closes = {evening(day(n)): close for n, close in enumerate([10, 10, 11, 10], 1)}
+    rows = [delivery("A", day(1), close, fetched_at=arrival) for arrival, close in closes.items()]
     versions = bar_versions(feed_of(spark, rows))
     assert column(versions, "close", ["version"]) == [10, 11, 10]
     known = [column(bars_known_at(versions, evening(day(n))), "close") for n in (0, 2, 3, 9)]

@@ -46,12 +46,13 @@ def test_salting_splits_a_hot_key_and_copies_no_other(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one_even_with_too_many_hot_keys(spark, rows, monkeypatch, how):
+def test_a_salted_join_is_exact_even_with_too_many_hot_keys(spark, rows, monkeypatch, how):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
     few = spark.range(160).selectExpr("id div 2 AS key", "id AS detail")
     hot = skew.hot_keys(rows, ["key"], fan_out=10)
     assert hot.count() == 5
-    assert_same_rows(skew.salted_join(rows, few, ["key"], hot, "id", how), rows.join(few, "key", how))
+    salted = skew.salted_join(rows, few, ["key"], hot, "id", how)
+    assert_same_rows(salted, rows.join(few, "key", how))
 
 
 def test_positions_equal_row_numbers_although_every_task_fails_once(rows):
@@ -86,7 +87,8 @@ def test_medians_are_exact_with_few_bins(spark):
         "single": [3.5],
     }
     pairs = [(name, value) for name, values in groups.items() for value in values]
-    medians = exact_medians(frame(spark, schema(name=STRING, x=DOUBLE), pairs), ["name"], "x", bins=16)
+    values = frame(spark, schema(name=STRING, x=DOUBLE), pairs)
+    medians = exact_medians(values, ["name"], "x", bins=16)
     assert dict(medians.collect()) == {name: statistics.median(v) for name, v in groups.items()}
 
 

@@ -6,7 +6,16 @@ from candlemill.operators.bars import current_bars
 from candlemill.operators.features import build_features
 from candlemill.schemas import DAILY_BARS
 from candlemill.sources.table import Layout, ParquetTable
-from tests.builders import column, day, deliveries, delivery, evening, feed_of, random_walk, tickers_of
+from tests.builders import (
+    column,
+    day,
+    deliveries,
+    delivery,
+    evening,
+    feed_of,
+    random_walk,
+    tickers_of,
+)
 from tests.compare import assert_same_rows
 
 LATER = evening(day(99))
@@ -42,7 +51,8 @@ def test_the_latest_delivery_wins_a_merge_and_a_repeat_changes_nothing(spark, tm
     merge_deliveries(store, feed_of(spark, deliveries("A", [1, 2, 3])))
     arrivals = feed_of(spark, deliveries("A", [1, 9]) + outdated + deliveries("A", [4], first=4))
 
-    assert column(merge_deliveries(store, arrivals), "change") == ["unchanged", "updated", "inserted"]
+    changes = merge_deliveries(store, arrivals)
+    assert column(changes, "change") == ["unchanged", "updated", "inserted"]
     assert merge_deliveries(store, arrivals).isEmpty()
     assert column(store.read(), "close") == [1, 9, 3, 4]
 
@@ -68,6 +78,7 @@ def test_rebuilding_tickers_ignores_corrections_of_the_others(spark, table):
     stored = deliveries("SPLIT", [10, 10]) + deliveries("OTHER", [3])
     restated = deliveries("SPLIT", [5, 5, 6]) + deliveries("OTHER", [4, 4])
     maintenance.rebuild_features(table, feed_of(spark, stored))
+    feed = feed_of(spark, stored + restated)
     for _ in range(2):
-        maintenance.rebuild_tickers(table, feed_of(spark, stored + restated), tickers_of(spark, "SPLIT"))
+        maintenance.rebuild_tickers(table, feed, tickers_of(spark, "SPLIT"))
         assert column(table.read(), "close") == [3, 5, 5, 6]

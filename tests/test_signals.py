@@ -12,7 +12,8 @@ def series(spark, rows, **columns):
 
 
 def crossings(spark, fast, slow=12.0):
-    flags = with_cross_flags(series(spark, [(f, slow) for f in fast], sma_50=DOUBLE, sma_200=DOUBLE))
+    averages = series(spark, [(value, slow) for value in fast], sma_50=DOUBLE, sma_200=DOUBLE)
+    flags = with_cross_flags(averages)
     return column(flags, "golden_cross"), column(flags, "death_cross")
 
 

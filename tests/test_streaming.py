@@ -11,7 +11,17 @@ from candlemill.sources.staging import StagingArea
 from candlemill.sources.table import Layout, ParquetTable
 from candlemill.streaming import bars, ticks
 from candlemill.streaming.landing import Replay, drain, read_landing
-from tests.builders import bars_of, column, day, deliveries, evening, feed_of, frame, tickers_of, tuples
+from tests.builders import (
+    bars_of,
+    column,
+    day,
+    deliveries,
+    evening,
+    feed_of,
+    frame,
+    tickers_of,
+    tuples,
+)
 from tests.compare import assert_same_rows
 
 BY_TICKER = Layout(period=None, buckets=2)
@@ -39,9 +49,10 @@ def deliver_and_crash(replay, monkeypatch):
             write(*args)
             raise ConnectionError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(output, method, write_and_die)
-            replay.deliver(wave, job)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                replay.deliver(wave, job)
 
     return deliver
 
@@ -71,7 +82,9 @@ def test_a_late_correction_feeds_new_rows_but_changes_no_stored_one(
     assert column(target.read(), "sma_20")[-2:] == [10, 11]
 
 
-def test_latest_features_follow_late_bars_but_not_outdated_ones(spark, replay, table, deliver_and_crash):
+def test_latest_features_follow_late_bars_but_not_outdated_ones(
+    spark, replay, table, deliver_and_crash
+):
     latest = table("latest", bars.LATEST_FEATURES, ["ticker"], BY_TICKER)
     archive = table("archive", DAILY_BARS, layout=BY_TICKER)
     job = partial(bars.track_latest_features, archive=archive, latest=latest)
@@ -127,7 +140,8 @@ def test_fault_counts_add_up_over_batches_and_restarts(spark, tmp_path):
 
 
 def test_late_trades_amend_their_bar_and_repeats_do_not(spark, replay, table, deliver_and_crash):
-    intervals = table("bars", ticks.INTERVAL_BARS, ticks.INTERVAL_KEY, Layout("day", "bar_start", 2))
+    by_day = Layout("day", "bar_start", buckets=2)
+    intervals = table("bars", ticks.INTERVAL_BARS, ticks.INTERVAL_KEY, by_day)
     archive = table("archive", TRADE_TICKS, ["tick_id"], Layout("day", "traded_at", 2))
     job = partial(ticks.build_interval_bars, archive=archive, bars=intervals)
     deliver_and_crash(trades(spark, (1, 299, 12), (2, 300, 20)), job, intervals, "replace")
@@ -142,7 +156,8 @@ def test_each_breach_is_appended_once(spark, replay, table, deliver_and_crash):
     breaches = table("breaches", ticks.BREACHES, ["tick_id"], Layout("day", "traded_at", 2))
     flat_until_the_trading_day = with_bands(bars_of(spark, A=[10] * 31 + [500]))
     job = partial(ticks.flag_band_breaches, bands=flat_until_the_trading_day, breaches=breaches)
-    deliver_and_crash(trades(spark, (1, 0, 11), (1, 0, 11), (2, 1, 10)), job, breaches, "append_new")
+    first = trades(spark, (1, 0, 11), (1, 0, 11), (2, 1, 10))
+    deliver_and_crash(first, job, breaches, "append_new")
     replay.deliver(trades(spark, (1, 0, 11), (3, 2, 9)), job)
     assert tuples(breaches.read(), "tick_id", "side", "band", "band_date") == [
         (1, "above", 10, day(31)),

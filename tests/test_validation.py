@@ -14,7 +14,12 @@ WORTHLESS = delivery("B", day(3), -0.0)
 def test_every_violation_is_counted(spark):
     check = check_batch(feed_of(spark, [GOOD, GOOD, UNDATED, UNDATED, WORTHLESS]))
     assert check == BatchCheck(
-        row_count=5, ticker_count=2, null_dates=2, duplicate_rows=2, invalid_closes=1, verdict="null_date"
+        row_count=5,
+        ticker_count=2,
+        null_dates=2,
+        duplicate_rows=2,
+        invalid_closes=1,
+        verdict="null_date",
     )
 
 
