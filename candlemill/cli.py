@@ -107,7 +107,11 @@ def daily_per_ticker(options: Options) -> None:
     feed, tickers, target = options.read_feed(), options.read_universe(), options.open_target()
     staging = StagingArea(options.spark, options.staging, "parquet")
     report = run_per_ticker_load(feed, tickers, target, staging, options.run_day)
-    _print(rows_loaded=report.rows_loaded, tickers_held_back=report.tickers_held_back)
+    _print(
+        rows_loaded=report.rows_loaded,
+        tickers_held_back=report.tickers_held_back,
+        verdicts_path=report.verdicts_path,
+    )
 
 
 def stage(options: Options) -> None:

@@ -19,11 +19,11 @@ def split_feed(feed: DataFrame, clean: ParquetTable, quarantine: ParquetTable) -
 
     Superseded deliveries go to neither. Returns every delivery with its ``outcome``.
     """
-    judged, outcome = materialize(with_outcome(feed)), F.col("outcome")
-    clean.overwrite(judged.where(outcome == CLEAN))
-    faulty = judged.where(~outcome.isin(CLEAN, SUPERSEDED))
+    labelled, outcome = materialize(with_outcome(feed)), F.col("outcome")
+    clean.overwrite(labelled.where(outcome == CLEAN))
+    faulty = labelled.where(~outcome.isin(CLEAN, SUPERSEDED))
     quarantine.overwrite(faulty.withColumnRenamed("outcome", "reason"))
-    return judged
+    return labelled
 
 
 def merge_deliveries(

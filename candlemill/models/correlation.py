@@ -74,7 +74,7 @@ def correlated_clusters(
     it reaches inside the tile. These rows have the same components as the links themselves.
     """
 
-    def contract(tile: pa.Table, pairs: _Pairs) -> dict:
+    def condense(tile: pa.Table, pairs: _Pairs) -> dict:
         is_link = pairs.correlation >= threshold - TOLERANCE
         ends = np.stack([pairs.first[is_link], pairs.second[is_link]])
         linked, links = np.unique(ends, return_counts=True)
@@ -83,7 +83,7 @@ def correlated_clusters(
         return {"ticker": tickers.take(linked), "reaches": tickers.take(reaches), "links": links}
 
     schema = "ticker string, reaches string, links long"
-    local = materialize(_map_tiles(bars, listings, min_days, block_tickers, contract, schema))
+    local = materialize(_map_tiles(bars, listings, min_days, block_tickers, condense, schema))
     roots = component_roots(local, "ticker", "reaches").withColumnRenamed("node", "ticker")
     link_counts = local.groupBy("ticker").agg(F.sum("links").alias("link_count"))
     members = (

@@ -4,13 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.models.vectors import MAX_SHARED_ENTRIES, ReturnVectors
+from candlemill.models.vectors import MAX_MATRIX_ENTRIES, ReturnVectors
 
 _RELATIVE_RESIDUAL = 1e-10
 _MAX_PASSES = 500
 
 
-def factor_loadings(bars: DataFrame, max_entries: int = MAX_SHARED_ENTRIES) -> DataFrame:
+def factor_loadings(bars: DataFrame, max_entries: int = MAX_MATRIX_ENTRIES) -> DataFrame:
     """Each ticker's ``loading``, the dot product of its unit return vector with the factor.
 
     The factor's sign makes the loadings' sum non-negative. ``explained_share`` is the mean squared

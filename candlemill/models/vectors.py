@@ -1,7 +1,7 @@
 """Tickers' returns as vectors over dates, for linear algebra inside tasks.
 
 The matrix of all tickers is never assembled. Its rows stay distributed and are turned into NumPy
-blocks one Arrow batch at a time. Only its width, the number of dates, is assumed to be modest.
+blocks one at a time. Only its width, the number of dates, is assumed to be modest.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -20,8 +20,8 @@ from candlemill.operators.indicators import returns_of
 from candlemill.runtime import materialize
 
 MIN_RETURNS = 60
-# No matrix that is shared with tasks or collected from them has more entries than this (32 MB).
-MAX_SHARED_ENTRIES = 1 << 22
+# The bound (32 MB) on a block, and on any matrix that is sent to tasks or collected from them.
+MAX_MATRIX_ENTRIES = 1 << 22
 
 Batch = pa.RecordBatch | pa.Table
 
@@ -58,6 +58,15 @@ def unit_matrix(histories: Batch, days: np.ndarray) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
+def _blocks(batches: Iterator[Batch], days: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Tickers with their unit matrix, in blocks of bounded size however many days there are."""
+    block_rows = max(1, MAX_MATRIX_ENTRIES // max(1, len(days)))
+    for batch in batches:
+        for start in range(0, len(batch), block_rows):
+            block = batch.slice(start, block_rows)
+            yield block["ticker"], unit_matrix(block, days)
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
@@ -88,8 +97,8 @@ class ReturnVectors:
         days = self.days
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch(compute(batch["ticker"], unit_matrix(batch, days)))
+            for tickers, matrix in _blocks(batches, days):
+                yield pa.record_batch(compute(tickers, matrix))
 
         return self.histories.mapInArrow(run, schema)
 
@@ -98,7 +107,7 @@ class ReturnVectors:
         days = self.days
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partial = sum(compute(unit_matrix(batch, days)) for batch in batches)
+            partial = sum(compute(matrix) for _, matrix in _blocks(batches, days))
             if isinstance(partial, np.ndarray):
                 yield pa.record_batch({"row": np.arange(len(partial)), "sums": to_lists(partial)})
 
@@ -111,6 +120,6 @@ class ReturnVectors:
 
     def draw(self, size: int, seed: int) -> tuple[pa.Array, np.ndarray]:
         """A repeatable random choice of up to ``size`` tickers, and their vectors."""
-        size = min(size, max(1, MAX_SHARED_ENTRIES // len(self.days)))
+        size = min(size, max(1, MAX_MATRIX_ENTRIES // len(self.days)))
         drawn = self.histories.orderBy(F.xxhash64("ticker", F.lit(seed))).limit(size).toArrow()
         return drawn["ticker"].combine_chunks(), unit_matrix(drawn, self.days)

@@ -1,6 +1,6 @@
 """Finding hot keys and joining across them.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and judges
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and goes
 by input size alone. The joins here follow aggregations or multiply their input, so they are salted.
 """
 

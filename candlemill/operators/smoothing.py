@@ -44,7 +44,8 @@ def with_decayed_sums(
         raise ValueError("a decay must lie strictly between 0 and 1, so a span must exceed 1")
     block_rows = min(int(math.log(_SMALLEST_WEIGHT_IN_BLOCK, t.decay)) for t in sums.values())
     within_block = Window.partitionBy(*series.keys, "_block").orderBy("_step")
-    across_blocks = Window.partitionBy(*series.keys).orderBy("_block")
+    remembered = math.ceil(max(memory(term.decay) for term in sums.values()) / block_rows)
+    past_blocks = Window.partitionBy(*series.keys).orderBy("_block").rangeBetween(-remembered, -1)
 
     position = F.row_number().over(series.window())
     weights = {name: f"_weight_of_{name}" for name in sums}
@@ -60,7 +61,7 @@ def with_decayed_sums(
     )
     return scaled.withColumns(
         {
-            name: (F.col(name) + _handed_on(F.col(name), term.decay, block_rows, across_blocks))
+            name: (F.col(name) + _handed_on(F.col(name), term.decay, block_rows, past_blocks))
             * F.col(weights[name])
             for name, term in sums.items()
         }
@@ -68,11 +69,10 @@ def with_decayed_sums(
 
 
 def _handed_on(scaled_sum: Column, decay: float, block_rows: int, blocks: WindowSpec) -> Column:
-    """The same recurrence over the totals of the earlier blocks that still carry weight."""
-    earlier_blocks = blocks.rangeBetween(-math.ceil(memory(decay) / block_rows), -1)
+    """The same recurrence over the totals of the earlier ``blocks`` that still carry weight."""
     totals = F.collect_list(F.when(F.col("_step") == block_rows - 1, scaled_sum))
     return F.aggregate(
-        totals.over(earlier_blocks),
+        totals.over(blocks),
         F.lit(0.0),
         lambda carried, total: (carried + total) * decay**block_rows,
     )

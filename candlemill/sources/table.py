@@ -12,7 +12,6 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Literal
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -123,14 +122,17 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. The old ones stay until the new ones have been computed in full."""
-        self.recover()
-        self._record_layout()
-        self._swap_in(self._writer(rows), self._folders())
+        self._prepare_to_write()
+        old_files = set(self._scan().inputFiles())
+        self._swap_in(self._writer(rows))
+        if old_files:
+            depth = len(self.layout.schema)
+            survivors = old_files.intersection(self._scan().inputFiles())
+            self._empty({"/".join(file.split("/")[-1 - depth : -1]) for file in survivors})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones, creating the table if need be."""
-        self.recover()
-        self._record_layout()
+        self._prepare_to_write()
         self._writer(rows).parquet(str(self.path), mode="append")
 
     @scratch_scope()
@@ -154,8 +156,7 @@ class ParquetTable:
         folders' new contents are first written in full beside the table. If the swap then stops
         halfway, :meth:`recover` completes it from that copy.
         """
-        self.recover()
-        self._record_layout()
+        self._prepare_to_write()
         affected = self._folders_of(scope)
         if not affected:
             self.append(rows)
@@ -179,21 +180,20 @@ class ParquetTable:
         return [pending for pending in prepared if not (pending / _PUBLISHED_FILE).exists()]
 
     def _publish(self, pending: SharedPath) -> None:
-        writer = self._load(pending).write.partitionBy(*self.layout.schema.names)
-        self._swap_in(writer, json.loads((pending / _REPLACES_FILE).read_text()))
+        self._swap_in(self._load(pending).write.partitionBy(*self.layout.schema.names))
+        replaced = json.loads((pending / _REPLACES_FILE).read_text())
+        self._empty(set(replaced) - set(pending.glob(self.layout.pattern)))
         (pending / _PUBLISHED_FILE).write_once()
 
-    def _swap_in(self, writer: DataFrameWriter, outdated: Iterable[str]) -> None:
-        """Spark replaces only the folders that it has rows for. Any other ``outdated`` folder is
-        recognised by still having its marker, and emptied.
-        """
-        marker = f"_OUTDATED_{uuid4().hex}"
-        for folder in outdated:
-            (self.path / f"{folder}/{marker}").write_once()
+    def _swap_in(self, writer: DataFrameWriter) -> None:
+        """Replace the folders that the writer has rows for, and only those."""
         writer.option("partitionOverwriteMode", "dynamic").parquet(str(self.path), mode="overwrite")
-        for survivor in self.path.glob(f"{self.layout.pattern}/{marker}"):
-            folder = self.path / survivor.removesuffix(marker)
-            local_frame(self.spark, [], self.schema).write.parquet(str(folder), mode="overwrite")
+
+    def _empty(self, folders: Iterable[str]) -> None:
+        """Overwrite with no rows those of ``folders`` that are partitions of this table."""
+        for folder in set(folders).intersection(self._folders()):
+            no_rows = local_frame(self.spark, [], self.schema)
+            no_rows.write.parquet(str(self.path / folder), mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitions = self.layout.columns(self.schema.names)
@@ -203,8 +203,12 @@ class ParquetTable:
             placed = placed.hint("rebalance", *partitions)
         return placed.sortWithinPartitions(*partitions, *self.keys).write.partitionBy(*partitions)
 
-    def _record_layout(self) -> None:
-        (self.path / _LAYOUT_FILE).write_once(json.dumps(asdict(self.layout)))
+    def _prepare_to_write(self) -> None:
+        recorded = self.path / _LAYOUT_FILE
+        if not recorded.exists() and self.path.glob("[!_.]*"):
+            raise FileExistsError(f"{self.path} holds files that are not part of such a table")
+        recorded.write_once(json.dumps(asdict(self.layout)))
+        self.recover()
 
     def _load(self, root: SharedPath) -> DataFrame:
         stored_schema = schemas.schema(self.schema, self.layout.schema)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from candlemill.operators.skew import hot_keys, salted_join
 from candlemill.operators.trades import (
     BAR_MINUTES,
     band_breaches,
@@ -49,7 +50,8 @@ def build_interval_bars(
         start = interval_start(minutes)
         touched = materialize(batch.select("ticker", start.alias("bar_start")).distinct())
         nearby = archive.read_around(batch).withColumn("bar_start", start)
-        affected = nearby.join(touched, list(INTERVAL_KEY), "left_semi").drop("bar_start")
+        hot = hot_keys(nearby, INTERVAL_KEY)
+        affected = salted_join(nearby, touched, INTERVAL_KEY, hot, "tick_id").drop("bar_start")
         bars.replace(touched, interval_bars(affected, minutes))
 
     return valid_ticks(ticks).writeStream.foreachBatch(update)

@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
         session_builder()
         .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.leafNodeDefaultParallelism", "2")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .getOrCreate()

@@ -36,10 +36,10 @@ def test_every_delivery_is_clean_quarantined_or_superseded(spark, tmp_path):
     ]
     clean = ParquetTable(spark, str(tmp_path / "clean"), DAILY_BARS)
     quarantine = ParquetTable(spark, str(tmp_path / "quarantine"), QUARANTINE)
-    judged = split_feed(feed_of(spark, rows), clean, quarantine)
+    labelled = split_feed(feed_of(spark, rows), clean, quarantine)
 
     outcomes = ["clean", "incomplete", "superseded", "invalid_close", "null_date"]
-    assert column(judged, "outcome", ["bar_id"]) == outcomes
+    assert column(labelled, "outcome", ["bar_id"]) == outcomes
     assert [row.asDict() for row in clean.read().collect()] == rows[:1]
     held = [row.asDict() for row in quarantine.read().orderBy("bar_id").collect()]
     assert held == [{**rows[n], "reason": outcomes[n]} for n in (1, 3, 4)]

@@ -52,10 +52,14 @@ def test_an_unreadable_table_is_not_mistaken_for_an_empty_one(spark, tmp_path):
         ParquetTable(spark, str(tmp_path)).latest_date()
 
 
-def test_a_foreign_table_is_not_mistaken_for_an_empty_one(spark, tmp_path):
+def test_foreign_data_is_neither_taken_for_an_empty_table_nor_written_over(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "other"))
+    mistaken = ParquetTable(spark, str(tmp_path / "other"), BARS)
     with pytest.raises(ValueError, match="none with a date"):
-        ParquetTable(spark, str(tmp_path / "other")).latest_date()
+        mistaken.latest_date()
+    for write in (mistaken.append, mistaken.overwrite, mistaken.upsert):
+        with pytest.raises(FileExistsError):
+            write(rows_of(spark, ("A", NEW, 1)))
 
 
 def test_append_new_skips_stored_keys(spark, table):
@@ -102,15 +106,15 @@ def test_a_merge_rewrites_only_the_folder_that_it_touches(spark, tmp_path):
 
 
 def test_a_merge_that_dies_while_swapping_folders_is_completed(spark, table, monkeypatch):
-    swap_in = table._swap_in
+    update = rows_of(spark, ("A", NEW, 9))
 
-    def lose_the_old_folders(_writer, outdated):
-        swap_in(table._writer(rows_of(spark)), outdated)
+    def lose_the_old_folders(_writer):
+        table._empty(table._folders_of(update))
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(table, "_swap_in", lose_the_old_folders)
-        table.upsert(rows_of(spark, ("A", NEW, 9)))
+        table.upsert(update)
     with pytest.raises(RuntimeError, match="unfinished"):
         table.read()
     table.recover()
