@@ -23,24 +23,25 @@ def forward_returns(flags: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> D
     window, close, keys = DAILY.window(), F.col("close"), ["signal", "horizon"]
     priced = F.when(close > 0, close)
     outcomes = {str(bars): F.lead(priced, bars).over(window) / priced - 1 for bars in horizons}
+    signal = F.explode(F.array_prepend(raised_signals(), EVERY_DAY)).alias("signal")
     events = (
-        materialize(flags.withColumns(outcomes).select(*SIGNAL_FLAGS.values(), *outcomes))
-        .withColumn("signal", F.explode(F.array_prepend(raised_signals(), EVERY_DAY)))
+        materialize(flags.withColumns(outcomes).select(signal, *outcomes))
         .unpivot("signal", list(outcomes), "horizon", "outcome")
         .withColumn("horizon", F.col("horizon").cast("int"))
         .where(F.isnotnull("outcome"))
     )
-    totals = events.groupBy(*keys).agg(
+    results = exact_medians(
+        events,
+        keys,
+        "outcome",
         F.count("*").alias("event_count"),
         F.avg("outcome").alias("mean_return"),
         F.avg(above(F.col("outcome"), 0.0).cast("int")).alias("up_share"),
     )
-    medians = exact_medians(events, keys, "outcome").withColumnRenamed("median", "median_return")
     grid = [{"signal": s, "horizon": h} for s in (*SIGNAL_FLAGS, EVERY_DAY) for h in horizons]
     return (
         local_frame(flags.sparkSession, grid, schema(signal=STRING, horizon=INT))
-        .join(totals, keys, "left")
-        .join(medians, keys, "left")
+        .join(results.withColumnRenamed("median", "median_return"), keys, "left")
         .fillna(0, "event_count")
         .select(*keys, "event_count", "mean_return", "median_return", "up_share")
     )

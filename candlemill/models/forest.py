@@ -1,8 +1,9 @@
 """One random forest over all tickers that predicts whether the next close is higher."""
 
+import json
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.windows import DAILY
 from candlemill.operators import indicators
+from candlemill.paths import SharedPath
 from candlemill.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -19,7 +21,7 @@ log = logging.getLogger(__name__)
 INPUTS = ("simple_return", "rsi", "volatility_20", "average_ratio", "macd_gap")
 TRAIN, TEST = "train", "test"
 
-_ROWS_PER_PARTITION = 100_000
+_MIN_PARTITIONS, _ROWS_PER_PARTITION = 16, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ def train_forest(examples: DataFrame, model_path: str, size: ForestSize = Forest
     Regression trees on the 0/1 outcome estimate its probability. The rows are put in a fixed order
     first, so the model depends only on them, and a recomputed partition draws the same samples.
     """
-    partitions = math.ceil(examples.count() / _ROWS_PER_PARTITION)
+    partitions = max(_MIN_PARTITIONS, math.ceil(examples.count() / _ROWS_PER_PARTITION))
     ordered = examples.repartition(partitions, "ticker").sortWithinPartitions("ticker", "date")
     forest = RandomForestRegressor(
         predictionCol="probability_up",
@@ -112,7 +114,8 @@ def predict_direction(
 ) -> tuple[DataFrame, dict[str, Errors]]:
     """Train and store the forest, then return all examples scored by it, and its errors.
 
-    Without training rows there is no model, and ``probability_up`` is null.
+    The errors are also kept with the model, in ``errors.json``. Without training rows there is no
+    model, and ``probability_up`` is null.
     """
     examples = materialize(direction_examples(bars, train_until))
     training = examples.where(F.col("subset") == TRAIN)
@@ -121,7 +124,9 @@ def predict_direction(
     train_forest(training, model_path, size)
     scored = score(examples, model_path)
     errors = prediction_errors(scored)
-    log.info("forest at %s: %s", model_path, errors)
+    report = json.dumps({subset: asdict(error) for subset, error in errors.items()})
+    (SharedPath(bars.sparkSession, model_path) / "errors.json").write_once(report)
+    log.info("mean squared errors of the forest at %s: %s", model_path, report)
     return scored, errors
 
 

@@ -7,7 +7,7 @@ many shards that takes depends on the data, so it is measured on a sample with k
 
 import math
 import zlib
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,31 +24,47 @@ _REFINEMENTS = 2
 _CALIBRATION_TICKERS = 256
 
 
-@dataclass(frozen=True)
 class _Index:
-    """The cells' centres, and the number of tickers and of shards in each."""
+    """Cells around ``centres``, each cut into shards. Shards are numbered across all cells.
 
-    centres: np.ndarray
-    sizes: np.ndarray
-    shards: np.ndarray
+    A search goes through the cells from the nearest centre on, and through each cell's shards.
+    """
+
+    def __init__(self, centres: np.ndarray, sizes: np.ndarray, shard_tickers: int):
+        self.centres = centres
+        self.shards = np.ceil(sizes / shard_tickers).astype(np.int64)
+        self.first_shard = self.shards.cumsum() - self.shards
+        self.shard_size = sizes // self.shards
 
-    def home(self, tickers: pa.Array, matrix: np.ndarray) -> np.ndarray:
-        """The shard that each ticker is filed in."""
+    def locate(self, tickers: pa.Array, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell and the shard that each ticker is filed in."""
         cell = _closeness(matrix, self.centres).argmax(axis=1)
         hashes = np.array([zlib.crc32(ticker.encode()) for ticker in tickers.to_pylist()])
-        return (self.shards.cumsum() - self.shards)[cell] + hashes % self.shards[cell]
-
-    def search_order(self, matrix: np.ndarray) -> np.ndarray:
-        """For each vector, all shards from the most to the least promising."""
-        closeness = _closeness(matrix, self.centres).repeat(self.shards, axis=1)
-        return np.argsort(-closeness, axis=1, kind="stable")
+        return cell, self.first_shard[cell] + hashes % self.shards[cell]
 
-    def probes(self, matrix: np.ndarray, count: int, min_tickers: int) -> pa.ListArray:
+    def probes(self, matrix: np.ndarray, count: int, min_tickers: int) -> list[list[int]]:
         """Each vector's first ``count`` shards, or more until they hold ``min_tickers``."""
-        order = self.search_order(matrix)
-        shard_sizes = (self.sizes // self.shards).repeat(self.shards)
-        needed = (shard_sizes[order].cumsum(axis=1) < min_tickers).sum(axis=1) + 1
-        return pa.array([shards[: max(count, need)] for shards, need in zip(order, needed)])
+
+        def first_shards(cells: np.ndarray) -> Iterator[int]:
+            searched = tickers = 0
+            for cell in cells:
+                for offset in range(self.shards[cell]):
+                    yield self.first_shard[cell] + offset
+                    searched, tickers = searched + 1, tickers + self.shard_size[cell]
+                    if searched >= count and tickers >= min_tickers:
+                        return
+
+        return [list(first_shards(cells)) for cells in self._cell_order(matrix)]
+
+    def probes_until(self, matrix: np.ndarray, cell: np.ndarray, shard: np.ndarray) -> np.ndarray:
+        """How many shards each vector (row) searches until it has seen each shard (column)."""
+        order = self._cell_order(matrix)
+        searched_before = self.shards[order].cumsum(axis=1) - self.shards[order]
+        by_cell = np.take_along_axis(searched_before, order.argsort(axis=1), axis=1)
+        return by_cell[:, cell] + shard - self.first_shard[cell] + 1
+
+    def _cell_order(self, matrix: np.ndarray) -> np.ndarray:
+        return np.argsort(-_closeness(matrix, self.centres), axis=1, kind="stable")
 
 
 def similar_tickers(
@@ -67,12 +83,9 @@ def similar_tickers(
     probe_count = _probes_for_recall(vectors, index, neighbours, recall)
 
     def place(tickers: pa.Array, matrix: np.ndarray) -> dict:
-        return {
-            "ticker": tickers,
-            "vector": to_lists(matrix),
-            "home": index.home(tickers, matrix),
-            "probes": index.probes(matrix, probe_count, neighbours + 1),
-        }
+        _, home = index.locate(tickers, matrix)
+        probes = index.probes(matrix, probe_count, neighbours + 1)
+        return {"ticker": tickers, "vector": to_lists(matrix), "home": home, "probes": probes}
 
     def search(asking: pa.Table, filed: pa.Table) -> pa.Table:
         similarity = np.zeros((len(asking), len(filed)))
@@ -112,8 +125,7 @@ def _build_index(vectors: ReturnVectors, shard_tickers: int) -> _Index:
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)[sizes > 0]
     sizes, _ = _cell_totals(vectors, centres)
-    centres, sizes = centres[sizes > 0], sizes[sizes > 0]
-    return _Index(centres, sizes, np.ceil(sizes / shard_tickers).astype(np.int64))
+    return _Index(centres[sizes > 0], sizes[sizes > 0], shard_tickers)
 
 
 def _cell_totals(vectors: ReturnVectors, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,10 +146,9 @@ def _probes_for_recall(
     sample, sample_matrix = vectors.draw(_CALIBRATION_TICKERS, seed=2)
 
     def true_neighbours(tickers: pa.Array, matrix: np.ndarray) -> dict:
-        turn_of_shard = np.argsort(index.search_order(sample_matrix), axis=1) + 1
-        probes = turn_of_shard[:, index.home(tickers, matrix)]
+        probes = index.probes_until(sample_matrix, *index.locate(tickers, matrix))
         # Equally similar tickers are equally good, so prefer the one that is met first.
-        merit = _closeness(sample_matrix, matrix) - 1e-10 * probes / turn_of_shard.shape[1]
+        merit = _closeness(sample_matrix, matrix) - 1e-10 * probes / index.shards.sum()
         rows, columns = _best_cells(merit, sample, tickers, neighbours)
         return {
             "ticker": sample.take(rows),

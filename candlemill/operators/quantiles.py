@@ -6,7 +6,7 @@ histogram of the range that is known to hold the wanted value, and narrows that
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import earlier
@@ -17,33 +17,30 @@ _BROADCAST_SEARCHES = 100_000
 
 
 def exact_medians(
-    rows: DataFrame, keys: Sequence[str], column: str, bins: int = HISTOGRAM_BINS
+    rows: DataFrame, keys: Sequence[str], column: str, *others: Column, bins: int = HISTOGRAM_BINS
 ) -> DataFrame:
-    """The ``median`` of the finite ``column`` per non-null key, averaging two middle values.
+    """Per non-null key, the ``median`` of the finite ``column`` and the aggregates in ``others``.
 
-    ``rows`` is read once per pass, typically three times, so it should be cheap to read.
+    Two middle values are averaged. ``rows`` is read once per pass, typically three times.
     """
     keys = list(keys)
     values = rows.select(*keys, F.col(column).alias("value"))
     size = F.col("size")
     middle_ranks = F.array_distinct(F.array(F.floor((size + 1) / 2), F.ceil((size + 1) / 2)))
-    searches = materialize(
-        _summarize(values, keys)
-        .withColumn("rank", F.explode(middle_ranks))
-        .withColumn("rank_in_range", F.col("rank"))
-    )
+    groups = materialize(rows.groupBy(*keys).agg(*_extent(column), *others))
+    searches = groups.select(*keys, "size", "low", "high", F.explode(middle_ranks).alias("rank"))
+    searches = searches.withColumn("rank_in_range", F.col("rank"))
     while remaining := (unsettled := searches.where("low < high")).count():
         if remaining <= _BROADCAST_SEARCHES:
             unsettled = F.broadcast(unsettled)
         narrowed = _narrow(values, unsettled, keys, bins)
         searches = materialize(searches.where("low = high").unionByName(narrowed))
-    return searches.groupBy(*keys).agg(F.avg("low").alias("median"))
+    medians = searches.groupBy(*keys).agg(F.avg("low").alias("median"))
+    return groups.drop("size", "low", "high").join(medians, keys)
 
 
-def _summarize(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
+def _extent(column: str) -> tuple[Column, ...]:
+    return F.count("*").alias("size"), F.min(column).alias("low"), F.max(column).alias("high")
 
 
 def _narrow(values: DataFrame, searches: DataFrame, keys: list[str], bins: int) -> DataFrame:
@@ -54,7 +51,8 @@ def _narrow(values: DataFrame, searches: DataFrame, keys: list[str], bins: int)
     in_range = values.join(searches, keys).where(value.between(low, high))
     before = F.zeroifnull(earlier(F.sum(size), Window.partitionBy(*search).orderBy("bin")))
     return (
-        _summarize(in_range.withColumn("bin", own_bin), [*search, "bin"])
+        in_range.groupBy(*search, own_bin.alias("bin"))
+        .agg(*_extent("value"))
         .withColumn("rank_in_range", F.col("rank_in_range") - before)
         .where(F.col("rank_in_range").between(1, size))
         .drop("bin")

@@ -92,8 +92,9 @@ def validate_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after loading the staged batches that pass; of overlapping ones the first wins."""
     data = MarketData(spark, data_dir)
-    target = Workspace(data, "backlog").table("bars", LOADED_BARS)
-    load_backlog(data.staged_bars, target)
+    work = Workspace(data, "backlog")
+    target = work.table("bars", LOADED_BARS)
+    write_table(load_backlog(data.staged_bars, target).rejected, f"{work.folder}/rejected_batches")
     return target.read()
 
 

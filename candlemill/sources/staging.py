@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,10 @@ class StagingArea:
     def path_for(self, run_day: date) -> str:
         return f"{self.folder}/{BATCH_NAME.format(run_day=run_day, file_format=self.file_format)}"
 
+    def new_report_path(self, run_day: date) -> str:
+        """A place for a run's report that a repeat of the run will not replace."""
+        return f"{self.folder}/reports/{run_day}-{uuid4().hex[:12]}"
+
     def find(self, run_day: date) -> str | None:
         """The path of that day's batch, or None if none was staged in full."""
         path = self.path_for(run_day)

@@ -69,10 +69,6 @@ class Layout:
     def pattern(self) -> str:
         return "/".join(f"{name}=*" for name in self.schema.names)
 
-    @property
-    def has_many_folders(self) -> bool:
-        return self.buckets > 1 or self.period in ("month", "day")
-
 
 class ParquetTable:
     """A table of per-ticker rows, identified by ``keys``. A missing folder is an empty table.
@@ -198,8 +194,8 @@ class ParquetTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partitions = self.layout.columns(self.schema.names)
         placed = rows.select(*self.schema.names).withColumns(partitions)
-        if self.layout.has_many_folders:
-            # Otherwise every task would leave a small file in every folder.
+        if self.layout.buckets > 1:
+            # Otherwise every task would leave a small file in every bucket.
             placed = placed.hint("rebalance", *partitions)
         return placed.sortWithinPartitions(*partitions, *self.keys).write.partitionBy(*partitions)
 
