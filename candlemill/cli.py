@@ -16,7 +16,7 @@ from candlemill.jobs import daily as daily_job
 from candlemill.jobs import maintenance
 from candlemill.jobs.downloads import build_from_downloads
 from candlemill.jobs.per_ticker import run_per_ticker_load
-from candlemill.operators.bars import arrived_by, select_tickers
+from candlemill.operators.bars import arrived_by, select_tickers, tickers_in
 from candlemill.operators.ingest import downloads_as_feed
 from candlemill.operators.validation import BatchRejected, require_valid
 from candlemill.plans.catalog import QUERIES
@@ -77,9 +77,6 @@ class Options(argparse.Namespace):
             return self.spark.read.schema(_TICKERS).parquet(self.listings)
         return local_frame(self.spark, [{"ticker": ticker} for ticker in self.tickers], _TICKERS)
 
-    def read_covered_feed(self) -> DataFrame:
-        return select_tickers(self.read_feed(), self.read_universe())
-
     def open_table(self) -> ParquetTable:
         return ParquetTable(self.spark, self.target, layout=Layout(buckets=self.buckets))
 
@@ -154,21 +151,23 @@ def refresh(options: Options) -> None:
 
 def rebuild(options: Options) -> None:
     """Replace the feature table with the features of the tickers' whole history."""
-    maintenance.rebuild_features(options.open_table(), options.read_covered_feed())
+    maintenance.rebuild_features(options.open_table(), options.read_feed(), options.read_universe())
 
 
 def repair(options: Options) -> None:
     """Rewrite the feature rows that deliveries fetched after a given day affect."""
-    feed = options.read_covered_feed()
-    arrivals = feed.where(~arrived_by(options.since))
-    _print(rows_upserted=maintenance.repair_features(options.open_table(), feed, arrivals).count())
+    feed = options.read_feed()
+    delivered = tickers_in(feed.where(~arrived_by(options.since)))
+    covered = select_tickers(delivered, options.read_universe())
+    _print(rows_upserted=maintenance.repair_features(options.open_table(), feed, covered).count())
 
 
 def rebuild_splits(options: Options) -> None:
     """Replace the feature rows of the tickers that have split on or after a given day."""
     actions = options.spark.read.schema(CORPORATE_ACTIONS).parquet(options.actions)
     split = maintenance.split_tickers(actions, options.since)
-    maintenance.rebuild_tickers(options.open_table(), options.read_covered_feed(), split)
+    covered = select_tickers(split, options.read_universe())
+    maintenance.rebuild_tickers(options.open_table(), options.read_feed(), covered)
 
 
 def from_downloads(options: Options) -> None:

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -14,12 +15,11 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    """A local session in which, as on a cluster, a failed task is tried again."""
     session = (
         session_builder()
         .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.leafNodeDefaultParallelism", "2")
-        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
@@ -35,20 +35,30 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture
-def small_shares(spark) -> Iterator[None]:
-    """Makes a key hot from 25 rows, so that small inputs take the paths meant for huge ones."""
-    spark.conf.set(ROWS_PER_KEY_SETTING, "25")
-    yield
-    spark.conf.unset(ROWS_PER_KEY_SETTING)
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_market(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    yield
+    if before is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, before)
+
+
+@pytest.fixture(scope="class")
+def small_shares(spark) -> Iterator[None]:
+    """Makes a key hot from 25 rows, so that small inputs take the paths meant for huge ones."""
+    with setting(spark, ROWS_PER_KEY_SETTING, "25"):
+        yield
+
+
+@pytest.fixture(scope="class", params=["sample", "awkward"])
 def market(request, spark) -> Iterator[str]:
     """A folder of input tables. The awkward ones are also processed in an awkward way: with the
     code for hot keys, and in a time zone that has daylight saving.
@@ -57,6 +67,5 @@ def market(request, spark) -> Iterator[str]:
         yield request.getfixturevalue("data_dir")
         return
     request.getfixturevalue("small_shares")
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-    yield request.getfixturevalue("awkward_dir")
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    with setting(spark, "spark.sql.session.timeZone", "America/New_York"):
+        yield request.getfixturevalue("awkward_dir")

@@ -2,7 +2,7 @@ import pytest
 
 from candlemill.jobs import maintenance
 from candlemill.jobs.bar_store import QUARANTINE, merge_deliveries, split_feed
-from candlemill.operators.bars import current_bars
+from candlemill.operators.bars import current_bars, tickers_in
 from candlemill.operators.features import build_features
 from candlemill.schemas import DAILY_BARS
 from candlemill.sources.table import Layout, ParquetTable
@@ -66,7 +66,7 @@ def test_a_repair_rewrites_from_the_first_change_and_equals_a_rebuild(spark, tab
         delivery("SAME", day(1), closes[0], fetched_at=LATER),
     ]
     maintenance.rebuild_features(table, feed_of(spark, stored))
-    feed, new = feed_of(spark, stored + arrivals), feed_of(spark, arrivals)
+    feed, new = feed_of(spark, stored + arrivals), tickers_in(feed_of(spark, arrivals))
 
     repairs = maintenance.repair_features(table, feed, new)
     assert column(repairs, "action") == ["update", "update", "update", "insert"]

@@ -1,6 +1,7 @@
 """The ready-made queries: their results against SQL, and the shape of their physical plans."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,11 +26,24 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql.has_statement(name)])
-def test_a_query_returns_what_its_sql_states(spark, market, name):
-    expected = run_sql(sql.statement(name), market)
-    assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, market), expected)
+class TestAgainstSql:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, market):
+        """Starts the selected queries side by side; on small tables one alone leaves cores idle."""
+        names = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        with ThreadPoolExecutor(4) as pool:
+            yield {
+                name: pool.submit(lambda query: query(spark, market).toArrow(), QUERIES[name])
+                for name in dict.fromkeys(names)
+            }
+            pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", [name for name in QUERIES if sql.has_statement(name)])
+    def test_a_query_returns_what_its_sql_states(self, market, results, name):
+        expected = run_sql(sql.statement(name), market)
+        assert len(expected) > 0
+        assert_same_rows(results[name].result(), expected)
 
 
 def test_features_take_two_shuffles_and_no_python(spark, data_dir, plan_of):
