@@ -31,6 +31,20 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("candlemill").config(map=SESSION_SETTINGS)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the duration of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

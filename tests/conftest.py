@@ -1,13 +1,12 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from candlemill.operators.skew import ROWS_PER_KEY_SETTING
-from candlemill.runtime import session_builder
+from candlemill.runtime import session_builder, session_setting
 from tests.awkward_market import awkward_tables, write_market
 
 pytest.register_assert_rewrite("tests.compare")
@@ -40,21 +39,10 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_market(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    yield
-    if before is None:
-        spark.conf.unset(name)
-    else:
-        spark.conf.set(name, before)
-
-
 @pytest.fixture(scope="class")
 def small_shares(spark) -> Iterator[None]:
     """Makes a key hot from 25 rows, so that small inputs take the paths meant for huge ones."""
-    with setting(spark, ROWS_PER_KEY_SETTING, "25"):
+    with session_setting(spark, ROWS_PER_KEY_SETTING, "25"):
         yield
 
 
@@ -67,5 +55,5 @@ def market(request, spark) -> Iterator[str]:
         yield request.getfixturevalue("data_dir")
         return
     request.getfixturevalue("small_shares")
-    with setting(spark, "spark.sql.session.timeZone", "America/New_York"):
+    with session_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
         yield request.getfixturevalue("awkward_dir")
