@@ -10,7 +10,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.compare import above
@@ -49,35 +49,29 @@ def with_rolling_covariance(
     means, which unlike sums of squares loses no digits.
     """
     window, part_rows = series.window(), math.gcd(period, _SHORT_FRAME)
-    part_rows = part_rows if part_rows > 2 else period
-    frame = window.rowsBetween(1 - part_rows, 0)
-    statistics = {"xy": F.covar_pop(x, y)}
-    for side, column in (("x", x), ("y", y)):
-        statistics |= {side: F.avg(column), side * 2: F.var_pop(column)}
-        statistics |= {f"min_{side}": F.min(column), f"max_{side}": F.max(column)}
-    newest = F.when(
-        F.regr_count(x, y).over(frame) == part_rows,
-        F.struct(*(value.over(frame).alias(name) for name, value in statistics.items())),
-    )
+    if part_rows <= 2:
+        part_rows = period
+    newest = _moments(x, y, part_rows, window)
     starts = range(part_rows, period, part_rows)
     older = {f"_part_{back}": F.lag("_part", back).over(window) for back in starts}
     parts = ["_part", *older]
 
-    def of_parts(statistic: str) -> list[Column]:
-        return [F.col(f"{part}.{statistic}") for part in parts]
+    def of_parts(moment: str) -> list[Column]:
+        return [F.col(f"{part}.{moment}") for part in parts]
 
-    means = {f"_mean_{side}": _total(of_parts(side)) / len(parts) for side in "xy"}
-    offsets = {side: [mean - F.col(f"_mean_{side}") for mean in of_parts(side)] for side in "xy"}
+    def offsets(side: str) -> list[Column]:
+        return [mean - F.col(f"_mean_{side}") for mean in of_parts(f"mean_{side}")]
 
     def covariance(a: str, b: str) -> Column:
-        between = map(operator.mul, offsets[a], offsets[b])
-        return _total([*of_parts(a + b), *between]) * (part_rows / (period - 1))
+        within, between = of_parts(f"cov_{a}{b}"), map(operator.mul, offsets(a), offsets(b))
+        return _total([*within, *between]) * (part_rows / (period - 1))
 
     def variance(side: str) -> Column:
         extremes = of_parts(f"min_{side}") + of_parts(f"max_{side}")
         varies = above(F.greatest(*extremes), F.least(*extremes))
         return covariance(side, side) * varies.cast("int")
 
+    means = {f"_mean_{side}": _total(of_parts(f"mean_{side}")) / len(parts) for side in ("x", "y")}
     results = {
         "covariance": covariance("x", "y"),
         f"{x}_variance": variance("x"),
@@ -87,5 +81,23 @@ def with_rolling_covariance(
     return merged.withColumns(results).drop(*parts, *means)
 
 
+def _moments(x: str, y: str, length: int, window: WindowSpec) -> Column:
+    """A struct that sums up the last ``length`` pairs of values; null unless there are so many."""
+    frame = window.rowsBetween(1 - length, 0)
+    moments = {
+        "mean_x": F.avg(x),
+        "mean_y": F.avg(y),
+        "cov_xx": F.var_pop(x),
+        "cov_xy": F.covar_pop(x, y),
+        "cov_yy": F.var_pop(y),
+        "min_x": F.min(x),
+        "max_x": F.max(x),
+        "min_y": F.min(y),
+        "max_y": F.max(y),
+    }
+    summary = F.struct(*(moment.over(frame).alias(name) for name, moment in moments.items()))
+    return F.when(F.regr_count(x, y).over(frame) == length, summary)
+
+
 def _total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)

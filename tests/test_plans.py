@@ -5,10 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from candlemill.operators.bars import current_bars_of
 from candlemill.operators.features import build_features
 from candlemill.plans import sql
 from candlemill.plans.catalog import QUERIES
 from candlemill.plans.setting import read_bars
+from candlemill.sources.feeds import MarketData
+from tests.awkward_market import write_market
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -46,6 +49,20 @@ class TestAgainstSql:
         assert_same_rows(results[name].result(), expected)
 
 
+def test_every_query_copes_with_empty_tables(spark, tmp_path):
+    empty = write_market(tmp_path, {})
+    with ThreadPoolExecutor(4) as pool:
+        counts = pool.map(lambda query: len(query(spark, empty).toArrow()), QUERIES.values())
+    with_rows = {name: count for name, count in zip(QUERIES, counts) if count}
+    assert with_rows == {"daily_run_history": 5, "signal_forward_returns": 15}
+
+
+def test_a_short_ticker_list_is_applied_before_any_shuffle(spark, data_dir, plan_of):
+    data = MarketData(spark, data_dir)
+    operators = steps(plan_of(current_bars_of(data.daily_bars, data.listings)))
+    assert operators.index("BroadcastHashJoin") < operators.index("Exchange")
+
+
 def test_features_take_two_shuffles_and_no_python(spark, data_dir, plan_of):
     operators = steps(plan_of(build_features(read_bars(spark, data_dir))))
     assert operators.count("Exchange") == 2

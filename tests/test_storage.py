@@ -168,3 +168,11 @@ def test_scratch_tables_are_in_the_shared_folder_and_end_with_their_scope(spark)
         assert inside.parent.name == Path(root).name
     assert not inside.exists()
     assert outside.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", lambda _name, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.scratch_folder(spark, "test")
