@@ -19,7 +19,8 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        for step in (_large_star, _small_star):
+            links = materialize(step(links), superseding=[links])
     return links
 
 

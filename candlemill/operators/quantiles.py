@@ -34,7 +34,7 @@ def exact_medians(
         if remaining <= _BROADCAST_SEARCHES:
             unsettled = F.broadcast(unsettled)
         narrowed = _narrow(values, unsettled, keys, bins)
-        searches = materialize(searches.where("low = high").unionByName(narrowed))
+        searches = materialize(searches.where("low = high").unionByName(narrowed), [searches])
     medians = searches.groupBy(*keys).agg(F.avg("low").alias("median"))
     return groups.drop("size", "low", "high").join(medians, keys)
 

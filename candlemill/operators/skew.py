@@ -6,14 +6,17 @@ by input size alone. The joins here follow aggregations or multiply their input,
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_KEY_SETTING = "spark.candlemill.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 10_000
 MAX_HOT_KEYS = 100_000
+BROADCAST_BYTES_SETTING = "spark.candlemill.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 _OBSERVATIONS_PER_SHARE = 200
+_BROADCAST_ROW_OVERHEAD = 48
 
 
 def rows_per_key(spark: SparkSession) -> int:
@@ -49,6 +52,22 @@ def split_by_keys(
     return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
 
 
+def dealt(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None, spread_by: str) -> DataFrame:
+    """Add ``_salt``: which of its key's shares a row falls in, by a hash of ``spread_by``."""
+    if hot is None:
+        return rows.withColumn("_salt", F.lit(0))
+    share = F.pmod(F.xxhash64(spread_by), F.coalesce("_shares", F.lit(1)))
+    return rows.join(hot, list(keys), "left").withColumn("_salt", share).drop("_shares")
+
+
+def copied(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """Each row once for every share of its key, which ``_salt`` numbers."""
+    if hot is None:
+        return rows.withColumn("_salt", F.lit(0))
+    shares = F.explode(F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1))
+    return rows.join(hot, list(keys), "left").withColumn("_salt", shares).drop("_shares")
+
+
 def salted(
     many: DataFrame, few: DataFrame, keys: Sequence[str], hot: DataFrame | None, spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -57,15 +76,7 @@ def salted(
     ``many``'s rows of a hot key are dealt into its shares by a hash of ``spread_by``, and ``few``'s
     rows are copied to every share. Other keys have a single share.
     """
-    if hot is None:
-        return many.withColumn("_salt", F.lit(0)), few.withColumn("_salt", F.lit(0))
-    shares = F.coalesce("_shares", F.lit(1))
-    dealt = F.pmod(F.xxhash64(spread_by), shares)
-    copied = F.explode(F.sequence(F.lit(0), shares - 1))
-    return (
-        many.join(hot, list(keys), "left").withColumn("_salt", dealt).drop("_shares"),
-        few.join(hot, list(keys), "left").withColumn("_salt", copied).drop("_shares"),
-    )
+    return dealt(many, keys, hot, spread_by), copied(few, keys, hot)
 
 
 def salted_join(
@@ -81,3 +92,28 @@ def salted_join(
         return many.join(few, list(keys), how)
     many, few = salted(many, few, keys, hot, spread_by)
     return many.join(few, [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
+    """Whether ``rows``, of ``row_bytes`` each, are measured to be small enough to broadcast."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    (size,) = rows.agg(F.sum(F.lit(_BROADCAST_ROW_OVERHEAD) + row_bytes)).first()
+    return (size or 0) <= limit
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_bytes: Column | int,
+    spread_by: str,
+    how: str = "left",
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per key and is cheap to read twice.
+
+    A table measured to be small is broadcast, which leaves ``rows`` in place. Any other is joined
+    in a shuffle, with the keys that are hot in ``rows`` salted.
+    """
+    if fits_broadcast(table, row_bytes):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, hot_keys(rows, keys), spread_by, how)

@@ -1,9 +1,10 @@
 """Sessions, and scratch space for intermediate results that must outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ SESSION_SETTINGS = {
 }
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+_materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def session_builder() -> SparkSession.Builder:
@@ -55,11 +57,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It is removed when the enclosing :func:`scratch_scope` ends, or else with the application.
     """
+    return str(_own_scratch_folder(spark, label))
+
+
+def _own_scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder(SharedPath(spark, _scratch_root(spark)), f"candlemill-{label}")
     folder.remove_on_exit()
     if (scoped := _scoped_folders.get()) is not None:
         scoped.append(folder)
-    return str(folder)
+    return folder
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -84,15 +90,41 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, superseding: Iterable[DataFrame] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     This cuts lineage and survives lost executors like ``checkpoint()``. It also lets later steps
     prune columns and shows the planner the true size, so small results are broadcast by themselves.
+    The earlier results in ``superseding`` are released once this one is written.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = _own_scratch_folder(rows.sparkSession, "rows")
+    rows.write.mode("append").parquet(str(folder))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    _materialized[stored] = folder
+    release(*superseding)
+    return stored
+
+
+def release(*results: DataFrame) -> None:
+    """Remove the scratch tables of frames that :func:`materialize` returned. Others are ignored."""
+    for result in results:
+        if (folder := _materialized.pop(result, None)) is not None:
+            folder.remove()
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove all the scratch that it took to get there."""
+    folders: list[OwnFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        try:
+            rows = compute()
+        finally:
+            _scoped_folders.reset(token)
+        return materialize(rows)
+    finally:
+        for folder in folders:
+            folder.remove()
 
 
 def local_frame(spark: SparkSession, records: Sequence[Mapping], schema: StructType) -> DataFrame:
