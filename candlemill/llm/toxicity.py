@@ -10,6 +10,7 @@ in a short one. Spark counts the terms of two bounded samples, NumPy fits the we
 is broadcast to score every document where it lies.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +30,11 @@ THRESHOLD = 0.7
 _STEM_BYTES = (4, 5, 6)
 _TERM_BITS = 44
 _FILTER_BITS = 22
+
+# A term's log-likelihood ratio must reach this share of the log of the number of terms tested.
 _MIN_SURPRISE = 0.4
-_PENALTY = 0.05
+# The ridge penalty on a squared weight, in units of one misjudged toxic example.
+_PENALTY = 0.003
 
 
 @dataclass(frozen=True)
@@ -38,9 +42,9 @@ class Training:
     """How a model is fitted. The first four fields bound what is sampled and gathered for it."""
 
     max_positives: int = 20_000
-    max_unlabelled: int = 60_000
+    max_unlabelled: int = 40_000
     max_candidate_terms: int = 1 << 18
-    max_terms: int = 1024
+    max_terms: int = 4096
     min_term_support: int = 3
     steps: int = 300
 
@@ -107,7 +111,7 @@ def fit_toxicity(
     if not (positives and unlabelled and prior):
         return ToxicityModel(Vocabulary(np.empty(0, np.int64)), np.empty(0), -np.inf)
 
-    vocabulary = _telling_terms(examples, positives, unlabelled, training)
+    vocabulary = _telling_terms(examples, positives, unlabelled, prior, training)
     shared = share(docs.sparkSession, vocabulary)
 
     def term_lists(texts: pa.Array) -> pa.Array:
@@ -116,7 +120,8 @@ def fit_toxicity(
 
     terms = map_texts(term_lists, "text", "array<int>").alias("terms")
     features = examples.select("copy", "positive", "unlabelled", terms).toArrow().sort_by("copy")
-    return ToxicityModel(vocabulary, *_minimise_risk(features, len(vocabulary), prior, training.steps))
+    weights, bias = _minimise_risk(features, len(vocabulary), prior, training.steps)
+    return ToxicityModel(vocabulary, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -152,9 +157,12 @@ def _examples(docs: DataFrame, confirmed: DataFrame, training: Training) -> Data
 
 
 def _telling_terms(
-    examples: DataFrame, positives: int, unlabelled: int, training: Training
+    examples: DataFrame, positives: int, unlabelled: int, prior: float, training: Training
 ) -> Vocabulary:
-    """The terms that toxic examples contain most significantly more often than other text does."""
+    """The terms that toxic examples contain most significantly more often than other text does.
+
+    That can be ``1 / prior`` times as often at most. A term must reach the square root of this.
+    """
     in_positives = (
         _text_counts(examples.where("positive"), lambda texts: _distinct_pairs(*_terms(texts)))
         .where(F.col("texts") >= min(training.min_term_support, positives))
@@ -177,11 +185,12 @@ def _telling_terms(
         + (1 - observed) * np.log((1 - observed) / (1 - expected))
     )
     ranked = np.argsort(-surprise, kind="stable")
-    is_telling = (observed > expected) & (surprise >= _MIN_SURPRISE * np.log(len(candidates) + 1))
+    is_telling = observed * prior**0.5 > expected
+    is_telling &= surprise >= _MIN_SURPRISE * np.log(len(candidates) + 1)
     return Vocabulary(candidates.terms[ranked[is_telling[ranked]][: training.max_terms]])
 
 
-def _text_counts(examples: DataFrame, find) -> DataFrame:
+def _text_counts(examples: DataFrame, find: Callable[[pa.Array], tuple]) -> DataFrame:
     """In how many ``texts`` each ``term`` is found."""
 
     def count(slab: pa.RecordBatch) -> dict:
@@ -195,7 +204,10 @@ def _text_counts(examples: DataFrame, find) -> DataFrame:
 def _minimise_risk(
     features: pa.Table, term_count: int, prior: float, steps: int
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the non-negative risk under the logistic loss."""
+    """The weights and bias that minimise the non-negative risk under the sigmoid loss.
+
+    No weight is negative, so padding a toxic text with other words cannot lower its score.
+    """
     rows = pc.list_parent_indices(features["terms"]).to_numpy()
     terms = pc.list_flatten(features["terms"]).to_numpy()
     positive, unlabelled = (features[name].to_numpy() for name in ("positive", "unlabelled"))
@@ -206,13 +218,11 @@ def _minimise_risk(
     weights, bias = np.zeros(term_count), np.array([np.log(prior)])
     optimiser = Adam([weights, bias])
     for step in range(steps):
-        margins = bias + np.bincount(rows, weights[terms], len(features))
-        scores = _sigmoid(margins)
-        if as_clean @ np.logaddexp(0, margins) >= 0:
-            slopes = as_clean * scores - as_toxic * (1 - scores)
-        else:
-            # A loss cannot be negative: the examples are being memorised, so this step undoes that.
-            slopes = -as_clean * scores
+        scores = _sigmoid(bias + np.bincount(rows, weights[terms], len(features)))
+        # A negative loss on clean text means that examples are being memorised. The step then
+        # raises that loss again instead of lowering the risk.
+        costs = as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean
+        slopes = costs * scores * (1 - scores)
         gradient = np.bincount(terms, slopes[rows], term_count) + penalty * weights
         optimiser.step([gradient, slopes.sum(keepdims=True)], 0.2 * (1 - step / steps))
         np.maximum(weights, 0, out=weights)
