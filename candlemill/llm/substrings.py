@@ -178,7 +178,8 @@ def _stream(passages: DataFrame, window: int, shard_words: int, broadcast_words:
     streamed = F.sum(F.when(~F.col("is_reference"), F.col("n_words"))).alias("streamed")
     shards = (passages.agg(stored).first()[0] or 0) // shard_words + 1
     passages = passages.withColumn("shard", F.pmod("home", F.lit(shards)))
-    reference = passages.where("is_reference").select("shard", "text")
+    # Spark can cogroup a frame with itself only if the two sides have columns of their own.
+    reference = passages.where("is_reference").selectExpr("shard AS shard", "text AS text")
     later = passages.where("NOT is_reference").select("shard", *_PASSAGE, "text")
 
     loads = materialize(passages.groupBy("shard").agg(stored, streamed))
