@@ -17,7 +17,8 @@ class Adam:
     def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
         self.steps += 1
         rate *= (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        for value, gradient, mean, square in zip(self.parameters, gradients, self.means, self.squares):
+        moments = zip(self.parameters, gradients, self.means, self.squares)
+        for value, gradient, mean, square in moments:
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             value -= rate * mean / (np.sqrt(square) + 1e-10)

@@ -40,7 +40,7 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def slabs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Slices that cover all elements. Apart from its first element, each sums to under ``limit``."""
+    """Slices that cover all elements. Without its first element, each sums to under ``limit``."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
     return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(sizes)]))
 

@@ -2,7 +2,8 @@
 
 Only counts of line hashes are shuffled, summed in each task first, so neither a huge site nor a
 line that is everywhere gathers anywhere. What comes back to the pages is small whatever the size of
-the site: it cannot have more boilerplate lines than its average page has lines, divided by the ratio.
+the site: it cannot have more boilerplate lines than its average page has lines, divided by the
+ratio.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +24,12 @@ def strip_boilerplate(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
 ) -> DataFrame:
-    """Per row of ``pages``: ``doc_id``, ``host``, the remaining ``text``, ``n_lines``, ``n_removed``.
+    """Per row of ``pages``: ``doc_id``, ``host``, the kept ``text``, ``n_lines``, ``n_removed``.
 
     A line is boilerplate if more than ``max_ratio`` of its host's pages contain it, and at least
-    ``min_pages`` do; the minimum keeps small sites from losing everything. It is removed from all of
-    that host's pages. Lines end at line feeds and are compared by a 64-bit hash, without the white
-    space around them. Blank lines stay, as does a line whose share equals the ratio.
+    ``min_pages`` do; the minimum keeps small sites from losing everything. It is removed from all
+    of that host's pages. Lines end at line feeds and are compared by a 64-bit hash, without the
+    white space around them. Blank lines stay, as does a line whose share equals the ratio.
 
     Every row counts as a page, whether it is empty, null, repeated or without an id. A null text
     stays null, and like an empty one has no lines. Pages with a null host belong to no site and
@@ -50,7 +51,7 @@ def without_boilerplate(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
 ) -> DataFrame:
-    """All rows and columns of ``pages``, with the ``text`` that :func:`strip_boilerplate` leaves."""
+    """All rows and columns of ``pages``, with the text that :func:`strip_boilerplate` keeps."""
     stripped = _stripped(pages, host, max_ratio, min_pages)
     rewritten = F.col("row").withField("text", _remaining_text())
     return stripped.select(rewritten.alias("row")).select("row.*")
@@ -65,7 +66,7 @@ def _stripped(pages: DataFrame, host: Column | str, max_ratio: float, min_pages:
     row_bytes = F.octet_length("host") + 8 * F.size("template")
     joined = lookup_join(rows, templates, ["host"], row_bytes, "row.doc_id")
     content = F.filter("lines", lambda line: ~_is_among(_line_hash(line), F.col("template")))
-    return joined.withColumn("kept", F.when(F.isnull("template"), F.col("lines")).otherwise(content))
+    return joined.withColumn("kept", F.nvl2("template", content, "lines"))
 
 
 def _templates(rows: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Finding benchmark passages in documents by Wu-Manber multi-pattern search over words.
 
 See Wu and Manber, "A Fast Algorithm for Multi-Pattern Searching" (1994). The search tables are
-broadcast and documents are scanned where they lie, so no text is shuffled. A benchmark too large for
-one broadcast is searched shard by shard, at one more scan per shard.
+broadcast and documents are scanned where they lie, so no text is shuffled. A benchmark too large
+for one broadcast is searched shard by shard, at one more scan per shard.
 """
 
 from collections.abc import Iterator
@@ -37,9 +37,9 @@ def find_contamination(
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``hit_words`` and ``item_ids``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. The
-    patterns are all runs of ``window`` words in the ``benchmark`` (``item_id``, ``text``); a shorter
-    item is one pattern. ``hit_words`` are the positions, from 0, of the words inside any occurrence,
-    and ``item_ids`` the items whose patterns occur, as sorted strings.
+    patterns are all runs of ``window`` words in the ``benchmark`` (``item_id``, ``text``); a
+    shorter item is one pattern. ``hit_words`` are the positions, from 0, of the words inside any
+    occurrence, and ``item_ids`` the items whose patterns occur, as sorted strings.
 
     A null or empty text has no words, in either table, and an empty benchmark hits nothing. Texts
     of any length are searched whole. Every row is answered on its own, even if its id is null or

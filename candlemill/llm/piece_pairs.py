@@ -68,7 +68,8 @@ class PiecePairs:
         left, right = left.astype(np.int64) * steps, right.astype(np.int64) * steps
         while len(lanes):
             on_left, on_right = self.next_ranks.take(left), self.next_ranks.take(right)
-            across = self.ranks[self.joins.get(self.rightmost.take(left), self.leftmost.take(right))]
+            joined = self.joins.get(self.rightmost.take(left), self.leftmost.take(right))
+            across = self.ranks[joined]
             crosses = (across < on_left) & (across <= on_right)
             stay_apart[lanes[crosses]] = False
             going = np.flatnonzero(~crosses & (np.minimum(on_left, on_right) < _NEVER))

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding, a batch at a time, by suffix-array matching.
 
-The distinct words of a batch are concatenated and indexed. A binary search for every piece gives all
-its occurrences, which are the edges of a lattice. These are sorted by position and relaxed in that
-order: an edge is taken if its piece can follow the one that ends where it starts (see
+The distinct words of a batch are concatenated and indexed. A binary search for every piece gives
+all its occurrences, which are the edges of a lattice. These are sorted by position and relaxed in
+that order: an edge is taken if its piece can follow the one that ends where it starts (see
 :mod:`candlemill.llm.piece_pairs`). Exactly one path remains, and it has the ids that the
 ``sentencepiece`` library gives. The model is broadcast and nothing is shuffled.
 
@@ -91,10 +91,11 @@ def read_codec(model_file: str) -> "PieceCodec":
             surfaces.append(bytes([byte]))
         else:
             surfaces.append(training.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
+    normalises = cleaning.precompiled_charsmap or cleaning.remove_extra_whitespaces
     needs = {
         "the BPE type": training.model_type == TrainerSpec.BPE,
         "byte fallback": len(byte_ids) == 256,
-        "no normalisation": not (cleaning.precompiled_charsmap or cleaning.remove_extra_whitespaces),
+        "no normalisation": not normalises,
         "spaces only at the start of pieces": not any(" " in piece.lstrip(" ") for piece in ids),
         "a piece for each character of its pieces": set("".join(ids)) <= ids.keys(),
         "no user-defined or unused pieces": not any(
@@ -141,8 +142,8 @@ class PieceCodec:
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         words = binaries(data, edges).dictionary_encode()
-        distinct = words.dictionary
-        encoded = [self._encode_words(distinct[part]) for part in text_slabs(distinct, _INDEX_BYTES)]
+        parts = text_slabs(words.dictionary, _INDEX_BYTES)
+        encoded = [self._encode_words(words.dictionary[part]) for part in parts]
         by_word = pa.concat_arrays(encoded).take(words.indices)
         return lists(by_word.values, by_word.offsets.to_numpy()[np.searchsorted(edges, offsets)])
 

@@ -40,7 +40,7 @@ class PrefixBpe:
         self.table = PairTable(self.merges)
 
     def prefix_counts(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A table and offsets: ``table[offsets[w] + n]`` tokens encode ``n`` bytes of word ``w``."""
+        """A table and offsets: ``n`` bytes of word ``w`` take ``table[offsets[w] + n]`` tokens."""
         data, offsets = bytes_of(words)
         letters = np.insert(data.astype(np.int32) + _FIRST_BYTE, offsets[:-1], _NO_TOKEN)
         offsets = offsets + np.arange(len(offsets))
@@ -63,7 +63,7 @@ class PrefixBpe:
         return counts, offsets
 
     def _grown(self, tokens: np.ndarray, ends: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """What the single bytes ``tokens`` at ``ends`` become by merging with what precedes them."""
+        """What the byte ``tokens`` at ``ends`` become by merging with what precedes them."""
         growing, merged = np.arange(len(tokens)), tokens
         while len(growing):
             merged = self._first_merges(last[ends[growing] - self.lengths[merged]], merged)

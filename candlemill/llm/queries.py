@@ -29,7 +29,7 @@ SITE_RULES = (
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, how many of its words lie in ten-word benchmark passages, and of which items."""
+    """Per document, how many words lie in ten-word benchmark passages, and of which items."""
     corpus = Corpus(spark, sf_dir)
     return find_contamination(corpus.documents, corpus.benchmark).select(
         "doc_id",
@@ -107,7 +107,7 @@ def stripped_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, how many words repeat 50 or more of an earlier one, and a digest of the rest."""
+    """Per document, its words in 50-word passages of earlier ones, and a digest of the rest."""
     return remove_repeated_passages(Corpus(spark, sf_dir).documents).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
     )

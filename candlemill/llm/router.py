@@ -1,4 +1,4 @@
-"""Learning a partition of vector space from a sample: cut its neighbour graph, then imitate the cut.
+"""Learning a partition of vector space from a sample: cut its neighbour graph, then learn the cut.
 
 See Dong et al., "Learning Space Partitions for Nearest Neighbor Search" (2020).
 """

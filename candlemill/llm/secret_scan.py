@@ -46,7 +46,7 @@ class SecretKind:
     name: str
     keywords: tuple[str, ...]
     pattern: str
-    is_valid: Callable[[re.Match], bool]
+    is_valid: Callable[[re.Match], bool] = bool
     view: bytes = LOWER_CASED
 
 
@@ -84,7 +84,7 @@ GENERIC_KINDS = (
         lambda match: len(match[2]) >= 6,
     ),
     SecretKind("access", ("akia",), "AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
-    SecretKind("hex", (" " + "h" * 24,), "[0-9a-f]+", lambda match: len(match[0]) >= 24, HEX_OR_NOT),
+    SecretKind("hex", (" " + "h" * 24,), "[0-9a-f]+", view=HEX_OR_NOT),
 )
 CHECKSUMMED_KINDS = (
     SecretKind(

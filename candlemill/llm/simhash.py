@@ -88,7 +88,7 @@ def drop_near_duplicates(
         lambda: near_duplicate_classes(docs, shingle_words, radius)
         .where(F.isnotnull("doc_id"))
         .groupBy("doc_id")
-        .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("n"))
+        .agg(F.max(F.expr("doc_id = component_id")).alias("stays"), F.count("*").alias("n"))
         .where("NOT stays OR n > 1")
         .drop("n")
     )
@@ -119,9 +119,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 def _shared_classes(prints: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """The ``first_id`` in the class of each fingerprint that is repeated or linked."""
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    )
+    copies = prints.groupBy("fingerprint")
+    distinct = materialize(copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
     links = _tile_pairs(distinct.select("fingerprint"), radius, shard_size).mapInArrow(
         lambda batches: _compare_tiles(batches, radius), "one long, other long"
     )

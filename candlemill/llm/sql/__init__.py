@@ -63,7 +63,8 @@ WITH kinds (place, kind, pattern, valid) AS (
         FROM views
     )
 ), located AS (
-    SELECT *, sum(length(gap) + length(secret)) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop
+    SELECT *,
+        sum(length(gap) + length(secret)) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop
     FROM matches
 ), listed AS (
     SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign,
@@ -102,7 +103,7 @@ WITH lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare
     FROM (
         SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
-        FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
+        FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
     )
 ), boilerplate AS (
     SELECT source, bare, true AS goes
@@ -134,7 +135,7 @@ WITH worded AS (
     QUALIFY count(*) OVER ahead = 50
 ), covered AS (
     SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place
-    FROM (SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage))
+    FROM (SELECT * FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage))
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
     FROM words ANTI JOIN covered USING (doc_id, place)

@@ -1,13 +1,15 @@
 """Removing passages that an earlier document already has, with suffix automata of reference shards.
 
 Streaming every document through every shard would cost the square of the corpus, so text is routed
-first. A *window* is a run of as many words as the threshold. Its *anchor* is the least hash among its
-shorter runs, which equal windows share, and the anchor's *owner* is the first document that has it.
+first. A *window* is a run of as many words as the threshold. Its *anchor* is the least hash among
+its shorter runs, which equal windows share, and the anchor's *owner* is the first document that has
+it.
 
 1. Windows whose anchor is in no other document are unique, and go no further.
-2. The owners' windows are the reference. They are dealt into shards, and each shard gets an automaton.
+2. The owners' windows are the reference. They are dealt into shards, each with an automaton.
 3. All other windows are streamed through their owner's shard for matching statistics. The automata
-   with the most text to stream are broadcast, up to a fixed size. The rest meet theirs in a shuffle.
+   with the most text to stream are broadcast, up to a fixed size. The rest meet theirs in a
+   shuffle.
 4. A window that its owner lacks may still be in two later documents. These few go round again, now
    anchored by a hash of all their words, until none is left.
 
@@ -54,12 +56,12 @@ def remove_repeated_passages(
     shard_words: int = SHARD_WORDS,
     broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed``, ``removed`` and the kept ``text``.
+    """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed``, ``removed`` and kept ``text``.
 
     Words are separated by ASCII white space and compared as they are. A word is removed if it lies
     in a run of ``min_words`` that a document with a smaller id also has, judged on the input.
-    ``removed`` lists the maximal spans, as ``start`` and exclusive ``stop`` in words from 0, and the
-    kept words are joined by single spaces. Repeats within one document stay.
+    ``removed`` lists the maximal spans, as ``start`` and exclusive ``stop`` in words from 0, and
+    the kept words are joined by single spaces. Repeats within one document stay.
 
     A null or empty text has no words, and texts of any length are processed whole. Rows with the
     same id take nothing from each other, and each is answered. A row without an id neither loses
@@ -73,7 +75,9 @@ def remove_repeated_passages(
     rows = docs.select(
         F.col("doc_id").cast("long"), F.hash("text").alias("version"), text_or_empty().alias("text")
     )
-    spans = materialize_result(lambda: _repeated_spans(rows, min_words, shard_words, broadcast_words))
+    spans = materialize_result(
+        lambda: _repeated_spans(rows, min_words, shard_words, broadcast_words)
+    )
     marked = lookup_join(rows, spans, _DOCUMENT, 32 * F.size("spans"), "text")
     return map_slabs(
         marked,
@@ -83,7 +87,9 @@ def remove_repeated_passages(
     )
 
 
-def _repeated_spans(rows: DataFrame, window: int, shard_words: int, broadcast_words: int) -> DataFrame:
+def _repeated_spans(
+    rows: DataFrame, window: int, shard_words: int, broadcast_words: int
+) -> DataFrame:
     """The ``spans``, which may overlap, of each document that has any."""
     pending = rows.where(F.isnotnull("doc_id")).withColumn("offset", F.lit(0))
     anchor_words, found = -(-window // 3), []
@@ -135,7 +141,8 @@ def _claims(anchors: DataFrame) -> DataFrame:
     section = F.floor(F.col("first") / _SECTION_WINDOWS)
     shared = (
         anchors.groupBy("anchor")
-        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.max(section).alias("part"))
+        .agg(F.min("doc_id"), F.max("doc_id"), F.max(section))
+        .toDF("anchor", "owner", "last", "part")
         .where("owner < last")
         .select("anchor", "owner", F.xxhash64("owner", "part").alias("home"))
     )
@@ -206,8 +213,8 @@ def _stream(passages: DataFrame, window: int, shard_words: int, broadcast_words:
     shares = F.ceil(F.col("streamed") / (_STREAMED_PER_STORED_WORD * shard_words))
     hot = loads.select("shard", shares.alias("_shares")).where("_shares > 1")
     hot = F.broadcast(hot) if fits_broadcast(hot, 16) else hot
-    sides = salted(later.where(~is_broadcast), reference.where(~is_broadcast), ["shard"], hot, "doc_id")
-    later, reference = (side.groupBy("shard", "_salt") for side in sides)
+    sides = salted(later, reference, ["shard"], hot, "doc_id")
+    later, reference = (side.where(~is_broadcast).groupBy("shard", "_salt") for side in sides)
     return outcomes.union(later.cogroup(reference).applyInArrow(after_shuffle, _OUTCOMES))
 
 

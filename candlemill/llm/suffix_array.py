@@ -6,7 +6,7 @@ from candlemill.llm.arrays import run_starts
 
 
 class SuffixArray:
-    """The suffixes of ``symbols``, which are not negative, ordered by their first ``depth`` symbols.
+    """The suffixes of non-negative ``symbols``, ordered by their first ``depth`` symbols.
 
     Symbol 0 ends the sequence and may separate its parts. No pattern may contain it.
     """
@@ -48,13 +48,14 @@ class SuffixArray:
         """Binary search in each range for the first suffix with at least ``least`` at ``depth``."""
         while (is_open := low < high).any():
             middle = (low + high) // 2
-            is_below = is_open & (self.symbols[self.order.take(middle, mode="clip") + depth] < least)
+            suffixes = self.order.take(middle, mode="clip")
+            is_below = is_open & (self.symbols[suffixes + depth] < least)
             low, high = np.where(is_below, middle + 1, low), np.where(is_below, high, middle)
         return low
 
 
 def _sorted(ranks: np.ndarray, bits: int, parts: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
-    """All positions ordered by ``parts`` ranks, ``stride`` apart, and these packed into sort keys."""
+    """All positions ordered by ``parts`` ranks, ``stride`` apart, and these packed into keys."""
     keys = np.zeros(len(ranks), np.int64)
     for part in range(parts):
         ahead = ranks[part * stride :]

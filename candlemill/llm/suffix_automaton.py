@@ -1,7 +1,8 @@
 """The suffix automaton of some word sequences, and the matching statistics of others against it.
 
-See Blumer et al., "The Smallest Automaton Recognizing the Subwords of a Text" (1985). For ``n`` words
-it has under ``2n`` states and ``3n`` edges, so at most 48 bytes per word besides the vocabulary.
+See Blumer et al., "The Smallest Automaton Recognizing the Subwords of a Text" (1985). For ``n``
+words it has under ``2n`` states and ``3n`` edges, so at most 48 bytes per word besides the
+vocabulary.
 """
 
 from array import array

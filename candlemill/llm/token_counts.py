@@ -45,11 +45,14 @@ _MARKING_WORD_ENDS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {**_BYTE_LEVEL, "use_regex": False},
 ]
+# Options that would change the counts, and so must be off.
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
+_SPECIAL_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_tokens``, whether that is ``over_limit``, and
-    the ``fitting_chars`` and ``fitting_tokens`` of the longest prefix within the limit.
+    """Per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_tokens``, whether that is ``over_limit``,
+    and the ``fitting_chars`` and ``fitting_tokens`` of the longest prefix within the limit.
 
     A null text counts as empty, a count that equals the limit is not over it, and texts of any
     length are counted whole. Every row is answered on its own, even if its id is null or repeated.
@@ -65,11 +68,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
         total, chars, tokens = np.array(answers, np.int64).reshape(-1, 3).T
         return structs(total=total, chars=chars, tokens=tokens)
 
-    counted = docs.select(
-        "doc_id",
-        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
-        map_texts(budgets, "text", "total long, chars long, tokens long", _SLAB_BYTES).alias("found"),
-    )
+    found = map_texts(budgets, "text", "total long, chars long, tokens long", _SLAB_BYTES)
+    size = F.octet_length(text_or_empty()).cast("long")
+    counted = docs.select("doc_id", size.alias("n_bytes"), found.alias("found"))
     return counted.select(
         "doc_id",
         "n_bytes",
@@ -90,9 +91,8 @@ def prefix_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def tabulate(texts: pa.Array) -> pa.Array:
         composed, tables = counter.value.tables(texts.to_pylist())
-        return structs(
-            text=pa.array(composed, pa.string()), prefix_tokens=pa.array(tables, pa.list_(pa.int32()))
-        )
+        counts = pa.array(tables, pa.list_(pa.int32()))
+        return structs(text=pa.array(composed, pa.string()), prefix_tokens=counts)
 
     table = map_texts(tabulate, "text", "text string, prefix_tokens array<int>", _SLAB_BYTES)
     return docs.select("doc_id", table.alias("table")).select("doc_id", "table.*")
@@ -117,12 +117,13 @@ class PrefixCounter:
         config = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
         model, added = config["model"], config["added_tokens"]
         steps = _steps(config["normalizer"]) + _steps(config["pre_tokenizer"])
-        options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-        options += [t[name] for t in added for name in ("single_word", "lstrip", "rstrip", "normalized")]
-        if model["type"] != "BPE" or any(options) or steps not in (_KEEPING_SPACES, _MARKING_WORD_ENDS):
+        options = [model.get(name) for name in _MODEL_OPTIONS]
+        options += [token[name] for token in added for name in _SPECIAL_TOKEN_OPTIONS]
+        is_known = model["type"] == "BPE" and steps in (_KEEPING_SPACES, _MARKING_WORD_ENDS)
+        if any(options) or not is_known:
             raise ValueError(f"{tokenizer_file} is not a supported byte-level BPE tokenizer")
 
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.bpe = PrefixBpe(merges, model.get("end_of_word_suffix") or "")
         self.keeps_spaces = steps == _KEEPING_SPACES
         specials = sorted((token["content"] for token in added), key=len, reverse=True)
@@ -201,9 +202,9 @@ class PrefixCounter:
         sizes = np.diff(edges)
         entries = np.repeat((slots[numbers] - byte_at[edges[:-1]]).astype(np.int32), sizes)
         entries += byte_at[1:]
+        before_word = offsets_of(table[slots[1:] - 1][numbers])[:-1].astype(np.int32)
         totals = np.zeros(len(chars) + 1, np.int32)
-        totals[1:] = np.repeat(offsets_of(table[slots[1:] - 1][numbers])[:-1].astype(np.int32), sizes)
-        totals[1:] += table[entries]
+        totals[1:] = np.repeat(before_word, sizes) + table[entries]
 
         # Two kinds of prefix split differently from their text. "'l" is two words until it becomes
         # "'ll", and a run of white space is one word until something follows it.
@@ -231,8 +232,10 @@ class PrefixCounter:
         return is_edge, np.stack([starts, ends])[:, ends - starts > 1]
 
 
-def _mark_contractions(chars: np.ndarray, is_edge: np.ndarray, is_text_edge: np.ndarray) -> np.ndarray:
-    """Make each contraction a word in ``is_edge``. Returns where those of three characters start."""
+def _mark_contractions(
+    chars: np.ndarray, is_edge: np.ndarray, is_text_edge: np.ndarray
+) -> np.ndarray:
+    """Make each contraction a word in ``is_edge``. Returns where the longer ones start."""
     apostrophes = np.flatnonzero((chars == ord("'")) & is_edge[:-1])
     long_ones = []
     for contraction in _CONTRACTIONS:

@@ -96,8 +96,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic``) confirms with a 1.
 
-    All of ``docs`` serve as unlabelled text. Other labels only estimate the class ``prior`` where it
-    is not given, which takes the labelled rows to be a fair sample.
+    All of ``docs`` serve as unlabelled text. Other labels only estimate the class ``prior`` where
+    it is not given, which takes the labelled rows to be a fair sample.
 
     Null labels and rows without an id are ignored. An id is confirmed if any of its rows says so,
     and copies of a text count once. Without a confirmed document the model scores every text 0.

@@ -4,9 +4,9 @@ See Baeza-Yates and Gonnet, "A New Approach to Text Searching" (1992). Every pos
 is one bit of a state that spans as many 64-bit words as it takes, and one shift and a few masks
 advance them all by a byte. The masks are broadcast and pages are judged where they lie.
 
-Globs match the whole *canonical URL*: the host followed by the path. In a glob, ``*`` stands for any
-characters but ``/``, ``**`` for any characters at all, and ``?`` for one character other than ``/``.
-A backslash makes the next character literal.
+Globs match the whole *canonical URL*: the host followed by the path. In a glob, ``*`` stands for
+any characters but ``/``, ``**`` for any characters at all, and ``?`` for one character other than
+``/``. A backslash makes the next character literal.
 """
 
 import re
@@ -52,7 +52,7 @@ class UrlRule:
 
 
 def url_host(url: Column | str) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; else empty."""
+    """What follows the first ``://``, if any, up to ``/``, ``?`` or ``#``; A-Z is lower-cased."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -63,7 +63,7 @@ def url_path(url: Column | str) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow") -> DataFrame:
-    """Per row of ``pages`` (``page_id``, ``url``): its id, ``host``, ``path``, ``rule``, ``verdict``.
+    """Per row with a ``page_id`` and ``url``: its id, ``host``, ``path``, ``rule`` and ``verdict``.
 
     Of the rules that match, the one with the longest name decides, and of equally long ones the
     first. Without a match ``rule`` is null and the verdict is ``default``.
@@ -85,7 +85,8 @@ def allowed_pages(pages: DataFrame, rules: Sequence[UrlRule], default: str = "al
 
 def _ruling(pages: DataFrame, canonical: Column, rules: Sequence[UrlRule], default: str) -> Column:
     rulebook = share(pages.sparkSession, _Rulebook(rules, default))
-    return map_texts(lambda urls: rulebook.value.judge(urls), canonical, "rule string, verdict string")
+    returns = "rule string, verdict string"
+    return map_texts(lambda urls: rulebook.value.judge(urls), canonical, returns)
 
 
 class _Rulebook:
@@ -111,7 +112,7 @@ class ShiftAnd:
 
     def __init__(self, globs: Sequence[str]):
         if sum(len(glob.encode()) + 1 for glob in globs) > MAX_POSITIONS:
-            raise ValueError(f"globs of over {MAX_POSITIONS} bytes must be applied in several passes")
+            raise ValueError(f"globs of over {MAX_POSITIONS} bytes need several passes")
         # Sets of bytes: first each byte alone, then the five that wildcards need.
         every = np.arange(256)
         continues, in_segment = every >> 6 == 2, every != ord("/")

@@ -85,19 +85,20 @@ class LearnedIndex:
             return None
         drawn = bounded_sample(vectors, "vec_id", sample_size).toArrow()
         sample = np.unique(_matrix(drawn["embedding"], width), axis=0)
-        wanted = min(max(_MIN_PARTITIONS, count // _VECTORS_PER_PARTITION), len(sample) // GRAPH_DEGREE)
-        levels = max(1, wanted).bit_length() - 1
+        wanted = max(_MIN_PARTITIONS, count // _VECTORS_PER_PARTITION)
+        levels = max(1, min(wanted, len(sample) // GRAPH_DEGREE)).bit_length() - 1
         router = share(vectors.sparkSession, Router(sample, levels))
 
         @F.arrow_udf("int")
         def likeliest(embeddings: pa.Array) -> pa.Array:
-            return pa.array(router.value.logits(_matrix(embeddings, width)).argmax(axis=1), pa.int32())
+            logits = router.value.logits(_matrix(embeddings, width))
+            return pa.array(logits.argmax(axis=1), pa.int32())
 
         entries = materialize(vectors.withColumn("partition", likeliest("embedding")))
         return cls(entries, router, width, _rows_per_partition(entries, 1 << levels))
 
     def recall_by_probes(self, few_queries: DataFrame, k: int) -> np.ndarray:
-        """The share of the true ``k`` nearest that 1, 2, ... probes find. Scans all entries once."""
+        """The share of the true ``k`` nearest that 1, 2, ... probes find. Scans all entries."""
         table = few_queries.toArrow().sort_by("vec_id")
         ids, queries = table["vec_id"].to_numpy(), _matrix(table["embedding"], self.width)
         shared = share(few_queries.sparkSession, (ids, queries))
@@ -116,7 +117,7 @@ class LearnedIndex:
     def search(
         self, queries: DataFrame, k: int, probes: int, block_values: int = BLOCK_VALUES
     ) -> DataFrame:
-        """The ``k`` best in each query's ``probes`` partitions, or in as many as hold ``k`` others."""
+        """The ``k`` best in each query's ``probes`` partitions, or more if these hold too few."""
         router, width, sizes = self.router, self.width, self.sizes
 
         @F.arrow_udf("array<int>")
@@ -138,7 +139,8 @@ class LearnedIndex:
         visits = _in_blocks(visits, "query_block", query_blocks, "entry_block", entry_blocks)
         entries = _in_blocks(self.entries, "entry_block", entry_blocks, "query_block", query_blocks)
         task = ["partition", "query_block", "entry_block"]
-        matches = visits.groupBy(*task).cogroup(entries.groupBy(*task)).applyInArrow(rerank, _MATCHES)
+        blocks = visits.groupBy(*task).cogroup(entries.groupBy(*task))
+        matches = blocks.applyInArrow(rerank, _MATCHES)
         return _ranked(matches, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -208,10 +210,8 @@ def _best_matches(
         best = order[_places_in_runs(query[order]) < k]
         found.append((start + query[best], entry[best], scores[best]))
     query, entry, scores = map(np.concatenate, zip(*found))
-    partitions = entries["partition"].take(rows[entry])
-    return pa.table(
-        {"query_id": query_ids[query], "vec_id": ids[entry], "score": scores, "partition": partitions}
-    )
+    columns = [query_ids[query], ids[entry], scores, entries["partition"].take(rows[entry])]
+    return pa.table(columns, ["query_id", "vec_id", "score", "partition"])
 
 
 def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, enough: int) -> np.ndarray:

@@ -24,12 +24,13 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def strip_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate and recount ``n_chars``. Every row stays, even if emptied."""
-    return without_boilerplate(docs, host="source").withColumn("n_chars", F.length("text").cast("long"))
+    """Remove each source's boilerplate and recount ``n_chars``. Even emptied rows stay."""
+    stripped = without_boilerplate(docs, host="source")
+    return stripped.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Null and blank texts are one such group."""
+    """Keep the smallest id of each group of near copies. Null and blank texts form a group."""
     return drop_near_duplicates(docs)
 
 
