@@ -66,6 +66,10 @@ def select_arima_models(
 
     As in Hyndman and Khandakar (2008), a KPSS test decides whether to difference, and of all orders
     ``p`` and ``q`` the one whose likelihood gives the least ``aicc`` wins.
+
+    Lone closes at over twice or under half their neighbours are taken for bad prints and replaced.
+    The last close has only one neighbour and may be a real jump, so ``last_close_suspect`` says
+    when the model goes on from the close before it instead.
     """
     candidates = (_candidate(p, q, max_p) for p in range(max_p + 1) for q in range(max_q + 1))
     fits = _stationary_series(bars, min_bars).select(
@@ -74,6 +78,7 @@ def select_arima_models(
         "mean",
         "last_date",
         "last_level",
+        "last_close_suspect",
         F.slice(F.reverse("series"), 1, max_p).alias("last_values"),
         (F.size("series") - max_p).alias("observations"),
         F.array(*candidates).alias("candidates"),
@@ -128,6 +133,7 @@ def forecast_arima_models(
             "exp(level) AS forecast_close",
             "exp(level - margin) AS lower_close",
             "exp(level + margin) AS upper_close",
+            "last_close_suspect",
         )
     )
 
@@ -159,16 +165,23 @@ def holdout_accuracy(bars: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def _with_log_level(bars: DataFrame) -> DataFrame:
     """Add the log close as ``level``. A lone close that is far off both its neighbours is a bad
-    print, which would dominate the likelihood; it is replaced by their mean.
+    print, which would dominate the likelihood; it is replaced by their mean. At either end of the
+    series, it is replaced by its one neighbour.
     """
     window, level, before, after = DAILY.window(), F.col("level"), F.col("before"), F.col("after")
     jump = math.log(_BAD_PRINT_FACTOR)
     is_spike = (level - before > jump) & (level - after > jump)
     is_dip = (before - level > jump) & (after - level > jump)
+    neighbours = {"before": F.lag(level).over(window), "after": F.lead(level).over(window)}
+    sole_neighbour = F.when(before.isNull(), after).when(after.isNull(), before)
+    is_bad_end = flag(F.abs(level - sole_neighbour) > jump)
     return (
         bars.withColumn("level", F.log("close"))
-        .withColumns({"before": F.lag(level).over(window), "after": F.lead(level).over(window)})
+        .withColumns(neighbours)
         .withColumn("level", F.when(is_spike | is_dip, (before + after) / 2).otherwise(level))
+        .withColumns(neighbours)
+        .withColumn("is_bad_end", is_bad_end)
+        .withColumn("level", F.when(F.col("is_bad_end"), sole_neighbour).otherwise(level))
     )
 
 
@@ -203,6 +216,7 @@ def _stationary_series(bars: DataFrame, min_bars: int) -> DataFrame:
             F.sort_array(F.collect_list(dated_value))["value"].alias("series"),
             F.max("date").alias("last_date"),
             F.max_by(level, "date").alias("last_level"),
+            F.max_by("is_bad_end", "date").alias("last_close_suspect"),
         )
         .where(F.size("series") + F.col("d") >= min_bars)
     )

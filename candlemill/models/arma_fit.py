@@ -13,15 +13,19 @@ import pandas as pd
 
 FIT_SCHEMA = "ar array<double>, ma array<double>, last_shocks array<double>, variance double"
 
-_MAX_STEPS = 30
+MAX_STEPS = 20_000
+
 _NEGLIGIBLE_GAIN = 1e-5
 _LARGEST_ROOT = 0.9999
 
 
-def fit_arma(series: Sequence[np.ndarray], p: int, q: int, given: int) -> pd.DataFrame:
+def fit_arma(
+    series: Sequence[np.ndarray], p: int, q: int, given: int, max_steps: int = MAX_STEPS
+) -> pd.DataFrame:
     """One stationary and invertible fit per series, taking its first ``given`` values as they are.
 
-    Using the same ``given`` for all orders makes their likelihoods comparable.
+    Using the same ``given`` for all orders makes their likelihoods comparable. Every fit runs until
+    it settles; one that has not after ``max_steps`` raises an error.
     """
     lengths = np.array([len(values) for values in series])
     since_start = np.arange(lengths.max())[:, None] - (lengths.max() - lengths)
@@ -33,7 +37,7 @@ def fit_arma(series: Sequence[np.ndarray], p: int, q: int, given: int) -> pd.Dat
     weights, shocks = np.zeros((p + q, len(lengths))), target.copy()
     loss, damping = (shocks**2).sum(axis=0), np.full(len(lengths), 1e-4)
     active = np.flatnonzero((loss > 0) & (p + q > 0))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         if not active.size:
             break
         now, own_past, own_shocks = weights[:, active], past[..., active], shocks[:, active]
@@ -54,6 +58,8 @@ def fit_arma(series: Sequence[np.ndarray], p: int, q: int, given: int) -> pd.Dat
         damping[active] *= np.where(is_better, 0.2, 10.0)
         has_settled = is_admissible & (np.abs(gain) < _NEGLIGIBLE_GAIN)
         active = active[~has_settled & (loss[active] > 0)]
+    if active.size:
+        raise ArithmeticError(f"{active.size} ARMA({p}, {q}) fits took over {max_steps} steps")
 
     return pd.DataFrame(
         {

@@ -15,7 +15,7 @@ TRAITS = ("mean_return", "volatility", "log_volume")
 SCALING = schema(trait=STRING, mean=DOUBLE, deviation=DOUBLE)
 CENTRES = schema(cluster_id=INT, **dict.fromkeys(TRAITS, DOUBLE))
 
-_MAX_ITERATIONS = 300
+_MAX_ITERATIONS = 10_000
 _MAX_STARTS = 10
 
 
@@ -72,6 +72,8 @@ def _fit_all_kinds(points: DataFrame, kinds: int) -> KMeansModel:
             initSteps=2 + seed,
             seed=seed,
         ).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise ArithmeticError(f"k-means did not settle in {_MAX_ITERATIONS} iterations")
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == kinds or used == points.select("features").distinct().count():
             return model

@@ -40,6 +40,23 @@ def test_the_fit_recovers_the_weights_of_series_of_any_length(ar, ma):
         assert fit.last_shocks == approx(list(shocks[::-1][: len(ma)]))
 
 
+def test_a_slow_fit_is_run_until_it_settles_or_else_raises():
+    noise = [simulate(300, seed) for seed in range(60)]
+    with pytest.raises(ArithmeticError, match="over 30 steps"):
+        fit_arma(noise, 2, 2, given=2, max_steps=30)
+    assert fit_arma(noise, 2, 2, given=2).equals(fit_arma(noise, 2, 2, given=2, max_steps=10**7))
+
+
+def test_a_wild_last_close_is_flagged_and_does_not_anchor_the_forecast(spark):
+    closes = random_walk(80)
+    bars = bars_of(spark, CALM=closes, WILD=[*closes, closes[-1] * 10])
+    forecasts = arima.forecast_arima_models(arima.select_arima_models(bars), horizon=1)
+    assert tuples(forecasts, "ticker", "last_close_suspect", "forecast_close") == [
+        ("CALM", False, approx(closes[-1], rel=0.05)),
+        ("WILD", True, approx(closes[-1], rel=0.05)),
+    ]
+
+
 def test_searched_models_beat_the_last_close_and_cover_held_out_closes(spark):
     trend = np.arange(405) / 200
     levels = {f"W{n}": simulate(405, n, ma=[-0.7]).cumsum() + trend for n in range(40)}
@@ -79,7 +96,8 @@ def test_a_forecast_follows_the_models_recurrence(spark):
     model = spark.sql(
         """SELECT 'A' AS ticker, 1 AS p, 1 AS d, 2 AS q, array(0.5d) AS ar, array(0.4d, 0.2d) AS ma,
                   array(0.2d) AS last_values, array(0.1d, -0.3d) AS last_shocks, 0.01d AS mean,
-                  1d AS last_level, 0.04d AS variance, 0d AS log_likelihood, 0d AS aicc"""
+                  1d AS last_level, 0.04d AS variance, 0d AS log_likelihood, 0d AS aicc,
+                  false AS last_close_suspect"""
     )
     found = arima.forecast_arima_models(model, horizon=3).orderBy("horizon").toPandas()
     levels = 1 + np.cumsum(np.array([0.08, 0.06, 0.03]) + 0.01)
