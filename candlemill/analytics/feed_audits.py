@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.compare import is_finite
 from candlemill.functions.windows import running
 from candlemill.operators.bars import first_rows, has_all_values
-from candlemill.operators.ingest import parse_downloads, split_downloads
+from candlemill.operators.ingest import download_lines, is_whole_bar
 from candlemill.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER
 
 # 2**14 registers give a standard error of 0.8%.
@@ -120,26 +120,28 @@ def estimated_coverage(feed: DataFrame) -> DataFrame:
 
 
 def download_report(files: DataFrame) -> DataFrame:
-    """Per download: its ``data_lines``, which start with a digit, and the ``bar_count`` they gave.
+    """Per download: its ``data_lines`` and the ``bar_count`` that they gave.
 
-    Parsing skips what it cannot read, so this is where losses show. ``status`` is the first that
-    applies of empty, bad_header, no_bars, lines_skipped and complete.
+    Every line that is neither blank nor part of the header is data, whatever it holds. Parsing
+    skips what it cannot read, so this is where losses show. ``status`` is the first that applies of
+    empty, bad_header, no_bars, lines_skipped and complete.
     """
-    body_lines = F.slice("lines", 2, F.size("lines"))
-    data_lines = F.size(F.filter(body_lines, lambda line: line.rlike("^ *[0-9]")))
-    parsed = parse_downloads(files).groupBy("file_id").agg(F.count("*").alias("bar_count"))
-    defect = F.when(F.trim("body") == "", "empty").when(F.isnull("layout"), "bad_header")
-    described = split_downloads(files.fillna("", "body")).select(
-        "file_id", "ticker", "fetched_at", data_lines.alias("data_lines"), defect.alias("defect")
-    )
-    outcome = (
-        F.when(F.col("bar_count") == 0, "no_bars")
-        .when(F.col("bar_count") < F.col("data_lines"), "lines_skipped")
+    line, number = F.col("line"), F.col("line_no")
+    is_filled = line.rlike(r"[^ \t\r]")
+    is_header = (number == 1) | ((number <= 3) & line.rlike("(?i)^ *(ticker|date) *,"))
+    status = (
+        F.when(~F.max(is_filled), "empty")
+        .when(F.max(F.isnull("layout")), "bad_header")
+        .when(F.count_if(is_whole_bar()) == 0, "no_bars")
+        .when(F.count_if(is_whole_bar()) < F.count_if(is_filled & ~is_header), "lines_skipped")
         .otherwise("complete")
     )
     return (
-        described.join(parsed, "file_id", "left")
-        .fillna(0, "bar_count")
-        .withColumn("status", F.coalesce("defect", outcome))
-        .drop("defect")
+        download_lines(files.fillna("", "body"))
+        .groupBy("file_id", "ticker", "fetched_at")
+        .agg(
+            F.count_if(is_filled & ~is_header).cast("int").alias("data_lines"),
+            F.count_if(is_whole_bar()).alias("bar_count"),
+            status.alias("status"),
+        )
     )

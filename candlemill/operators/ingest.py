@@ -68,21 +68,27 @@ def parse_downloads(files: DataFrame) -> DataFrame:
     A line without six valid values gives no row. That covers the extra lines of a three-line
     header, blank or cut lines, error pages and files that lack a column.
     """
+    return download_lines(files).where(is_whole_bar()).select(*DOWNLOADED_BARS.names)
+
+
+def download_lines(files: DataFrame) -> DataFrame:
+    """Every ``line`` of the downloads, with its ``line_no`` and its readable bar fields."""
     lines = (
         split_downloads(files)
         .select("*", F.posexplode("lines").alias("index", "line"))
-        .where("index > 0")
         .withColumns({"line_no": F.col("index") + 1, "fields": F.split("line", ",")})
     )
     bar = F.struct(
         *(parse(F.get("fields", f"layout.{name}")).alias(name) for name, parse in _PARSERS.items())
     )
-    # Emitting the values through a generator keeps Catalyst from parsing them again in the filter.
-    return (
-        lines.select("file_id", "fetched_at", "ticker", "line_no", F.inline(F.array(bar)))
-        .dropna(subset=list(_PARSERS))
-        .select(*DOWNLOADED_BARS.names)
-    )
+    # Emitting the values through a generator keeps Catalyst from parsing them again in a filter.
+    kept = ("file_id", "fetched_at", "ticker", "layout", "line_no", "line")
+    return lines.select(*kept, F.inline(F.array(bar)))
+
+
+def is_whole_bar() -> Column:
+    """Whether one of the :func:`download_lines` comes after the first and has all six values."""
+    return (F.col("line_no") > 1) & all_of(map(F.isnotnull, _PARSERS))
 
 
 def downloads_as_feed(files: DataFrame) -> DataFrame:

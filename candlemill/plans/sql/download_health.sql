@@ -8,9 +8,11 @@ WITH files AS (
     SELECT file_id, count(*) AS bars FROM (${parse_feed_files}) GROUP BY file_id
 )
 SELECT file_id, ticker, fetched_at,
-       len([line FOR line IN texts[2:] IF regexp_matches(line, '^ *[0-9]')])::INT AS data_lines,
+       (len([line FOR line IN texts[2:] IF trim(line, ' ' || chr(9) || chr(13)) <> ''])
+        - len([line FOR line IN texts[2:3] IF lower(line) SIMILAR TO ' *(ticker|date) *,.*']))::INT
+           AS data_lines,
        coalesce(bars, 0) AS bar_count,
-       CASE WHEN trim(content, ' ') = '' THEN 'empty'
+       CASE WHEN trim(content, ' ' || chr(9) || chr(10) || chr(13)) = '' THEN 'empty'
             WHEN NOT list_has_all(names, ['open', 'high', 'low', 'close', 'volume'])
                 THEN 'bad_header'
             WHEN bar_count = 0 THEN 'no_bars'

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill.runtime import local_frame
-from candlemill.schemas import BARS, DAILY_BARS, STRING, schema
+from candlemill.schemas import BARS, DAILY_BARS, MARKET_CALENDAR, STRING, schema
 
 START = date(2024, 1, 1)
 
@@ -59,6 +59,13 @@ def tickers_of(spark: SparkSession, *tickers: str) -> DataFrame:
     return frame(spark, schema(ticker=STRING), [(ticker,) for ticker in tickers])
 
 
+def calendar_of(spark: SparkSession, days: int) -> DataFrame:
+    """The first ``days`` days, which start on a Monday, with the market closed at weekends."""
+    return frame(
+        spark, MARKET_CALENDAR, [(day(n), day(n).weekday() < 5) for n in range(1, days + 1)]
+    )
+
+
 def frame(spark: SparkSession, columns: StructType, rows: Iterable[Sequence]) -> DataFrame:
     return local_frame(spark, [dict(zip(columns.names, row)) for row in rows], columns)
 
