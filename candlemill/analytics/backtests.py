@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.compare import above, flag, tied
-from candlemill.functions.windows import DAILY
+from candlemill.functions.windows import DAILY, running
 from candlemill.operators.indicators import with_moving_averages
 from candlemill.operators.quantiles import exact_medians
 from candlemill.operators.signals import SIGNAL_FLAGS, raised_signals
@@ -76,6 +76,63 @@ def round_trips(flags: DataFrame) -> DataFrame:
     )
 
 
+def portfolio_history(flags: DataFrame) -> DataFrame:
+    """The daily course of one account per ticker, each worth 1 at first, that makes its
+    :func:`round_trips` with all it has.
+
+    Per date with a bar: ``open_positions``, the mean ``equity``, its ``invested_share``, its
+    ``daily_return`` and ``drawdown``, and the ``hold_equity`` of buying at the first close instead.
+
+    An account keeps its value from one bar to the next. Accounts are summed per such stretch before
+    the stretches are spread over their days, so everything after that is bounded by the calendar.
+    """
+    window, close, is_long = DAILY.window(), F.col("close"), F.col("is_long")
+    last_signal = F.last(F.when(F.expr("buy_flag OR sell_flag"), F.col("buy_flag")), True)
+    was_long, gain = F.col("was_long"), close / F.col("entry_close")
+    entry_close = F.last(F.when(is_long & ~was_long, close), True)
+    cash = running(F.product(F.when(was_long & ~is_long, gain).otherwise(1.0)), window)
+    stretches = materialize(
+        flags.where(close > 0)
+        .withColumn("is_long", flag(running(last_signal, window)))
+        .withColumn("was_long", F.lag(is_long, default=False).over(window))
+        .withColumn("entry_close", running(entry_close, window))
+        .withColumns(
+            {
+                "value": cash * F.when(is_long, gain).otherwise(1.0),
+                "held": close / running(F.first(close), window),
+                "next_date": F.lead("date").over(window),
+            }
+        )
+        .groupBy("date", "next_date")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(is_long).alias("open_positions"),
+            F.sum("value").alias("value"),
+            F.sum(F.when(is_long, F.col("value")).otherwise(0.0)).alias("invested"),
+            F.sum("held").alias("held"),
+        )
+    )
+    ending = F.when(F.isnull("next_date"), F.col("accounts"))
+    last_date, accounts = map(F.lit, stretches.agg(F.max("date"), F.sum(ending)).first())
+    days = F.sequence("date", F.coalesce(F.date_sub("next_date", 1), last_date))
+    totals = (
+        stretches.withColumn("day", F.explode(days))
+        .groupBy("day")
+        .agg(F.max("date").alias("date"), *(F.sum(n).alias(n) for n in stretches.columns[2:]))
+        .where("day = date")
+    )
+    waiting, equity, by_date = accounts - F.col("accounts"), F.col("equity"), Window.orderBy("date")
+    return totals.withColumn("equity", (F.col("value") + waiting) / accounts).select(
+        "date",
+        "open_positions",
+        "equity",
+        (F.col("invested") / (equity * accounts)).alias("invested_share"),
+        F.zeroifnull(equity / F.lag(equity).over(by_date) - 1).alias("daily_return"),
+        (1 - equity / running(F.max(equity), by_date)).alias("drawdown"),
+        ((F.col("held") + waiting) / accounts).alias("hold_equity"),
+    )
+
+
 def trailing_stops(flags: DataFrame, stop_at: float = 0.9) -> DataFrame:
     """Trades that a buy flag opens and a fall to ``stop_at`` times their highest close closes.
 

@@ -51,6 +51,11 @@ def signal_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.round_trips(with_signals(read_bars(spark, data_dir)))
 
 
+def signal_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily value, exposure and drawdown of trading every ticker's signals, against holding."""
+    return backtests.portfolio_history(with_signals(read_bars(spark, data_dir)))
+
+
 def trailing_stop_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades from a buy signal until the close is 10% below its highest since."""
     return backtests.trailing_stops(with_signals(read_bars(spark, data_dir)))
