@@ -12,37 +12,50 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.analytics.charts import CHART_COLUMNS
 from candlemill.jobs import daily as daily_job
 from candlemill.jobs import maintenance
+from candlemill.jobs.dashboard import Dashboard
 from candlemill.jobs.downloads import build_from_downloads
-from candlemill.jobs.per_ticker import run_per_ticker_load
+from candlemill.jobs.per_ticker import PerTickerReport, refresh_from_archive, run_per_ticker_load
+from candlemill.jobs.ticker_log import log_run, open_ticker_log
+from candlemill.operators.adjustment import adjusted_feed
 from candlemill.operators.bars import arrived_by, select_tickers, tickers_in
+from candlemill.operators.features import OPTIONAL_INDICATORS
 from candlemill.operators.ingest import downloads_as_feed
 from candlemill.operators.validation import BatchRejected, require_valid
 from candlemill.plans.catalog import QUERIES
 from candlemill.runtime import local_frame, session_builder
-from candlemill.schemas import CORPORATE_ACTIONS, DAILY_BARS, STRING, schema
+from candlemill.schemas import (
+    CORPORATE_ACTIONS,
+    DAILY_BARS,
+    DOUBLE,
+    STRING,
+    UNADJUSTED_BARS,
+    schema,
+)
 from candlemill.sources.database import DatabaseTable
 from candlemill.sources.feeds import read_download_folder
+from candlemill.sources.layout import Layout
 from candlemill.sources.staging import StagingArea
-from candlemill.sources.table import Layout, ParquetTable, write_table
-from candlemill.streaming.bars import refresh_features
+from candlemill.sources.table import ParquetTable, write_table
+from candlemill.streaming.bars import archive_deliveries
 from candlemill.streaming.landing import drain, read_landing
 
 log = logging.getLogger(__name__)
 
-# The tickers that are loaded when none are named.
+# The tickers that the loads cover when none are named. No command that changes rows uses them.
 DEFAULT_TICKERS = ("AAPL", "MSFT", "AMZN", "GOOGL", "TSLA")
 
 _TICKERS = schema(ticker=STRING)
 _OPTIONS = {
     "feed": {"required": True, "help": "folder of landed price data"},
     "feed-format": {
-        "choices": ("parquet", "csv"),
+        "choices": ("parquet", "csv", "traded"),
         "default": "parquet",
-        "help": "Parquet deliveries of bars, or downloads named <ticker>.csv",
+        "help": "adjusted Parquet bars, <ticker>.csv downloads, or Parquet bars with an adj_close",
     },
-    "tickers": {"nargs": "+", "default": DEFAULT_TICKERS, "help": "the tickers to cover"},
+    "tickers": {"nargs": "+", "help": "the tickers to cover"},
     "listings": {"help": "Parquet table with a ticker column, in place of --tickers"},
     "target": {"required": True, "help": "folder of the feature table; for loads also a JDBC URL"},
     "connection": {"type": Path, "help": "JSON file of JDBC properties such as user and password"},
@@ -50,16 +63,25 @@ _OPTIONS = {
     "staging": {"required": True, "help": "folder of this target's staged batches"},
     "run-day": {"type": date.fromisoformat, "required": True, "help": "last day to load"},
     "since": {"type": date.fromisoformat, "required": True, "help": "day of the last such run"},
-    "actions": {"required": True, "help": "Parquet table of corporate actions"},
+    "actions": {"help": "Parquet table of corporate actions, for splits and traded prices"},
+    "indicator": {"required": True, "choices": OPTIONAL_INDICATORS, "help": "the new column"},
+    "charts": {"required": True, "help": "folder of the dashboard's datasets"},
+    "chart": {"required": True, "choices": CHART_COLUMNS, "help": "the dataset to look in"},
+    "start": {"type": date.fromisoformat, "help": "first day to show"},
+    "end": {"type": date.fromisoformat, "help": "last day to show"},
     "state": {"required": True, "help": "folder for the stream's checkpoint, archive and batches"},
     "name": {"required": True, "choices": QUERIES, "metavar": "NAME", "help": "see list-queries"},
     "data": {"required": True, "help": "folder of input tables"},
     "output": {"help": "new folder for the result as Parquet; without it, a preview is shown"},
 }
-_SOURCE = ("feed", "feed-format", "tickers", "listings")
+_SOURCE = ("feed", "feed-format", "actions", "tickers", "listings")
 _TARGET = ("target", "connection", "buckets")
 
 
+class UsageError(ValueError):
+    """The options do not fit each other or the data that they point to."""
+
+
 class Options(argparse.Namespace):
     """A command's options, and the data that they point to."""
 
@@ -70,12 +92,35 @@ class Options(argparse.Namespace):
     def read_feed(self) -> DataFrame:
         if self.feed_format == "csv":
             return downloads_as_feed(read_download_folder(self.spark, self.feed))
-        return self.spark.read.schema(DAILY_BARS).parquet(self.feed)
-
-    def read_universe(self) -> DataFrame:
+        if self.feed_format == "traded":
+            traded = self.spark.read.schema(UNADJUSTED_BARS).parquet(self.feed)
+            as_of = getattr(self, "run_day", None) or date.today()
+            return adjusted_feed(traded, self.read_actions(), as_of)
+        return self.read_adjusted_feed()
+
+    def read_adjusted_feed(self) -> DataFrame:
+        feed = self.spark.read.schema(DAILY_BARS).parquet(self.feed)
+        if not feed.isEmpty() and "adj_close" in self.spark.read.parquet(self.feed).columns:
+            raise UsageError("this feed has prices as traded; load it with --feed-format traded")
+        return feed
+
+    def read_actions(self) -> DataFrame:
+        if not self.actions:
+            raise UsageError("--actions is required here")
+        return self.spark.read.schema(CORPORATE_ACTIONS).parquet(self.actions)
+
+    def read_selection(self, default: Sequence[str] = ()) -> DataFrame | None:
         if self.listings:
             return self.spark.read.schema(_TICKERS).parquet(self.listings)
-        return local_frame(self.spark, [{"ticker": ticker} for ticker in self.tickers], _TICKERS)
+        named = [{"ticker": ticker} for ticker in self.tickers or default]
+        return local_frame(self.spark, named, _TICKERS) if named else None
+
+    def read_universe(self) -> DataFrame:
+        return self.read_selection(DEFAULT_TICKERS)
+
+    def selected_or_stored(self, table: ParquetTable) -> DataFrame:
+        selection = self.read_selection()
+        return table.ticker_marks() if selection is None else selection
 
     def open_table(self) -> ParquetTable:
         return ParquetTable(self.spark, self.target, layout=Layout(buckets=self.buckets))
@@ -95,7 +140,9 @@ def daily(options: Options) -> int:
     feed, tickers, target = options.read_feed(), options.read_universe(), options.open_target()
     staging = options.open_staging()
     report = daily_job.run_daily_load(feed, tickers, target, staging, options.run_day)
-    _print(**asdict(report))
+    ticker_log = open_ticker_log(options.spark, f"{options.staging}/ticker_log")
+    silent = log_run(ticker_log, report, tickers, target, staging).where("silent_runs > 0")
+    _print(**asdict(report), tickers_silent=silent.count(), ticker_log_path=ticker_log.path)
     return int(report.status == "rejected")
 
 
@@ -103,12 +150,7 @@ def daily_per_ticker(options: Options) -> None:
     """Load the feature rows after each ticker's own latest date."""
     feed, tickers, target = options.read_feed(), options.read_universe(), options.open_target()
     staging = StagingArea(options.spark, options.staging, "parquet")
-    report = run_per_ticker_load(feed, tickers, target, staging, options.run_day)
-    _print(
-        rows_loaded=report.rows_loaded,
-        tickers_held_back=report.tickers_held_back,
-        verdicts_path=report.verdicts_path,
-    )
+    _print_per_ticker(run_per_ticker_load(feed, tickers, target, staging, options.run_day))
 
 
 def stage(options: Options) -> None:
@@ -116,8 +158,9 @@ def stage(options: Options) -> None:
     feed, tickers, target = options.read_feed(), options.read_universe(), options.open_target()
     staging = options.open_staging()
     daily_job.finish_open_batches(staging, target)
-    mark = target.latest_date()
-    _print(batch_path=daily_job.stage_new_rows(feed, tickers, staging, options.run_day, mark))
+    mark, columns = target.latest_date(), target.schema.names
+    path = daily_job.stage_new_rows(feed, tickers, staging, options.run_day, mark, columns=columns)
+    _print(batch_path=path)
 
 
 def validate(options: Options) -> None:
@@ -136,38 +179,76 @@ def load(options: Options) -> None:
 
 
 def refresh(options: Options) -> None:
-    """Stream the Parquet files that have landed since the last refresh into the target."""
+    """Archive the Parquet files that have landed, then load each ticker's new feature rows."""
     spark, state, layout = options.spark, options.state, Layout(buckets=options.buckets)
-    job = refresh_features(
-        read_landing(spark, options.feed, DAILY_BARS),
-        options.read_universe(),
-        ParquetTable(spark, f"{state}/archive", DAILY_BARS, layout=layout),
-        options.open_target(),
-        StagingArea(spark, f"{state}/staging", "parquet"),
-        options.run_day,
-    )
-    drain(job, f"{state}/checkpoint")
+    archive = ParquetTable(spark, f"{state}/archive", DAILY_BARS, layout=layout)
+    landed = read_landing(spark, options.feed, options.read_adjusted_feed().schema)
+    drain(archive_deliveries(landed, archive), f"{state}/checkpoint")
+    tickers, target = options.read_universe(), options.open_target()
+    staging = StagingArea(spark, f"{state}/staging", "parquet")
+    _print_per_ticker(refresh_from_archive(archive, tickers, target, staging, options.run_day))
 
 
 def rebuild(options: Options) -> None:
-    """Replace the feature table with the features of the tickers' whole history."""
-    maintenance.rebuild_features(options.open_table(), options.read_feed(), options.read_universe())
+    """Rebuild the feature table from the whole feed, or just the named tickers' rows in it."""
+    table, feed, selection = options.open_table(), options.read_feed(), options.read_selection()
+    table.recover()
+    if selection is None or table.latest_date() is None:
+        if tickers_in(feed).isEmpty():
+            raise UsageError("the feed has no usable bars to rebuild from")
+        maintenance.rebuild_features(table, feed, selection)
+    else:
+        delivered = select_tickers(tickers_in(feed), selection)
+        maintenance.rebuild_tickers(table, maintenance.up_to_mark(feed, table), delivered)
 
 
 def repair(options: Options) -> None:
-    """Rewrite the feature rows that deliveries fetched after a given day affect."""
-    feed = options.read_feed()
+    """Rewrite the feature rows, up to the mark, that deliveries after a given day affect."""
+    table = options.open_table()
+    feed = maintenance.up_to_mark(options.read_feed(), table)
     delivered = tickers_in(feed.where(~arrived_by(options.since)))
-    covered = select_tickers(delivered, options.read_universe())
-    _print(rows_upserted=maintenance.repair_features(options.open_table(), feed, covered).count())
+    covered = select_tickers(delivered, options.selected_or_stored(table))
+    _print(rows_upserted=maintenance.repair_features(table, feed, covered).count())
 
 
 def rebuild_splits(options: Options) -> None:
-    """Replace the feature rows of the tickers that have split on or after a given day."""
-    actions = options.spark.read.schema(CORPORATE_ACTIONS).parquet(options.actions)
-    split = maintenance.split_tickers(actions, options.since)
-    covered = select_tickers(split, options.read_universe())
-    maintenance.rebuild_tickers(options.open_table(), options.read_feed(), covered)
+    """Replace the feature rows, up to the mark, of tickers that split on or after a given day."""
+    table = options.open_table()
+    feed = maintenance.up_to_mark(options.read_feed(), table)
+    split = maintenance.split_tickers(options.read_actions(), options.since)
+    covered = select_tickers(split, options.selected_or_stored(table))
+    maintenance.rebuild_tickers(table, feed, select_tickers(tickers_in(feed), covered))
+
+
+def upkeep(options: Options) -> None:
+    """Mend the feature table's whole history from the feed, up to the mark, and compact it."""
+    table, feed = options.open_table(), options.read_feed()
+    mended = maintenance.run_upkeep(table, feed, options.read_selection())
+    _print(rows_mended=mended.count(), obsolete_folders=table.changes.obsolete())
+
+
+def compact(options: Options) -> None:
+    """Fold pending merges into the feature table's own files, and combine small ones."""
+    table = options.open_table()
+    _print(folders_rewritten=len(table.compact()), obsolete_folders=table.changes.obsolete())
+
+
+def add_indicator(options: Options) -> None:
+    """Give the feature table another column, which later loads fill and upkeep fills backwards."""
+    table = options.open_table()
+    _print(schema_version=table.extend(schema(table.schema, **{options.indicator: DOUBLE})))
+
+
+def publish(options: Options) -> None:
+    """Write the five chart datasets from the feature table, or bring them up to date."""
+    layout = Layout("month", buckets=options.buckets)
+    Dashboard(options.spark, options.charts, layout).publish(options.open_target())
+
+
+def lookup(options: Options) -> None:
+    """Give a published chart's rows for some tickers and dates."""
+    dashboard = Dashboard(options.spark, options.charts)
+    _emit(dashboard.lookup(options.chart, options.tickers, options.start, options.end), options)
 
 
 def from_downloads(options: Options) -> None:
@@ -177,11 +258,7 @@ def from_downloads(options: Options) -> None:
 
 def query(options: Options) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = QUERIES[options.name](options.spark, options.data)
-    if options.output:
-        write_table(result, options.output)
-    else:
-        result.show(truncate=False)
+    _emit(QUERIES[options.name](options.spark, options.data), options)
 
 
 def list_queries(_options: Options) -> None:
@@ -199,7 +276,12 @@ _COMMANDS = {
     refresh: ("feed", "tickers", "listings", *_TARGET, "state", "run-day"),
     rebuild: (*_SOURCE, "target", "buckets"),
     repair: (*_SOURCE, "target", "buckets", "since"),
-    rebuild_splits: (*_SOURCE, "target", "buckets", "actions", "since"),
+    rebuild_splits: (*_SOURCE, "target", "buckets", "since"),
+    upkeep: (*_SOURCE, "target", "buckets"),
+    compact: ("target", "buckets"),
+    add_indicator: ("target", "buckets", "indicator"),
+    publish: (*_TARGET, "charts"),
+    lookup: ("charts", "chart", "tickers", "start", "end", "output"),
     from_downloads: ("feed", "target", "buckets"),
     query: ("name", "data", "output"),
     list_queries: (),
@@ -224,11 +306,28 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except BatchRejected as rejection:
         log.error("batch rejected: %s", rejection)
         return 1
+    except UsageError as error:
+        parser.error(str(error))
 
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _emit(result: DataFrame, options: Options) -> None:
+    if options.output:
+        write_table(result, options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _print_per_ticker(report: PerTickerReport) -> None:
+    _print(
+        rows_loaded=report.rows_loaded,
+        tickers_held_back=report.tickers_held_back,
+        verdicts_path=report.verdicts_path,
+    )
+
+
 def _print(**fields: object) -> None:
     print(json.dumps(fields, default=str))

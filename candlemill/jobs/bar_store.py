@@ -35,6 +35,15 @@ def merge_deliveries(
     affects the result. Returns the rows that won, each with its ``change``: inserted, updated, or
     unchanged if it has the values that were stored.
     """
+    winners = materialize(winning_deliveries(store, deliveries, order))
+    store.upsert(winners)
+    return winners
+
+
+def winning_deliveries(
+    store: ParquetTable, deliveries: DataFrame, order: Sequence[str] = DELIVERY_ORDER
+) -> DataFrame:
+    """The rows that :func:`merge_deliveries` would store. Reads only the folders they belong in."""
     store.recover()
     usable = complete_rows(deliveries)
     recency, values = F.struct(*order), F.struct(*BAR_VALUES)
@@ -47,11 +56,9 @@ def merge_deliveries(
         .when(values != F.col("stored_values"), "updated")
         .otherwise("unchanged")
     )
-    winners = materialize(
+    return (
         latest_rows(usable, order)
         .join(stored, list(BAR_KEY), "left")
         .where(is_new | (recency > F.col("stored_recency")))
         .select(*store.schema.names, change.alias("change"))
     )
-    store.upsert(winners)
-    return winners

@@ -2,19 +2,20 @@
 
 import calendar
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill.operators.bars import Tickers, current_bars_of, select_tickers, tickers_in
 from candlemill.operators.features import build_features, new_features
-from candlemill.operators.validation import BatchRejected, require_valid
+from candlemill.operators.validation import BatchRejected, overall_check, require_valid
 from candlemill.runtime import local_frame
-from candlemill.schemas import DATE, LONG, STRING, schema
+from candlemill.schemas import DATE, FEATURES, LONG, STRING, schema
 from candlemill.sources.staging import StagingArea
 
 log = logging.getLogger(__name__)
@@ -23,10 +24,15 @@ log = logging.getLogger(__name__)
 class Target(Protocol):
     """A feature table: a ``ParquetTable`` or a ``DatabaseTable``."""
 
+    @property
+    def schema(self) -> StructType: ...
+
     def read(self) -> DataFrame: ...
 
     def latest_date(self) -> date | None: ...
 
+    def ticker_marks(self) -> DataFrame: ...
+
     def append(self, rows: DataFrame, /) -> None: ...
 
     def append_new(self, rows: DataFrame, /) -> int: ...
@@ -52,6 +58,7 @@ class RunReport:
     """What one run did. The marks are the target's latest date, None while it has no rows.
 
     ``rows_resumed`` were left over from an interrupted run; ``failure`` names the failed check.
+    The table at ``verdicts_path`` has each staged ticker's rows and violations.
     """
 
     run_day: date
@@ -63,6 +70,7 @@ class RunReport:
     rows_loaded: int = 0
     rows_resumed: int = 0
     batch_path: str | None = None
+    verdicts_path: str | None = None
     failure: str | None = None
 
 
@@ -76,6 +84,7 @@ RUN_LOG = schema(
     mark_after=DATE,
     rows_resumed=LONG,
     batch_path=STRING,
+    verdicts_path=STRING,
     failure=STRING,
 )
 
@@ -96,27 +105,27 @@ def run_daily_load(
     rows_resumed = finish_open_batches(staging, target)
     mark = target.latest_date()
     report = RunReport(run_day, mark_before=mark, mark_after=mark, rows_resumed=rows_resumed)
-    path = stage_new_rows(feed, tickers, staging, run_day, mark, history)
+    path = stage_new_rows(feed, tickers, staging, run_day, mark, history, target.schema.names)
     if path is None:
         log.info("%s: no bars after %s, nothing to load", run_day, mark)
         return report
 
-    batch = staging.read(path)
-    try:
-        check = require_valid(batch)
-    except BatchRejected as rejection:
-        log.error("%s: batch %s rejected: %s", run_day, path, rejection)
-        check = rejection.check
-        report = replace(report, status="rejected", failure=check.verdict)
-    else:
-        with staging.loading(path):
-            target.append(batch)
-        log.info("%s: staged and loaded %d rows from %s", run_day, check.row_count, path)
-        report = replace(
-            report, status="loaded", rows_loaded=check.row_count, mark_after=target.latest_date()
-        )
+    check = overall_check(staging.verdicts(path))
+    report = replace(
+        report,
+        rows_staged=check.row_count,
+        tickers_staged=check.ticker_count,
+        batch_path=path,
+        verdicts_path=staging.verdicts_path(path),
+    )
+    if not check.passed:
+        log.error("%s: batch %s rejected: %s", run_day, path, BatchRejected(check))
+        return replace(report, status="rejected", failure=check.verdict)
+    with staging.loading(path):
+        target.append(staging.read(path))
+    log.info("%s: staged and loaded %d rows from %s", run_day, check.row_count, path)
     return replace(
-        report, rows_staged=check.row_count, tickers_staged=check.ticker_count, batch_path=path
+        report, status="loaded", rows_loaded=check.row_count, mark_after=target.latest_date()
     )
 
 
@@ -127,6 +136,7 @@ def stage_new_rows(
     run_day: date,
     mark: date | None,
     history: History = History(),
+    columns: Sequence[str] = tuple(FEATURES.names),
 ) -> str | None:
     """Stage the feature rows dated after ``mark`` and return their path, or None without any.
 
@@ -138,8 +148,9 @@ def stage_new_rows(
     if select_tickers(tickers_with_news, tickers).isEmpty():
         return None
     bars = current_bars_of(in_range, tickers)
-    features = build_features(bars) if mark is None else new_features(bars, is_new)
-    return staging.write(features, run_day)
+    if mark is None:
+        return staging.write(build_features(bars, columns), run_day)
+    return staging.write(new_features(bars, is_new, columns), run_day)
 
 
 def load_staged_batch(staging: StagingArea, path: str, target: Target) -> int:

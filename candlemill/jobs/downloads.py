@@ -29,6 +29,6 @@ def build_from_downloads(files: DataFrame | str, table: ParquetTable) -> DataFra
         files = read_download_folder(table.spark, files)
     bars = materialize(current_bars(parse_downloads(files), DOWNLOAD_ORDER))
     check = require_valid(bars)
-    table.overwrite(build_features(bars))
+    table.overwrite(build_features(bars, table.schema.names))
     log.info("wrote %d rows of %d tickers to %s", check.row_count, check.ticker_count, table.path)
     return table.read().groupBy("ticker").agg(F.count("*").alias("rows_written"))

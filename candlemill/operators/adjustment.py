@@ -1,14 +1,17 @@
 """Taking splits and dividends out of prices as traded."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.compare import is_finite
 from candlemill.functions.windows import running
 from candlemill.operators.as_of import last_bar_before
-from candlemill.operators.bars import complete_rows, latest_rows
+from candlemill.operators.bars import arrived_by, complete_rows, latest_rows
 from candlemill.operators.skew import hot_keys, salted_join
-from candlemill.schemas import BARS
+from candlemill.runtime import materialize
+from candlemill.schemas import BARS, DAILY_BARS, PRICES
 
 _ACTION_DAY = ("ticker", "ex_date")
 
@@ -18,13 +21,27 @@ def adjust_by_provider(traded: DataFrame) -> DataFrame:
 
     Volume stays as it is.
     """
-    usable = complete_rows(traded).where(is_finite("adj_close") & (F.col("close") != 0))
-    scaled = {name: F.col(name) * F.col("factor") for name in ("open", "high", "low")}
+    return _provider_adjusted(traded).select(*BARS.names, "factor")
+
+
+def adjusted_feed(traded: DataFrame, actions: DataFrame, as_of: date) -> DataFrame:
+    """The deliveries that had arrived by ``as_of``, one per bar, adjusted to the basis of that day.
+
+    The provider's adjusted close covers the actions up to its download, and ``actions`` supply the
+    later ones. They are joined as one short list per ticker, so filters still reach the scan.
+    """
+    seen = traded.where(arrived_by(as_of))
+    steps = _factors_per_day(actions.where(F.col("ex_date") <= as_of), _traded_closes(seen))
+    in_order = F.sort_array(F.collect_list(F.struct("ex_date", "factor"))).alias("steps")
+    per_ticker = materialize(steps.dropna().groupBy("ticker").agg(in_order))
+    later = F.filter("steps", lambda step: step["ex_date"] > F.to_date("fetched_at"))
+    product = F.aggregate(later, F.lit(1.0), lambda total, step: total * step["factor"])
     return (
-        latest_rows(usable)
-        .withColumn("factor", F.col("adj_close") / F.col("close"))
-        .withColumns({**scaled, "close": F.col("adj_close")})
-        .select(*BARS.names, "factor")
+        _provider_adjusted(seen)
+        .join(per_ticker, "ticker", "left")
+        .withColumn("factor", F.coalesce(product, F.lit(1.0)))
+        .withColumns({name: F.col(name) * F.col("factor") for name in PRICES})
+        .select(*DAILY_BARS.names)
     )
 
 
@@ -33,8 +50,7 @@ def adjust_by_actions(traded: DataFrame, actions: DataFrame) -> DataFrame:
 
     Unlike the provider's adjusted close, this cannot be out of date.
     """
-    usable = traded.where(F.isnotnull("date") & is_finite("close") & (F.col("close") > 0))
-    closes = latest_rows(usable).select("ticker", "date", "close")
+    closes = _traded_closes(traded)
     steps = _factors_per_day(actions, closes).withColumnRenamed("ex_date", "date")
     # Walking back in time, a bar comes before the actions of its own day, which do not affect it.
     backwards = Window.partitionBy("ticker").orderBy(F.desc("date"), F.isnull("close"))
@@ -46,6 +62,21 @@ def adjust_by_actions(traded: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def _provider_adjusted(traded: DataFrame) -> DataFrame:
+    usable = complete_rows(traded).where(is_finite("adj_close") & (F.col("close") != 0))
+    scaled = {name: F.col(name) * F.col("factor") for name in ("open", "high", "low")}
+    return (
+        latest_rows(usable)
+        .withColumn("factor", F.col("adj_close") / F.col("close"))
+        .withColumns({**scaled, "close": F.col("adj_close")})
+    )
+
+
+def _traded_closes(traded: DataFrame) -> DataFrame:
+    usable = traded.where(F.isnotnull("date") & is_finite("close") & (F.col("close") > 0))
+    return latest_rows(usable).select("ticker", "date", "close")
+
+
 def _factors_per_day(actions: DataFrame, closes: DataFrame) -> DataFrame:
     """The combined factor of each ticker's actions on one ex-date."""
     amount, kind = F.col("amount"), F.col("kind")

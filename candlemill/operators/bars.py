@@ -7,13 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.compare import all_of, flag, is_finite
+from candlemill.operators.skew import fits_broadcast
 from candlemill.schemas import BAR_KEY, BARS, DELIVERY_ORDER, PRICES
 
 Tickers = DataFrame | Sequence[str]
 
-TICKER_BROADCAST_BYTES = 64 << 20
-_BROADCAST_ROW_OVERHEAD = 48
-
 
 def has_all_values() -> Column:
     """Whether all four prices are finite and the volume is present."""
@@ -81,13 +79,14 @@ def select_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
 
 
 def _select_without_shuffle(rows: DataFrame, tickers: Tickers) -> DataFrame | None:
-    """None if the tickers are measured to be too many to broadcast."""
+    """None if even the distinct tickers are measured to be too many to broadcast."""
     if not isinstance(tickers, DataFrame):
         return rows.where(F.col("ticker").isin(list(tickers)))
-    (size,) = tickers.agg(F.sum(F.octet_length("ticker") + _BROADCAST_ROW_OVERHEAD)).first()
-    if (size or 0) > TICKER_BROADCAST_BYTES:
-        return None
-    return rows.join(F.broadcast(tickers.select("ticker")), "ticker", "left_semi")
+    named = tickers.select("ticker")
+    for listed in (named, named.distinct()):
+        if fits_broadcast(listed, F.octet_length("ticker")):
+            return rows.join(F.broadcast(listed), "ticker", "left_semi")
+    return None
 
 
 def _join_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:

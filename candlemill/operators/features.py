@@ -1,5 +1,7 @@
 """The feature row: a bar with its ten indicators and four signals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from candlemill.functions.windows import DAILY, overall
 from candlemill.operators import indicators, signals
 from candlemill.schemas import FEATURES
 
+# Indicators that a live table can gain, which the jobs that write to it then compute as well.
+OPTIONAL_INDICATORS = {"atr_14": indicators.with_average_true_range}
+
 # How many earlier bars a row's crossings depend on, and how many its other rolling features.
-_LONG_REACH = max(indicators.SMA_PERIODS)
+LONG_REACH = max(indicators.SMA_PERIODS)
 _SHORT_REACH = max(
     indicators.VOLUME_PERIOD,
     indicators.VOLATILITY_PERIOD,
@@ -17,45 +22,47 @@ _SHORT_REACH = max(
 )
 
 
-def build_features(bars: DataFrame) -> DataFrame:
+def build_features(bars: DataFrame, columns: Sequence[str] = tuple(FEATURES.names)) -> DataFrame:
     """The feature table's rows for current bars. Windows start at each ticker's first bar given."""
-    return with_features(bars).select(*FEATURES.names)
+    return with_features(bars).transform(_with_optional, columns).select(*columns)
 
 
-def with_features(bars: DataFrame) -> DataFrame:
+def with_features(bars: DataFrame, macd_state: str | None = None) -> DataFrame:
     """Add every indicator and signal, and the columns that they are derived from."""
     return (
         bars.transform(indicators.with_changes)
         .transform(indicators.with_moving_averages)
         .transform(_with_short_features)
         .transform(signals.with_cross_flags)
-        .transform(indicators.with_macd)
+        .transform(indicators.with_macd, state=macd_state)
     )
 
 
-def new_features(bars: DataFrame, is_new: Column, *keep: str) -> DataFrame:
-    """The rows of :func:`build_features` for the new bars, which must be their ticker's last ones,
-    followed by the bars' columns to ``keep``.
+def new_features(
+    bars: DataFrame, is_new: Column, columns: Sequence[str] = tuple(FEATURES.names)
+) -> DataFrame:
+    """The rows of :func:`build_features` for the new bars, which must be their ticker's last ones.
 
     Only MACD needs the whole history. Other features skip the bars that are out of their reach.
     """
     window = DAILY.window()
     in_reach = {
         name: F.lead("_is_new", reach, default=True).over(window)
-        for name, reach in (("_in_long_reach", _LONG_REACH), ("_in_short_reach", _SHORT_REACH))
+        for name, reach in (("_in_long_reach", LONG_REACH), ("_in_short_reach", _SHORT_REACH))
     }
     return (
         bars.withColumn("_is_new", is_new)
         .withColumns(in_reach)
         .transform(indicators.with_changes)
         .transform(indicators.with_macd)
+        .transform(_with_optional, columns)
         .where("_in_long_reach")
         .transform(indicators.with_moving_averages)
         .where("_in_short_reach")
         .transform(_with_short_features)
         .transform(signals.with_cross_flags)
         .where("_is_new")
-        .select(*FEATURES.names, *keep)
+        .select(*columns)
     )
 
 
@@ -63,7 +70,8 @@ def latest_features(bars: DataFrame) -> DataFrame:
     """Each ticker's newest feature row, and its ``bar_count``."""
     window = DAILY.window()
     counted = bars.withColumn("bar_count", overall(F.count("*"), window))
-    return new_features(counted, F.lead("date").over(window).isNull(), "bar_count")
+    is_last = F.lead("date").over(window).isNull()
+    return new_features(counted, is_last, [*FEATURES.names, "bar_count"])
 
 
 def with_signals(bars: DataFrame) -> DataFrame:
@@ -86,6 +94,13 @@ def with_bands(bars: DataFrame) -> DataFrame:
     )
 
 
+def _with_optional(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    for name, with_indicator in OPTIONAL_INDICATORS.items():
+        if name in columns:
+            changes = with_indicator(changes)
+    return changes
+
+
 def _with_short_features(averages: DataFrame) -> DataFrame:
     """The three 20-bar statistics stand together so that Spark evaluates them in one frame."""
     return (

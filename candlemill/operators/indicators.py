@@ -141,6 +141,7 @@ def with_macd(
     slow: int = MACD_SLOW,
     signal: int = MACD_SIGNAL,
     series: Series = DAILY,
+    state: str | None = None,
 ) -> DataFrame:
     """Add ``macd``, the fast minus the slow exponential average, and its own, ``signal_line``.
 
@@ -148,10 +149,21 @@ def with_macd(
 
     An exponential average of an exponential average is a weighted difference of the two single
     ones, so one pass over the prices gives both lines. Only equal spans need a second pass.
+
+    To go on from the middle of a series, name a ``state`` column. It is read on the first row,
+    where null starts afresh, and set on every row to what going on from that row would need.
     """
-    leads = {f"_lead_{span}": _lead_over_average(span) for span in (fast, slow, signal)}
-    lead = {span: F.col(f"_lead_{span}") for span in (fast, slow, signal)}
+    spans = (fast, slow, signal)
+    if state is not None and signal in (fast, slow):
+        raise ValueError("a state needs a signal span that differs from the other two")
+    leads = {
+        f"_lead_{span}": _lead_over_average(span, F.get(state, place) if state else None)
+        for place, span in enumerate(spans)
+    }
+    lead = {span: F.col(f"_lead_{span}") for span in spans}
     lines = with_decayed_sums(changes, leads, series).withColumn("macd", lead[slow] - lead[fast])
+    if state is not None:
+        lines = lines.withColumn(state, F.array(*(lead[span] for span in spans)))
     if signal in (fast, slow):
         intake = Decaying(F.col("macd") * (1 - span_decay(signal)), span_decay(signal))
         return with_decayed_sums(lines.drop(*leads), {"signal_line": intake}, series)
@@ -162,12 +174,13 @@ def with_macd(
     return lines.withColumn("signal_line", averaged_lead(slow) - averaged_lead(fast)).drop(*leads)
 
 
-def _lead_over_average(span: int) -> Decaying:
+def _lead_over_average(span: int, on_first_row: Column | None = None) -> Decaying:
     """Price minus its exponential average. Driven by price changes alone, it loses no digits to
     the price level and is exactly zero on a flat series.
     """
     decay = span_decay(span)
-    return Decaying(F.zeroifnull("price_change") * decay, decay)
+    intake = F.coalesce(F.col("price_change") * decay, F.lit(on_first_row), F.lit(0.0))
+    return Decaying(intake, decay)
 
 
 def with_average_true_range(

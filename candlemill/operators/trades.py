@@ -1,15 +1,16 @@
 """Single trades from the live feed. Unlike daily bars, one ticker's trades have no size bound."""
 
 import sys
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.compare import above, below, is_finite
-from candlemill.functions.windows import Series
+from candlemill.functions.windows import DAILY, Series
 from candlemill.operators import indicators
-from candlemill.operators.as_of import bars_in_force, last_bar_before
+from candlemill.operators.as_of import bars_in_force
 from candlemill.operators.long_series import overlapping_chunks
 from candlemill.operators.skew import hot_keys, salted_join
 from candlemill.operators.smoothing import memory, span_decay
@@ -99,11 +100,23 @@ def interval_bars(ticks: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
     )
 
 
-def band_breaches(ticks: DataFrame, bands: DataFrame) -> DataFrame:
-    """The trades priced outside the Bollinger ``bands`` of their ticker's last earlier bar."""
-    wanted = {"band_date": "date", "upper": "bollinger_upper", "lower": "bollinger_lower"}
-    recent_bands = bars_in_force(bands, *trade_date_range(ticks))
-    limits = last_bar_before(with_trade_date(ticks), "date", recent_bands, wanted)
+def daily_limits(bands: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Per ticker and ``date`` among ``days``, the Bollinger ``bands`` of its last earlier bar."""
+    recent = bars_in_force(bands, min(days), max(days)).select(
+        "ticker",
+        F.col("date").alias("band_date"),
+        F.coalesce(F.lead("date").over(DAILY.window()), F.lit(max(days))).alias("last_day"),
+        F.col("bollinger_upper").alias("upper"),
+        F.col("bollinger_lower").alias("lower"),
+    )
+    in_force = F.filter(
+        F.lit(list(days)), lambda day: (day > F.col("band_date")) & (day <= F.col("last_day"))
+    )
+    return recent.select("ticker", F.explode(in_force).alias("date"), "band_date", "upper", "lower")
+
+
+def band_breaches(ticks: DataFrame, limits: DataFrame) -> DataFrame:
+    """The trades priced outside the :func:`daily_limits` of their ticker and date."""
     price, upper, lower = F.col("price"), F.col("upper"), F.col("lower")
     is_above = above(price, upper)
     return (

@@ -62,8 +62,13 @@ def validation_report(rows: DataFrame, by: str) -> DataFrame:
 
 def check_batch(batch: DataFrame) -> BatchCheck:
     """Run all checks over one batch, in one pass."""
+    return overall_check(validation_report(batch, "ticker"))
+
+
+def overall_check(by_ticker: DataFrame) -> BatchCheck:
+    """The check of a whole batch, from its :func:`validation_report` by ticker."""
     counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", *CHECKS.values()))
-    totals = validation_report(batch, "ticker").agg(F.count("*").alias("ticker_count"), *counts)
+    totals = by_ticker.agg(F.count("*").alias("ticker_count"), *counts)
     return BatchCheck(**_with_verdict(totals).first().asDict())
 
 

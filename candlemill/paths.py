@@ -64,8 +64,11 @@ class OwnFolder(SharedPath):
         if not self._files.mkdirs(self._path):
             raise OSError(f"could not create {self}")
 
-    def remove(self) -> None:
+    def remove(self, first: str | None = None) -> None:
+        """``first`` names a marker file that must not outlive any of the other contents."""
         self._files.cancelDeleteOnExit(self._path)
+        if first is not None:
+            self._files.delete((self / first)._path, False)
         self._files.delete(self._path, True)
 
     def remove_on_exit(self) -> None:

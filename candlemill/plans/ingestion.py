@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.analytics.watchlists import watched_tickers
 from candlemill.operators import adjustment, ingest
-from candlemill.operators.bars import complete_rows, current_bars
+from candlemill.operators.bars import complete_rows, current_bars_of
+from candlemill.runtime import materialize
 from candlemill.sources.feeds import MarketData
 
 
@@ -37,7 +38,8 @@ def back_adjust_from_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bars of the tickers on any watchlist, with the number of lists naming each."""
     data = MarketData(spark, data_dir)
-    return current_bars(data.daily_bars).join(watched_tickers(data.watchlists), "ticker")
+    watched = materialize(watched_tickers(data.watchlists))
+    return current_bars_of(data.daily_bars, watched).join(watched, "ticker")
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Building, staging, validating and loading the feature table."""
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,14 @@ from candlemill.jobs.daily import run_daily_load, run_log, stage_new_rows
 from candlemill.jobs.downloads import build_from_downloads
 from candlemill.jobs.maintenance import rebuild_features
 from candlemill.jobs.per_ticker import run_per_ticker_load
+from candlemill.jobs.ticker_log import log_run, open_ticker_log
+from candlemill.operators.adjustment import adjusted_feed
 from candlemill.operators.bars import current_bars_of
 from candlemill.operators.features import new_features
 from candlemill.operators.ingest import coerce_bar_text
 from candlemill.operators.validation import BatchRejected, validation_report
 from candlemill.plans.setting import FIRST_RUN, NEXT_SESSION, SECOND_RUN, YEAR_END, Workspace
-from candlemill.runtime import local_frame, materialize
+from candlemill.runtime import local_frame, materialize, scratch_scope
 from candlemill.schemas import FEATURES
 from candlemill.sources.database import DatabaseTable, in_process_database
 from candlemill.sources.feeds import MarketData
@@ -26,6 +28,10 @@ log = logging.getLogger(__name__)
 
 JDBC_URL_SETTING = "spark.candlemill.jdbcUrl"
 
+# A Friday, the Saturday and Monday after it, and two runs after long pauses.
+_SCHEDULE = (FIRST_RUN, FIRST_RUN + timedelta(days=1), NEXT_SESSION, SECOND_RUN, YEAR_END)
+_TRADED_PRICE_RUNS = (date(2025, 10, 31), YEAR_END)
+
 
 def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the feature table, with ten indicators and four signals per bar, and return it."""
@@ -58,12 +64,35 @@ def daily_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the daily job over a schedule that has a Saturday and long pauses in it."""
     data = MarketData(spark, data_dir)
     work = Workspace(data, "run-history")
-    saturday = FIRST_RUN + timedelta(days=1)
     reports = [
         run_daily_load(data.daily_bars, data.listings, work.table(), work.staging(), run_day)
-        for run_day in (FIRST_RUN, saturday, NEXT_SESSION, SECOND_RUN, YEAR_END)
+        for run_day in _SCHEDULE
     ]
-    return run_log(spark, reports).drop("rows_resumed", "batch_path", "failure")
+    return run_log(spark, reports).drop("rows_resumed", "batch_path", "verdicts_path", "failure")
+
+
+def ticker_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five daily runs staged and loaded of each listed ticker, and how long it was silent."""
+    data = MarketData(spark, data_dir)
+    work = Workspace(data, "ticker-log")
+    target, staging = work.table(), work.staging()
+    ticker_log = open_ticker_log(spark, f"{work.folder}/ticker_log")
+    for run_day in _SCHEDULE:
+        run = run_daily_load(data.daily_bars, data.listings, target, staging, run_day)
+        log_run(ticker_log, run, data.listings, target, staging)
+    return ticker_log.read()
+
+
+def traded_prices_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target after two daily runs on prices as traded, each adjusted up to its own run day."""
+    data = MarketData(spark, data_dir)
+    work = Workspace(data, "traded-prices")
+    target = work.table()
+    for run_day in _TRADED_PRICE_RUNS:
+        with scratch_scope():
+            feed = adjusted_feed(data.unadjusted_bars, data.corporate_actions, run_day)
+            run_daily_load(feed, data.listings, target, work.staging(), run_day)
+    return target.read()
 
 
 def per_ticker_mark_run(spark: SparkSession, data_dir: str) -> DataFrame:

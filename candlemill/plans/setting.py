@@ -12,8 +12,9 @@ from candlemill.runtime import scratch_folder
 from candlemill.schemas import BAR_KEY, FEATURES
 from candlemill.sources.database import TABLE_NAME
 from candlemill.sources.feeds import MarketData
+from candlemill.sources.layout import Layout, buckets_for
 from candlemill.sources.staging import StagingArea
-from candlemill.sources.table import Layout, ParquetTable, buckets_for
+from candlemill.sources.table import ParquetTable
 
 FIRST_RUN = date(2025, 9, 12)
 NEXT_SESSION = date(2025, 9, 15)

@@ -113,7 +113,7 @@ def release(*results: DataFrame) -> None:
 
 
 def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``compute`` returns, and remove all the scratch that it took to get there."""
+    """Materialize what ``compute`` returns, and remove the scratch that it took to get there."""
     folders: list[OwnFolder] = []
     token = _scoped_folders.set(folders)
     try:

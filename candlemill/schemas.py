@@ -57,6 +57,15 @@ FEATURES = schema(
     golden_cross=BOOLEAN,
     death_cross=BOOLEAN,
 )
+MARKS = schema(ticker=STRING, mark=DATE)
+TICKER_VERDICTS = schema(
+    ticker=STRING,
+    row_count=LONG,
+    null_dates=LONG,
+    duplicate_rows=LONG,
+    invalid_closes=LONG,
+    verdict=STRING,
+)
 
 DAILY_BARS = schema(schema(bar_id=LONG), BARS, fetched_at=TIMESTAMP)
 UNADJUSTED_BARS = schema(DAILY_BARS, adj_close=DOUBLE)

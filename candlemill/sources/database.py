@@ -1,16 +1,19 @@
 """The feature table in a relational database, over JDBC."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
+from typing import ClassVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from candlemill.runtime import is_local, local_frame
-from candlemill.schemas import FEATURES
+from candlemill.schemas import FEATURES, MARKS
 
 TABLE_NAME = "stocks_features"
 INSERT_BATCH_ROWS = 1000
@@ -28,11 +31,12 @@ def in_process_database(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A feature table behind a JDBC ``url``; ``properties`` holds the user, password and the like.
+    """A feature table behind a JDBC ``url``, with ``properties`` such as user, password and driver.
 
     Spark commits each task's inserts separately, and repeats them if it loses an executor. So tasks
     write to an inbox table, and a single statement then moves the rows with new keys into the
-    target. A load is therefore atomic and can be retried at any point.
+    target. A load is therefore atomic and can be retried at any point. A unique index keeps out
+    duplicates even if two attempts overlap, in which case one of them may fail.
     """
 
     spark: SparkSession
@@ -41,33 +45,32 @@ class DatabaseTable:
     name: str = TABLE_NAME
     max_connections: int = 8
     ticker_type: str = "VARCHAR(1024)"
+    schema: ClassVar[StructType] = FEATURES
 
     def exists(self) -> bool:
         """Whether the table is in the catalog. A database that cannot be reached raises."""
-        with self._connect() as connection:
-            catalog = connection.getMetaData()
-            name = self.name
-            if catalog.storesUpperCaseIdentifiers():
-                name = name.upper()
-            elif catalog.storesLowerCaseIdentifiers():
-                name = name.lower()
-            owner, _, table = name.rpartition(".")
-            matches = catalog.getTables(None, owner or connection.getSchema(), table, None)
-            while matches.next():
-                if matches.getString("TABLE_NAME") == table:
-                    return True
-        return False
+        return "" in self._name_suffixes()
 
     def latest_date(self) -> date | None:
         """The high-water mark, computed by the database; None if the table is missing or empty."""
         return self._date_range()[1]
 
+    def ticker_marks(self) -> DataFrame:
+        """Each ticker's latest date as ``mark``, computed by the database."""
+        if not self.exists():
+            return local_frame(self.spark, [], MARKS)
+        query = f"""
+            SELECT "ticker", MAX("date") AS "mark" FROM {self.name}
+            GROUP BY "ticker", LENGTH("ticker")
+        """
+        return self._reader().load(query=query, fetchsize=10_000)
+
     def read(self) -> DataFrame:
         """All rows, fetched over several connections that each take a range of dates."""
         first, last = self._date_range()
         if last is None:
             return local_frame(self.spark, [], FEATURES)
-        return self._reader().load(
+        rows = self._reader().load(
             dbtable=self.name,
             partitionColumn="date",
             lowerBound=str(first),
@@ -75,16 +78,23 @@ class DatabaseTable:
             numPartitions=max(1, min(self.max_connections, (last - first).days)),
             fetchsize=10_000,
         )
+        return rows.select(*FEATURES.names)
 
     def append(self, features: DataFrame) -> None:
         self.append_new(features)
 
     def append_new(self, features: DataFrame) -> int:
-        """Add the rows whose ticker and date are not stored yet, and return their number."""
-        if not self.exists():
+        """Add the rows whose ticker and date are not stored yet, and return their number.
+
+        First mends what a killed load can leave behind: a table without its key, or an inbox.
+        """
+        suffixes = self._name_suffixes()
+        if "" not in suffixes:
             self._create(self.name)
-            index = f"{self.name.rpartition('.')[2]}_key"
-            self._execute(f'CREATE INDEX {index} ON {self.name} ("date", "ticker")')
+        self._ensure_key()
+        for suffix in suffixes:
+            if re.fullmatch("(?i)_in_[0-9a-f]{12}", suffix):
+                self._execute(f"DROP TABLE {self.name}{suffix}")
         inbox = f"{self.name}_in_{uuid4().hex[:12]}"
         self._create(inbox)
         try:
@@ -93,6 +103,32 @@ class DatabaseTable:
         finally:
             self._execute(f"DROP TABLE {inbox}")
 
+    def _name_suffixes(self) -> list[str]:
+        """What follows this table's name in each table name that starts with it."""
+        with self._catalog() as (catalog, owner, table):
+            names = _strings(catalog.getTables(None, owner, f"{table}%", None), "TABLE_NAME")
+        return [name.removeprefix(table) for name in names if name.startswith(table)]
+
+    def _ensure_key(self) -> None:
+        with self._catalog() as (catalog, owner, table):
+            unique = _strings(catalog.getIndexInfo(None, owner, table, True, True), "INDEX_NAME")
+            columns = _strings(catalog.getColumns(None, owner, table, "ticker%"), "COLUMN_NAME")
+        index, key = f"{table}_unique_key", '"date", "ticker"'
+        if index.lower() in map(str.lower, unique):
+            return
+        if self._ignores_trailing_spaces():
+            key += ', "ticker_length"'
+            if "ticker_length" not in columns:
+                length = '"ticker_length" INT GENERATED ALWAYS AS (LENGTH("ticker"))'
+                self._execute(f"ALTER TABLE {self.name} ADD COLUMN {length}")
+        self._execute(f"CREATE UNIQUE INDEX {index} ON {self.name} ({key})")
+
+    def _ignores_trailing_spaces(self) -> bool:
+        one_row = f"(SELECT COUNT(*) AS n FROM {self.name} WHERE 1 = 0) one_row"
+        with self._connect() as connection:
+            probe = connection.createStatement()
+            return probe.executeQuery(f"SELECT n FROM {one_row} WHERE 'a' = 'a '").next()
+
     def _move_new_rows(self, inbox: str) -> str:
         # Some databases ignore trailing spaces when they compare text, hence the lengths.
         columns = ", ".join(f'"{name}"' for name in FEATURES.names)
@@ -131,11 +167,31 @@ class DatabaseTable:
         with self._connect() as connection:
             return connection.createStatement().executeLargeUpdate(statement)
 
+    @contextmanager
+    def _catalog(self) -> Iterator[tuple[JavaObject, str, str]]:
+        """The database's metadata, and this table's owner and name as it spells them."""
+        with self._connect() as connection:
+            catalog, name = connection.getMetaData(), self.name
+            if catalog.storesUpperCaseIdentifiers():
+                name = name.upper()
+            elif catalog.storesLowerCaseIdentifiers():
+                name = name.lower()
+            owner, _, table = name.rpartition(".")
+            yield catalog, owner or connection.getSchema(), table
+
     @contextmanager
     def _connect(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
+        if driver := self.properties.get("driver"):
+            # Only Spark's class loader sees the jars given with --jars or --packages.
+            sources = self.spark._jvm.org.apache.spark.sql.execution.datasources
+            sources.jdbc.DriverRegistry.register(driver)
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             yield connection
+
+
+def _strings(results: JavaObject, column: str) -> list[str]:
+    return list(filter(None, (results.getString(column) for _ in iter(results.next, False))))

@@ -1,5 +1,6 @@
 """Staged batches: the rows of one run, kept on disk so that what is validated is what is loaded."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,9 +9,11 @@ from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from candlemill.operators.validation import validation_report
 from candlemill.paths import SharedPath
-from candlemill.schemas import FEATURES
+from candlemill.schemas import FEATURES, TICKER_VERDICTS
 
 BATCH_NAME = "stocks_{run_day}_etl.{file_format}"
 
@@ -28,6 +31,7 @@ _WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": 500_000}, "parquet": {}}
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\x00null"}, "parquet": {}}
 
 _STAGED = "_STAGED"
+_VALIDATED = "_VALIDATED"
 _LOAD_BEGUN = "_LOAD_BEGUN"
 _LOAD_FINISHED = "_LOAD_FINISHED"
 
@@ -46,14 +50,12 @@ class StagingArea:
     def path_for(self, run_day: date) -> str:
         return f"{self.folder}/{BATCH_NAME.format(run_day=run_day, file_format=self.file_format)}"
 
-    def new_report_path(self, run_day: date) -> str:
-        """A place for a run's report that a repeat of the run will not replace."""
-        return f"{self.folder}/reports/{run_day}-{uuid4().hex[:12]}"
-
     def find(self, run_day: date) -> str | None:
         """The path of that day's batch, or None if none was staged in full."""
-        path = self.path_for(run_day)
-        return path if (SharedPath(self.spark, path) / _STAGED).exists() else None
+        return self._find(run_day, _STAGED)
+
+    def find_loaded(self, run_day: date) -> str | None:
+        return self._find(run_day, _LOAD_FINISHED)
 
     def write(self, features: DataFrame, run_day: date) -> str:
         """Stage the rows, replacing an earlier batch of the same day, and return their path."""
@@ -61,14 +63,34 @@ class StagingArea:
         if path in self.open_batches():
             raise RuntimeError(f"{path} is partly loaded; finish that load before staging again")
         options = _WRITE_OPTIONS[self.file_format]
-        features.select(*FEATURES.names).write.save(path, self.file_format, "overwrite", **options)
-        (SharedPath(self.spark, path) / _STAGED).write_once()
+        features.write.save(path, self.file_format, "overwrite", **options)
+        (SharedPath(self.spark, path) / _STAGED).write_once(features.schema.json())
         return path
 
     def read(self, path: str) -> DataFrame:
-        return self.spark.read.load(
-            path, self.file_format, FEATURES, **_READ_OPTIONS[self.file_format]
-        )
+        """A batch, with the columns that it was staged with; by default the usual features."""
+        marker = SharedPath(self.spark, path) / _STAGED
+        recorded = marker.read_text() if marker.exists() else ""
+        columns = StructType.fromJson(json.loads(recorded)) if recorded else FEATURES
+        options = _READ_OPTIONS[self.file_format]
+        return self.spark.read.load(path, self.file_format, columns, **options)
+
+    def verdicts_path(self, path: str) -> str:
+        """Where a batch's validation report by ticker is kept. The first call writes it.
+
+        Staging the same day again gives a new report and leaves the old one in place.
+        """
+        marker = SharedPath(self.spark, path) / _VALIDATED
+        if not marker.exists():
+            name = f"{path.rpartition('/')[2].partition('.')[0]}-{uuid4().hex[:12]}"
+            report = validation_report(self.read(path), "ticker")
+            report.write.parquet(f"{self.folder}/reports/{name}")
+            marker.write_once(name)
+        return f"{self.folder}/reports/{marker.read_text()}"
+
+    def verdicts(self, path: str) -> DataFrame:
+        """Each ticker's rows in a batch, its violations of each check, and its ``verdict``."""
+        return self.spark.read.schema(TICKER_VERDICTS).parquet(self.verdicts_path(path))
 
     @contextmanager
     def loading(self, path: str) -> Iterator[None]:
@@ -87,3 +109,7 @@ class StagingArea:
             for marker in (_LOAD_BEGUN, _LOAD_FINISHED)
         )
         return [f"{self.folder}/{name}" for name in sorted(begun - finished)]
+
+    def _find(self, run_day: date, marker: str) -> str | None:
+        path = self.path_for(run_day)
+        return path if (SharedPath(self.spark, path) / marker).exists() else None

@@ -1,79 +1,47 @@
-"""Plain partitioned Parquet tables with appends and merges that are safe to repeat.
+"""Partitioned Parquet tables with appends and merges that are safe to repeat.
 
-A table has one writer at a time. Any Parquet reader can use it; everything that is not data has a
-name starting with an underscore.
+A table has one writer at a time. Appends go straight into its folders. A merge writes only the rows
+that it changes, beside them; :meth:`ParquetTable.read` applies those, and other Parquet readers see
+them after :meth:`ParquetTable.compact`. All else in a table has a name starting with an underscore.
 """
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict
 from datetime import date
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill import schemas
+from candlemill.operators.bars import first_rows
 from candlemill.paths import OwnFolder, SharedPath
 from candlemill.runtime import local_frame, materialize, scratch_scope
+from candlemill.sources.changes import CHANGE_SET, IS_DELETION, ChangeSets
+from candlemill.sources.layout import Layout, folder_name
 
-SOURCE_BYTES_PER_BUCKET = 512 << 20
-MAX_BUCKETS = 4096
+MAX_PENDING_MERGES = 32
+SMALL_FILE_BYTES = 16 << 20
 
 _LAYOUT_FILE = "_layout.json"
 _PENDING_FOLDER = "_pending"
 _REPLACES_FILE = "_replaces.json"
 _PUBLISHED_FILE = "_PUBLISHED"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_COVERS_FILE = "_covers.json"
+_VERSION = "schema_version"
 
 
-def buckets_for(source_bytes: int) -> int:
-    """A number of ticker buckets that suits a table derived from a source of that size."""
-    return min(MAX_BUCKETS, max(1, math.ceil(source_bytes / SOURCE_BYTES_PER_BUCKET)))
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Folders ``period=<first day>/bucket=<hash of ticker>``; without a period, just the buckets.
-
-    A merge rewrites only the folders that it touches. Their number depends on the calendar and on
-    ``buckets``, never on the number of rows.
-    """
-
-    period: Literal["year", "month", "day"] | None = "year"
-    time_column: str = "date"
-    buckets: int = 1
-
-    def period_of(self, time: Column) -> Column:
-        day = time.cast("date")
-        return day if self.period == "day" else F.trunc(day, self.period)
-
-    def columns(self, available: Sequence[str]) -> dict[str, Column]:
-        """The partition columns that can be derived from the ``available`` columns."""
-        columns = {}
-        if self.period and self.time_column in available:
-            columns["period"] = self.period_of(F.col(self.time_column))
-        columns["bucket"] = F.pmod(F.xxhash64("ticker"), F.lit(self.buckets)).cast("int")
-        return columns
-
-    @property
-    def schema(self) -> StructType:
-        period = {"period": schemas.DATE} if self.period else {}
-        return schemas.schema(**period, bucket=schemas.INT)
-
-    @property
-    def pattern(self) -> str:
-        return "/".join(f"{name}=*" for name in self.schema.names)
+class IncompatibleSchema(ValueError):
+    """A batch lacks a stored column or gives it another type."""
 
 
 class ParquetTable:
     """A table of per-ticker rows, identified by ``keys``. A missing folder is an empty table.
 
-    ``layout`` applies to a new table; an existing one keeps the layout it was created with.
+    An existing table keeps the layout it was created with, and any columns that it has gained.
     """
 
     def __init__(
@@ -84,30 +52,45 @@ class ParquetTable:
         keys: Sequence[str] = schemas.BAR_KEY,
         layout: Layout = Layout(),
     ):
-        self.spark, self.schema, self.keys = spark, schema, list(keys)
+        self.spark, self.keys = spark, list(keys)
         self.path = SharedPath(spark, path)
+        self.changes = ChangeSets(self.path / "_changes")
         recorded = self.path / _LAYOUT_FILE
         self.layout = Layout(**json.loads(recorded.read_text())) if recorded.exists() else layout
+        texts = [(self.path / name).read_text() for name in self.path.glob("_schemas/*.json")]
+        self.versions = [StructType.fromJson(json.loads(text)) for text in texts] or [schema]
+
+    @property
+    def schema(self) -> StructType:
+        return self.versions[-1]
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """All rows, or those dated ``since`` or later, skipping the folders of earlier periods."""
-        rows = self._scan()
-        if since is not None:
-            rows = rows.where(F.col(self.layout.time_column) >= since)
-            if self.layout.period:
-                rows = rows.where(F.col("period") >= self.layout.period_of(F.lit(since)))
-        return rows.drop(*self.layout.schema.names)
+    def read(
+        self,
+        since: date | None = None,
+        until: date | None = None,
+        tickers: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """All rows, or those of some inclusive dates and tickers, skipping all other folders."""
+        return self._current(self.layout.choice(since, until, tickers)).select(*self.schema.names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the folders that ``rows`` belong in: all that can match them."""
-        return self._read_folders(self._folders_of(rows))
+        return self._read_folders(self._folders_of(rows)).select(*self.schema.names)
+
+    def read_versioned(self) -> DataFrame:
+        """All rows, each with the ``schema_version`` that it was written under."""
+        version = F.coalesce(_VERSION, F.lit(1)).alias(_VERSION)
+        return self._current(F.lit(True)).select(*self.schema.names, version)
+
+    def periods(self) -> list[date]:
+        """The first days of the periods that have folders, in order."""
+        names = {folder.partition("/")[0].removeprefix("period=") for folder in self._folders()}
+        return sorted(date.fromisoformat(name) for name in names if name[0].isdigit())
 
     def latest_date(self) -> date | None:
         """The high-water mark; None only if the table is missing or empty. Other failures raise."""
-        periods = self.path.glob("period=[0-9]*")
-        newest_period = date.fromisoformat(periods[-1].partition("=")[2]) if periods else None
-        newest = F.max(self.layout.time_column).cast("date")
-        if newest_period and (mark := self.read(newest_period).agg(newest).first()[0]):
+        periods, newest = self.periods(), F.max(self.layout.time_column).cast("date")
+        if periods and (mark := self.read(periods[-1]).agg(newest).first()[0]):
             return mark
         if not self.path.exists():
             return None
@@ -116,20 +99,80 @@ class ParquetTable:
             raise ValueError(f"{self.path} has rows, but none with a {self.layout.time_column}")
         return mark
 
+    def files(self) -> list[str]:
+        """The data files. They never change, so their names say what the table holds."""
+        return sorted(self.read().inputFiles())
+
+    def written_since(self, earlier_files: Collection[str]) -> DataFrame | None:
+        """The rows written since the table had those :meth:`files`; None if any may have gone."""
+        files = set(self.files())
+        if not files.issuperset(earlier_files) or self.changes.delete_rows():
+            return None
+        return self.spark.read.schema(self.schema).parquet(*files.difference(earlier_files))
+
+    def ticker_marks(self) -> DataFrame:
+        """Each ticker's latest date as ``mark``.
+
+        The answer is kept in the table, with the files that it covers, so a call reads only the
+        files written since the last one. It alternates between two folders, to survive a failure.
+        """
+        files, newest = self.files(), F.max("mark").alias("mark")
+        dated = ["ticker", F.col(self.layout.time_column).cast("date").alias("mark")]
+        if not files:
+            return local_frame(self.spark, [], schemas.MARKS)
+        reader = self.spark.read.schema(schemas.MARKS)
+        kept = (self.path / name for name in self.path.glob(f"_marks/*/{_COVERS_FILE}"))
+        turn, covered = max((json.loads(record.read_text()) for record in kept), default=(0, []))
+        folder = self.path / f"_marks/{turn % 2}"
+        if covered != files:
+            added = self.written_since(covered) if turn else None
+            rows = (self.read() if added is None else added).select(*dated)
+            if added is not None:
+                rows = rows.union(reader.parquet(str(folder)))
+            folder = self.path / f"_marks/{(turn + 1) % 2}"
+            self._prepare_to_write()
+            rows.groupBy("ticker").agg(newest).write.parquet(str(folder), mode="overwrite")
+            (folder / _COVERS_FILE).write_once(json.dumps([turn + 1, files]))
+        return reader.parquet(str(folder))
+
+    def extend(self, columns: StructType) -> int:
+        """Adopt the new ones among ``columns`` as a schema version, and return the newest version.
+
+        No row is rewritten: those already stored read as null in the new columns.
+        """
+        self._require_columns(columns)
+        if added := {c.name: c.dataType for c in columns if c.name not in self.schema.names}:
+            self._prepare_to_write()
+            self.versions.append(schemas.schema(self.schema, **added))
+            for number, version in enumerate(self.versions, 1):
+                (self.path / f"_schemas/{number:04d}.json").write_once(version.json())
+        return len(self.versions)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. The old ones stay until the new ones have been computed in full."""
         self._prepare_to_write()
         old_files = set(self._scan().inputFiles())
-        self._swap_in(self._writer(rows))
+        self._swap_in(self._writer(self._stamped(rows)))
+        self.changes.mark_applied()
         if old_files:
             depth = len(self.layout.schema)
             survivors = old_files.intersection(self._scan().inputFiles())
             self._empty({"/".join(file.split("/")[-1 - depth : -1]) for file in survivors})
 
+    def overwrite_folders(self, rows: DataFrame) -> None:
+        """Replace the folders that ``rows`` belong in. If this fails, it must be done again."""
+        self._prepare_to_write()
+        self._apply_changes()
+        self._swap_in(self._writer(self._stamped(rows)))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones, creating the table if need be."""
+        if self.changes.delete_rows():
+            # In the table's own folders, a pending deletion of the same key would hide the row.
+            self.upsert(rows)
+            return
         self._prepare_to_write()
-        self._writer(rows).parquet(str(self.path), mode="append")
+        self._writer(self._stamped(rows)).parquet(str(self.path), mode="append")
 
     @scratch_scope()
     def append_new(self, rows: DataFrame) -> int:
@@ -142,41 +185,71 @@ class ParquetTable:
         return added
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, replacing stored rows with the same keys."""
-        self.replace(rows.select(*self.keys), rows)
+        """Insert ``rows``, replacing stored rows with the same keys: all of them, or none."""
+        self._prepare_to_write()
+        self._commit(self._stamped(rows).withColumn(IS_DELETION, F.lit(False)))
 
-    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
+    def replace(self, scope: DataFrame, rows: DataFrame, skip_unchanged: bool = False) -> None:
         """Swap the stored rows that match a row of ``scope``, in all its columns, for ``rows``.
 
-        ``scope`` has a ``ticker`` column, covers all of ``rows`` and is read twice. The affected
-        folders' new contents are first written in full beside the table. If the swap then stops
-        halfway, :meth:`recover` completes it from that copy.
+        ``scope`` has a ``ticker`` column, covers all of ``rows`` and is read twice. Only keys are
+        read from the table, unless rows that are already stored as they are should be skipped.
         """
         self._prepare_to_write()
-        affected = self._folders_of(scope)
-        if not affected:
-            self.append(rows)
-            return
-        kept = self._read_folders(affected).join(scope, scope.columns, "left_anti")
-        pending = OwnFolder(self.path / _PENDING_FOLDER, "merge")
-        merged = kept.unionByName(rows.select(*self.schema.names))
-        self._writer(merged).parquet(str(pending), mode="append")
-        (pending / _REPLACES_FILE).write_once(json.dumps(affected))
-        self._publish(pending)
-        pending.remove()
+        whole = F.struct(*self.schema.names)
+        in_scope = self.read_around(scope).join(scope, scope.columns, "left_semi")
+        old = in_scope.select(*self.keys, whole.alias("_old"))
+        new = self._stamped(rows).withColumn(IS_DELETION, F.lit(False))
+        both = new.join(old, self.keys, "full").fillna(True, IS_DELETION)
+        if skip_unchanged:
+            both = both.where(F.col(IS_DELETION) | ~whole.eqNullSafe(F.col("_old")))
+        self._commit(both.drop("_old"))
+
+    def compact(self) -> list[str]:
+        """Rewrite the folders that have pending merges or many small files, and return them.
+
+        No row changes. The new contents are first written in full beside the table. If the swap
+        then stops halfway, :meth:`recover` completes it from that copy.
+        """
+        if not self.path.exists():
+            return []
+        self._prepare_to_write()
+
+        def is_fragmented(folder: SharedPath) -> bool:
+            return len(folder.glob("*.parquet")) > folder.size() // SMALL_FILE_BYTES + 1
+
+        folders = self.path.glob(self.layout.pattern)
+        return self._apply_changes(name for name in folders if is_fragmented(self.path / name))
 
     def recover(self) -> None:
-        """Complete a :meth:`replace` that was interrupted while it changed the table."""
+        """Complete a compaction that was interrupted while it changed the table."""
         for pending in self._unpublished():
             self._publish(pending)
 
+    def _commit(self, changes: DataFrame) -> None:
+        self.changes.commit(self._writer(changes, IS_DELETION))
+        if len(self.changes.pending()) >= MAX_PENDING_MERGES:
+            self._apply_changes()
+
+    def _apply_changes(self, also_rewriting: Iterable[str] = ()) -> list[str]:
+        folders = sorted(self.changes.folders(self.layout.pattern).union(also_rewriting))
+        if folders:
+            writer = self._writer(self._read_folders(folders), regroup=True)
+            pending = OwnFolder(self.path / _PENDING_FOLDER, "compaction")
+            writer.parquet(str(pending), mode="append")
+            (pending / _REPLACES_FILE).write_once(json.dumps(folders))
+            self._publish(pending)
+            pending.remove(first=_REPLACES_FILE)
+            self.changes.mark_applied()
+        return folders
+
     def _unpublished(self) -> list[SharedPath]:
         root = self.path / _PENDING_FOLDER
         prepared = (root / match.split("/")[0] for match in root.glob(f"*/{_REPLACES_FILE}"))
         return [pending for pending in prepared if not (pending / _PUBLISHED_FILE).exists()]
 
     def _publish(self, pending: SharedPath) -> None:
-        self._swap_in(self._load(pending).write.partitionBy(*self.layout.schema.names))
+        self._swap_in(self._writer(self._load(pending), regroup=False))
         replaced = json.loads((pending / _REPLACES_FILE).read_text())
         self._empty(set(replaced) - set(pending.glob(self.layout.pattern)))
         (pending / _PUBLISHED_FILE).write_once()
@@ -187,17 +260,29 @@ class ParquetTable:
 
     def _empty(self, folders: Iterable[str]) -> None:
         """Overwrite with no rows those of ``folders`` that are partitions of this table."""
-        for folder in set(folders).intersection(self._folders()):
+        for folder in set(folders).intersection(self.path.glob(self.layout.pattern)):
             no_rows = local_frame(self.spark, [], self.schema)
             no_rows.write.parquet(str(self.path / folder), mode="overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _require_columns(self, columns: StructType) -> None:
+        offered = {column.name: column.dataType.simpleString() for column in columns}
+        wrong = [c.name for c in self.schema if offered.get(c.name) != c.dataType.simpleString()]
+        if wrong:
+            raise IncompatibleSchema(f"the batch drops or retypes {', '.join(wrong)}")
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        self._require_columns(rows.schema)
+        return rows.select(*self.schema.names, F.lit(len(self.versions)).alias(_VERSION))
+
+    def _writer(self, rows: DataFrame, *outer: str, regroup: bool | None = None) -> DataFrameWriter:
+        """With buckets, rows are regrouped by default, or each task would leave a file in each."""
         partitions = self.layout.columns(self.schema.names)
-        placed = rows.select(*self.schema.names).withColumns(partitions)
-        if self.layout.buckets > 1:
-            # Otherwise every task would leave a small file in every bucket.
+        placed, folders = rows.withColumns(partitions), [*outer, *partitions]
+        if len(self.versions) == 1:
+            placed = placed.drop(_VERSION)
+        if self.layout.buckets > 1 if regroup is None else regroup:
             placed = placed.hint("rebalance", *partitions)
-        return placed.sortWithinPartitions(*partitions, *self.keys).write.partitionBy(*partitions)
+        return placed.sortWithinPartitions(*folders, *self.keys).write.partitionBy(*folders)
 
     def _prepare_to_write(self) -> None:
         recorded = self.path / _LAYOUT_FILE
@@ -206,19 +291,33 @@ class ParquetTable:
         recorded.write_once(json.dumps(asdict(self.layout)))
         self.recover()
 
+    def _stored_schema(self) -> StructType:
+        version = schemas.schema(**{_VERSION: schemas.INT})
+        return schemas.schema(self.schema, version, self.layout.schema)
+
     def _load(self, root: SharedPath) -> DataFrame:
-        stored_schema = schemas.schema(self.schema, self.layout.schema)
         if not root.exists():
-            return local_frame(self.spark, [], stored_schema)
-        return self.spark.read.schema(stored_schema).parquet(str(root))
+            return local_frame(self.spark, [], self._stored_schema())
+        return self.spark.read.schema(self._stored_schema()).parquet(str(root))
 
     def _scan(self) -> DataFrame:
         if self._unpublished():
-            raise RuntimeError(f"a merge into {self.path} is unfinished; call recover() first")
+            raise RuntimeError(f"a compaction of {self.path} is unfinished; call recover() first")
         return self._load(self.path)
 
+    def _current(self, chosen: Column) -> DataFrame:
+        """The ``chosen`` rows with pending merges applied. The choice may only depend on keys."""
+        rows, pending = self._scan().where(chosen), self.changes.pending()
+        if not pending:
+            return rows
+        changes = self.changes.read(self._stored_schema()).where(chosen)
+        latest = first_rows(changes, [F.desc(CHANGE_SET)], self.keys) if pending[1:] else changes
+        unchanged = rows.join(changes, self.keys, "left_anti")
+        return latest.where(~F.col(IS_DELETION)).select(*rows.columns).unionByName(unchanged)
+
     def _folders(self) -> list[str]:
-        return self.path.glob(self.layout.pattern)
+        pattern = self.layout.pattern
+        return sorted(self.changes.folders(pattern).union(self.path.glob(pattern)))
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         """The existing folders that ``rows`` belong in; without a date, those of every period."""
@@ -226,17 +325,11 @@ class ParquetTable:
         if not existing or (self.layout.buckets == 1 and "period" not in partitions):
             return existing
         touched = rows.withColumns(partitions).select(*partitions).distinct()
-        names = set(touched.agg(F.collect_list(_folder_name(list(partitions)))).first()[0])
+        names = {name for (name,) in touched.select(folder_name(list(partitions))).collect()}
         return [name for name in existing if {name, name.rpartition("/")[2]} & names]
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
-        partitions = self.layout.schema.names
-        return self._scan().where(_folder_name(partitions).isin(folders)).drop(*partitions)
-
-
-def _folder_name(partitions: Sequence[str]) -> Column:
-    values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in partitions)
-    return F.format_string("/".join(f"{name}=%s" for name in partitions), *values)
+        return self._current(folder_name(self.layout.schema.names).isin(folders))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Streaming jobs over the live trade feed, which repeats and delays trades."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from candlemill.operators.skew import hot_keys, salted_join
+from candlemill.operators.skew import lookup_join
 from candlemill.operators.trades import (
     BAR_MINUTES,
     band_breaches,
+    daily_limits,
     interval_bars,
     interval_start,
     valid_ticks,
@@ -24,6 +26,7 @@ INTERVAL_BARS = schema(
     trade_count=LONG,
 )
 INTERVAL_KEY = ("ticker", "bar_start")
+DAILY_LIMITS = schema(ticker=STRING, date=DATE, band_date=DATE, upper=DOUBLE, lower=DOUBLE)
 BREACHES = schema(
     tick_id=LONG,
     ticker=STRING,
@@ -41,7 +44,8 @@ def build_interval_bars(
     """Keep one price bar per ticker and interval in ``bars``.
 
     Each batch is archived, and the intervals it touches are computed again from the archive's
-    folders for those days. A repeated trade thus counts once however late it comes.
+    folders for them. A repeated trade thus counts once however late it comes. With hourly folders,
+    what a batch reads does not grow over the day, and it writes only the bars that it touches.
     """
 
     @scratch_scope()
@@ -50,23 +54,31 @@ def build_interval_bars(
         start = interval_start(minutes)
         touched = materialize(batch.select("ticker", start.alias("bar_start")).distinct())
         nearby = archive.read_around(batch).withColumn("bar_start", start)
-        hot = hot_keys(nearby, INTERVAL_KEY)
-        affected = salted_join(nearby, touched, INTERVAL_KEY, hot, "tick_id").drop("bar_start")
-        bars.replace(touched, interval_bars(affected, minutes))
+        key_bytes = F.octet_length("ticker") + 8
+        affected = lookup_join(nearby, touched, INTERVAL_KEY, key_bytes, "tick_id", "inner")
+        bars.upsert(interval_bars(affected.drop("bar_start"), minutes))
 
     return valid_ticks(ticks).writeStream.foreachBatch(update)
 
 
 def flag_band_breaches(
-    ticks: DataFrame, bands: DataFrame, breaches: ParquetTable
+    ticks: DataFrame, bands: DataFrame, limits: ParquetTable, breaches: ParquetTable
 ) -> DataStreamWriter:
     """Append, once each, the trades priced outside the bands of their ticker's last earlier bar.
 
-    ``bands`` is read for every batch, so it should be a stored table, such as the feature table.
+    ``bands``, such as the feature table, is read once per trading day. The bands in force on that
+    day are kept in ``limits``, a table with daily folders, for all later batches.
     """
 
     @scratch_scope()
     def flag(batch: DataFrame, _batch_id: int) -> None:
-        breaches.append_new(materialize(band_breaches(batch, bands)))
+        days = [day for (day,) in batch.select(F.to_date("traded_at")).distinct().collect()]
+        if not days:
+            return
+        limits.recover()
+        if new_days := sorted(set(days).difference(limits.periods())):
+            limits.upsert(daily_limits(bands, new_days))
+        in_force = limits.read(min(days), max(days))
+        breaches.append_new(materialize(band_breaches(batch, in_force)))
 
     return valid_ticks(ticks).writeStream.foreachBatch(flag)

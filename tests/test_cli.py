@@ -4,9 +4,11 @@ import pytest
 
 from candlemill.cli import main
 from candlemill.plans.catalog import QUERIES
-from candlemill.schemas import CORPORATE_ACTIONS
+from candlemill.runtime import local_frame
+from candlemill.schemas import CORPORATE_ACTIONS, UNADJUSTED_BARS
 from candlemill.sources.database import DatabaseTable, in_process_database
-from tests.builders import column, day, deliveries, evening, feed_of, frame
+from candlemill.sources.table import ParquetTable
+from tests.builders import column, day, deliveries, evening, feed_of, frame, tuples
 
 
 @pytest.fixture
@@ -27,7 +29,7 @@ def land(spark, tmp_path):
 
 @pytest.fixture
 def stored_closes(spark, tmp_path):
-    return lambda: column(spark.read.parquet(str(tmp_path / "features")), "close")
+    return lambda: column(ParquetTable(spark, str(tmp_path / "features")).read(), "close")
 
 
 def download(folder, ticker, *closes):
@@ -63,8 +65,67 @@ def test_the_three_steps_run_as_separate_tasks_and_can_be_retried(run, land, sto
 @pytest.mark.parametrize("command", ["refresh --state @work", "daily-per-ticker --staging @work"])
 def test_loads_with_a_mark_per_ticker(run, land, stored_closes, command):
     land(deliveries("A", [1, 2, 3]))
-    code, _ = run(f"{command} --feed @feed --listings @feed --target @features --run-day {day(2)}")
-    assert (code, stored_closes()) == (0, [1, 2])
+    line = f"{command} --feed @feed --listings @feed --target @features --run-day"
+    assert (run(f"{line} {day(2)}")[0], stored_closes()) == (0, [1, 2])
+    _, without_a_new_file = run(f"{line} {day(3)}")
+    assert (json.loads(without_a_new_file)["rows_loaded"], stored_closes()) == (1, [1, 2, 3])
+
+
+def test_a_rebuild_loses_no_ticker_that_it_was_not_asked_about(run, land, stored_closes):
+    command = "rebuild --feed @feed --target @features"
+    land(deliveries("A", [1]) + deliveries("B", [2]))
+    run(command)
+    assert stored_closes() == [1, 2]
+    land(deliveries("A", [3, 4]) + deliveries("B", [5, 6]))
+    run(f"{command} --tickers A")
+    assert stored_closes() == [3, 2]
+    run(command)
+    assert stored_closes() == [3, 4, 5, 6]
+
+
+@pytest.mark.parametrize("command", ["repair --since {}", "rebuild-splits --since {}", "upkeep"])
+def test_mending_a_table_never_makes_the_daily_job_skip_days(
+    spark, tmp_path, run, land, stored_closes, command
+):
+    daily = "daily --feed @feed --tickers A B --target @features --staging @staging --run-day"
+    land(deliveries("A", [8, 8]) + deliveries("B", [1, 2, 3, 4], fetched_at=evening(day(2))))
+    run(f"{daily} {day(2)}")
+    land(deliveries("A", [4, 4, 5, 6], fetched_at=evening(day(4))))
+    split = frame(spark, CORPORATE_ACTIONS, [(1, "A", day(3), "split", 2.0)])
+    split.write.parquet(str(tmp_path / "actions"))
+    run(f"{command.format(day(3))} --feed @feed --actions @actions --target @features")
+    assert stored_closes() == [4, 4, 1, 2]
+    run(f"{daily} {day(4)}")
+    assert stored_closes() == [4, 4, 5, 6, 1, 2, 3, 4]
+
+
+def test_traded_prices_are_adjusted_and_never_taken_for_adjusted_ones(
+    spark, tmp_path, run, stored_closes
+):
+    traded = deliveries("A", [8], adj_close=8.0) + deliveries("A", [5], first=2, adj_close=5.0)
+    local_frame(spark, traded, UNADJUSTED_BARS).write.parquet(str(tmp_path / "feed"))
+    split = frame(spark, CORPORATE_ACTIONS, [(1, "A", day(2), "split", 2.0)])
+    split.write.parquet(str(tmp_path / "actions"))
+    daily = f"daily --feed @feed --tickers A B --target @features --staging @in --run-day {day(2)}"
+    with pytest.raises(SystemExit):
+        run(daily)
+    _, output = run(f"{daily} --feed-format traded --actions @actions")
+    assert (json.loads(output)["tickers_silent"], stored_closes()) == (1, [4, 5])
+
+
+def test_a_live_table_gains_a_column_and_feeds_the_dashboard(spark, tmp_path, run, land):
+    daily = "daily --feed @feed --tickers A --target @features --staging @staging --run-day"
+    land(deliveries("A", [10] * 16))
+    run(f"{daily} {day(15)}")
+    run("add-indicator --target @features --indicator atr_14")
+    run(f"{daily} {day(16)}")
+    run("compact --target @features")
+    stored = ParquetTable(spark, str(tmp_path / "features")).read_versioned()
+    assert tuples(stored, "schema_version", "atr_14")[-2:] == [(1, None), (2, pytest.approx(2))]
+
+    run("publish --target @features --charts @charts")
+    run(f"lookup --charts @charts --chart macd --tickers A --start {day(16)} --output @found")
+    assert tuples(spark.read.parquet(str(tmp_path / "found"))) == [("A", day(16), 0, 0)]
 
 
 def test_a_table_is_rebuilt_repaired_and_restated(spark, tmp_path, run, land, stored_closes):

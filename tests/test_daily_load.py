@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from candlemill.jobs.daily import History, run_daily_load
 from candlemill.jobs.per_ticker import run_per_ticker_load
+from candlemill.jobs.ticker_log import log_run, open_ticker_log
 from candlemill.operators.bars import current_bars
 from candlemill.operators.features import build_features
 from candlemill.sources.staging import StagingArea
@@ -127,3 +128,23 @@ def test_a_restart_with_own_marks_still_holds_bad_tickers_back(spark, target, st
         run_per_ticker_load(feed, tickers, failing, staging, day(3))
     run_per_ticker_load(feed, tickers, target, staging, day(3))
     assert tuples(target.read(), "ticker", "close") == [("A", 1), ("A", 2), ("A", 3)]
+
+
+def test_each_run_logs_every_ticker_once_even_if_it_is_retried(spark, target, staging, tmp_path):
+    feed = feed_of(spark, deliveries("A", [1]) + deliveries("A", [2, 0], 3) + deliveries("B", [1]))
+    tickers, log = tickers_of(spark, "A", "B", "B"), open_ticker_log(spark, str(tmp_path / "log"))
+    never_logged = run_daily_load(feed, tickers, target, staging, day(1))
+    assert tuples(spark.read.parquet(never_logged.verdicts_path), "row_count") == [(1,), (1,)]
+    for number in (1, 2, 3, 3, 4):
+        run = run_daily_load(feed, tickers, target, staging, day(number))
+        log_run(log, run, tickers, target, staging)
+    assert tuples(log.read()) == [
+        (day(1), "A", "loaded", 1, 0, 1, day(1), 0),
+        (day(1), "B", "loaded", 1, 0, 1, day(1), 0),
+        (day(2), "A", "empty", 0, 0, 0, day(1), 0),
+        (day(2), "B", "empty", 0, 0, 0, day(1), 0),
+        (day(3), "A", "loaded", 1, 0, 1, day(3), 0),
+        (day(3), "B", "loaded", 0, 0, 0, day(1), 1),
+        (day(4), "A", "rejected", 1, 1, 0, day(3), 0),
+        (day(4), "B", "rejected", 0, 0, 0, day(1), 2),
+    ]

@@ -60,3 +60,26 @@ def test_invalid_and_empty_batches_do_not_reach_the_database(target, features):
     assert load_feature_batch(features.withColumn("close", F.col("close") - 100), target) == 0
     assert load_feature_batch(features.where("false"), target) == 0
     assert not target.exists()
+
+
+def test_the_database_works_out_each_tickers_mark(target, features):
+    assert target.ticker_marks().isEmpty()
+    target.append(features.where((F.col("ticker") == ODD_NAMES[0]) | (F.col("date") < day(9))))
+    marks = dict.fromkeys(ODD_NAMES, day(8)) | {ODD_NAMES[0]: day(25)}
+    assert dict(target.ticker_marks().collect()) == marks
+
+
+def test_the_next_load_adds_a_missing_key_and_drops_a_stale_inbox(target, features):
+    for suffix in ("", "_in_0123456789ab", "_in_use"):
+        target._create(target.name + suffix)
+    target.append(features)
+    assert sorted(target._name_suffixes()) == ["", "_IN_USE"]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        target._write(features.limit(1), target.name, "append")
+
+
+def test_the_named_driver_is_loaded(spark, target):
+    derby = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    assert not DatabaseTable(spark, target.url, derby).exists()
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException"):
+        DatabaseTable(spark, target.url, {"driver": "no.such.Driver"}).exists()

@@ -7,10 +7,19 @@ import pytest
 
 from candlemill.functions.parsing import parse_date, parse_number, parse_whole_number
 from candlemill.operators import bars
-from candlemill.operators.adjustment import adjust_by_actions
-from candlemill.operators.ingest import parse_downloads
+from candlemill.operators.adjustment import adjust_by_actions, adjust_by_provider, adjusted_feed
+from candlemill.operators.ingest import flatten_frames, parse_downloads, stack_feeds
 from candlemill.operators.revisions import bar_versions, bars_known_at
-from candlemill.schemas import CORPORATE_ACTIONS, FEED_FILES, STRING, schema
+from candlemill.operators.skew import BROADCAST_BYTES_SETTING
+from candlemill.runtime import local_frame, session_setting
+from candlemill.schemas import (
+    CORPORATE_ACTIONS,
+    FEED_FILES,
+    FEED_FRAMES,
+    STRING,
+    UNADJUSTED_BARS,
+    schema,
+)
 from candlemill.sources.feeds import read_download_folder
 from tests.builders import (
     column,
@@ -94,13 +103,60 @@ def test_the_latest_complete_delivery_is_current(spark):
     assert column(bars.priced_bars(feed), "close") == [3, 6]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [bars.TICKER_BROADCAST_BYTES, 0])
-def test_tickers_are_selected_exactly_and_once(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(bars, "TICKER_BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("broadcast_bytes", ["1000", "100", "0"], ids=["all", "distinct", "none"])
+def test_tickers_are_selected_exactly_and_once(spark, broadcast_bytes):
     feed = feed_of(spark, [delivery(ticker, day(1), 1) for ticker in ("A", "a", "A ", "B")])
-    for wanted in (["A", "A", "Z"], tickers_of(spark, "A", "A", "Z")):
-        assert column(bars.select_tickers(feed, wanted), "ticker") == ["A"]
-        assert column(bars.current_bars_of(feed.union(feed), wanted), "ticker") == ["A"]
+    with session_setting(spark, BROADCAST_BYTES_SETTING, broadcast_bytes):
+        for wanted in (["A", "A", "Z"], tickers_of(spark, "A", "A", "Z")):
+            assert column(bars.select_tickers(feed, wanted), "ticker") == ["A"]
+            assert column(bars.current_bars_of(feed.union(feed), wanted), "ticker") == ["A"]
+
+
+def test_the_providers_adjustment_scales_prices_but_not_volume(spark):
+    rows = [
+        delivery("A", day(1), 10, adj_close=5.0),
+        delivery("A", day(2), 0, adj_close=5.0),
+        delivery("A", day(3), 10, adj_close=math.nan),
+    ]
+    adjusted = adjust_by_provider(local_frame(spark, rows, UNADJUSTED_BARS))
+    assert tuples(adjusted) == [("A", day(1), 5, 5.5, 4.5, 5, 1000, 0.5)]
+
+
+def test_a_feed_gets_the_actions_between_each_download_and_the_run_day(spark):
+    rows = [
+        delivery("A", day(1), 100, adj_close=100.0),
+        delivery("A", day(2), 100, adj_close=50.0, fetched_at=evening(day(3))),
+        delivery("A", day(3), 50, adj_close=50.0),
+        delivery("A", day(5), 1, adj_close=1.0),
+    ]
+    split, dividend = (1, "A", day(3), "split", 2.0), (2, "A", day(4), "dividend", 12.5)
+    actions = frame(
+        spark, CORPORATE_ACTIONS, [split, split, dividend, (3, "A", day(5), "split", 9.0)]
+    )
+    feed = adjusted_feed(local_frame(spark, rows, UNADJUSTED_BARS), actions, as_of=day(4))
+    assert column(feed, "close") == [37.5, 37.5, 37.5]
+
+
+def test_a_two_level_header_gives_one_bar_per_ticker(spark):
+    fields = {"Open": 1.0, "HIGH": 4.0, "low": 0.5, "Close": 2.0, "Volume": 70.0, "Other": 9.0}
+    cells = [(field, "A", amount) for field, amount in fields.items()]
+    cells += [
+        ("Close", "A", 3.0), ("Close", "B", math.nan), ("Open", "B", 8.0), ("Open", None, 1.0)
+    ]
+    flat = flatten_frames(frame(spark, FEED_FRAMES, [(1, evening(day(1)), cells), (2, None, None)]))
+    assert tuples(flat) == [
+        (1, "A", day(1), 1, 4, 0.5, 3, 70, True),
+        (1, "B", day(1), 8, None, None, None, None, False),
+    ]
+
+
+def test_stacked_feeds_keep_their_duplicates(spark):
+    one = feed_of(spark, deliveries("A", [1]) * 2)
+    other = one.select(*reversed(one.columns)).limit(1)
+    stacked = stack_feeds({"one": one, "other": other})
+    assert tuples(stacked) == [
+        (name, "A", day(1), 1, 2, 0, 1, 1000) for name in ("one", "one", "other")
+    ]
 
 
 def test_actions_adjust_only_the_bars_before_their_day(spark):

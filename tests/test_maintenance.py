@@ -2,10 +2,13 @@ import pytest
 
 from candlemill.jobs import maintenance
 from candlemill.jobs.bar_store import QUARANTINE, merge_deliveries, split_feed
+from candlemill.jobs.daily import History, run_daily_load
 from candlemill.operators.bars import current_bars, tickers_in
 from candlemill.operators.features import build_features
 from candlemill.schemas import DAILY_BARS
-from candlemill.sources.table import Layout, ParquetTable
+from candlemill.sources.layout import Layout
+from candlemill.sources.staging import StagingArea
+from candlemill.sources.table import ParquetTable
 from tests.builders import (
     column,
     day,
@@ -15,8 +18,10 @@ from tests.builders import (
     feed_of,
     random_walk,
     tickers_of,
+    tuples,
 )
 from tests.compare import assert_same_rows
+from tests.traffic import row_traffic
 
 LATER = evening(day(99))
 
@@ -82,3 +87,38 @@ def test_rebuilding_tickers_ignores_corrections_of_the_others(spark, table):
     for _ in range(2):
         maintenance.rebuild_tickers(table, feed, tickers_of(spark, "SPLIT"))
         assert column(table.read(), "close") == [3, 5, 5, 6]
+
+
+def test_rebuilding_one_ticker_in_a_hundred_writes_only_its_rows(spark, table):
+    feed = feed_of(spark, [row for n in range(100) for row in deliveries(f"T{n}", [1] * 40)])
+    maintenance.rebuild_features(table, feed)
+    with row_traffic(spark) as rows:
+        maintenance.rebuild_tickers(table, feed, tickers_of(spark, "T7"))
+    assert 40 <= rows.written <= 41
+
+
+def test_upkeep_mends_history_up_to_the_mark_and_leaves_other_tickers_alone(spark, table, tmp_path):
+    staging, short = StagingArea(spark, str(tmp_path / "_staging")), History(lookback_days=1)
+    early = deliveries("DRIFTED", [1, 5, 2, 4, 3]) + deliveries("FIXED", [7] * 5)
+    for run_day in (day(3), day(4)):
+        run_daily_load(feed_of(spark, early), ["DRIFTED", "FIXED"], table, staging, run_day, short)
+    feed = feed_of(
+        spark, early + deliveries("FIXED", [8], first=3) + deliveries("LATE", [1] * 2, 4)
+    )
+
+    def upkeep(tickers=None):
+        return tuples(maintenance.run_upkeep(table, feed, tickers), "ticker", "date", "action")
+
+    assert upkeep(["FIXED"]) == [("FIXED", day(3), "update"), ("FIXED", day(4), "update")]
+    assert upkeep() == [("DRIFTED", day(4), "update"), ("LATE", day(4), "insert")]
+    assert upkeep() == []
+    plain = spark.read.parquet(str(tmp_path)).drop("period", "bucket")
+    assert_same_rows(plain, build_features(current_bars(feed.where(feed.date <= day(4)))))
+
+
+def test_upkeep_removes_no_key_and_fills_no_empty_table(spark, table):
+    feed = feed_of(spark, deliveries("A", [1, 2]))
+    assert maintenance.run_upkeep(table, feed).isEmpty() and table.read().isEmpty()
+    maintenance.rebuild_features(table, feed)
+    maintenance.run_upkeep(table, feed_of(spark, []))
+    assert column(table.read(), "close") == [1, 2]

@@ -63,6 +63,11 @@ def test_a_short_ticker_list_is_applied_before_any_shuffle(spark, data_dir, plan
     assert operators.index("BroadcastHashJoin") < operators.index("Exchange")
 
 
+def test_the_universe_is_selected_before_the_feeds_first_shuffle(spark, data_dir, plan_of):
+    operators = steps(plan_of(QUERIES["select_universe"](spark, data_dir)))
+    assert not {"Sort", "Exchange"} & set(operators[: operators.index("BroadcastHashJoin")])
+
+
 def test_features_take_two_shuffles_and_no_python(spark, data_dir, plan_of):
     operators = steps(plan_of(build_features(read_bars(spark, data_dir))))
     assert operators.count("Exchange") == 2

@@ -7,13 +7,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from candlemill import runtime
+from candlemill.operators.components import component_roots
 from candlemill.operators.features import build_features
 from candlemill.schemas import BARS, FEATURES
+from candlemill.sources import table as tables
+from candlemill.sources.layout import Layout
 from candlemill.sources.staging import StagingArea
-from candlemill.sources.table import Layout, ParquetTable
-from candlemill.sources.versioned import IncompatibleSchema, VersionedTable
+from candlemill.sources.table import IncompatibleSchema, ParquetTable
 from tests.awkward_market import ODD_NAMES
 from tests.builders import bars_of, day, delivery, feed_of, random_walk, tickers_of, tuples
+from tests.traffic import row_traffic
 
 OLD, NEW = date(2023, 6, 1), date(2024, 6, 1)
 LAYOUTS = [Layout(), Layout("month", buckets=4), Layout(None, buckets=4)]
@@ -73,13 +76,66 @@ def test_upsert_uses_the_layout_that_the_table_was_created_with(spark, table, tm
     reopened = ParquetTable(spark, str(tmp_path), BARS, layout=Layout("day", buckets=7))
     reopened.upsert(rows_of(spark, ("A", NEW, 9), ("C", OLD, 4)))
     assert closes_in(table) == [("A", OLD, 1), ("A", NEW, 9), ("B", NEW, 3), ("C", OLD, 4)]
-    assert spark.read.parquet(str(tmp_path)).count() == 4
+    table.compact()
+    assert tuples(spark.read.parquet(str(tmp_path)), "ticker", "date", "close") == closes_in(table)
 
 
 def test_replace_can_leave_a_folder_without_rows(spark, table):
     table.replace(tickers_of(spark, "A", "B"), rows_of(spark, ("B", OLD, 7)))
-    assert closes_in(table) == [("B", OLD, 7)]
-    assert table.latest_date() == OLD
+    for _ in range(2):
+        assert closes_in(table) == [("B", OLD, 7)]
+        assert table.latest_date() == OLD
+        table.compact()
+
+
+def test_the_last_of_several_merges_wins_and_a_deleted_key_can_come_back(spark, table):
+    table.upsert(rows_of(spark, ("A", NEW, 5), ("B", NEW, 5)))
+    table.replace(tickers_of(spark, "A"), rows_of(spark, ("A", NEW, 6)))
+    table.append(rows_of(spark, ("A", OLD, 7)))
+    assert closes_in(table) == [("A", OLD, 7), ("A", NEW, 6), ("B", NEW, 5)]
+    assert tuples(table.read(since=NEW, tickers=["A"]), "close") == [(6,)]
+    assert tuples(table.read(until=OLD), "close") == [(7,)]
+
+
+def test_a_failed_merge_changes_nothing(table):
+    before = closes_in(table)
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        table.upsert(table.read().withColumn("close", 1 / (F.col("close") - 3)))
+    assert closes_in(table) == before
+
+
+def test_compaction_leaves_one_file_per_folder_and_then_has_nothing_to_do(spark, table, tmp_path):
+    table.append(rows_of(spark, ("A", day(400), 4)))
+    table.append(rows_of(spark, ("A", day(401), 5)))
+    table.upsert(rows_of(spark, ("B", NEW, 9)))
+    before = closes_in(table)
+    assert table.compact() and not table.compact()
+    assert closes_in(table) == before
+    assert len(data_files(tmp_path)) == len({path.parent for path in data_files(tmp_path)})
+
+
+def test_merges_do_not_pile_up_without_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 3)
+    for close in range(4):
+        table = ParquetTable(spark, str(tmp_path), BARS)
+        table.upsert(rows_of(spark, ("A", NEW, close)))
+    assert (len(table.changes.pending()), len(table.changes.obsolete())) == (1, 2)
+    assert closes_in(table) == [("A", NEW, 3)]
+
+
+def test_ticker_marks_follow_every_write_and_read_only_new_files(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), BARS)
+    assert table.ticker_marks().isEmpty()
+    table.append(bars_of(spark, A=[1] * 500, B=[1] * 400))
+    assert tuples(table.ticker_marks()) == [("A", day(500)), ("B", day(400))]
+    table.upsert(rows_of(spark, ("B", day(401), 1)))
+    with row_traffic(spark) as rows:
+        assert tuples(table.ticker_marks()) == [("A", day(500)), ("B", day(401))]
+    assert 0 < rows.read < 10
+    table.replace(tickers_of(spark, "A"), rows_of(spark, ("A", day(7), 1)))
+    assert tuples(table.ticker_marks()) == [("A", day(7)), ("B", day(401))]
+    table.overwrite(rows_of(spark, ("C", OLD, 1)))
+    assert tuples(table.ticker_marks()) == [("C", OLD)]
 
 
 def test_overwrite_replaces_all_rows_but_no_other_file(spark, table, tmp_path):
@@ -102,7 +158,9 @@ def test_a_merge_rewrites_only_the_folder_that_it_touches(spark, tmp_path):
     before = data_files(tmp_path)
     table.upsert(rows_of(spark, ("A", NEW, 2)))
     assert len({path.parent for path in before}) > 4
-    assert len({path.parent for path in before ^ data_files(tmp_path)}) == 1
+    for _ in range(2):
+        assert len({path.parent for path in before ^ data_files(tmp_path)}) == 1
+        table.compact()
 
 
 def test_a_merge_that_dies_while_swapping_folders_is_completed(spark, table, monkeypatch):
@@ -115,6 +173,7 @@ def test_a_merge_that_dies_while_swapping_folders_is_completed(spark, table, mon
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(table, "_swap_in", lose_the_old_folders)
         table.upsert(update)
+        table.compact()
     with pytest.raises(RuntimeError, match="unfinished"):
         table.read()
     table.recover()
@@ -141,25 +200,43 @@ def test_a_csv_batch_is_plain_csv_and_replaces_that_days_earlier_one(spark, tmp_
 
 
 def test_a_new_column_starts_a_version_without_rewriting_rows(spark, tmp_path):
-    table, bars = VersionedTable(spark, str(tmp_path)), bars_of(spark, A=[1])
-    assert table.append(bars) == 1
+    table, bars = ParquetTable(spark, str(tmp_path), BARS), bars_of(spark, A=[1])
+    table.append(bars)
     first_files = data_files(tmp_path)
     wider = bars.withColumns({"date": F.lit(day(2)), "extra": F.lit(7.0)})
-    assert [table.append(wider), table.append(wider.select(*reversed(wider.columns)))] == [2, 2]
+    reordered = wider.select(*reversed(wider.columns))
+    assert [table.extend(batch.schema) for batch in (bars, wider, reordered)] == [1, 2, 2]
+    assert [table.append_new(reordered), table.append_new(wider)] == [1, 0]
     assert first_files < data_files(tmp_path)
-    assert [version.names for version in table.versions()] == [bars.columns, wider.columns]
-    assert tuples(table.read(), "schema_version", "extra") == [(1, None), (2, 7), (2, 7)]
+
+    reopened = ParquetTable(spark, str(tmp_path), BARS)
+    assert [version.names for version in reopened.versions] == [bars.columns, wider.columns]
+    for _ in range(2):
+        assert tuples(reopened.read_versioned(), "schema_version", "extra") == [(1, None), (2, 7)]
+        reopened.compact()
 
 
 def test_a_batch_may_not_drop_or_retype_a_column(spark, tmp_path):
-    table, bars = VersionedTable(spark, str(tmp_path)), bars_of(spark, A=[1])
+    table, bars = ParquetTable(spark, str(tmp_path), BARS), bars_of(spark, A=[1])
     table.append(bars)
     for batch in (bars.drop("volume"), bars.withColumn("volume", F.lit(1.0))):
         with pytest.raises(IncompatibleSchema, match="volume"):
             table.append(batch)
+        with pytest.raises(IncompatibleSchema, match="volume"):
+            table.extend(batch.schema)
     assert table.read().count() == 1
 
 
+def test_only_the_result_of_an_iteration_keeps_its_scratch_table(spark):
+    root = Path(runtime.scratch_folder(spark, "test").removeprefix("file:")).parent
+    before = set(root.iterdir())
+    roots = component_roots(spark.range(9).selectExpr("id", "id + 1 AS next"), "id", "next")
+    assert len(set(root.iterdir()) - before) == 1
+    doubled = runtime.materialize_result(lambda: runtime.materialize(roots.union(roots)))
+    runtime.release(roots)
+    assert (len(set(root.iterdir()) - before), doubled.count()) == (1, 18)
+
+
 def test_scratch_tables_are_in_the_shared_folder_and_end_with_their_scope(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     outside = runtime.materialize(spark.range(3))

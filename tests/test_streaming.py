@@ -4,13 +4,19 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from candlemill.operators.features import latest_features, with_bands
+from candlemill.analytics.watchlists import signal_alerts
+from candlemill.jobs.per_ticker import refresh_from_archive
+from candlemill.operators.bars import current_bars
+from candlemill.operators.features import latest_features, with_bands, with_signals
+from candlemill.runtime import materialize, release
 from candlemill.schemas import DAILY_BARS, DOWNLOADED_BARS, TRADE_TICKS, WATCHLISTS
 from candlemill.sources.feeds import read_download_folder
+from candlemill.sources.layout import Layout
 from candlemill.sources.staging import StagingArea
-from candlemill.sources.table import Layout, ParquetTable
+from candlemill.sources.table import ParquetTable
 from candlemill.streaming import bars, ticks
 from candlemill.streaming.landing import Replay, drain, read_landing
+from candlemill.streaming.ticker_state import TickerState
 from tests.builders import (
     bars_of,
     column,
@@ -19,10 +25,12 @@ from tests.builders import (
     evening,
     feed_of,
     frame,
+    random_walk,
     tickers_of,
     tuples,
 )
 from tests.compare import assert_same_rows
+from tests.traffic import row_traffic
 
 BY_TICKER = Layout(period=None, buckets=2)
 OPENING = datetime(2024, 2, 1, 14, 30)
@@ -38,6 +46,11 @@ def table(spark, tmp_path):
     return lambda name, *args, **kwargs: ParquetTable(spark, str(tmp_path / name), *args, **kwargs)
 
 
+@pytest.fixture
+def state(spark, tmp_path):
+    return TickerState.at(spark, str(tmp_path / "state"), buckets=2)
+
+
 @pytest.fixture
 def deliver_and_crash(replay, monkeypatch):
     """Delivers a wave, but dies after ``method`` has written and before the batch is committed."""
@@ -45,8 +58,8 @@ def deliver_and_crash(replay, monkeypatch):
     def deliver(wave, job, output, method):
         write = getattr(output, method)
 
-        def write_and_die(*args):
-            write(*args)
+        def write_and_die(*args, **options):
+            write(*args, **options)
             raise ConnectionError("stopped")
 
         with monkeypatch.context() as patch:
@@ -65,41 +78,105 @@ def trades(spark, *rows):
 def test_a_late_correction_feeds_new_rows_but_changes_no_stored_one(
     spark, tmp_path, replay, table, deliver_and_crash
 ):
-    target = table("features")
-    job = partial(
-        bars.refresh_features,
-        tickers=tickers_of(spark, "A"),
-        archive=table("archive", DAILY_BARS),
-        target=target,
-        staging=StagingArea(spark, str(tmp_path / "staging"), "parquet"),
-    )
-    first = feed_of(spark, deliveries("A", [10] * 20))
-    deliver_and_crash(first, partial(job, run_day=day(20)), target, "append")
+    target, archive = table("features"), table("archive", DAILY_BARS)
+    staging = StagingArea(spark, str(tmp_path / "staging"), "parquet")
+    job = partial(bars.archive_deliveries, archive=archive)
+    deliver_and_crash(feed_of(spark, deliveries("A", [10] * 20)), job, archive, "append")
+    refresh_from_archive(archive, tickers_of(spark, "A"), target, staging, day(20))
     second = feed_of(spark, deliveries("A", [30], first=5) + deliveries("A", [10], first=21))
-    replay.deliver(second, partial(job, run_day=day(21)))
+    replay.deliver(second, job)
+    refresh_from_archive(archive, tickers_of(spark, "A"), target, staging, day(21))
 
     assert column(target.read(), "close") == [10] * 21
     assert column(target.read(), "sma_20")[-2:] == [10, 11]
 
 
+def test_a_refresh_reads_only_the_lookback_and_an_idle_one_stages_nothing(spark, tmp_path, table):
+    target, archive = table("features"), table("archive", DAILY_BARS)
+    staging = StagingArea(spark, str(tmp_path / "staging"), "parquet")
+    tickers = tickers_of(spark, "A", "DELISTED", "NEVER_DELIVERED")
+    refresh = partial(refresh_from_archive, archive, tickers, target, staging)
+    archive.append(feed_of(spark, deliveries("A", [1] * 3000) + deliveries("DELISTED", [1] * 9)))
+    archive.append(feed_of(spark, deliveries("A", [1], first=3005)))
+    assert [refresh(day(n)).rows_loaded for n in (700, 2999, 2999)] == [709, 2299, 0]
+
+    # Deliberately corrupted, for the test: folders that are pruned are never opened.
+    for old in tmp_path.glob("*/period=2024-01-01/*/*.parquet"):
+        old.write_text("not a Parquet file")
+    with row_traffic(spark) as rows:
+        assert refresh(day(3000)).rows_loaded == 1
+    assert rows.read < 800
+    assert refresh(day(3001)).verdicts_path is None and staging.find(day(3001)) is None
+
+
 def test_latest_features_follow_late_bars_but_not_outdated_ones(
-    spark, replay, table, deliver_and_crash
+    spark, replay, table, state, deliver_and_crash
 ):
     latest = table("latest", bars.LATEST_FEATURES, ["ticker"], BY_TICKER)
-    archive = table("archive", DAILY_BARS, layout=BY_TICKER)
-    job = partial(bars.track_latest_features, archive=archive, latest=latest)
+    job = partial(bars.track_latest_features, state=state, latest=latest)
     newer = deliveries("A", [2, 3], first=2, fetched_at=evening(day(9))) + deliveries("B", [7])
-    deliver_and_crash(feed_of(spark, newer), job, archive, "append")
+    deliver_and_crash(feed_of(spark, newer), job, state.states, "upsert")
     replay.deliver(feed_of(spark, deliveries("A", [1, 99])), job)
     assert_same_rows(latest.read(), latest_features(bars_of(spark, A=[1, 2, 3], B=[7])))
 
 
-def test_a_correction_withdraws_its_alerts(spark, replay, table, deliver_and_crash):
+def test_the_state_gives_a_rebuilds_values_whichever_bar_is_corrected(
+    spark, replay, table, state, deliver_and_crash
+):
+    latest = table("latest", bars.LATEST_FEATURES, ["ticker"], BY_TICKER)
+    job = partial(bars.track_latest_features, state=state, latest=latest)
+    changed_bars = {"OLD": 3, "SETTLED": 280, "RECENT": 281, "LAST": 300, "NEXT": 301}
+    history = [
+        row for name, n in changed_bars.items() for row in deliveries(name, random_walk(300, n))
+    ]
+    changes = [row for name, n in changed_bars.items() for row in deliveries(name, [5e4], first=n)]
+    more = [row for name in changed_bars for row in deliveries(name, [90, 91], first=302)]
+    replay.deliver(feed_of(spark, history), job)
+    deliver_and_crash(feed_of(spark, changes), job, state.states, "upsert")
+    replay.deliver(feed_of(spark, more), job)
+    everything = current_bars(feed_of(spark, history + changes + more))
+    assert_same_rows(latest.read(), latest_features(everything))
+
+
+def test_a_days_batch_reads_no_more_as_history_grows(spark, tmp_path):
+    rows_read = []
+    for first in (1701, 1):
+        state = TickerState.at(spark, str(tmp_path / str(first)))
+        state.advance(feed_of(spark, deliveries("A", [1] * (2001 - first), first)), lambda _: None)
+        new_and_repeated = deliveries("A", [2], first=2001) + deliveries("A", [1], first=1750)
+        with row_traffic(spark) as rows:
+            state.advance(feed_of(spark, new_and_repeated), lambda changed: changed.collect())
+        rows_read.append(rows.read)
+    assert rows_read[0] == rows_read[1] < 700
+
+
+def test_a_crossing_on_a_batch_boundary_alerts_and_nothing_else_is_written(
+    spark, replay, table, state
+):
+    alerts = table("alerts", bars.ALERTS, bars.ALERT_KEY, Layout("month"))
+    lists, closes = frame(spark, WATCHLISTS, [(1, "A", 1)]), [10] * 210 + [9] + [10] * 40 + [20]
+    job = partial(bars.alert_watchlists, watchlists=lists, state=state, alerts=alerts)
+    replay.deliver(feed_of(spark, deliveries("A", closes[:-1])), job)
+    files, other_volume = alerts.files(), deliveries("A", [10], volume=5)
+    replay.deliver(feed_of(spark, deliveries("A", [20], first=252) + other_volume), job)
+    assert tuples(alerts.written_since(files)) == [(1, "A", day(252), "golden", 20)]
+    assert_same_rows(alerts.read(), signal_alerts(lists, with_signals(bars_of(spark, A=closes))))
+
+
+def test_a_crossing_on_the_first_correctable_bar_comes_from_the_state_alone(spark, state):
+    flags = []
+    state.advance(feed_of(spark, deliveries("A", [10] * 300)), lambda _: None)
+    correction = feed_of(spark, deliveries("A", [11], first=281))
+    state.advance(correction, lambda changed: flags.extend(column(changed, "golden_cross")))
+    assert flags == [True] + [False] * 19
+
+
+def test_a_correction_withdraws_its_alerts(spark, replay, table, state, deliver_and_crash):
     alerts = table("alerts", bars.ALERTS, bars.ALERT_KEY, BY_TICKER)
     job = partial(
         bars.alert_watchlists,
         watchlists=frame(spark, WATCHLISTS, [(1, " a", 1), (1, "A", 2), (2, "A", 3), (2, "b", 4)]),
-        archive=table("archive", DAILY_BARS, layout=BY_TICKER),
+        state=state,
         alerts=alerts,
     )
     crossing = [10] * 200 + [11]
@@ -142,9 +219,9 @@ def test_fault_counts_add_up_over_batches_and_restarts(spark, tmp_path):
 def test_late_trades_amend_their_bar_and_repeats_do_not(spark, replay, table, deliver_and_crash):
     by_day = Layout("day", "bar_start", buckets=2)
     intervals = table("bars", ticks.INTERVAL_BARS, ticks.INTERVAL_KEY, by_day)
-    archive = table("archive", TRADE_TICKS, ["tick_id"], Layout("day", "traded_at", 2))
+    archive = table("archive", TRADE_TICKS, ["tick_id"], Layout("hour", "traded_at", 2))
     job = partial(ticks.build_interval_bars, archive=archive, bars=intervals)
-    deliver_and_crash(trades(spark, (1, 299, 12), (2, 300, 20)), job, intervals, "replace")
+    deliver_and_crash(trades(spark, (1, 299, 12), (2, 300, 20)), job, intervals, "upsert")
     replay.deliver(trades(spark, (1, 299, 12), (3, 0, 10)), job)
     assert tuples(intervals.read(), "bar_start", "open", "close", "volume", "vwap") == [
         (OPENING, 10, 12, 20, 11),
@@ -152,12 +229,29 @@ def test_late_trades_amend_their_bar_and_repeats_do_not(spark, replay, table, de
     ]
 
 
+def test_a_batch_of_trades_costs_only_the_hour_that_it_touches(spark, replay, table):
+    intervals = table("bars", ticks.INTERVAL_BARS, ticks.INTERVAL_KEY, Layout("day", "bar_start"))
+    archive = table("archive", TRADE_TICKS, ["tick_id"], Layout("hour", "traded_at"))
+    job = partial(ticks.build_interval_bars, archive=archive, bars=intervals)
+    replay.deliver(trades(spark, *[(n, 10 * n, 5) for n in range(1500)]), job)
+    with row_traffic(spark) as rows:
+        replay.deliver(trades(spark, (2000, 20_000, 6)), job)
+    assert rows.read < 20 and rows.written < 10
+
+
 def test_each_breach_is_appended_once(spark, replay, table, deliver_and_crash):
     breaches = table("breaches", ticks.BREACHES, ["tick_id"], Layout("day", "traded_at", 2))
-    flat_until_the_trading_day = with_bands(bars_of(spark, A=[10] * 31 + [500]))
-    job = partial(ticks.flag_band_breaches, bands=flat_until_the_trading_day, breaches=breaches)
+    flat_until_the_trading_day = materialize(with_bands(bars_of(spark, A=[10] * 31 + [500])))
+    job = partial(
+        ticks.flag_band_breaches,
+        bands=flat_until_the_trading_day,
+        limits=table("limits", ticks.DAILY_LIMITS, layout=Layout("day")),
+        breaches=breaches,
+    )
     first = trades(spark, (1, 0, 11), (1, 0, 11), (2, 1, 10))
     deliver_and_crash(first, job, breaches, "append_new")
+    # The day's bands are known by now, so later batches must not read the history again.
+    release(flat_until_the_trading_day)
     replay.deliver(trades(spark, (1, 0, 11), (3, 2, 9)), job)
     assert tuples(breaches.read(), "tick_id", "side", "band", "band_date") == [
         (1, "above", 10, day(31)),
