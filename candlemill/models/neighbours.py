@@ -1,13 +1,18 @@
 """Each ticker's most similar tickers in the whole market, without comparing all pairs.
 
 This is an inverted-file search. Tickers are filed under the nearest of some centres, big cells are
-cut into shards, and a ticker is compared only with the shards whose centres are nearest to it. How
-many shards that takes depends on the data, so it is measured on a sample with known neighbours.
+cut into parts, and a ticker is compared only with the parts whose centres are nearest to it. How
+far to look depends on the data, so it is measured on a sample with known neighbours. A ticker deep
+inside a cell then looks at few parts, and one between cells at more.
+
+Small parts share a shard, and a ticker travels to each of its shards once, at one byte per day.
+Only the few candidates that this finds are scored with the exact vectors.
 """
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,49 +27,61 @@ from candlemill.runtime import materialize
 SHARD_TICKERS = 2048
 _REFINEMENTS = 2
 _CALIBRATION_TICKERS = 256
+_PAIRS_PER_ASKING_TICKER = 5
+
+
+class _Reach(NamedTuple):
+    """A search ends after so many ``parts``, or at a centre over ``margin`` behind the nearest."""
+
+    parts: int
+    margin: float
 
 
 class _Index:
-    """Cells around ``centres``, each cut into shards. Shards are numbered across all cells.
+    """Cells around ``centres``, each cut into parts. Parts are numbered across all cells.
 
-    A search goes through the cells from the nearest centre on, and through each cell's shards.
+    A search goes through the cells from the nearest centre on, and through each cell's parts.
     """
 
     def __init__(self, centres: np.ndarray, sizes: np.ndarray, shard_tickers: int):
         self.centres = centres
-        self.shards = np.ceil(sizes / shard_tickers).astype(np.int64)
-        self.first_shard = self.shards.cumsum() - self.shards
-        self.shard_size = sizes // self.shards
+        self.parts = np.ceil(sizes / shard_tickers).astype(np.int64)
+        self.first_part = self.parts.cumsum() - self.parts
+        self.part_size = sizes // self.parts
+        self.shard_of = (np.repeat(self.part_size, self.parts).cumsum() - 1) // shard_tickers
 
     def locate(self, tickers: pa.Array, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cell and the shard that each ticker is filed in."""
+        """The cell and the part that each ticker is filed in."""
         cell = _closeness(matrix, self.centres).argmax(axis=1)
         hashes = np.array([zlib.crc32(ticker.encode()) for ticker in tickers.to_pylist()])
-        return cell, self.first_shard[cell] + hashes % self.shards[cell]
+        return cell, self.first_part[cell] + hashes % self.parts[cell]
 
-    def probes(self, matrix: np.ndarray, count: int, min_tickers: int) -> list[list[int]]:
-        """Each vector's first ``count`` shards, or more until they hold ``min_tickers``."""
+    def probes(self, matrix: np.ndarray, reach: _Reach, min_tickers: int) -> list[list[int]]:
+        """The shards of each vector's parts within ``reach``, or of more, up to ``min_tickers``."""
 
-        def first_shards(cells: np.ndarray) -> Iterator[int]:
+        def parts_in_reach(margins: np.ndarray) -> Iterator[int]:
             searched = tickers = 0
-            for cell in cells:
-                for offset in range(self.shards[cell]):
-                    yield self.first_shard[cell] + offset
-                    searched, tickers = searched + 1, tickers + self.shard_size[cell]
-                    if searched >= count and tickers >= min_tickers:
+            for cell in np.argsort(margins, kind="stable"):
+                for offset in range(self.parts[cell]):
+                    is_beyond = searched >= reach.parts or margins[cell] > reach.margin
+                    if is_beyond and tickers >= min_tickers:
                         return
+                    yield self.first_part[cell] + offset
+                    searched, tickers = searched + 1, tickers + self.part_size[cell]
 
-        return [list(first_shards(cells)) for cells in self._cell_order(matrix)]
+        searches = map(parts_in_reach, self.margins(matrix))
+        return [sorted({self.shard_of[part] for part in parts}) for parts in searches]
 
-    def probes_until(self, matrix: np.ndarray, cell: np.ndarray, shard: np.ndarray) -> np.ndarray:
-        """How many shards each vector (row) searches until it has seen each shard (column)."""
-        order = self._cell_order(matrix)
-        searched_before = self.shards[order].cumsum(axis=1) - self.shards[order]
+    def parts_until(self, matrix: np.ndarray, cell: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """How many parts each vector (row) searches until it has seen each part (column)."""
+        order = np.argsort(self.margins(matrix), axis=1, kind="stable")
+        searched_before = self.parts[order].cumsum(axis=1) - self.parts[order]
         by_cell = np.take_along_axis(searched_before, order.argsort(axis=1), axis=1)
-        return by_cell[:, cell] + shard - self.first_shard[cell] + 1
+        return by_cell[:, cell] + part - self.first_part[cell] + 1
 
-    def _cell_order(self, matrix: np.ndarray) -> np.ndarray:
-        return np.argsort(-_closeness(matrix, self.centres), axis=1, kind="stable")
+    def margins(self, matrix: np.ndarray) -> np.ndarray:
+        closeness = _closeness(matrix, self.centres)
+        return closeness.max(axis=1, keepdims=True) - closeness
 
 
 def similar_tickers(
@@ -80,41 +97,80 @@ def similar_tickers(
         columns = "ticker string, place int, neighbour string, similarity double"
         return bars.sparkSession.createDataFrame([], columns)
     index = _build_index(vectors, shard_tickers)
-    probe_count = _probes_for_recall(vectors, index, neighbours, recall)
+    reach = _reach_for_recall(vectors, index, neighbours, recall)
 
     def place(tickers: pa.Array, matrix: np.ndarray) -> dict:
-        _, home = index.locate(tickers, matrix)
-        probes = index.probes(matrix, probe_count, neighbours + 1)
-        return {"ticker": tickers, "vector": to_lists(matrix), "home": home, "probes": probes}
-
-    def search(asking: pa.Table, filed: pa.Table) -> pa.Table:
-        similarity = np.zeros((len(asking), len(filed)))
-        if similarity.size:
-            similarity = from_lists(asking["vector"]) @ from_lists(filed["vector"]).T
+        codes = np.rint(127 * matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.int8)
+        return {
+            "ticker": tickers,
+            "vector": to_lists(matrix),
+            "code": [code.tobytes() for code in codes],
+            "home": index.shard_of[index.locate(tickers, matrix)[1]],
+            "probes": index.probes(matrix, reach, neighbours + 1),
+        }
+
+    columns = "ticker string, vector array<double>, code binary, home long, probes array<long>"
+    placed = materialize(vectors.map(place, columns), superseding=[vectors.histories])
+    closest_first = F.desc("similarity"), F.col("neighbour")
+    candidates = _leaders(_rough_matches(placed, neighbours), neighbours, *closest_first)
+    best = _leaders(_rescored(placed, materialize(candidates)), neighbours, *closest_first)
+    return best.select("ticker", "place", "neighbour", "similarity")
+
+
+def _rough_matches(placed: DataFrame, neighbours: int) -> DataFrame:
+    """Each ticker's best matches in every shard that it probes, judged by the compact codes."""
+
+    def decoded(rows: pa.Table) -> np.ndarray:
+        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.int8).reshape(len(rows), -1)
+        codes = codes.astype(np.float32)
+        return codes / np.linalg.norm(codes, axis=1, keepdims=True)
+
+    def search(asking: pa.Table, filed: pa.Table) -> tuple[np.ndarray, ...]:
+        similarity = decoded(asking) @ decoded(filed).T
         rows, columns = _best_cells(similarity, asking["ticker"], filed["ticker"], neighbours)
+        return rows, columns, similarity[rows, columns]
+
+    asking = placed.select("ticker", "code", F.explode("probes").alias("shard"))
+    return _by_shard(asking, placed, "code", search)
+
+
+def _rescored(placed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Exact similarities. A ticker's vector goes once to each shard that has candidates of it."""
+
+    def score(asking: pa.Table, filed: pa.Table) -> tuple[np.ndarray, ...]:
+        rows = pc.list_parent_indices(asking["wanted"]).to_numpy()
+        columns = pc.index_in(pc.list_flatten(asking["wanted"]), filed["ticker"]).to_numpy()
+        pairs = from_lists(asking["vector"])[rows], from_lists(filed["vector"])[columns]
+        return rows, columns, np.einsum("ij,ij->i", *pairs)
+
+    wanted = candidates.groupBy("ticker", "shard").agg(F.collect_list("neighbour").alias("wanted"))
+    asking = wanted.join(placed.select("ticker", "vector"), "ticker")
+    return _by_shard(asking, placed, "vector", score)
+
+
+def _by_shard(asking: DataFrame, placed: DataFrame, form: str, match: Callable) -> DataFrame:
+    """The scored pairs that ``match`` makes of each shard's asking and filed tickers."""
+
+    def pairs(asking: pa.Table, filed: pa.Table) -> pa.Table:
+        rows, columns, similarity = match(asking, filed) if len(asking) else np.empty((3, 0), int)
         return pa.table(
             {
                 "ticker": asking["ticker"].take(rows),
+                "shard": asking["shard"].take(rows),
                 "neighbour": filed["ticker"].take(columns),
-                "similarity": similarity[rows, columns],
+                "similarity": similarity.astype(float),
             }
         )
 
-    placed = materialize(
-        vectors.map(place, "ticker string, vector array<double>, home long, probes array<long>")
-    )
-    asking = placed.select("ticker", "vector", F.explode("probes").alias("shard"))
     # Spark can cogroup a frame with itself only if the two sides have columns of their own.
-    filed = placed.selectExpr("ticker AS ticker", "vector AS vector", "home AS shard")
-    popular = hot_keys(asking, ["shard"], fan_out=neighbours)
+    filed = placed.selectExpr("ticker AS ticker", f"{form} AS {form}", "home AS shard")
+    popular = hot_keys(asking, ["shard"], fan_out=_PAIRS_PER_ASKING_TICKER)
     asking, filed = salted(asking, filed, ["shard"], popular, "ticker")
-    candidates = (
+    return (
         asking.groupBy("shard", "_salt")
         .cogroup(filed.groupBy("shard", "_salt"))
-        .applyInArrow(search, "ticker string, neighbour string, similarity double")
+        .applyInArrow(pairs, "ticker string, shard long, neighbour string, similarity double")
     )
-    best = _leaders(candidates, neighbours, F.desc("similarity"), F.col("neighbour"))
-    return best.select("ticker", "place", "neighbour", "similarity")
 
 
 def _build_index(vectors: ReturnVectors, shard_tickers: int) -> _Index:
@@ -139,26 +195,29 @@ def _cell_totals(vectors: ReturnVectors, centres: np.ndarray) -> tuple[np.ndarra
     return np.rint(totals[:, 0]).astype(np.int64), totals[:, 1:]
 
 
-def _probes_for_recall(
+def _reach_for_recall(
     vectors: ReturnVectors, index: _Index, neighbours: int, recall: float
-) -> int:
-    """How many shards a sample of tickers must search to meet ``recall`` of its true neighbours."""
+) -> _Reach:
+    """How far a sample of tickers must look to meet ``recall`` of its true neighbours."""
     sample, sample_matrix = vectors.draw(_CALIBRATION_TICKERS, seed=2)
 
     def true_neighbours(tickers: pa.Array, matrix: np.ndarray) -> dict:
-        probes = index.probes_until(sample_matrix, *index.locate(tickers, matrix))
+        cell, part = index.locate(tickers, matrix)
+        parts = index.parts_until(sample_matrix, cell, part)
         # Equally similar tickers are equally good, so prefer the one that is met first.
-        merit = _closeness(sample_matrix, matrix) - 1e-10 * probes / index.shards.sum()
+        merit = _closeness(sample_matrix, matrix) - 1e-10 * parts / index.parts.sum()
         rows, columns = _best_cells(merit, sample, tickers, neighbours)
         return {
             "ticker": sample.take(rows),
             "merit": merit[rows, columns],
-            "probes": probes[rows, columns],
+            "parts": parts[rows, columns],
+            "margin": index.margins(sample_matrix)[rows, cell[columns]],
         }
 
-    found = vectors.map(true_neighbours, "ticker string, merit double, probes long")
-    needed = _leaders(found, neighbours, F.desc("merit")).agg(F.percentile_approx("probes", recall))
-    return needed.first()[0]
+    found = vectors.map(true_neighbours, "ticker string, merit double, parts long, margin double")
+    # Each of the two limits may lose half of what the recall allows.
+    limits = (F.percentile_approx(name, (1 + recall) / 2) for name in _Reach._fields)
+    return _Reach(*_leaders(found, neighbours, F.desc("merit")).agg(*limits).first())
 
 
 def _closeness(matrix: np.ndarray, others: np.ndarray) -> np.ndarray:

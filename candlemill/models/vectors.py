@@ -20,8 +20,9 @@ from candlemill.operators.indicators import returns_of
 from candlemill.runtime import materialize
 
 MIN_RETURNS = 60
-# The bound (32 MB) on a block, and on any matrix that is sent to tasks or collected from them.
+# The size (32 MB) of a block, and the most (256 MB) that may be drawn from all tickers.
 MAX_MATRIX_ENTRIES = 1 << 22
+MAX_DRAWN_ENTRIES = 1 << 25
 
 Batch = pa.RecordBatch | pa.Table
 
@@ -120,6 +121,10 @@ class ReturnVectors:
 
     def draw(self, size: int, seed: int) -> tuple[pa.Array, np.ndarray]:
         """A repeatable random choice of up to ``size`` tickers, and their vectors."""
-        size = min(size, max(1, MAX_MATRIX_ENTRIES // len(self.days)))
-        drawn = self.histories.orderBy(F.xxhash64("ticker", F.lit(seed))).limit(size).toArrow()
+        if min(size, self.count) * len(self.days) > MAX_DRAWN_ENTRIES:
+            raise MemoryError(f"{size} vectors of {len(self.days)} days are too many to collect")
+        # Without a threshold, every task would send that many histories to the final ranking.
+        lot = F.pmod(F.xxhash64("ticker", F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
+        likely = self.histories.where(lot < (1.2 * size + 50) / self.count)
+        drawn = likely.orderBy(lot).limit(size).toArrow()
         return drawn["ticker"].combine_chunks(), unit_matrix(drawn, self.days)

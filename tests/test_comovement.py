@@ -7,11 +7,14 @@ import pytest
 from candlemill.models.correlation import correlated_clusters, peer_pair_correlations
 from candlemill.models.factor import factor_loadings
 from candlemill.models.neighbours import similar_tickers
+from candlemill.models.vectors import ReturnVectors
 from candlemill.plans import research, sql
 from candlemill.plans.setting import read_priced_bars
+from candlemill.runtime import materialize
 from candlemill.sources.feeds import MarketData
 from tests.builders import bars_of, random_walk
 from tests.compare import assert_same_rows, run_sql
+from tests.traffic import row_traffic
 
 
 def unit_vectors(bars) -> pd.DataFrame:
@@ -63,6 +66,16 @@ def test_the_search_adapts_to_data_without_clusters_or_with_a_huge_one(spark, se
     assert_good_neighbours(similar_tickers(bars, shard_tickers=20), bars)
 
 
+def test_uncorrelated_tickers_shuffle_little_more_than_their_vectors(spark):
+    bars = materialize(bars_of(spark, **{f"T{n}": random_walk(201, n) for n in range(1000)}))
+    with row_traffic(spark) as preparation:
+        ReturnVectors.of(bars)
+    with row_traffic(spark) as search:
+        found = materialize(similar_tickers(bars))
+    assert_good_neighbours(found, bars)
+    assert search.bytes_shuffled - preparation.bytes_shuffled < 3.5 * (1000 * 200 * 8)
+
+
 def test_a_lone_ticker_has_no_neighbours(spark):
     assert similar_tickers(bars_of(spark, A=random_walk(70), FLAT=[1] * 70, NEW=[1, 2])).isEmpty()
 
