@@ -58,10 +58,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     bars = _daily_bars(dice)
     return {
         "daily_bars": bars,
-        "unadjusted_bars": [
-            {**row, "adj_close": dice.choice([row["close"], 40.0, 0.0, None, math.nan])}
-            for row in dice.sample(bars, 1500)
-        ],
+        "unadjusted_bars": [_with_adjusted_close(row, dice) for row in dice.sample(bars, 1500)],
         "corporate_actions": _corporate_actions(dice),
         "feed_files": _feed_files(dice),
         "feed_frames": _feed_frames(dice),
@@ -116,6 +113,12 @@ def _daily_bars(dice: random.Random) -> list[dict]:
     return rows
 
 
+def _with_adjusted_close(row: dict, dice: random.Random) -> dict:
+    """Zeros come only in the last weeks, so that one run on these prices loads and one does not."""
+    lowest = 0.0 if row["fetched_at"].date() >= date(2025, 11, 1) else 0.01
+    return {**row, "adj_close": dice.choice([row["close"], 40.0, lowest, None, math.nan])}
+
+
 def _corporate_actions(dice: random.Random) -> list[tuple]:
     ex_dates = [None, *CALENDAR[::9]]
     kinds = ["split", "dividend", "Split", "merger"]
