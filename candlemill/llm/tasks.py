@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from candlemill.llm.arrays import slabs
 
 SLAB_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Kernels also spend memory per row, so a slab cannot take any number of empty texts.
 _ROW_BYTES = 64
@@ -36,16 +38,20 @@ def map_texts(
     slab_bytes: int = SLAB_BYTES,
 ) -> Column:
     """The column of ``kernel``'s result for each text. Other columns never leave the JVM."""
+    _bound_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
-    def by_slab(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in text_slabs(texts, slab_bytes)])
+    def by_slab(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([kernel(texts[rows]) for rows in text_slabs(texts, slab_bytes)])
+        pa.default_memory_pool().release_unused()
 
     return by_slab(text_or_empty(text))
 
 
 def map_slabs(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], returns: str) -> DataFrame:
     """The columns that ``kernel`` makes of each slab of ``rows``, whose ``text`` is never null."""
+    _bound_batches(rows.sparkSession)
     schema = arrow_schema(returns)
 
     def by_slab(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,6 +62,15 @@ def map_slabs(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], returns
     return rows.mapInArrow(by_slab, returns)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Make the session send Python small batches, unless a size has been chosen for it.
+
+    Spark's default of 64 MB is held several times over per task, outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
