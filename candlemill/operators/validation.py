@@ -5,8 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.schemas import BAR_KEY
-
 PASSED = "passed"
 
 # Each verdict and the count of violations that leads to it, in the order of checking.
@@ -47,14 +45,21 @@ def validation_report(rows: DataFrame, by: str) -> DataFrame:
 
     Keys repeat only within one value of ``by``, and null keys equal each other. A missing close
     passes, and other prices are not checked.
+
+    Each task packs the dates that it sees into bit masks of 64 days, so far less than one row per
+    key is shuffled.
     """
-    per_key = rows.groupBy(*dict.fromkeys((by, *BAR_KEY))).agg(
-        F.count("*").alias("copies"), F.count_if(F.col("close") <= 0).alias("invalid")
+    day = F.unix_date("date")
+    block, bit = F.shiftright(day, 6).alias("block"), F.zeroifnull(day.bitwiseAND(63))
+    per_block = rows.groupBy(*dict.fromkeys((by, "ticker")), block).agg(
+        F.count("*").alias("rows"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("days"),
+        F.count_if(F.col("close") <= 0).alias("invalid"),
     )
-    counts = per_key.groupBy(by).agg(
-        F.sum("copies").alias("row_count"),
-        F.sum(F.when(F.isnull("date"), F.col("copies")).otherwise(0)).alias("null_dates"),
-        F.sum(F.col("copies") - 1).alias("duplicate_rows"),
+    counts = per_block.groupBy(by).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.when(F.isnull("block"), F.col("rows")).otherwise(0)).alias("null_dates"),
+        F.sum(F.col("rows") - F.bit_count("days")).alias("duplicate_rows"),
         F.sum("invalid").alias("invalid_closes"),
     )
     return _with_verdict(counts)
