@@ -12,7 +12,8 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._parse = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._parse(str(path))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._text = self._path.toString()
 
@@ -20,7 +21,12 @@ class SharedPath:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self}/{name}")
+        """A path below this one. It shares the file system, which is slow to look up."""
+        child = object.__new__(SharedPath)
+        child.spark, child._parse, child._files = self.spark, self._parse, self._files
+        child._text = f"{self}/{name}"
+        child._path = self._parse(child._text)
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -57,6 +57,11 @@ FEATURES = schema(
     golden_cross=BOOLEAN,
     death_cross=BOOLEAN,
 )
+# Indicators rarely repeat a value, so Parquet is told not to build dictionaries of them in vain.
+FEATURE_PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{name}": "false" for name in FEATURES.names[len(BARS) :]
+}
+
 MARKS = schema(ticker=STRING, mark=DATE)
 TICKER_VERDICTS = schema(
     ticker=STRING,

@@ -23,11 +23,14 @@ class ChangeSets:
         """The names of the sets that readers must apply, oldest first."""
         return sorted(self._marked(_COMMITTED) - self._marked(_APPLIED))
 
+    def sizes(self) -> list[int]:
+        return [(self.root / name).size() for name in self.pending()]
+
     def obsolete(self) -> list[str]:
         """The paths of sets from earlier runs that nothing reads any more."""
         return [f"{self.root}/{name}" for name in sorted(self._marked(_APPLIED))]
 
-    def delete_rows(self) -> bool:
+    def has_deletions(self) -> bool:
         return not self._marked(f"{IS_DELETION}=true").isdisjoint(self.pending())
 
     def folders(self, pattern: str) -> set[str]:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.operators.validation import validation_report
 from candlemill.paths import SharedPath
-from candlemill.schemas import FEATURES, TICKER_VERDICTS
+from candlemill.schemas import FEATURE_PARQUET_OPTIONS, FEATURES, TICKER_VERDICTS
 
 BATCH_NAME = "stocks_{run_day}_etl.{file_format}"
 
@@ -26,7 +26,7 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Quoted line breaks make a file unsplittable, so files are kept small enough for one task each.
-_WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": 500_000}, "parquet": {}}
+_WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": 500_000}, "parquet": FEATURE_PARQUET_OPTIONS}
 # Only with a null marker of its own does the reader tell an empty field (null) from "" (text).
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\x00null"}, "parquet": {}}
 

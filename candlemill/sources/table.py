@@ -11,6 +11,7 @@ import json
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from candlemill.runtime import local_frame, materialize, scratch_scope
 from candlemill.sources.changes import CHANGE_SET, IS_DELETION, ChangeSets
 from candlemill.sources.layout import Layout, folder_name
 
+# A table compacts by itself at this many merges, or once they are this many times its size.
 MAX_PENDING_MERGES = 32
+MAX_PENDING_FACTOR = 3
 SMALL_FILE_BYTES = 16 << 20
 
 _LAYOUT_FILE = "_layout.json"
@@ -101,12 +104,12 @@ class ParquetTable:
 
     def files(self) -> list[str]:
         """The data files. They never change, so their names say what the table holds."""
-        return sorted(self.read().inputFiles())
+        return sorted(map(unquote, self.read().inputFiles()))
 
     def written_since(self, earlier_files: Collection[str]) -> DataFrame | None:
         """The rows written since the table had those :meth:`files`; None if any may have gone."""
         files = set(self.files())
-        if not files.issuperset(earlier_files) or self.changes.delete_rows():
+        if not files.issuperset(earlier_files) or self.changes.has_deletions():
             return None
         return self.spark.read.schema(self.schema).parquet(*files.difference(earlier_files))
 
@@ -167,7 +170,7 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones, creating the table if need be."""
-        if self.changes.delete_rows():
+        if self.changes.has_deletions():
             # In the table's own folders, a pending deletion of the same key would hide the row.
             self.upsert(rows)
             return
@@ -228,9 +231,18 @@ class ParquetTable:
 
     def _commit(self, changes: DataFrame) -> None:
         self.changes.commit(self._writer(changes, IS_DELETION))
-        if len(self.changes.pending()) >= MAX_PENDING_MERGES:
+        if self._is_compaction_due():
             self._apply_changes()
 
+    def _is_compaction_due(self) -> bool:
+        sizes = self.changes.sizes()
+        if len(sizes) >= MAX_PENDING_MERGES:
+            return True
+        if sum(sizes) <= MAX_PENDING_FACTOR * max(sizes, default=0):
+            return False
+        own_size = sum((self.path / name).size() for name in self.path.glob("[!_.]*"))
+        return sum(sizes) > MAX_PENDING_FACTOR * own_size
+
     def _apply_changes(self, also_rewriting: Iterable[str] = ()) -> list[str]:
         folders = sorted(self.changes.folders(self.layout.pattern).union(also_rewriting))
         if folders:
@@ -282,7 +294,8 @@ class ParquetTable:
             placed = placed.drop(_VERSION)
         if self.layout.buckets > 1 if regroup is None else regroup:
             placed = placed.hint("rebalance", *partitions)
-        return placed.sortWithinPartitions(*folders, *self.keys).write.partitionBy(*folders)
+        writer = placed.sortWithinPartitions(*folders, *self.keys).write.partitionBy(*folders)
+        return writer.options(**schemas.FEATURE_PARQUET_OPTIONS)
 
     def _prepare_to_write(self) -> None:
         recorded = self.path / _LAYOUT_FILE

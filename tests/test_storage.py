@@ -123,8 +123,16 @@ def test_merges_do_not_pile_up_without_end(spark, tmp_path, monkeypatch):
     assert closes_in(table) == [("A", NEW, 3)]
 
 
+def test_merges_that_keep_replacing_every_row_are_folded_in_early(spark, tmp_path):
+    table, pending = ParquetTable(spark, str(tmp_path), BARS), []
+    for close in range(5):
+        table.upsert(rows_of(spark, ("A", NEW, close)))
+        pending.append(len(table.changes.pending()))
+    assert (pending, closes_in(table)) == ([1, 2, 3, 0, 1], [("A", NEW, 4)])
+
+
 def test_ticker_marks_follow_every_write_and_read_only_new_files(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), BARS)
+    table = ParquetTable(spark, str(tmp_path / "100% of it"), BARS)
     assert table.ticker_marks().isEmpty()
     table.append(bars_of(spark, A=[1] * 500, B=[1] * 400))
     assert tuples(table.ticker_marks()) == [("A", day(500)), ("B", day(400))]
