@@ -16,7 +16,7 @@ from candlemill.llm.pair_table import MISSING, PairTable
 _NO_TOKEN = 0
 _FIRST_BYTE, _FIRST_CLOSING_BYTE, _FIRST_MERGE = 1, 257, 513
 
-# With fewer words than this left, a round of array operations costs more than a Python loop.
+# With fewer words than this left, a step of array operations costs more than a Python loop.
 _FEW_WORDS = 48
 
 

@@ -2,8 +2,13 @@
 
 Each stage takes the documents that the one before it kept, and the corpus folder for its labels or
 benchmark. All but the last return the columns of ``documents``.
+
+    spark-submit corpus_pipeline.py <corpus folder> <output folder>
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +18,7 @@ from candlemill.llm.decontamination import drop_contaminated
 from candlemill.llm.pieces import encode_pieces
 from candlemill.llm.simhash import drop_near_duplicates
 from candlemill.llm.toxicity import drop_toxic, fit_toxicity, is_held_out
-from candlemill.runtime import materialize
+from candlemill.runtime import materialize_result, release, session_builder
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +67,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = Corpus(spark, sf_dir).documents
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), superseding=[docs])
+        kept = materialize_result(partial(stage, spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(session_builder().getOrCreate(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
