@@ -16,8 +16,9 @@ it.
 Hashes only route. Whether words are equal is always decided by an automaton.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+import zlib
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import owners, ranges, run_starts
 from candlemill.llm.suffix_automaton import SuffixAutomaton
-from candlemill.llm.tasks import arrow_schema, map_slabs, share, text_or_empty
+from candlemill.llm.tasks import arrow_schema, map_slabs, text_or_empty
 from candlemill.llm.words import UNCHANGED, Words
 from candlemill.operators.skew import fits_broadcast, hot_keys, lookup_join, salted, salted_join
 from candlemill.runtime import materialize, materialize_result
@@ -195,17 +196,19 @@ def _stream(passages: DataFrame, window: int, shard_words: int, broadcast_words:
     chosen = [load.shard for load, size in zip(busiest, sizes) if size <= broadcast_words]
     is_broadcast = F.col("shard").isin(chosen)
 
-    built = reference.where(is_broadcast).groupBy("shard").applyInArrow(_packed, "entry binary")
-    automata = share(spark, dict(cloudpickle.loads(row.entry) for row in built.collect()))
+    by_shard = reference.where(is_broadcast).groupBy("shard")
+    built = by_shard.applyInArrow(_packed, "shard long, automaton binary").collect()
+    packed = spark.sparkContext.broadcast(dict(built))
     schema = arrow_schema(_OUTCOMES)
 
     def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automata = cache(lambda shard: cloudpickle.loads(zlib.decompress(packed.value[shard])))
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(_outcomes(batch, automata.value, window)), schema)
+            yield pa.RecordBatch.from_pylist(list(_outcomes(batch, automata, window)), schema)
 
-    def after_shuffle(key: tuple, streamed: pa.Table, stored: pa.Table) -> pa.Table:
-        automaton = {key[0].as_py(): _automaton(stored)}
-        return pa.Table.from_pylist(list(_outcomes(streamed, automaton, window)), schema)
+    def after_shuffle(streamed: pa.Table, stored: pa.Table) -> pa.Table:
+        automaton = _automaton(stored)
+        return pa.Table.from_pylist(list(_outcomes(streamed, lambda _: automaton, window)), schema)
 
     outcomes = later.where(is_broadcast).mapInArrow(in_place, _OUTCOMES)
     if len(chosen) == len(busiest) < _MAX_BROADCAST_SHARDS:
@@ -223,19 +226,19 @@ def _automaton(reference: pa.Table) -> SuffixAutomaton:
 
 
 def _packed(reference: pa.Table) -> pa.Table:
-    entry = reference["shard"][0].as_py(), _automaton(reference)
-    return pa.table({"entry": [cloudpickle.dumps(entry)]})
+    packed = zlib.compress(cloudpickle.dumps(_automaton(reference)), level=1)
+    return pa.table({"shard": reference["shard"][:1], "automaton": [packed]})
 
 
 def _outcomes(
-    passages: pa.Table | pa.RecordBatch, automata: dict[int, SuffixAutomaton], window: int
+    passages: pa.Table | pa.RecordBatch, automata: Callable[[int], SuffixAutomaton], window: int
 ) -> Iterator[dict]:
     """The maximal spans that match, without a ``text``, and those whose windows do not, with it."""
     stretches = {}
     for passage in passages.to_pylist():
         shard, text, offset = passage["shard"], passage["text"], passage["offset"]
         if text not in stretches:
-            stretches[text] = list(_stretches(text.split(), automata[shard], window))
+            stretches[text] = list(_stretches(text.split(), automata(shard), window))
         for start, stop, unmatched in stretches[text]:
             yield passage | {"offset": offset + start, "stop": offset + stop, "text": unmatched}
 
