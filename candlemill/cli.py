@@ -228,7 +228,7 @@ def upkeep(options: Options) -> None:
 
 
 def compact(options: Options) -> None:
-    """Fold pending merges into the feature table's own files, and combine small ones."""
+    """Fold pending merges into a table's own files and combine small ones. Streams' tables too."""
     table = options.open_table()
     _print(folders_rewritten=len(table.compact()), obsolete_folders=table.changes.obsolete())
 

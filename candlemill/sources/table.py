@@ -44,7 +44,7 @@ class IncompatibleSchema(ValueError):
 class ParquetTable:
     """A table of per-ticker rows, identified by ``keys``. A missing folder is an empty table.
 
-    An existing table keeps the layout it was created with, and any columns that it has gained.
+    ``schema``, ``keys`` and ``layout`` apply to a new table. An existing one knows its own.
     """
 
     def __init__(
@@ -55,13 +55,15 @@ class ParquetTable:
         keys: Sequence[str] = schemas.BAR_KEY,
         layout: Layout = Layout(),
     ):
-        self.spark, self.keys = spark, list(keys)
-        self.path = SharedPath(spark, path)
+        self.spark, self.path = spark, SharedPath(spark, path)
         self.changes = ChangeSets(self.path / "_changes")
-        recorded = self.path / _LAYOUT_FILE
-        self.layout = Layout(**json.loads(recorded.read_text())) if recorded.exists() else layout
-        texts = [(self.path / name).read_text() for name in self.path.glob("_schemas/*.json")]
-        self.versions = [StructType.fromJson(json.loads(text)) for text in texts] or [schema]
+        record = self.path / _LAYOUT_FILE
+        recorded = json.loads(record.read_text()) if record.exists() else asdict(layout)
+        self.keys = recorded.pop("keys", list(keys))
+        first = recorded.pop("schema", schema.jsonValue())
+        self.layout = Layout(**recorded)
+        later = [(self.path / name).read_text() for name in self.path.glob("_schemas/*.json")]
+        self.versions = list(map(StructType.fromJson, [first, *map(json.loads, later)]))
 
     @property
     def schema(self) -> StructType:
@@ -147,8 +149,7 @@ class ParquetTable:
         if added := {c.name: c.dataType for c in columns if c.name not in self.schema.names}:
             self._prepare_to_write()
             self.versions.append(schemas.schema(self.schema, **added))
-            for number, version in enumerate(self.versions, 1):
-                (self.path / f"_schemas/{number:04d}.json").write_once(version.json())
+            (self.path / f"_schemas/{len(self.versions):04d}.json").write_once(self.schema.json())
         return len(self.versions)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -301,7 +302,8 @@ class ParquetTable:
         recorded = self.path / _LAYOUT_FILE
         if not recorded.exists() and self.path.glob("[!_.]*"):
             raise FileExistsError(f"{self.path} holds files that are not part of such a table")
-        recorded.write_once(json.dumps(asdict(self.layout)))
+        shape = {"keys": self.keys, "schema": self.versions[0].jsonValue()}
+        recorded.write_once(json.dumps(asdict(self.layout) | shape))
         self.recover()
 
     def _stored_schema(self) -> StructType:

@@ -114,6 +114,15 @@ def test_compaction_leaves_one_file_per_folder_and_then_has_nothing_to_do(spark,
     assert len(data_files(tmp_path)) == len({path.parent for path in data_files(tmp_path)})
 
 
+def test_a_table_is_compacted_with_its_own_columns_and_keys_whoever_opens_it(spark, tmp_path):
+    deliveries = rows_of(spark, ("A", NEW, 1), ("A", NEW, 2))
+    archive = ParquetTable(spark, str(tmp_path), deliveries.schema, ["bar_id"])
+    archive.append(deliveries.where("close = 1"))
+    archive.upsert(deliveries.where("close = 2"))
+    assert ParquetTable(spark, str(tmp_path)).compact()
+    assert tuples(archive.read()) == tuples(deliveries)
+
+
 def test_merges_do_not_pile_up_without_end(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 3)
     for close in range(4):
