@@ -288,12 +288,14 @@ class ParquetTable:
         return rows.select(*self.schema.names, F.lit(len(self.versions)).alias(_VERSION))
 
     def _writer(self, rows: DataFrame, *outer: str, regroup: bool | None = None) -> DataFrameWriter:
-        """With buckets, rows are regrouped by default, or each task would leave a file in each."""
+        """With many folders, rows are regrouped, or each task would leave a file in each."""
         partitions = self.layout.columns(self.schema.names)
         placed, folders = rows.withColumns(partitions), [*outer, *partitions]
         if len(self.versions) == 1:
             placed = placed.drop(_VERSION)
-        if self.layout.buckets > 1 if regroup is None else regroup:
+        if regroup is None:
+            regroup = self.layout.buckets > 1 or self.layout.period == "month"
+        if regroup:
             placed = placed.hint("rebalance", *partitions)
         writer = placed.sortWithinPartitions(*folders, *self.keys).write.partitionBy(*folders)
         return writer.options(**schemas.FEATURE_PARQUET_OPTIONS)

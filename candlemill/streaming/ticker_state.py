@@ -51,11 +51,13 @@ class TickerState:
         )
 
     @scratch_scope()
-    def advance(self, deliveries: DataFrame, publish: Callable[[DataFrame], None]) -> None:
+    def advance(
+        self, deliveries: DataFrame, publish: Callable[[DataFrame], None], latest_only: bool = False
+    ) -> None:
         """Take in deliveries, and ``publish`` each ticker's feature rows from its first change on.
 
-        The rows also have their ``bar_count`` so far, and whether each ``is_latest``. The bars are
-        stored last, so after a failure the same deliveries are found to be changes again.
+        The rows also have their ``bar_count`` so far. The bars are stored last, so after a failure
+        the same deliveries are found to be changes again.
         """
         self.states.recover()
         winners = materialize(winning_deliveries(self.bars, deliveries))
@@ -66,8 +68,9 @@ class TickerState:
         touched = materialize(firsts.join(reach, "ticker", "left").select("*", is_replayed))
         count, replays = touched.agg(F.count("*"), F.count_if("is_replayed")).first()
         if count:
-            rows = materialize(_continued(self._known_bars(touched, replays > 0), changes))
-            publish(rows.where("is_affected").select(*FEATURES.names, "bar_count", "is_latest"))
+            known = self._known_bars(touched, replays > 0)
+            rows = materialize(_continued(known, changes, latest_only))
+            publish(rows.where("is_affected").select(*FEATURES.names, "bar_count"))
             self.states.upsert(_states_after(rows))
         self.bars.upsert(winners)
 
@@ -81,7 +84,7 @@ class TickerState:
         return known.unionByName(history, allowMissingColumns=True)
 
 
-def _continued(known: DataFrame, changes: DataFrame) -> DataFrame:
+def _continued(known: DataFrame, changes: DataFrame, latest_only: bool) -> DataFrame:
     """The feature rows that the changes affect, and the rows that the next states are made of."""
     window, day = DAILY.window(), F.col("date")
     both = known.unionByName(changes.withColumn("changed_on", day), allowMissingColumns=True)
@@ -89,10 +92,10 @@ def _continued(known: DataFrame, changes: DataFrame) -> DataFrame:
     bars = both.withColumn("is_outdated", is_outdated).where("NOT is_outdated")
     position = F.row_number().over(window)
     bars_after = overall(F.count("*"), window) - position
+    is_after_change = day >= overall(F.min("changed_on"), window)
     places = {
         "bar_count": position + F.zeroifnull(overall(F.max("bars_before"), window)),
-        "is_affected": day >= overall(F.min("changed_on"), window),
-        "is_latest": bars_after == 0,
+        "is_affected": bars_after == 0 if latest_only else is_after_change,
         "is_recent": bars_after < LONG_REACH + CORRECTABLE_BARS,
     }
     rows = with_features(bars.withColumns(places), macd_state="macd_state")
