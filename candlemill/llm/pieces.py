@@ -2,23 +2,22 @@
 
 The distinct words of a batch are concatenated and indexed. A binary search for every piece gives
 all its occurrences, which are the edges of a lattice. These are sorted by position and relaxed in
-that order: an edge is taken if its piece can follow the one that ends where it starts (see
-:mod:`candlemill.llm.piece_pairs`). Exactly one path remains, and it has the ids that the
-``sentencepiece`` library gives. The model is broadcast and nothing is shuffled.
+that order (see :mod:`candlemill.llm.piece_lattice`). The model is broadcast and nothing is
+shuffled.
 
-Models must be of the BPE type, with byte fallback and without normalisation.
+A BPE model gives the ids of the ``sentencepiece`` library. So does a unigram model, except between
+paths that the library's single-precision sums cannot tell apart. If a model normalises its input,
+the library does that step.
 """
 
 import re
-from itertools import pairwise
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from candlemill.llm.arrays import (
     binaries,
@@ -27,14 +26,15 @@ from candlemill.llm.arrays import (
     lists,
     offsets_of,
     ranges,
+    run_starts,
     slabs,
     structs,
 )
+from candlemill.llm.piece_lattice import Lattice, relax_by_merges, relax_by_scores
+from candlemill.llm.piece_model import SPACE_MARK, PieceModel, read_model
 from candlemill.llm.piece_pairs import PiecePairs
-from candlemill.llm.suffix_array import SuffixArray
 from candlemill.llm.tasks import map_texts, share, text_slabs
 
-_SPACE_MARK = "▁"
 _SPACE = ord(" ")
 _BATCH_BYTES = 6 << 20
 _INDEX_BYTES = 1 << 20
@@ -44,12 +44,14 @@ _IDS_AT_ONCE = 1 << 21
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``piece_ids``, and whether decoding them ``round_trips``.
 
-    No begin or end ids are added, and characters without a piece become byte pieces. Only a text
-    with U+2581, the format's mark for a space, does not come back: it has a space there.
+    No begin or end ids are added. Characters without a piece become byte pieces, or one unknown
+    piece per run if the model has none. A text does not come back if it has unknown pieces, is
+    changed by normalisation, or holds U+2581, the format's mark for a space.
 
     A null or empty text has no ids, and texts of any length are encoded whole. Of equally good
-    merges the leftmost is made. Every row is answered on its own, even if its id is null or
-    repeated. No rows give no rows.
+    merges the leftmost is made, and of equally likely paths the one with the longer last piece is
+    taken. Every row is answered on its own, even if its id is null or repeated. Other columns are
+    ignored, and no rows give no rows.
     """
     codec = share(docs.sparkSession, read_codec(model_file))
 
@@ -79,64 +81,30 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def read_codec(model_file: str) -> "PieceCodec":
-    model = ModelProto.FromString(Path(model_file).read_bytes())
-    training, cleaning, kinds = model.trainer_spec, model.normalizer_spec, ModelProto.SentencePiece
-    ids, byte_ids, surfaces = {}, {}, []
-    for number, entry in enumerate(model.pieces):
-        if entry.type == kinds.NORMAL:
-            ids[piece := entry.piece.replace(_SPACE_MARK, " ")] = number
-            surfaces.append(piece.encode())
-        elif entry.type == kinds.BYTE:
-            byte_ids[byte := int(entry.piece.strip("<>"), 16)] = number
-            surfaces.append(bytes([byte]))
-        else:
-            surfaces.append(training.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
-    normalises = cleaning.precompiled_charsmap or cleaning.remove_extra_whitespaces
-    needs = {
-        "the BPE type": training.model_type == TrainerSpec.BPE,
-        "byte fallback": len(byte_ids) == 256,
-        "no normalisation": not normalises,
-        "spaces only at the start of pieces": not any(" " in piece.lstrip(" ") for piece in ids),
-        "a piece for each character of its pieces": set("".join(ids)) <= ids.keys(),
-        "no user-defined or unused pieces": not any(
-            entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in model.pieces
-        ),
-    }
-    if lacking := [need for need, is_met in needs.items() if not is_met]:
-        raise ValueError(f"{model_file} needs {', '.join(lacking)}")
-    pairs = PiecePairs(ids, np.array([entry.score for entry in model.pieces]))
-    fallback = np.array([byte_ids[byte] for byte in range(256)], np.int32)
-    return PieceCodec(ids, pairs, surfaces, fallback, training.unk_id, cleaning.add_dummy_prefix)
+    return PieceCodec(read_model(model_file))
 
 
 class PieceCodec:
-    """Converts between texts and ids. Pieces are held with plain spaces in place of the mark."""
-
-    def __init__(
-        self,
-        ids: dict[str, int],
-        pairs: PiecePairs,
-        surfaces: list[bytes],
-        byte_ids: np.ndarray,
-        unknown: int,
-        adds_space: bool,
-    ):
-        self.pairs, self.byte_ids, self.unknown = pairs, byte_ids, unknown
-        self.adds_space = adds_space
-        self.surfaces = pa.array(surfaces, pa.large_binary())
-        self.patterns = np.zeros((len(surfaces), max(map(len, ids))), np.int32)
-        for piece, number in ids.items():
+    """Converts between batches of texts and of ids."""
+
+    def __init__(self, model: PieceModel):
+        self.byte_ids, self.unknown = model.byte_ids, model.unknown
+        self.adds_space, self.normaliser = model.adds_space, model.normaliser
+        self.surfaces = pa.array(model.surfaces, pa.large_binary())
+        self.patterns = np.zeros((len(model.surfaces), max(map(len, model.ids))), np.int32)
+        for piece, number in model.ids.items():
             self.patterns[number, : len(piece)] = code_points(piece) + 1
-        self.lengths = np.maximum(1, np.count_nonzero(self.patterns, axis=1)).astype(np.int32)
-        self.sought = np.flatnonzero(pairs.is_reachable).astype(np.int32)
+        if model.is_bpe:
+            pairs = PiecePairs(model.ids, model.scores)
+            self.relax = partial(relax_by_merges, pairs)
+            self.sought = np.flatnonzero(pairs.is_reachable).astype(np.int32)
+        else:
+            self.relax = partial(relax_by_scores, model.scores)
+            self.sought = np.fromiter(model.ids.values(), np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """No piece has a space after another character, so texts fall apart into words there."""
-        data, offsets = bytes_of(pc.replace_substring(texts, _SPACE_MARK, " "))
-        if self.adds_space:
-            is_filled = np.diff(offsets) > 0
-            data = np.insert(data, offsets[:-1][is_filled], _SPACE)
-            offsets = offsets + offsets_of(is_filled)
+        data, offsets = self._normalised(texts)
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
         is_edge[offsets] = True
@@ -159,6 +127,16 @@ class PieceCodec:
             starts[filled] += self.patterns[first_visible, 0] == _SPACE + 1
         return pa.array([_utf8(data[start:end]) for start, end in zip(starts, ends)], pa.string())
 
+    def _normalised(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes and offsets of the texts as the model sees them."""
+        if self.normaliser is not None:
+            texts = pa.array(self.normaliser.normalize(texts.to_pylist()), pa.large_string())
+        data, offsets = bytes_of(pc.replace_substring(texts, SPACE_MARK, " "))
+        if self.adds_space and self.normaliser is None:
+            is_filled = np.diff(offsets) > 0
+            return np.insert(data, offsets[:-1][is_filled], _SPACE), offsets + offsets_of(is_filled)
+        return data, offsets
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, byte_offsets = bytes_of(words)
         separated = np.insert(data, byte_offsets[1:], _SPACE)
@@ -167,47 +145,22 @@ class PieceCodec:
         symbols = code_points(separated.tobytes().decode()) + 1
         symbols[word_edges[1:] - 1] = 0
 
-        starts, pieces = self._path(symbols)
-        sizes = np.ones(len(pieces), np.int64)
-        spelled = np.flatnonzero(pieces == self.unknown)
+        lattice = Lattice(symbols, self.patterns, self.sought)
+        starts, pieces = lattice.trace_back(self.relax(lattice, self.unknown))
+        is_known = pieces != self.unknown
+        is_foreign = ~is_known & (symbols[starts] > 0)
+        if not len(self.byte_ids):
+            stays = is_known | (is_foreign & run_starts(is_foreign))
+            return lists(pieces[stays], np.searchsorted(starts[stays], word_edges))
+
+        sizes, spelled = is_known.astype(np.int64), np.flatnonzero(is_foreign)
         at = starts[spelled]
-        sizes[spelled] = np.where(symbols[at] > 0, byte_at[at + 1] - byte_at[at], 0)
+        sizes[spelled] = byte_at[at + 1] - byte_at[at]
         ids, id_at = np.repeat(pieces, sizes), offsets_of(sizes)
         spelling = separated[ranges(byte_at[at], sizes[spelled])]
         ids[ranges(id_at[spelled], sizes[spelled])] = self.byte_ids[spelling]
         return lists(ids, id_at[np.searchsorted(starts, word_edges)])
 
-    def _path(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and pieces of the encoding. A symbol without a piece is an unknown one."""
-        index = SuffixArray(symbols, self.patterns.shape[1])
-        low, high = index.find(self.patterns[self.sought])
-        starts, pieces = index.order[ranges(low, high - low)], np.repeat(self.sought, high - low)
-
-        # The lattice falls apart wherever no edge crosses. Positions count from the last such
-        # break, so that all the stretches between breaks are relaxed together.
-        places = np.arange(len(symbols) + 1)
-        opened = np.bincount(starts + 1, minlength=len(places))
-        closed = np.bincount(starts + self.lengths[pieces], minlength=len(places))
-        is_break = np.cumsum(opened - closed) == 0
-        positions = places - np.maximum.accumulate(places * is_break)
-        positions = positions.astype(np.min_scalar_type(positions.max()))[starts]
-        by_position = np.argsort(positions, kind="stable")
-        starts, pieces = starts[by_position], pieces[by_position]
-
-        last = np.full(len(places), self.unknown, np.int32)
-        for first, stop in pairwise(offsets_of(np.bincount(positions)).tolist()):
-            start, piece = starts[first:stop], pieces[first:stop]
-            taken = np.flatnonzero(self.pairs.fit(last[start], piece))
-            last[start[taken] + self.lengths[piece[taken]]] = piece[taken]
-
-        is_cut, cursors = is_break.copy(), np.flatnonzero(is_break)[1:]
-        while len(cursors):
-            cursors = cursors - self.lengths[last[cursors]]
-            cursors = cursors[~is_break[cursors]]
-            is_cut[cursors] = True
-        cuts = np.flatnonzero(is_cut)
-        return cuts[:-1], last[cuts[1:]]
-
 
 def _utf8(data: np.ndarray) -> str:
     try:

@@ -4,7 +4,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from candlemill.llm.corpus import PIECE_MODEL, tokenizer_file
@@ -65,9 +65,71 @@ def test_any_ids_decode_as_in_the_library(spark, model_file, library):
     assert bag(decode_pieces(encoded, model_file)) == bag(expected)
 
 
+def as_unigram(model):
+    """Scores are made up for the test, in halves, so that sums are exact and ties are common."""
+    draw = random.Random(0)
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    for entry in model.pieces:
+        entry.score = -draw.randint(4, 24) / 2
+
+
+def without_byte_pieces(model):
+    model.trainer_spec.byte_fallback = False
+    del model.pieces[3:259]
+
+
+def normalising(model):
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    charsmap = ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.precompiled_charsmap = charsmap
+    model.normalizer_spec.remove_extra_whitespaces = True
+
+
+def without_leading_space(model):
+    model.normalizer_spec.add_dummy_prefix = False
+
+
+def variant_of(model_file, changes, folder):
+    model = ModelProto.FromString(Path(model_file).read_bytes())
+    for change in changes:
+        change(model)
+    (folder / "variant.model").write_bytes(model.SerializeToString())
+    return str(folder / "variant.model")
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        [as_unigram],
+        [as_unigram, without_leading_space, without_byte_pieces],
+        [as_unigram, without_leading_space, normalising],
+        [without_byte_pieces, normalising],
+    ],
+    ids=lambda changes: "-".join(change.__name__ for change in changes),
+)
+def test_other_kinds_of_model_give_the_ids_of_the_library(model_file, library, changes, tmp_path):
+    variant = variant_of(model_file, changes, tmp_path)
+    pieces = [library.id_to_piece(number) for number in range(259, 32_000)]
+    texts = [*jumble(ATOMS, 2000, 16), *jumble(pieces, 4000, 12), *(" " * n for n in range(50))]
+    codec, other = read_codec(variant), SentencePieceProcessor(model_file=variant)
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == other.encode(texts)
+    assert codec.decode(ids).to_pylist() == other.decode(ids.to_pylist())
+
+
+def test_a_normalising_unigram_model_encodes_odd_rows_in_tasks(spark, model_file, tmp_path):
+    variant = variant_of(model_file, [as_unigram, normalising, without_byte_pieces], tmp_path)
+    library = SentencePieceProcessor(model_file=variant)
+    altered = ["ﬁne", "two  spaces", "𐍈𐍈", " \n\t"]
+    rows = with_odd_rows(["plain", *altered, " ".join(prose(0, 20_000))])
+    assert bag(encode_pieces(docs_of(spark, rows), variant)) == bag(
+        (doc_id, library.encode(text or ""), text not in altered) for doc_id, text in rows
+    )
+
+
 def test_a_model_of_another_kind_is_refused(model_file, tmp_path):
     model = ModelProto.FromString(Path(model_file).read_bytes())
-    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    model.trainer_spec.model_type = TrainerSpec.WORD
     (tmp_path / "other.model").write_bytes(model.SerializeToString())
     with pytest.raises(ValueError, match="needs the BPE type"):
         read_codec(str(tmp_path / "other.model"))
