@@ -39,10 +39,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def is_finite(number: Column | str) -> Column:
     """False for infinities and NaN, which Spark orders above infinity; null for null."""
     return F.abs(number) < math.inf
