@@ -37,20 +37,25 @@ _MATCHES = "query_id long, vec_id long, score double, partition int"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    recall: float = 0.95,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Per query, its ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. The score is the inner product in double
     precision, and ties go to the smaller id. A query never finds its own id, and finds all
     candidates if there are no more than ``k``. ``measured_recall`` is that of the calibration.
+    Partitions are learned from at most ``sample_size`` vectors, and all vectors are indexed.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or has a null or
     non-finite component. Shorter vectors count as padded with zeros. A repeated row counts once,
     and of queries with the same id the least vector is used. An empty table gives no rows.
     """
     queries = materialize(first_rows(usable_vectors(queries), ["embedding"], ["vec_id"]))
-    index = LearnedIndex.build(vectors)
+    index = LearnedIndex.build(vectors, sample_size)
     if index is None:
         schema = "query_id long, rank int, vec_id long, score double, measured_recall double"
         return vectors.sparkSession.createDataFrame([], schema)
