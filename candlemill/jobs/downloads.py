@@ -27,7 +27,7 @@ def build_from_downloads(files: DataFrame | str, table: ParquetTable) -> DataFra
     """
     if isinstance(files, str):
         files = read_download_folder(table.spark, files)
-    bars = materialize(current_bars(parse_downloads(files), DOWNLOAD_ORDER))
+    bars = materialize(current_bars(parse_downloads(files), DOWNLOAD_ORDER, read_once=True))
     check = require_valid(bars)
     table.overwrite(build_features(bars, table.schema.names))
     log.info("wrote %d rows of %d tickers to %s", check.row_count, check.ticker_count, table.path)

@@ -62,8 +62,8 @@ def feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MarketData(spark, data_dir)
     other_feeds = {
         "adjusted": adjust_by_provider(data.unadjusted_bars),
-        "files": current_bars(parse_downloads(data.feed_files), DOWNLOAD_ORDER),
-        "frames": current_bars(flatten_frames(data.feed_frames), order=["row_id"]),
+        "files": current_bars(parse_downloads(data.feed_files), DOWNLOAD_ORDER, read_once=True),
+        "frames": current_bars(flatten_frames(data.feed_frames), order=["row_id"], read_once=True),
     }
     return reconciliation.reconcile_feeds(read_bars(spark, data_dir), other_feeds)
 

@@ -15,6 +15,8 @@ class Traffic:
     read: int = 0
     written: int = 0
     bytes_shuffled: int = 0
+    shuffled: int = 0
+    most_in_a_task: int = 0
 
 
 @contextmanager
@@ -29,6 +31,9 @@ def row_traffic(spark: SparkSession) -> Iterator[Traffic]:
         traffic.read += metrics["Input Metrics"]["Records Read"]
         traffic.written += metrics["Output Metrics"]["Records Written"]
         traffic.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        traffic.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+        traffic.most_in_a_task = max(traffic.most_in_a_task, received)
 
 
 @contextmanager
