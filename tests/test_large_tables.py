@@ -1,15 +1,21 @@
 """Large tables: the same results as for small ones, from few shuffles and in bounded tasks."""
 
+import gzip
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
+from candlemill.operators.bars import current_bars
+from candlemill.operators.features import build_features
 from candlemill.plans import sql
 from candlemill.plans.catalog import QUERIES
 from candlemill.runtime import session_setting
-from candlemill.schemas import BARS
+from candlemill.schemas import BARS, FEATURES
+from candlemill.sources.feeds import MarketData
 from candlemill.sources.layout import Layout
+from candlemill.sources.staging import StagingArea
 from candlemill.sources.table import ParquetTable
 from tests.awkward_market import write_market
 from tests.builders import bars_of, column, delivery, evening, random_walk
@@ -23,6 +29,7 @@ BAR_COUNT = len(TICKERS) * len(DAYS)
 # The most rows that a query may shuffle for each bar of the feed.
 SHUFFLES_PER_BAR = {
     "live_table_upkeep": 4.0,
+    "publish_dashboard": 7.5,
 }
 
 
@@ -67,3 +74,12 @@ def test_a_table_that_records_no_hash_function_keeps_its_buckets(spark, tmp_path
     reopened = ParquetTable(spark, str(tmp_path), BARS)
     for ticker in "ABCD":
         assert column(reopened.read(tickers=[ticker]), "ticker") == [ticker]
+
+
+def test_a_large_csv_batch_is_gzipped_and_reads_back_unchanged(spark, large_market, tmp_path):
+    features = build_features(current_bars(MarketData(spark, large_market).daily_bars))
+    staging = StagingArea(spark, str(tmp_path))
+    path = staging.write(features, DAYS[-1])
+    texts = (gzip.decompress(part.read_bytes()).decode() for part in Path(path).glob("part-*"))
+    assert {text.partition("\n")[0] for text in texts} == {",".join(FEATURES.names)}
+    assert_same_rows(staging.read(path), features)
