@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.bars import complete_rows, latest_rows
+from candlemill.operators.bars import complete_rows, latest_by_ticker
 from candlemill.operators.revisions import CLEAN, SUPERSEDED, with_outcome
+from candlemill.operators.shuffles import materialize_by_ticker, rows_near
 from candlemill.runtime import materialize
 from candlemill.schemas import BAR_KEY, BAR_VALUES, DAILY_BARS, DELIVERY_ORDER, STRING, schema
 from candlemill.sources.table import ParquetTable
@@ -35,7 +36,7 @@ def merge_deliveries(
     affects the result. Returns the rows that won, each with its ``change``: inserted, updated, or
     unchanged if it has the values that were stored.
     """
-    winners = materialize(winning_deliveries(store, deliveries, order))
+    winners = materialize_by_ticker(winning_deliveries(store, deliveries, order))
     store.upsert(winners)
     return winners
 
@@ -47,7 +48,7 @@ def winning_deliveries(
     store.recover()
     usable = complete_rows(deliveries)
     recency, values = F.struct(*order), F.struct(*BAR_VALUES)
-    stored = store.read_around(usable).select(
+    stored = rows_near(store.read_around(usable), usable).select(
         *BAR_KEY, recency.alias("stored_recency"), values.alias("stored_values")
     )
     is_new = F.isnull("stored_recency")
@@ -57,7 +58,7 @@ def winning_deliveries(
         .otherwise("unchanged")
     )
     return (
-        latest_rows(usable, order)
+        latest_by_ticker(usable, order)
         .join(stored, list(BAR_KEY), "left")
         .where(is_new | (recency > F.col("stored_recency")))
         .select(*store.schema.names, change.alias("change"))

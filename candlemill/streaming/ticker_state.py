@@ -17,6 +17,7 @@ from candlemill.functions.windows import DAILY, overall
 from candlemill.jobs.bar_store import winning_deliveries
 from candlemill.operators.bars import select_tickers
 from candlemill.operators.features import LONG_REACH, with_features
+from candlemill.operators.shuffles import by_ticker, materialize_by_ticker
 from candlemill.runtime import materialize, scratch_scope
 from candlemill.schemas import BARS, DAILY_BARS, DATE, DOUBLE, FEATURES, LONG, STRING, schema
 from candlemill.sources.layout import Layout
@@ -60,7 +61,7 @@ class TickerState:
         the same deliveries are found to be changes again.
         """
         self.states.recover()
-        winners = materialize(winning_deliveries(self.bars, deliveries))
+        winners = materialize_by_ticker(winning_deliveries(self.bars, deliveries))
         changes = winners.where("change != 'unchanged'").select(*BARS.names)
         firsts = changes.groupBy("ticker").agg(F.min("date").alias("first_change"))
         reach = self.states.read_around(changes).select("ticker", "settled_until")
@@ -69,7 +70,7 @@ class TickerState:
         count, replays = touched.agg(F.count("*"), F.count_if("is_replayed")).first()
         if count:
             known = self._known_bars(touched, replays > 0)
-            rows = materialize(_continued(known, changes, latest_only))
+            rows = materialize_by_ticker(_continued(known, changes, latest_only))
             publish(rows.where("is_affected").select(*FEATURES.names, "bar_count"))
             self.states.upsert(_states_after(rows))
         self.bars.upsert(winners)
@@ -89,7 +90,7 @@ def _continued(known: DataFrame, changes: DataFrame, latest_only: bool) -> DataF
     window, day = DAILY.window(), F.col("date")
     both = known.unionByName(changes.withColumn("changed_on", day), allowMissingColumns=True)
     is_outdated = F.lead(day).over(window.orderBy(day, "changed_on")).eqNullSafe(day)
-    bars = both.withColumn("is_outdated", is_outdated).where("NOT is_outdated")
+    bars = by_ticker(both).withColumn("is_outdated", is_outdated).where("NOT is_outdated")
     position = F.row_number().over(window)
     bars_after = overall(F.count("*"), window) - position
     is_after_change = day >= overall(F.min("changed_on"), window)
@@ -98,15 +99,27 @@ def _continued(known: DataFrame, changes: DataFrame, latest_only: bool) -> DataF
         "is_affected": bars_after == 0 if latest_only else is_after_change,
         "is_recent": bars_after < LONG_REACH + CORRECTABLE_BARS,
     }
-    rows = with_features(bars.withColumns(places), macd_state="macd_state")
-    return rows.where("is_affected OR is_recent").select(*FEATURES.names, "macd_state", *places)
+    is_affected, is_recent = F.col("is_affected"), F.col("is_recent")
+    uses = {
+        "is_needed": is_recent | F.lead(is_affected, LONG_REACH, True).over(window),
+        "starts_state": is_recent & ~F.lag(is_recent, 1, False).over(window),
+    }
+    placed = bars.withColumns(places).withColumns(uses)
+    rows = with_features(placed, macd_state="macd_state", keep=F.col("is_needed"))
+    derived = (name for name in FEATURES.names if name not in BARS.names)
+    return rows.where(is_affected | is_recent).select(
+        *BARS.names,
+        *(F.when(is_affected, F.col(name)).alias(name) for name in derived),
+        F.when(F.col("starts_state"), F.col("macd_state")).alias("macd_state"),
+        *places,
+    )
 
 
 def _states_after(rows: DataFrame) -> DataFrame:
     """A change up to ``settled_until`` has too few of the ``recent`` bars before it."""
     last_settled = F.get("recent", LONG_REACH - 1)["date"]
     return (
-        rows.where("is_recent")
+        by_ticker(rows.where("is_recent"))
         .groupBy("ticker")
         .agg(
             (F.min("bar_count") - 1).alias("bars_before"),

@@ -30,6 +30,7 @@ BAR_COUNT = len(TICKERS) * len(DAYS)
 SHUFFLES_PER_BAR = {
     "live_table_upkeep": 4.0,
     "publish_dashboard": 7.5,
+    "stream_latest_indicators": 3.8,
 }
 
 
