@@ -5,7 +5,7 @@ first of them. New dates and recent corrections need nothing else. History is re
 whose older bars have really changed; a redelivery of the stored values costs just its lookup.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +53,16 @@ class TickerState:
 
     @scratch_scope()
     def advance(
-        self, deliveries: DataFrame, publish: Callable[[DataFrame], None], latest_only: bool = False
+        self,
+        deliveries: DataFrame,
+        publish: Callable[[DataFrame], None],
+        latest_only: bool = False,
+        columns: Sequence[str] = tuple(FEATURES.names),
     ) -> None:
         """Take in deliveries, and ``publish`` each ticker's feature rows from its first change on.
 
-        The rows also have their ``bar_count`` so far. The bars are stored last, so after a failure
-        the same deliveries are found to be changes again.
+        The rows have the given ``columns`` and their ``bar_count`` so far. The bars are stored
+        last, so after a failure the same deliveries are found to be changes again.
         """
         self.states.recover()
         winners = materialize_by_ticker(winning_deliveries(self.bars, deliveries))
@@ -70,8 +74,8 @@ class TickerState:
         count, replays = touched.agg(F.count("*"), F.count_if("is_replayed")).first()
         if count:
             known = self._known_bars(touched, replays > 0)
-            rows = materialize_by_ticker(_continued(known, changes, latest_only))
-            publish(rows.where("is_affected").select(*FEATURES.names, "bar_count"))
+            rows = materialize_by_ticker(_continued(known, changes, latest_only, columns))
+            publish(rows.where("is_affected").select(*columns, "bar_count"))
             self.states.upsert(_states_after(rows))
         self.bars.upsert(winners)
 
@@ -85,7 +89,9 @@ class TickerState:
         return known.unionByName(history, allowMissingColumns=True)
 
 
-def _continued(known: DataFrame, changes: DataFrame, latest_only: bool) -> DataFrame:
+def _continued(
+    known: DataFrame, changes: DataFrame, latest_only: bool, columns: Sequence[str]
+) -> DataFrame:
     """The feature rows that the changes affect, and the rows that the next states are made of."""
     window, day = DAILY.window(), F.col("date")
     both = known.unionByName(changes.withColumn("changed_on", day), allowMissingColumns=True)
@@ -106,7 +112,7 @@ def _continued(known: DataFrame, changes: DataFrame, latest_only: bool) -> DataF
     }
     placed = bars.withColumns(places).withColumns(uses)
     rows = with_features(placed, macd_state="macd_state", keep=F.col("is_needed"))
-    derived = (name for name in FEATURES.names if name not in BARS.names)
+    derived = (name for name in columns if name not in BARS.names)
     return rows.where(is_affected | is_recent).select(
         *BARS.names,
         *(F.when(is_affected, F.col(name)).alias(name) for name in derived),

@@ -31,6 +31,7 @@ SHUFFLES_PER_BAR = {
     "live_table_upkeep": 4.0,
     "publish_dashboard": 7.5,
     "stream_latest_indicators": 3.8,
+    "stream_signal_alerts": 4.0,
 }
 
 
