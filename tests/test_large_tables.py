@@ -32,6 +32,7 @@ SHUFFLES_PER_BAR = {
     "publish_dashboard": 7.5,
     "stream_latest_indicators": 3.8,
     "stream_signal_alerts": 4.0,
+    "rebuild_split_tickers": 1.5,
 }
 
 
