@@ -33,6 +33,7 @@ SHUFFLES_PER_BAR = {
     "stream_latest_indicators": 3.8,
     "stream_signal_alerts": 4.0,
     "rebuild_split_tickers": 1.5,
+    "repair_corrected_features": 3.2,
 }
 
 
