@@ -26,6 +26,9 @@ TICKERS = [f"T{number}" for number in range(40)]
 DAYS = [date(2024, 1, 1) + timedelta(days=number) for number in range(680)]
 BAR_COUNT = len(TICKERS) * len(DAYS)
 
+SERIES_QUERIES = [
+    "incremental_drift_audit",
+]
 # The most rows that a query may shuffle for each bar of the feed.
 SHUFFLES_PER_BAR = {
     "live_table_upkeep": 4.0,
@@ -87,3 +90,17 @@ def test_a_large_csv_batch_is_gzipped_and_reads_back_unchanged(spark, large_mark
     texts = (gzip.decompress(part.read_bytes()).decode() for part in Path(path).glob("part-*"))
     assert {text.partition("\n")[0] for text in texts} == {",".join(FEATURES.names)}
     assert_same_rows(staging.read(path), features)
+
+
+@pytest.mark.parametrize("name", SERIES_QUERIES)
+def test_a_task_gets_a_bounded_share_of_a_large_feed(spark, large_market, name):
+    with (
+        session_setting(spark, "spark.candlemill.sourceBytesPerTask", "50000"),
+        session_setting(spark, "spark.sql.shuffle.partitions", "1"),
+        row_traffic(spark) as traffic,
+    ):
+        rows = QUERIES[name](spark, large_market).toArrow()
+    assert len(rows) > 0
+    if sql.has_statement(name):
+        assert_same_rows(rows, run_sql(sql.statement(name), large_market))
+    assert traffic.most_in_a_task < BAR_COUNT / 4
