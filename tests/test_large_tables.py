@@ -37,6 +37,7 @@ SHUFFLES_PER_BAR = {
     "stream_signal_alerts": 4.0,
     "rebuild_split_tickers": 1.5,
     "repair_corrected_features": 3.2,
+    "upsert_bar_store": 1.6,
 }
 
 
