@@ -105,3 +105,10 @@ def test_a_task_gets_a_bounded_share_of_a_large_feed(spark, large_market, name):
     if sql.has_statement(name):
         assert_same_rows(rows, run_sql(sql.statement(name), large_market))
     assert traffic.most_in_a_task < BAR_COUNT / 4
+
+
+def test_adding_an_indicator_writes_each_row_once(spark, large_market):
+    with row_traffic(spark) as traffic:
+        rows = QUERIES["extend_feature_schema"](spark, large_market).toArrow()
+    assert_same_rows(rows, run_sql(sql.statement("extend_feature_schema"), large_market))
+    assert traffic.written == BAR_COUNT
