@@ -38,6 +38,7 @@ SHUFFLES_PER_BAR = {
     "rebuild_split_tickers": 1.5,
     "repair_corrected_features": 3.2,
     "upsert_bar_store": 1.6,
+    "ticker_run_log": 3.0,
 }
 
 
