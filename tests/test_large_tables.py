@@ -39,6 +39,7 @@ SHUFFLES_PER_BAR = {
     "repair_corrected_features": 3.2,
     "upsert_bar_store": 1.6,
     "ticker_run_log": 3.0,
+    "daily_run_history": 3.0,
 }
 
 
