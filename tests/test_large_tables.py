@@ -40,6 +40,7 @@ SHUFFLES_PER_BAR = {
     "upsert_bar_store": 1.6,
     "ticker_run_log": 3.0,
     "daily_run_history": 3.0,
+    "incremental_run_load": 1.8,
 }
 
 
