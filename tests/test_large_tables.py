@@ -41,6 +41,7 @@ SHUFFLES_PER_BAR = {
     "ticker_run_log": 3.0,
     "daily_run_history": 3.0,
     "incremental_run_load": 1.8,
+    "stream_feature_refresh": 1.9,
 }
 
 
