@@ -28,6 +28,7 @@ BAR_COUNT = len(TICKERS) * len(DAYS)
 
 SERIES_QUERIES = [
     "incremental_drift_audit",
+    "macd_crossovers",
 ]
 # The most rows that a query may shuffle for each bar of the feed.
 SHUFFLES_PER_BAR = {
