@@ -194,7 +194,7 @@ class ParquetTable:
     def append_new(self, rows: DataFrame) -> int:
         """Add the rows whose keys are not stored yet, and return their number."""
         self.recover()
-        stored_keys = self.read_around(rows).select(*self.keys)
+        stored_keys = rows_near(self.read_around(rows), rows, self.keys).select(*self.keys)
         new_rows = materialize(rows.join(stored_keys, self.keys, "left_anti"))
         if added := new_rows.count():
             self.append(new_rows)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from candlemill.jobs.daily import finish_open_batches
 from candlemill.operators.bars import current_bars
 from candlemill.operators.features import build_features
 from candlemill.plans import sql
@@ -117,3 +118,17 @@ def test_adding_an_indicator_writes_each_row_once(spark, large_market):
         rows = QUERIES["extend_feature_schema"](spark, large_market).toArrow()
     assert_same_rows(rows, run_sql(sql.statement("extend_feature_schema"), large_market))
     assert traffic.written == BAR_COUNT
+
+
+def test_finishing_a_load_shuffles_only_the_stored_keys_near_it(spark, large_market, tmp_path):
+    bars = current_bars(MarketData(spark, large_market).daily_bars)
+    table = ParquetTable(spark, str(tmp_path / "bars"), BARS)
+    staging = StagingArea(spark, str(tmp_path / "staging"))
+    table.append(bars.where(bars.date != DAYS[-2]))
+    path = staging.write(bars.where(bars.date >= DAYS[-2]), DAYS[-1])
+    with pytest.raises(ConnectionError), staging.loading(path):
+        raise ConnectionError
+    with row_traffic(spark) as traffic:
+        assert finish_open_batches(staging, table) == len(TICKERS)
+    assert_same_rows(table.read(), bars)
+    assert traffic.shuffled < BAR_COUNT / 10
