@@ -44,6 +44,7 @@ SHUFFLES_PER_BAR = {
     "daily_run_history": 3.0,
     "incremental_run_load": 1.8,
     "stream_feature_refresh": 1.9,
+    "first_run_load": 1.2,
 }
 
 
