@@ -45,6 +45,7 @@ SHUFFLES_PER_BAR = {
     "incremental_run_load": 1.8,
     "stream_feature_refresh": 1.9,
     "first_run_load": 1.2,
+    "feature_build": 1.2,
 }
 
 
