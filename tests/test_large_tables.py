@@ -46,6 +46,7 @@ SHUFFLES_PER_BAR = {
     "stream_feature_refresh": 1.9,
     "first_run_load": 1.2,
     "feature_build": 1.2,
+    "chart_candlestick": 1.2,
 }
 
 
