@@ -47,6 +47,7 @@ SHUFFLES_PER_BAR = {
     "first_run_load": 1.2,
     "feature_build": 1.2,
     "chart_candlestick": 1.2,
+    "per_ticker_mark_run": 1.9,
 }
 
 
