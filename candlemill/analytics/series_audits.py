@@ -40,8 +40,12 @@ def stale_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """The runs of at least ``min_bars`` consecutive bars with exactly the same close."""
     window = DAILY.window()
     moved = ~F.col("close").eqNullSafe(F.lag("close").over(window))
+    stays = F.col("close").eqNullSafe(F.lead("close").over(window))
+    # Nearly every bar is a run of its own, and would otherwise take up a group.
+    may_count = ~moved | stays | F.lit(min_bars <= 1)
     return (
-        bars.withColumn("moved_on", F.when(moved, F.col("date")))
+        bars.withColumns({"moved_on": F.when(moved, F.col("date")), "may_count": may_count})
+        .where("may_count")
         .withColumn("run_start", running(F.max("moved_on"), window))
         .groupBy("ticker", "run_start")
         .agg(

@@ -31,6 +31,7 @@ SERIES_QUERIES = [
     "incremental_drift_audit",
     "macd_crossovers",
     "arima_order_search",
+    "stale_price_runs",
 ]
 # The most rows that a query may shuffle for each bar of the feed.
 SHUFFLES_PER_BAR = {
@@ -63,6 +64,7 @@ def large_market(spark, tmp_path_factory):
     feed[600]["fetched_at"] = evening(DAYS[-1])
     feed.append(delivery("T1", DAYS[300], 77, fetched_at=evening(date(2025, 12, 1))))
     feed += [delivery("T2", DAYS[5], 100 + number % 7) for number in range(2000)]
+    feed += [delivery("T3", on, 90 + number // 5) for number, on in enumerate(DAYS[20:34])]
     tables = {
         "daily_bars": feed,
         "listings": [{"ticker": ticker} for ticker in TICKERS],
