@@ -214,7 +214,8 @@ class ParquetTable:
         self._prepare_to_write()
         whole = F.struct(*self.schema.names)
         near = rows_near(self.read_around(scope), scope, scope.columns)
-        in_scope = near.join(scope, scope.columns, "left_semi")
+        # Spark would move a semi join ahead of that narrowing, and shuffle every stored key.
+        in_scope = near.join(scope.distinct(), scope.columns)
         old = in_scope.select(*self.keys, whole.alias("_old"))
         new = self._stamped(rows).withColumn(IS_DELETION, F.lit(False))
         both = new.join(old, self.keys, "full").fillna(True, IS_DELETION)
