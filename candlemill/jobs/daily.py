@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.operators.bars import Tickers, current_bars_of, select_tickers, tickers_in
-from candlemill.operators.features import build_features, new_features
+from candlemill.operators.features import build_features, new_features, with_flat_lookback
 from candlemill.operators.validation import BatchRejected, overall_check, require_valid
 from candlemill.runtime import local_frame
 from candlemill.schemas import DATE, FEATURES, LONG, STRING, schema
@@ -147,9 +147,9 @@ def stage_new_rows(
     tickers_with_news = tickers_in(in_range.where(is_new))
     if select_tickers(tickers_with_news, tickers).isEmpty():
         return None
-    bars = current_bars_of(in_range, tickers)
     if mark is None:
-        return staging.write(build_features(bars, columns), run_day)
+        return staging.write(build_features(current_bars_of(in_range, tickers), columns), run_day)
+    bars = current_bars_of(with_flat_lookback(in_range, is_new, columns), tickers)
     return staging.write(new_features(bars, is_new, columns), run_day)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.windows import DAILY, overall
 from candlemill.operators import indicators, signals
+from candlemill.operators.bars import complete_rows
 from candlemill.schemas import FEATURES
 
 # Indicators that a live table can gain, which the jobs that write to it then compute as well.
@@ -71,6 +72,22 @@ def new_features(
     )
 
 
+def with_flat_lookback(feed: DataFrame, is_new: Column, columns: Sequence[str]) -> DataFrame:
+    """Deliveries that give the same :func:`new_features` as ``feed``, but shuffle in fewer bytes.
+
+    Of the bars before the new ones, only optional indicators read more than close and volume.
+    Without those, such a bar's other prices are set to its close, once it is known to be complete.
+    """
+    if any(name in OPTIONAL_INDICATORS for name in columns):
+        return feed
+    return complete_rows(feed).withColumns(
+        {
+            name: F.when(is_new, F.col(name)).otherwise(F.col("close"))
+            for name in ("open", "high", "low")
+        }
+    )
+
+
 def latest_features(bars: DataFrame) -> DataFrame:
     """Each ticker's newest feature row, and its ``bar_count``."""
     window = DAILY.window()
