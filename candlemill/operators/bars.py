@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.compare import all_of, flag, is_finite
+from candlemill.operators.packing import shuffle_packed
 from candlemill.operators.shuffles import by_ticker, is_large
 from candlemill.operators.skew import fits_broadcast, hot_keys, split_by_keys
 from candlemill.schemas import BAR_KEY, BARS, DELIVERY_ORDER, PRICES
@@ -62,7 +63,7 @@ def latest_by_ticker(deliveries: DataFrame, order: Sequence[str] = DELIVERY_ORDE
     if (hot := hot_keys(deliveries, ["ticker"])) is not None:
         usual, frequent = split_by_keys(deliveries, ["ticker"], hot)
         deliveries = usual.unionByName(latest_rows(frequent, order)).select(*deliveries.columns)
-    return latest_rows(by_ticker(deliveries), order)
+    return latest_rows(shuffle_packed(deliveries, by_ticker), order)
 
 
 def current_bars(

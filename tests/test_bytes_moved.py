@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.jobs.daily import stage_new_rows
-from candlemill.operators.bars import current_bars
+from candlemill.operators.bars import current_bars, latest_by_ticker
 from candlemill.operators.features import build_features
-from candlemill.operators.shuffles import LARGE_BYTES_SETTING
+from candlemill.operators.shuffles import LARGE_BYTES_SETTING, by_ticker
 from candlemill.runtime import session_setting
-from candlemill.schemas import FEATURES
+from candlemill.schemas import FEATURES, PRICES
 from candlemill.sources.feeds import MarketData
 from candlemill.sources.staging import StagingArea
 from tests.awkward_market import write_market
@@ -71,3 +71,29 @@ def test_a_later_run_stages_the_rows_of_a_full_build(spark, stored, tmp_path, op
     path = stage_new_rows(feed, TICKERS, staging, RUN_DAY, MARK, columns=columns)
     expected = build_features(current_bars(feed), columns).where(F.col("date") > MARK)
     assert_same_rows(staging.read(path), expected)
+
+
+def bytes_shuffled(rows: DataFrame) -> int:
+    with row_traffic(rows.sparkSession) as traffic:
+        rows.write.save(format="noop", mode="append")
+    return traffic.bytes_shuffled
+
+
+def as_text(rows: DataFrame) -> list:
+    return rows.orderBy("bar_id").select([rows[c].cast("string") for c in rows.columns]).collect()
+
+
+def test_prices_in_cents_are_shuffled_in_fewer_bytes_than_doubles(stored):
+    feed = stored(market_rows()).drop("fetched_at")
+    plain = bytes_shuffled(by_ticker(feed))
+    assert bytes_shuffled(current_bars(feed, ["bar_id"])) < 0.8 * plain
+
+
+def test_any_price_comes_through_the_shuffle_bit_for_bit(stored):
+    odd = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.25, 5e-324, 1e308, 0.1 + 0.2, 0.0477]
+    edges = [0.01, 59.04, 59.05, 140.95, 140.96, 167_772.15, 167_772.16, math.nextafter(100, 101)]
+    choices = [PRICES, *([name] for name in PRICES)]
+    prices = [dict.fromkeys(names, price) for price in odd + edges for names in choices]
+    rows = [delivery("ODD", day(number), 100, **some) for number, some in enumerate(prices)]
+    feed = stored(rows + market_rows(tickers=["A"]))
+    assert as_text(latest_by_ticker(feed)) == as_text(feed)
