@@ -5,6 +5,7 @@ value is packed only if it comes back bit for bit; any other travels as it is.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,16 @@ _GAP_SHIFTS = {"open": 0, "high": _GAP_BITS, "low": 2 * _GAP_BITS}
 _CLOSE_SHIFT = 3 * _GAP_BITS
 _CENTS_LIMIT = 1 << (63 - _CLOSE_SHIFT)
 
+# Between these days, no difference of two times can overflow.
+_ORDINARY_DAYS = (date(1900, 1, 1), date(2999, 12, 31))
+
 
 def shuffle_packed(deliveries: DataFrame, shuffle: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``shuffle(deliveries)``, which must not depend on prices or times of arrival."""
     kinds, packed, restored = dict(deliveries.dtypes), {}, {}
+    if kinds.get("fetched_at") == "timestamp_ntz" and kinds.get("date") == "date":
+        packed["_delay"] = _delay()
+        restored["_delay"] = {"fetched_at": _midnight(F.col("date")) + F.col("_delay")}
     if all(kinds.get(name) == "double" for name in PRICES):
         packed["_cents"] = _packed_prices()
         restored["_cents"] = _unpacked_prices(F.col("_cents"))
@@ -33,7 +40,7 @@ def shuffle_packed(deliveries: DataFrame, shuffle: Callable[[DataFrame], DataFra
 
     # Columns that seldom change stand together, to be compressed as one.
     rows = deliveries.withColumns(packed).withColumns(leftovers)
-    order = dict.fromkeys(("ticker", *leftovers, "volume", "_cents", "date", *kinds))
+    order = dict.fromkeys(("ticker", *leftovers, "_delay", "volume", "_cents", "date", *kinds))
     rows = rows.select([name for name in order if name in rows.columns])
     return shuffle(rows).withColumns(originals).select(deliveries.columns)
 
@@ -60,3 +67,15 @@ def _unpacked_prices(packed: Column) -> dict[str, Column]:
         for name, shift in _GAP_SHIFTS.items()
     }
     return {"close": close / 100} | {name: (close + gap) / 100 for name, gap in gaps.items()}
+
+
+def _delay() -> Column:
+    """How long after the start of its date a bar was fetched, which a schedule keeps steady."""
+    first, last = map(F.lit, _ORDINARY_DAYS)
+    day, fetched = F.col("date"), F.col("fetched_at")
+    is_ordinary = day.between(first, last) & fetched.between(_midnight(first), _midnight(last))
+    return F.when(is_ordinary, fetched - _midnight(day))
+
+
+def _midnight(day: Column) -> Column:
+    return day.cast("timestamp_ntz")

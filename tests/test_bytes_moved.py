@@ -1,6 +1,7 @@
 """Large feeds are shuffled and stored in few bytes, and no value changes on the way."""
 
 import math
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -97,3 +98,18 @@ def test_any_price_comes_through_the_shuffle_bit_for_bit(stored):
     rows = [delivery("ODD", day(number), 100, **some) for number, some in enumerate(prices)]
     feed = stored(rows + market_rows(tickers=["A"]))
     assert as_text(latest_by_ticker(feed)) == as_text(feed)
+
+
+def test_regular_times_of_arrival_take_next_to_no_room_in_the_shuffle(stored):
+    feed = stored(market_rows())
+    without_times = bytes_shuffled(current_bars(feed, ["bar_id"]))
+    assert bytes_shuffled(current_bars(feed)) < 1.1 * without_times
+
+
+def test_any_time_of_arrival_comes_through_the_shuffle(spark, stored):
+    days = [None, date.min, date(1900, 1, 1), date(2024, 3, 9), date(2024, 3, 10), date.max]
+    times = [None, datetime.min, datetime(2024, 3, 10, 2, 30, 0, 1), datetime.max]
+    rows = [delivery(str(at), MARK, 1, date=on, fetched_at=at) for on in days for at in times]
+    feed = stored(rows)
+    with session_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
+        assert as_text(latest_by_ticker(feed)) == as_text(feed)
