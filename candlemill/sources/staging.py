@@ -28,8 +28,13 @@ _CSV = {
 }
 # Quoted line breaks make a file unsplittable, so files are kept small enough for one task each.
 _WRITE_OPTIONS = {"csv": {**_CSV, "maxRecordsPerFile": 500_000}, "parquet": FEATURE_PARQUET_OPTIONS}
-# Digits hardly repeat, so searching them for longer matches would cost time and gain little.
-_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# Short repeats among digits are chance, and cost more bits to point to than to spell out. The
+# filtered strategy passes them over, from level four on.
+_GZIP = {
+    "compression": "gzip",
+    "zlib.compress.level": "FOUR",
+    "zlib.compress.strategy": "FILTERED",
+}
 # Only with a null marker of its own does the reader tell an empty field (null) from "" (text).
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\x00null"}, "parquet": {}}
 

@@ -1,7 +1,9 @@
 """Large feeds are shuffled and stored in few bytes, and no value changes on the way."""
 
+import gzip
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -113,3 +115,11 @@ def test_any_time_of_arrival_comes_through_the_shuffle(spark, stored):
     feed = stored(rows)
     with session_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
         assert as_text(latest_by_ticker(feed)) == as_text(feed)
+
+
+def test_a_staged_batch_is_smaller_than_plain_gzip_makes_it(spark, stored, tmp_path):
+    features = build_features(current_bars(stored(market_rows())))
+    path = StagingArea(spark, str(tmp_path)).write(features, RUN_DAY)
+    parts = [part.read_bytes() for part in Path(path).glob("part-*")]
+    plain = [gzip.compress(gzip.decompress(part)) for part in parts]
+    assert sum(map(len, parts)) < sum(map(len, plain))
