@@ -57,8 +57,14 @@ FEATURES = schema(
     golden_cross=BOOLEAN,
     death_cross=BOOLEAN,
 )
+# Each page is compressed alone, so doubles may fill a whole megabyte, where more digits recur.
+_ZSTD_PAGES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "6",
+    "parquet.page.row.count.limit": str(1 << 17),
+}
 # Indicators rarely repeat a value, so Parquet is told not to build dictionaries of them in vain.
-FEATURE_PARQUET_OPTIONS = {"compression": "zstd"} | {
+FEATURE_PARQUET_OPTIONS = _ZSTD_PAGES | {
     f"parquet.enable.dictionary#{name}": "false" for name in FEATURES.names[len(BARS) :]
 }
 

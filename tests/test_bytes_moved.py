@@ -15,9 +15,10 @@ from candlemill.operators.bars import current_bars, latest_by_ticker
 from candlemill.operators.features import build_features
 from candlemill.operators.shuffles import LARGE_BYTES_SETTING, by_ticker
 from candlemill.runtime import session_setting
-from candlemill.schemas import FEATURES, PRICES
+from candlemill.schemas import FEATURE_PARQUET_OPTIONS, FEATURES, PRICES
 from candlemill.sources.feeds import MarketData
 from candlemill.sources.staging import StagingArea
+from candlemill.sources.table import ParquetTable
 from tests.awkward_market import write_market
 from tests.builders import day, delivery, random_walk
 from tests.compare import assert_same_rows
@@ -123,3 +124,17 @@ def test_a_staged_batch_is_smaller_than_plain_gzip_makes_it(spark, stored, tmp_p
     parts = [part.read_bytes() for part in Path(path).glob("part-*")]
     plain = [gzip.compress(gzip.decompress(part)) for part in parts]
     assert sum(map(len, parts)) < sum(map(len, plain))
+
+
+def test_a_feature_table_is_smaller_than_with_parquets_usual_pages(spark, stored, tmp_path):
+    feed = stored(market_rows(tickers=[f"T{number}" for number in range(300)]))
+    table = ParquetTable(spark, str(tmp_path / "table"))
+    table.overwrite(build_features(current_bars(feed)).coalesce(1))
+    usual = {"parquet.compression.codec.zstd.level": "3", "parquet.page.row.count.limit": "20000"}
+    writer = table.read().coalesce(1).write.options(**FEATURE_PARQUET_OPTIONS | usual)
+    writer.parquet(str(tmp_path / "usual"))
+    own_size, usual_size = (
+        sum(part.stat().st_size for part in (tmp_path / name).rglob("part-*"))
+        for name in ("table", "usual")
+    )
+    assert own_size < 0.98 * usual_size
