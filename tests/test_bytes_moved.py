@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.jobs.daily import stage_new_rows
+from candlemill.jobs.per_ticker import run_per_ticker_load
 from candlemill.operators.bars import current_bars, latest_by_ticker
 from candlemill.operators.features import build_features
 from candlemill.operators.shuffles import LARGE_BYTES_SETTING, by_ticker
@@ -20,7 +21,7 @@ from candlemill.sources.feeds import MarketData
 from candlemill.sources.staging import StagingArea
 from candlemill.sources.table import ParquetTable
 from tests.awkward_market import write_market
-from tests.builders import day, delivery, random_walk
+from tests.builders import day, delivery, random_walk, tickers_of
 from tests.compare import assert_same_rows
 from tests.traffic import row_traffic
 
@@ -138,3 +139,21 @@ def test_a_feature_table_is_smaller_than_with_parquets_usual_pages(spark, stored
         for name in ("table", "usual")
     )
     assert own_size < 0.98 * usual_size
+
+
+def test_a_run_per_ticker_shuffles_all_prices_only_of_each_tickers_new_bars(
+    spark, stored, tmp_path
+):
+    sizes = []
+    for spread in (0.0, 2.0):
+        feed = stored(market_rows(decimals=12, spread=spread))
+        features = build_features(current_bars(feed))
+        mark = F.when(F.col("ticker") == "T1", day(250)).when(F.col("ticker") != "T0", MARK)
+        target = ParquetTable(spark, str(tmp_path / f"target-{spread}"))
+        target.append(features.where(F.col("date") <= mark))
+        staging = StagingArea(spark, str(tmp_path / f"staging-{spread}"), "parquet")
+        with row_traffic(spark) as traffic:
+            run_per_ticker_load(feed, tickers_of(spark, *TICKERS), target, staging, RUN_DAY)
+        sizes.append(traffic.bytes_shuffled)
+        assert_same_rows(target.read(), features)
+    assert sizes[1] < 1.15 * sizes[0]
