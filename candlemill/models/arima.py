@@ -87,8 +87,9 @@ def select_arima_models(
     variance = F.greatest("variance", F.lit(TOLERANCE**2))
     penalty = 2 * parameters * count / (count - parameters - 1)
     best_first = Window.partitionBy("ticker").orderBy("aicc", "p", "q")
+    # Before an inner inline, Spark fits every model a second time to see if there are any.
     return (
-        fits.select("*", F.inline("candidates"))
+        fits.select("*", F.inline_outer("candidates"))
         .drop("candidates")
         .withColumns({"p": F.size("ar"), "q": F.size("ma")})
         .withColumn("log_likelihood", -count / 2 * (F.log(variance * math.tau) + 1))

@@ -153,3 +153,8 @@ def test_a_regression_without_a_unique_fit_is_null(spark):
         (date(2024, 1, 1), 0, None, None),
         (date(2024, 2, 1), 28, None, None),
     ]
+
+
+def test_the_order_search_fits_each_model_once_in_one_python_worker(spark, capsys):
+    arima.select_arima_models(bars_of(spark, A=random_walk(60))).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
